@@ -18,14 +18,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    """Per key, the row with the smallest `order`. Each task passes on one row per key before the shuffle."""
-    return _keep_one(rows, keys, F.min_by(_other_columns(rows, keys), order))
+def keep_first(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """Per key, the first row by `order`, nulls first. Each task passes on one row per key before the shuffle."""
+    return _keep_one(rows, keys, F.min_by(_other_columns(rows, keys), F.struct(*order)))
 
 
-def keep_last(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    """Per key, the row with the greatest `order`."""
-    return _keep_one(rows, keys, F.max_by(_other_columns(rows, keys), order))
+def keep_last(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """Per key, the last row by `order`, nulls first."""
+    return _keep_one(rows, keys, F.max_by(_other_columns(rows, keys), F.struct(*order)))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -6,7 +6,8 @@ worked on alone, and what it needs from the others comes from a summary with one
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,17 +18,26 @@ from quarterbook.core.storage import materialize
 _SLICE = "_slice"
 _SEQUENCE = "_sequence"
 
+Columns = dict[str, Column]
+
 
 @dataclass(frozen=True)
 class SortedGroups:
-    """Rows in a fixed order within their groups. Start with `sort`, add columns, and end with `rows`."""
+    """Rows in a fixed order within their groups. Start with `sort`, ask for columns, and end with `rows`.
+
+    A column is computed in three steps, each shared by all columns asked for together: `measured` once per
+    slice, `carried` from slice to slice over those summary rows, and `added` to the rows of each slice.
+    """
 
     sliced: DataFrame
     groups: tuple[str, ...]
     has_gaps: bool = False
+    measured: Columns = field(default_factory=dict)
+    carried: Columns = field(default_factory=dict)
+    added: Columns = field(default_factory=dict)
 
     @classmethod
-    def sort(cls, rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> "SortedGroups":
+    def sort(cls, rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> Self:
         """Sort and store the rows. Rows that tie stay in one slice, so `order` should end in a unique key.
 
         Slice bounds come from sampling. Storing the rows pins them, also for tasks that are run again.
@@ -37,51 +47,67 @@ class SortedGroups:
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE, _SEQUENCE)
-
-    def where(self, condition: Column) -> "SortedGroups":
-        """Keep some rows; columns added afterwards see only those."""
-        return replace(self, sliced=self.sliced.where(condition), has_gaps=True)
-
-    def with_position(self, name: str, group_size: str | None = None) -> "SortedGroups":
-        """Add each row's position in its group, from 1, and optionally the number of rows in the group."""
-        summary = self._summarize(_rows=F.count("*"), _first=F.min(_SEQUENCE))
-        carried = {"_before": F.sum("_rows").over(self._slices_so_far) - F.col("_rows")}
-        if group_size:
-            carried[group_size] = F.sum("_rows").over(self._all_slices)
-        if self.has_gaps:
-            in_slice = F.row_number().over(self._rows_in_slice)
-        else:
-            in_slice = F.col(_SEQUENCE) - F.col("_first") + 1
-        return self._add(name, F.col("_before") + in_slice, summary.withColumns(carried), "_rows", "_first", "_before")
-
-    def with_running_sum(self, name: str, value: str, group_sum: str | None = None) -> "SortedGroups":
-        """Add the sum of `value`, which must not be null, up to each row, and optionally over its group."""
-        summary = self._summarize(_sum=F.sum(value))
-        carried = {"_before": F.sum("_sum").over(self._slices_so_far) - F.col("_sum")}
-        if group_sum:
-            carried[group_sum] = F.sum("_sum").over(self._all_slices)
-        in_slice = F.sum(value).over(self._rows_in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        return self._add(name, F.col("_before") + in_slice, summary.withColumns(carried), "_sum", "_before")
-
-    def with_previous(self, name: str, value: Column) -> "SortedGroups":
+        return self._computed().drop(_SLICE, _SEQUENCE)
+
+    def where(self, condition: Column) -> Self:
+        """Keep some rows; columns asked for afterwards see only those."""
+        return type(self)(self._computed().where(condition), self.groups, has_gaps=True)
+
+    def with_position(self, name: str) -> Self:
+        """Add each row's position in its group, from 1."""
+        count, first, before = f"_{name}_count", f"_{name}_first", f"_{name}_before"
+        in_slice = F.row_number().over(self._rows_in_slice) if self.has_gaps else F.col(_SEQUENCE) - F.col(first) + 1
+        return self._plus(
+            {count: F.count("*"), first: F.min(_SEQUENCE)},
+            {before: F.sum(count).over(self._slices) - F.col(count)},
+            {name: F.col(before) + in_slice},
+        )
+
+    def with_running_sum(self, name: str, value: Column) -> Self:
+        """Add the sum of `value`, which must not be null, from the group's first row up to each row."""
+        total, before = f"_{name}_total", f"_{name}_before"
+        return self._plus(
+            {total: F.sum(value)},
+            {before: F.sum(total).over(self._slices) - F.col(total)},
+            {name: F.col(before) + F.sum(value).over(self._rows_in_slice)},
+        )
+
+    def with_group_sum(self, name: str, value: Column) -> Self:
+        """Add the sum of `value` over each row's whole group."""
+        total = f"_{name}_total"
+        whole_group = self._slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return self._plus({total: F.sum(value)}, {total: F.sum(total).over(whole_group)}, {name: F.col(total)})
+
+    def with_previous(self, name: str, value: Column) -> Self:
         """Add the previous row's `value`, which must not be null; null for the first row of a group."""
-        summary = self._summarize(_edge=F.max_by(value, _SEQUENCE))
-        summary = summary.withColumn("_edge", F.lag("_edge").over(self._slices))
-        return self._add(name, F.coalesce(F.lag(value).over(self._rows_in_slice), "_edge"), summary, "_edge")
-
-    def with_next(self, name: str, value: Column) -> "SortedGroups":
+        edge = f"_{name}_edge"
+        return self._plus(
+            {edge: F.max_by(value, _SEQUENCE)},
+            {edge: F.lag(edge).over(self._slices)},
+            {name: F.coalesce(F.lag(value).over(self._rows_in_slice), edge)},
+        )
+
+    def with_next(self, name: str, value: Column) -> Self:
         """Add the next row's `value`, which must not be null; null for the last row of a group."""
-        summary = self._summarize(_edge=F.min_by(value, _SEQUENCE))
-        summary = summary.withColumn("_edge", F.lead("_edge").over(self._slices))
-        return self._add(name, F.coalesce(F.lead(value).over(self._rows_in_slice), "_edge"), summary, "_edge")
-
-    def _summarize(self, **measures: Column) -> DataFrame:
-        return self.sliced.groupBy(*self.groups, _SLICE).agg(*(value.alias(name) for name, value in measures.items()))
-
-    def _add(self, name: str, value: Column, summary: DataFrame, *helpers: str) -> "SortedGroups":
-        joined = lookup(self.sliced, summary, [*self.groups, _SLICE], "inner")
-        return replace(self, sliced=joined.withColumn(name, value).drop(*helpers))
+        edge = f"_{name}_edge"
+        return self._plus(
+            {edge: F.min_by(value, _SEQUENCE)},
+            {edge: F.lead(edge).over(self._slices)},
+            {name: F.coalesce(F.lead(value).over(self._rows_in_slice), edge)},
+        )
+
+    def _plus(self, measured: Columns, carried: Columns, added: Columns) -> Self:
+        return replace(
+            self, measured=self.measured | measured, carried=self.carried | carried, added=self.added | added
+        )
+
+    def _computed(self) -> DataFrame:
+        if not self.added:
+            return self.sliced
+        keys = [*self.groups, _SLICE]
+        summary = self.sliced.groupBy(keys).agg(*(value.alias(name) for name, value in self.measured.items()))
+        joined = lookup(self.sliced, summary.withColumns(self.carried), keys)
+        return joined.withColumns(self.added).drop(*self.measured, *self.carried)
 
     @property
     def _rows_in_slice(self) -> WindowSpec:
@@ -92,14 +118,6 @@ class SortedGroups:
         """A group's summary rows: no more of them than the sort had partitions."""
         return Window.partitionBy(*self.groups).orderBy(_SLICE)
 
-    @property
-    def _slices_so_far(self) -> WindowSpec:
-        return self._slices.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    @property
-    def _all_slices(self) -> WindowSpec:
-        return self._slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
 
 def with_position(
     rows: DataFrame,
@@ -108,8 +126,9 @@ def with_position(
     name: str = "position",
     group_size: str | None = None,
 ) -> DataFrame:
-    """Number the rows of each group from 1 in the given order, without gathering a group in one task."""
-    return SortedGroups.sort(rows, groups, order).with_position(name, group_size).rows
+    """Number the rows of each group from 1 in the given order, and optionally add the group's size."""
+    numbered = SortedGroups.sort(rows, groups, order).with_position(name)
+    return (numbered.with_group_sum(group_size, F.lit(1)) if group_size else numbered).rows
 
 
 def top(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:

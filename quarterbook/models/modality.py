@@ -47,7 +47,8 @@ def _without_own_part(known: Column) -> Column:
     # Taking a point out of a mean of n moves the mean away from it by a factor of n / (n - 1).
     stretch = F.try_divide(known["members"], known["members"] - own)
     distance = F.coalesce(squared_distance("profile", known["mean_profile"]) * stretch * stretch, F.lit(_FARTHEST))
-    return F.struct((own - known["size"]).alias("negated_size"), known["modality"].alias("modality"), distance.alias("distance"))
+    negated_size = own - known["size"]
+    return F.struct(negated_size.alias("negated_size"), known["modality"].alias("modality"), distance.alias("distance"))
 
 
 def _with_cost(choice: Column) -> Column:

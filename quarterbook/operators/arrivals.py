@@ -28,7 +28,7 @@ def filings_landed(ledger: DataFrame, arrivals: DataFrame) -> DataFrame:
 def newest_filings(filings: DataFrame) -> DataFrame:
     """Per operator and period, the filing that landed last; of simultaneous ones, the last by path."""
     filings = filings.select(*OPERATOR_PERIOD, "landed_at", "source_file", "amount")
-    return keep_last(filings, OPERATOR_PERIOD, F.struct("landed_at", "source_file"))
+    return keep_last(filings, OPERATOR_PERIOD, "landed_at", "source_file")
 
 
 def upsert_filings(stored: DataFrame, incoming: DataFrame) -> DataFrame:

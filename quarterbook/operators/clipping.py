@@ -93,7 +93,8 @@ def _clip(
         settled = len(touched) == len(kept) and not cuts_a_stretch
         rounds += not settled
         if settled or cuts_a_stretch:
-            yield year, quarter, operators, count, rounds, float(mean / 100), math.sqrt(variance) / 100, lowest, highest, settled
+            statistics = float(mean / 100), math.sqrt(variance) / 100
+            yield year, quarter, operators, count, rounds, *statistics, lowest, highest, settled
             return
         kept = touched
 

@@ -31,8 +31,8 @@ _SHALLOW_POSITIONS = 100_000
 
 def tax_id_totals(rows: DataFrame, *within: str) -> DataFrame:
     """Per tax id, and per value of the `within` columns, the `total` amount and the attributes to show."""
-    shown = F.min(F.struct(*(name for name in ("operator_id", "legal_name", "modality", "state") if name in rows.columns)))
-    totals = rows.groupBy(*within, "tax_id").agg(shown.alias("shown"), F.sum("amount").alias("total"))
+    shown = [name for name in ("operator_id", "legal_name", "modality", "state") if name in rows.columns]
+    totals = rows.groupBy(*within, "tax_id").agg(F.min(F.struct(shown)).alias("shown"), F.sum("amount").alias("total"))
     return totals.select(*within, "tax_id", "shown.*", "total")
 
 

@@ -52,7 +52,7 @@ def newest_periods(links: DataFrame, count: int = 3, root_suffix: str = ROOT_SUF
     # Spark cuts a window that is filtered by rank down to `count` rows per task before it shuffles.
     newest_first = Window.partitionBy("root_url").orderBy(year.desc(), href.desc())
     return (
-        keep_last(candidates, TARGET, F.struct(year, href))
+        keep_last(candidates, TARGET, year, href)
         .withColumn("pick_no", F.row_number().over(newest_first))
         .where(F.col("pick_no") <= count)
         .select(*TARGET, "pick_no", F.concat("page_url", href).alias("url"), href.rlike(r"(?i)\.zip\z").alias("is_zip"))

@@ -63,7 +63,7 @@ def totals_by_state_at_the_time(quarters: DataFrame, registry: DataFrame, change
     so the window holds at most two rows per quarter and nothing is multiplied.
     """
     dated = _statements(registry, changes).withColumn("quarter_index", first_quarter_from(F.col("changed_at")))
-    moves = keep_last(dated, ["operator_id", "quarter_index"], F.struct("changed_at", "change_id")).select(
+    moves = keep_last(dated, ["operator_id", "quarter_index"], "changed_at", "change_id").select(
         "operator_id", "quarter_index", F.coalesce("state", F.lit(DEFAULTS["state"])).alias("state_then")
     )
     filings = quarters.select("operator_id", "quarter_index", "period_start", "amount", "state")

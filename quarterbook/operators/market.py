@@ -45,7 +45,8 @@ def concentration(serving: DataFrame) -> DataFrame:
     largest_first = (
         SortedGroups.sort(spenders, market, [amount.desc(), "operator_id"])
         .with_position("position")
-        .with_running_sum("reached", "amount", group_sum="total")
+        .with_running_sum("reached", amount)
+        .with_group_sum("total", amount)
     )
     return largest_first.rows.groupBy(*market).agg(
         F.count("*").alias("operators"),

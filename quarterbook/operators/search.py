@@ -34,7 +34,7 @@ def matching_operators(serving: DataFrame, searches: DataFrame) -> DataFrame:
     wanted = materialize(_search_grams(searches.select(*SEARCH).distinct()))
     postings = materialize(_text_grams(searchable).join(wanted, list(_GRAM), "left_semi"))
     frequencies = postings.groupBy(*_GRAM).agg(F.count("*").alias("holders"))
-    rarest = keep_first(lookup(wanted, frequencies, _GRAM).fillna({"holders": 0}), SEARCH, F.struct("holders", "gram"))
+    rarest = keep_first(lookup(wanted, frequencies, _GRAM).fillna({"holders": 0}), SEARCH, "holders", "gram")
 
     candidates = postings.join(rarest, list(_GRAM)).select(*SEARCH, "operator_id")
     compared = candidates.join(searchable, ["column_name", "operator_id"])

@@ -69,7 +69,7 @@ def streaks_above_market(quarters: DataFrame, min_quarters: int = 2) -> DataFram
         )
         .where(F.col("quarters") >= min_quarters)
     )
-    return keep_first(streaks.drop("streak"), ["operator_id"], F.struct(-F.col("quarters"), "first_start"))
+    return keep_first(streaks.drop("streak"), ["operator_id"], -F.col("quarters"), "first_start")
 
 
 def linear_forecast(quarters: DataFrame, min_quarters: int = 3) -> DataFrame:

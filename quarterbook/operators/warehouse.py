@@ -129,7 +129,7 @@ def vet_changes(changes: DataFrame, facts: DataFrame) -> DataFrame:
 
 def apply_changes(dimension: DataFrame, vetted: DataFrame) -> DataFrame:
     """The dimension after each operator's last accepted change, whose id is kept in `last_change_id`."""
-    deciding = keep_last(accepted(vetted), ["number"], F.struct("changed_at", "change_id"))
+    deciding = keep_last(accepted(vetted), ["number"], "changed_at", "change_id")
     untouched = dimension.join(deciding.select(F.col("number").alias("operator_id")), "operator_id", "left_anti")
     upserts = deciding.where(F.col("change_kind") == "upsert")
     return untouched.unionByName(

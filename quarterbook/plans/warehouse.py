@@ -37,7 +37,8 @@ def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
     load_summary(summary, catalog)
     check_integrity(catalog)
 
-    def describe(name: str, offered: DataFrame, rejected_rows: Column, total: Column) -> DataFrame:
+    def describe(name: str, offered: DataFrame, total: Column, has_quarantine: bool = True) -> DataFrame:
+        rejected_rows = _count(catalog[f"quarantine/{name}"].read()) if has_quarantine else F.lit(0)
         stored = catalog[f"warehouse/{name}"].read().agg(F.count("*").alias("stored_rows"), total.alias("total"))
         return stored.select(
             F.lit(name).alias("table_name"),
@@ -47,11 +48,10 @@ def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
             F.col("total").cast(TOTAL),
         )
 
-    bad_operators, bad_facts = (_count(catalog[f"quarantine/{name}"].read()) for name in ("dim_operator", "fact_expense"))
     return (
-        describe("dim_operator", data.registry, bad_operators, F.lit(None))
-        .union(describe("fact_expense", detail, bad_facts, zero_if_null(F.sum("amount"))))
-        .union(describe("agg_operator_state", summary, F.lit(0), zero_if_null(F.sum("total"))))
+        describe("dim_operator", data.registry, F.lit(None))
+        .union(describe("fact_expense", detail, zero_if_null(F.sum("amount"))))
+        .union(describe("agg_operator_state", summary, zero_if_null(F.sum("total")), has_quarantine=False))
     )
 
 

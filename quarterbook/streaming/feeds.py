@@ -41,7 +41,10 @@ def serving_table(lines: DataFrame, registry: DataFrame, catalog: Catalog) -> Da
         both = stored.select(incoming.columns).union(incoming)
         return serving_rows(per_filing(both, amount=F.sum("amount")), registry)
 
-    return _once_per_batch(_expenses(lines), table, lambda batch, label: table.merge(file_totals(batch), combine, label))
+    def upsert(batch: DataFrame, label: str) -> None:
+        table.merge(file_totals(batch), combine, label)
+
+    return _once_per_batch(_expenses(lines), table, upsert)
 
 
 def state_totals(lines: DataFrame, registry: DataFrame, catalog: Catalog) -> DataStreamWriter:
