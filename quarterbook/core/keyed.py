@@ -28,11 +28,6 @@ def keep_last(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> Dat
     return _keep_one(rows, keys, F.max_by(_other_columns(rows, keys), F.struct(*order)))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal the rows out to all cores by a unique key, ahead of a step that does much work per row."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-
-
 def _other_columns(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.struct(*(name for name in rows.columns if name not in keys))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quarterbook.functions.columns import column_function
 from quarterbook.functions.text import substitute
 
 # The five XML entities. '&amp;' comes last so that nothing is decoded twice.
@@ -19,6 +20,7 @@ _HREF = rf"(?i)\A<a(?:{_OTHER_ATTRIBUTE})*+[\s/]*+href\s*+=\s*+({_VALUE})"
 _ANY_TAG = rf"</?[A-Za-z]{_REST_OF_TAG}"
 
 
+@column_function
 def anchors(html: Column) -> Column:
     """The page's closed anchors that have an href, in page order, as an array of (href, link_text)."""
     elements = F.filter(F.regexp_extract_all(html, F.lit(_ANCHOR), 1), lambda element: element.rlike(_HREF))

@@ -8,6 +8,7 @@ and one that is never closed is ordinary text, so no content can fail a job.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quarterbook.functions.columns import column_function
 from quarterbook.functions.text import substitute
 
 # Separators in the order in which they are tried.
@@ -15,40 +16,46 @@ SEPARATORS = (";", ",")
 # Cell contents that stand for a missing value.
 MISSING_VALUES = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
 
-# Every quantifier is possessive: matching takes linear time and no stack, however long a cell is.
-# '{0}' stands for the separator.
-QUOTED = r'"((?:[^"]++|"")*+)"'
-CELL = rf"(?:{QUOTED})?+(?:[^{{0}}\r\n]++|\r(?!\n))*+"
-RECORD = rf"(?:\r?\n)*+({CELL}(?:{{0}}{CELL})*+)"
-TWO_CELLS = rf"(?:\r?\n)*+{CELL}{{0}}"
+# '{0}' stands for the separator. Repeated groups are possessive, so a match takes linear time and no stack.
+QUOTED = r'"(?:[^"]+|"")*+"'
+CELL = rf"(?>(?:{QUOTED})?[^{{0}}\n]*)"
+RECORD = rf'(?:[^"\r\n]+|(?<![^{{0}}\n]){QUOTED}|"|\r(?!\n))++'
+EMPTY_LINES = r"(?:\r?\n)*+"
+SEVERAL_COLUMNS = rf"\A{EMPTY_LINES}{CELL}{{0}}"
 
 
 def has_several_columns(text: Column, separator: str) -> Column:
     """Whether the first record of the text has more than one cell."""
-    return text.rlike(r"\A" + TWO_CELLS.format(separator))
+    return text.rlike(SEVERAL_COLUMNS.format(separator))
 
 
+@column_function
 def first_record(text: Column, separator: Column) -> Column:
     """The first record of the text, after any empty lines."""
-    return F.call_function("regexp_extract", text, _pattern(r"\A" + RECORD, separator), F.lit(1))
+    return F.call_function("regexp_extract", text, _pattern(RECORD, separator), F.lit(0))
 
 
+@column_function
 def split_records(text: Column, separator: Column) -> Column:
     """The text's records as an array. They end at LF or CRLF outside quotes; empty lines are skipped."""
-    return F.array_remove(F.regexp_extract_all(text, _pattern(r"\G" + RECORD, separator), 1), "")
+    return F.regexp_extract_all(text, _pattern(RECORD, separator), 0)
 
 
+@column_function
 def split_cells(record: Column, separator: Column) -> Column:
     """A record's cells as an array, still in their quotes."""
-    return F.regexp_extract_all(F.concat(record, separator), _pattern(rf"\G({CELL}){{0}}", separator), 1)
+    minding_quotes = F.regexp_extract_all(F.concat(record, separator), _pattern(f"({CELL}){{0}}", separator), 1)
+    return F.when(record.contains('"'), minding_quotes).otherwise(F.split(record, separator))
 
 
 def unquote(cell: Column) -> Column:
-    """A cell's content."""
-    bare = substitute(F.regexp_replace(cell, r"\A" + QUOTED, "$1"), '""', '"')
-    return F.when(cell.startswith('"'), bare).otherwise(cell)
+    """A cell's content. Any text after the closing quote is part of it."""
+    inner = F.when(cell.endswith('"'), F.substring(cell, 2, F.length(cell) - 2))
+    bare = inner.otherwise(F.regexp_replace(cell, r'\A"((?:[^"]+|"")*+)"', "$1"))
+    return F.when(cell.startswith('"'), substitute(bare, '""', '"')).otherwise(cell)
 
 
+@column_function
 def cell_value(cell: Column) -> Column:
     """A cell's content, untrimmed; null if it stands for a missing value."""
     missing = [*MISSING_VALUES, *(f'"{value}"' for value in MISSING_VALUES)]
@@ -57,7 +64,7 @@ def cell_value(cell: Column) -> Column:
 
 def header_name(cell: Column) -> Column:
     """A header cell's content, trimmed and in upper case. Accents stay."""
-    return F.upper(F.regexp_replace(unquote(cell), r"(?U)\A\s++|\s++\z", ""))
+    return F.upper(F.regexp_replace(unquote(cell), r"(?U)\A\s++|(?<!\s)\s++\z", ""))
 
 
 def _pattern(template: str, separator: Column) -> Column:

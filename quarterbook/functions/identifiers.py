@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quarterbook.functions.columns import column_function
 from quarterbook.functions.text import digits_only, first_that_applies
 
 TAX_ID_LENGTH = 14
@@ -15,6 +16,7 @@ FIRST_CHECK_WEIGHTS = (5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2)
 SECOND_CHECK_WEIGHTS = (6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2)
 
 
+@column_function
 def clean_operator_id(raw: Column) -> Column:
     """The digits before the first '.', so that '123456.0' and '12345-6' both give '123456'.
 
@@ -24,28 +26,30 @@ def clean_operator_id(raw: Column) -> Column:
     return F.coalesce(repaired, raw, F.lit(""))
 
 
+@column_function
 def operator_number(operator_id: Column) -> Column:
     """A cleaned id as the warehouse's 32-bit key; null if it is empty or too large."""
     return operator_id.try_cast("int")
 
 
-def tax_id_verdict(digits: Column) -> Column:
-    """Judge a tax id's digits: 'missing', 'length', 'same_digits', 'check_digit' or 'valid'."""
-    checks = F.concat(_check_digit(digits, FIRST_CHECK_WEIGHTS), _check_digit(digits, SECOND_CHECK_WEIGHTS))
+def tax_id_verdict(digits_column: str) -> Column:
+    """Judge the tax id digits in the named column: 'missing', 'length', 'same_digits', 'check_digit' or 'valid'."""
+    digits = F.col(digits_column)
+    checks = (_check_digit(digits_column, weights) for weights in (FIRST_CHECK_WEIGHTS, SECOND_CHECK_WEIGHTS))
     faults = {
         "missing": digits.isNull(),
         "length": F.length(digits) != TAX_ID_LENGTH,
         "same_digits": digits == F.repeat(F.substring(digits, 1, 1), TAX_ID_LENGTH),
-        "check_digit": ~digits.endswith(checks),
+        "check_digit": ~digits.endswith(F.concat(*checks)),
     }
     return first_that_applies(faults, otherwise=VALID)
 
 
-def _check_digit(digits: Column, weights: Sequence[int]) -> Column:
+def _check_digit(digits_column: str, weights: Sequence[int]) -> Column:
     """The digit that must follow the first `len(weights)` digits, as text."""
-    products = F.transform(
-        F.lit(list(weights)), lambda weight, index: weight * (F.ascii(F.substring(digits, index + 1, 1)) - ord("0"))
+    weighted_sum = " + ".join(
+        f"{weight} * (ascii(substr(`{digits_column}`, {place}, 1)) - ascii('0'))"
+        for place, weight in enumerate(weights, 1)
     )
-    weighted_sum = F.aggregate(products, F.lit(0), lambda total, product: total + product)
     # Ten times the sum is its complement modulo 11; a complement of 10 is written as 0.
-    return (weighted_sum * 10 % 11 % 10).cast("string")
+    return F.expr(f"CAST(({weighted_sum}) * 10 % 11 % 10 AS string)")

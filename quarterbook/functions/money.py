@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quarterbook.functions.columns import column_function
 from quarterbook.functions.text import substitute
 
 LINE_AMOUNT = "decimal(18,2)"
@@ -16,11 +17,13 @@ TOTAL = "decimal(38,2)"
 
 _CENT = Decimal("0.01")
 _MILLION = 1_000_000
+_MAX_INTEGER_DIGITS = 16
 
 _USUAL_AMOUNT = r"\A-?[0-9.]{1,16}+,[0-9]{2}\z"
 _ANY_NUMBER = r"\A\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
 
 
+@column_function
 def amount_in_cents(raw: Column) -> Column:
     """Read text such as '1.234,56' as cents, rounding halves away from zero; null if it is unreadable.
 
@@ -30,18 +33,21 @@ def amount_in_cents(raw: Column) -> Column:
     undotted = substitute(raw, ".")
     number = substitute(undotted, ",", ".")
     exponent = F.regexp_extract(number, "[eE]([+-]?[0-9]+)", 1).try_cast("double")
-    # The decimal cast would reject '0e99', and would spend minutes on rounding '1e-99999999'.
-    vanishes = number.rlike("[eE]") & (~number.rlike(r"\A[^eE]*[1-9]") | (exponent < -F.length(number)))
-    any_cents = F.when(vanishes, 0).otherwise((number.try_cast(LINE_AMOUNT) * 100).cast("long"))
+    # An extreme exponent decides alone between 0 and too large. The decimal cast would stall or fail on it.
+    is_extreme = F.abs(exponent) > F.length(number) + _MAX_INTEGER_DIGITS
+    extreme_cents = F.when((exponent < 0) | ~number.rlike(r"\A[^eE]*[1-9]"), 0)
+    any_cents = F.when(is_extreme, extreme_cents).otherwise((number.try_cast(LINE_AMOUNT) * 100).cast("long"))
     usual_cents = substitute(undotted, ",").cast("long")
     return F.when(raw.rlike(_USUAL_AMOUNT), usual_cents).when(number.rlike(_ANY_NUMBER), any_cents)
 
 
+@column_function
 def from_cents(cents: Column) -> Column:
     """One line's cents as money."""
     return (cents.cast("decimal(18,0)") * F.lit(_CENT)).cast(LINE_AMOUNT)
 
 
+@column_function
 def sum_cents(cents: Column) -> Column:
     """Aggregate cents into an exact money total; null if there are none.
 
@@ -52,11 +58,13 @@ def sum_cents(cents: Column) -> Column:
     return (((high * _MILLION + middle) * _MILLION + low) * F.lit(_CENT)).cast(TOTAL)
 
 
-def zero_if_null(amount: Column | str) -> Column:
+@column_function
+def zero_if_null(amount: Column) -> Column:
     """A money total in which 'nothing' counts as 0."""
     return F.coalesce(amount, F.lit(0)).cast(TOTAL)
 
 
+@column_function
 def divide_to_cents(total: Column, count: Column) -> Column:
     """`total / count` rounded once to cents, halves away from zero.
 
@@ -67,11 +75,13 @@ def divide_to_cents(total: Column, count: Column) -> Column:
     return (F.when(total < 0, -cents).otherwise(cents) * F.lit(_CENT)).cast(TOTAL)
 
 
+@column_function
 def ratio(part: Column, base: Column) -> Column:
     """`part / base` as a double; null unless the base is above 0."""
     return F.when(base > 0, part.cast("double") / base.cast("double"))
 
 
+@column_function
 def exceeds_mean(amount: Column, total: Column, count: Column) -> Column:
     """Whether `amount` is strictly above `total / count`, decided without rounding the mean."""
     return (amount * 100).cast("decimal(38,0)") * count > (total * 100).cast("decimal(38,0)")

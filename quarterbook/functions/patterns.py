@@ -9,6 +9,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quarterbook.functions.columns import column_function
 from quarterbook.functions.text import substitute
 
 # The search fields that the dashboard sends, and the column that each one looks at.
@@ -23,28 +24,33 @@ SEARCH_FIELDS = {
 TAX_ID_MASK = "./-"
 
 
+@column_function
 def searched_column(search_field: Column) -> Column:
     """The name of the column that a search field looks at; null for an unknown field."""
     return F.coalesce(*(F.when(search_field == field, column) for field, column in SEARCH_FIELDS.items()))
 
 
+@column_function
 def comparable(text: Column, column_name: Column) -> Column:
     """A text of the named column in the form in which it is searched."""
     unmasked = F.when(column_name == "tax_id", F.translate(text, TAX_ID_MASK, "")).otherwise(text)
     return F.translate(unmasked, ascii_uppercase, ascii_lowercase)
 
 
+@column_function
 def search_pattern(term: Column, column_name: Column) -> Column:
     """A term in its simplest form, so that terms that must find the same rows are searched once."""
     pattern = comparable(F.coalesce(term, F.lit("")), column_name)
     return F.btrim(F.regexp_replace(pattern, "%+", "%"), F.lit("%"))
 
 
+@column_function
 def literal_parts(pattern: Column) -> Column:
     """The stretches of a pattern between its wildcards, empty ones included. A match holds all of them."""
     return F.split(pattern, "[%_]+")
 
 
+@column_function
 def matches(text: Column, pattern: Column) -> Column:
     """Whether a `search_pattern` occurs in a `comparable` text."""
     quoted = substitute(F.regexp_replace(pattern, r"[\p{Punct}&&[^%_]]", r"\\$0"), "_", ".")

@@ -5,15 +5,18 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quarterbook.functions.columns import column_function
+
 
 def substitute(text: Column, old: str, new: str = "") -> Column:
     """Replace every literal `old` by `new`."""
     return F.replace(text, F.lit(old), F.lit(new))
 
 
+@column_function
 def digits_only(text: Column) -> Column:
-    """Keep the digits 0-9. Null stays null."""
-    return F.regexp_replace(text, "[^0-9]+", "")
+    """Keep the digits 0-9. Null stays null, and text that has nothing else skips the rewrite."""
+    return F.when(text.rlike("[^0-9]"), F.regexp_replace(text, "[^0-9]+", "")).otherwise(text)
 
 
 def first_that_applies(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:

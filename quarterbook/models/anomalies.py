@@ -17,7 +17,8 @@ from quarterbook.core.keyed import lookup
 from quarterbook.core.storage import materialize
 from quarterbook.functions.periods import quarter_index
 from quarterbook.models.profiles import chart_group, mean_profiles, spending_profiles, square_roots, squared_distance
-from quarterbook.operators.ledger import FILING, PERIOD
+from quarterbook.operators.consolidation import detail_rows
+from quarterbook.operators.ledger import FILING, PERIOD, with_period
 
 SIGNALS = ("history", "mix", "peer")
 
@@ -27,16 +28,16 @@ _NORMAL_IQR = 1.349
 _MIN_DEVIATION = {"history": 0.05, "mix": 0.02, "peer": 0.5}
 
 
-def score_filings(detail: DataFrame, lines: DataFrame) -> DataFrame:
+def score_filings(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Each detail row's three scores, their Euclidean norm as `score`, and the largest as `main_signal`."""
     profiles = spending_profiles(lines, FILING, chart_group(F.col("account")))
-    filings = detail.join(profiles, list(FILING), "left").select(
+    filings = detail_rows(with_period(profiles), registry).select(
         *FILING,
         *PERIOD,
         "amount",
         "modality",
         # Irregular periods have too few filings each, and form one group with a null index.
-        quarter_index(F.col("year"), F.col("quarter")).alias("quarter_index"),
+        quarter_index("year", "quarter").alias("quarter_index"),
         # Like a logarithm, but defined for zero and negative amounts.
         F.asinh("amount").alias("size"),
         square_roots("profile").alias("profile"),

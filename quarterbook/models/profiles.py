@@ -20,11 +20,16 @@ def chart_group(account: Column) -> Column:
 def spending_profiles(lines: DataFrame, keys: Sequence[str], group: Column) -> DataFrame:
     """Per key, the `total` of the positive lines that have a group, and the `profile` of its shares.
 
-    Both are null for a key without such lines.
+    Both are null for a key without such lines. `amount` is the sum of all of the key's lines.
     """
     counted = F.when(F.col("group").isNotNull() & (F.col("cents") > 0), F.col("cents"))
-    amounts = lines.withColumn("group", group).groupBy(*keys, "group").agg(sum_cents(counted).alias("amount"))
-    totals = amounts.groupBy(*keys).agg(F.sum("amount").alias("total"), _as_map("group", "amount").alias("profile"))
+    totals = (
+        lines.withColumn("group", group)
+        .groupBy(*keys, "group")
+        .agg(sum_cents("cents").alias("amount"), sum_cents(counted).alias("total"))
+        .groupBy(*keys)
+        .agg(F.sum("amount").alias("amount"), F.sum("total").alias("total"), _as_map("group", "total").alias("profile"))
+    )
     shares = F.transform_values("profile", lambda _, amount: ratio(amount, F.col("total")))
     return totals.withColumn("profile", F.when(F.col("total").isNotNull(), shares))
 

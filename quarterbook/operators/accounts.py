@@ -2,6 +2,7 @@
 
 Some operators file subtotals beside the accounts below them, and the published sums count both. Within a filing,
 an account is a *subtotal* if its digits are a proper prefix of another account's, and a *leaf* otherwise.
+The leaves under any prefix therefore add up to all lines under it, less the subtotals among those.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,67 +14,68 @@ from quarterbook.functions.text import digits_only
 from quarterbook.operators.consolidation import OPERATOR_PERIOD, serving_rows
 from quarterbook.operators.ledger import FILING, PERIOD, REVENUE_PREFIX, clean_lines, is_expense, per_filing
 
-ROLLUP_DEPTH = 3
+TOP_LEVELS = 3
 
 
-def filed_accounts(lines: DataFrame) -> DataFrame:
-    """Per filing and account, its own `filed_amount` and the `amount_below` it, which is null for a leaf.
+def account_tree(lines: DataFrame) -> DataFrame:
+    """Per filing and `account` prefix, the `branch_amount` of all lines under it, and its own `subtotal_amount`
+    if it was filed as a subtotal.
 
-    Each line is counted towards its prefixes, though only those as long as some account of the ledger; a chart
-    has a handful of such levels. It is one aggregation, so no task ever needs a whole filing.
+    Beyond the top levels, only prefixes that could be subtotals are made: those as long as some account of the
+    ledger other than the longest. It is a single aggregation, so no task ever needs a whole filing.
     """
     spellings = lines.select("account").distinct()
-    levels = spellings.agg(F.collect_set(F.length(digits_only(F.col("account"))))).first()[0]
+    lengths = spellings.agg(F.collect_set(F.length(digits_only("account")))).first()[0]
+    levels = sorted({*range(1, TOP_LEVELS + 1), *sorted(lengths)[:-1]})
     level, depth, cents = F.col("level"), F.col("depth"), F.col("cents")
     return (
-        lines.select(*FILING, digits_only(F.col("account")).alias("account"), cents)
+        lines.select(*FILING, digits_only("account").alias("account"), cents)
         .withColumn("depth", F.length("account"))
-        .withColumn("level", F.explode(F.lit(sorted(levels)).cast("array<int>")))
+        .withColumn("level", F.explode(F.lit(levels)))
         .where(level <= depth)
         .groupBy(*FILING, F.left("account", level).alias("account"))
         .agg(
-            sum_cents(F.when(level == depth, cents)).alias("filed_amount"),
-            sum_cents(F.when(level < depth, cents)).alias("amount_below"),
+            sum_cents("cents").alias("branch_amount"),
+            F.when(F.bool_or(level < depth), sum_cents(F.when(level == depth, cents))).alias("subtotal_amount"),
         )
-        .where(F.col("filed_amount").isNotNull())
     )
 
 
-def split_leaves_from_subtotals(accounts: DataFrame) -> DataFrame:
+def split_leaves_from_subtotals(tree: DataFrame) -> DataFrame:
     """Each filing's amount, and the parts of it that stand in leaves and in subtotals."""
-    filed = F.col("filed_amount")
-    return accounts.groupBy(*FILING).agg(
-        F.sum(filed).alias("amount"),
-        F.sum(F.when(~_is_subtotal(), filed)).alias("leaf_amount"),
-        zero_if_null(F.sum(F.when(_is_subtotal(), filed))).alias("subtotal_amount"),
+    is_top = F.length("account") == 1
+    amount, subtotals = F.sum(F.when(is_top, F.col("branch_amount"))), zero_if_null(F.sum("subtotal_amount"))
+    return (
+        tree.where(is_top | _is_subtotal())
+        .groupBy(*FILING)
+        .agg(amount.alias("amount"), (amount - subtotals).alias("leaf_amount"), subtotals.alias("subtotal_amount"))
     )
 
 
-def mismatched_subtotals(accounts: DataFrame) -> DataFrame:
-    """The subtotals that differ from the sum of the leaves below them.
-
-    That sum is everything below the subtotal less the subtotals below it, so only subtotals are looked at again.
-    """
-    is_own, filed = F.col("level") == F.length("account"), F.col("filed_amount")
+def mismatched_subtotals(tree: DataFrame) -> DataFrame:
+    """The subtotals that differ from the sum of the leaves below them."""
     return (
-        _with_levels(accounts.where(_is_subtotal()), F.length("account"))
-        .groupBy(*FILING, F.left("account", "level").alias("account"))
+        _leaf_terms(tree.where(_is_subtotal()))
+        .groupBy(*FILING, F.col("prefix").alias("account"))
         .agg(
-            F.sum(F.when(is_own, filed)).alias("filed_amount"),
-            F.sum(F.when(is_own, F.col("amount_below")).otherwise(-filed)).alias("leaf_amount"),
+            F.sum(F.when(F.col("is_own"), F.col("subtotal_amount"))).alias("filed_amount"),
+            F.sum("leaf_term").alias("leaf_amount"),
         )
-        .withColumn("difference", filed - F.col("leaf_amount"))
+        .withColumn("difference", F.col("filed_amount") - F.col("leaf_amount"))
         .where(F.col("difference") != 0)
     )
 
 
-def roll_up(accounts: DataFrame, serving: DataFrame, depth: int = ROLLUP_DEPTH) -> DataFrame:
-    """Per period and account prefix of up to `depth` digits, the total and the operators of the served leaves."""
-    leaves = lookup(accounts.where(~_is_subtotal()), serving.select(*FILING, *PERIOD), FILING, "inner")
+def roll_up(tree: DataFrame, serving: DataFrame) -> DataFrame:
+    """Per period and prefix of the top levels, the total of the served filings' leaves and their operators.
+
+    An operator has one served filing per period, so counting filings counts operators.
+    """
     return (
-        _with_levels(leaves, F.least(F.length("account"), F.lit(depth)))
-        .groupBy(*PERIOD, F.left("account", "level").alias("account_prefix"))
-        .agg(F.sum("filed_amount").alias("total"), F.count_distinct("operator_id").alias("operators"))
+        _leaf_terms(lookup(tree, serving.select(*FILING, *PERIOD), FILING, "inner"))
+        .where(F.length("prefix") <= TOP_LEVELS)
+        .groupBy(*PERIOD, F.col("prefix").alias("account_prefix"))
+        .agg(F.sum("leaf_term").alias("total"), F.count_if("is_own").alias("operators"))
     )
 
 
@@ -86,13 +88,20 @@ def expenses_against_revenue(ledger: DataFrame, registry: DataFrame) -> DataFram
         revenue=sum_cents(F.when(is_revenue, cents)),
     )
     served = serving_rows(filings.where(F.col("expenses").isNotNull()), registry)
-    share = ratio(F.col("expenses"), F.col("revenue")).alias("ratio")
-    return served.select(*OPERATOR_PERIOD, "expenses", "revenue", share)
+    return served.select(*OPERATOR_PERIOD, "expenses", "revenue", ratio("expenses", "revenue").alias("ratio"))
 
 
 def _is_subtotal() -> Column:
-    return F.col("amount_below").isNotNull()
+    return F.col("subtotal_amount").isNotNull()
+
 
+def _leaf_terms(tree: DataFrame) -> DataFrame:
+    """Rows whose `leaf_term` adds up, per filing and `prefix`, to the leaves under the prefix.
 
-def _with_levels(accounts: DataFrame, deepest: Column) -> DataFrame:
-    return accounts.withColumn("level", F.explode(F.sequence(F.lit(1), deepest)))
+    A node brings its branch amount to its own prefix, and a subtotal takes itself away there and further up.
+    """
+    depth, is_own = F.length("account"), F.col("level") == F.length("account")
+    levels = F.sequence(F.when(_is_subtotal(), 1).otherwise(depth), depth)
+    term = F.when(is_own, F.col("branch_amount")).otherwise(0) - zero_if_null("subtotal_amount")
+    terms = {"prefix": F.left("account", "level"), "is_own": is_own, "leaf_term": term}
+    return tree.withColumn("level", F.explode(levels)).withColumns(terms)

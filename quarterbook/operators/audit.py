@@ -74,9 +74,9 @@ def reconcile_periods(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     """Per period, the expense total and its split into rejected, discarded and served amounts."""
     lines = clean_lines(ledger).withColumn("cents", F.when(is_expense(), F.col("cents")))
     filings = per_filing(
-        lines, line_count=F.count("*"), expense_lines=F.count("cents"), amount=sum_cents(F.col("cents"))
+        lines, line_count=F.count("*"), expense_lines=F.count("cents"), amount=sum_cents("cents")
     )
-    precedence = F.when(F.col("expense_lines") > 0, file_precedence(F.col("source_file")))
+    precedence = F.when(F.col("expense_lines") > 0, file_precedence("source_file"))
     operator_periods = filings.groupBy(*OPERATOR_PERIOD).agg(
         *(F.sum(name).alias(name) for name in ("line_count", "expense_lines", "amount")),
         F.min_by("amount", precedence).alias("first_amount"),
@@ -105,14 +105,14 @@ def profile_files(ledger: DataFrame) -> DataFrame:
     contents = ledger.groupBy(*FILING, "account", "amount_raw").agg(F.count("*").alias("lines"))
     cents = F.col("cents")
     faults = {
-        "no_operator": clean_operator_id(F.col("operator_id")) == "",
+        "no_operator": clean_operator_id("operator_id") == "",
         "no_account": F.col("account").isNull(),
         "unreadable_amounts": cents.isNull(),
         "zero_amounts": cents == 0,
         "negative_amounts": cents < 0,
     }
     return (
-        contents.withColumn("cents", amount_in_cents(F.col("amount_raw")))
+        contents.withColumn("cents", amount_in_cents("amount_raw"))
         .groupBy("source_file")
         .agg(
             F.sum("lines").alias("line_count"),
@@ -132,7 +132,7 @@ def compare_dates_with_folders(ledger: DataFrame) -> DataFrame:
     # A file has few distinct dates, so they are parsed after counting.
     dates = period_files(ledger).groupBy("source_file", raw).agg(F.count("*").alias("lines"))
     dates = with_period(dates).withColumns(
-        {"day": iso.try_cast("date"), "period_start": period_start(F.col("year"), F.col("quarter"))}
+        {"day": iso.try_cast("date"), "period_start": period_start("year", "quarter")}
     )
     inside = F.trunc(day, "quarter") == F.col("period_start")
     kinds = {

@@ -7,6 +7,7 @@ Another pass is needed only when a step cuts into the summarised middle.
 """
 
 import math
+from collections import deque
 from collections.abc import Iterator
 from decimal import Decimal
 from fractions import Fraction
@@ -20,13 +21,17 @@ from quarterbook.core.keyed import lookup
 from quarterbook.core.ordering import with_position
 from quarterbook.core.storage import materialize
 from quarterbook.core.tasks import flat_map_rows
+from quarterbook.core.tuning import spread
 from quarterbook.operators.ledger import PERIOD
 
 END_ROWS = 10_000
 
+# Squares would overflow Spark's decimals, so amounts are split at this power of ten and squared in parts.
+_HALF = 10**13
+
 _PROGRESS = (
     "year string, quarter string, operators bigint, kept_operators bigint, rounds int, mean double, stddev double, "
-    "lowest decimal(38,0), highest decimal(38,0), settled boolean"
+    "lowest decimal(38,0), highest decimal(38,0)"
 )
 
 
@@ -37,7 +42,7 @@ class _Stretch(NamedTuple):
     highest: int
     count: int
     total: int
-    squares: int | Fraction
+    squares: int
 
 
 def clipped_means(serving: DataFrame, deviations: int = 3, end_rows: int = END_ROWS) -> DataFrame:
@@ -52,10 +57,10 @@ def clipped_means(serving: DataFrame, deviations: int = 3, end_rows: int = END_R
     settled = []
     while True:
         progress = materialize(flat_map_rows(_outline(remaining, end_rows), partial(_clip, deviations), _PROGRESS))
-        settled.append(progress.where("settled"))
-        limits = progress.where("NOT settled").select(*PERIOD, "rounds", "lowest", "highest")
+        settled.append(progress.where("lowest IS NULL"))
+        limits = progress.where("lowest IS NOT NULL").select(*PERIOD, "rounds", "lowest", "highest")
         if limits.isEmpty():
-            return reduce(DataFrame.union, settled).drop("lowest", "highest", "settled")
+            return reduce(DataFrame.union, settled).drop("lowest", "highest")
         inside = lookup(numbered, limits, PERIOD, "inner").where("cents BETWEEN lowest AND highest")
         span = inside.groupBy(*PERIOD).agg(F.min("position").alias("first"), F.max("position").alias("last"))
         remaining = lookup(inside, span, PERIOD, "inner")
@@ -65,41 +70,43 @@ def _outline(remaining: DataFrame, end_rows: int) -> DataFrame:
     """One row per period with at most `2 * end_rows + 1` stretches."""
     position, state = F.col("position"), [*PERIOD, "operators", "rounds"]
     at_an_end = F.least(position - F.col("first"), F.col("last") - position) < end_rows
+    high = F.call_function("div", F.col("cents"), F.lit(_HALF)).cast("decimal(19,0)")
+    low = (F.col("cents") % _HALF).cast("decimal(19,0)")
     stretch = F.struct(
         F.min("cents").alias("lowest"),
         F.max("cents").alias("highest"),
         F.count("*").alias("count"),
         F.sum("cents").alias("total"),
-        F.var_pop("cents").alias("variance"),
+        F.array(F.sum(high * high), F.sum(high * low), F.sum(low * low)).alias("products"),
     )
     stretches = remaining.groupBy(*state, F.when(at_an_end, position)).agg(stretch.alias("stretch"))
-    return stretches.groupBy(*state).agg(F.collect_list("stretch").alias("stretches"))
+    return spread(stretches, *PERIOD).groupBy(*state).agg(F.collect_list("stretch").alias("stretches"))
 
 
 def _clip(
     deviations: int, year: str, quarter: str, operators: int, rounds: int, stretches: list[dict]
 ) -> Iterator[tuple]:
-    """Clip one period for as long as its outline allows. The arithmetic is on exact fractions."""
-    kept = [_as_stretch(**stretch) for stretch in stretches]
+    """Clip one period, in exact fractions. Yields its result, or the limits of the step that cut into a stretch."""
+    kept = deque(sorted(_as_stretch(**stretch) for stretch in stretches))
+    count, total, squares = (sum(getattr(part, name) for part in kept) for name in ("count", "total", "squares"))
     while True:
-        count, total = sum(part.count for part in kept), sum(part.total for part in kept)
-        mean = Fraction(total, count)
-        variance = (sum(part.squares for part in kept) - mean * total) / max(count - 1, 1)
+        variance = (squares - Fraction(total**2, count)) / max(count - 1, 1)
         # An amount stays if |amount * count - total| is within this reach.
         reach = math.isqrt(math.floor(variance * (deviations * count) ** 2))
         lowest, highest = -((reach - total) // count), (total + reach) // count
-        touched = [part for part in kept if part.highest >= lowest and part.lowest <= highest]
-        cuts_a_stretch = any(part.lowest < lowest or part.highest > highest for part in touched)
-        settled = len(touched) == len(kept) and not cuts_a_stretch
-        rounds += not settled
-        if settled or cuts_a_stretch:
-            statistics = float(mean / 100), math.sqrt(variance) / 100
-            yield year, quarter, operators, count, rounds, *statistics, lowest, highest, settled
+        if kept[0].lowest >= lowest and kept[-1].highest <= highest:
+            yield year, quarter, operators, count, rounds, total / (count * 100), math.sqrt(variance) / 100, None, None
+            return
+        rounds += 1
+        while kept[0].highest < lowest or kept[-1].lowest > highest:
+            part = kept.popleft() if kept[0].highest < lowest else kept.pop()
+            count, total, squares = count - part.count, total - part.total, squares - part.squares
+        if kept[0].lowest < lowest or kept[-1].highest > highest:
+            yield year, quarter, operators, None, rounds, None, None, lowest, highest
             return
-        kept = touched
 
 
-def _as_stretch(lowest: Decimal, highest: Decimal, count: int, total: Decimal, variance: float) -> _Stretch:
-    lowest, highest, total = int(lowest), int(highest), int(total)
-    squares = total * lowest if lowest == highest else Fraction(total**2, count) + Fraction(variance) * count
-    return _Stretch(lowest, highest, count, total, squares)
+def _as_stretch(lowest: Decimal, highest: Decimal, count: int, total: Decimal, products: list[Decimal]) -> _Stretch:
+    high_high, high_low, low_low = map(int, products)
+    squares = high_high * _HALF**2 + 2 * high_low * _HALF + low_low
+    return _Stretch(int(lowest), int(highest), count, int(total), squares)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.core.keyed import keep_first, lookup
+from quarterbook.core.tuning import filter_here
 from quarterbook.functions.periods import file_precedence, period_label, quarter_index, quarter_start
-from quarterbook.operators.ledger import PERIOD, with_period
+from quarterbook.operators.ledger import PERIOD
 from quarterbook.operators.registry import ATTRIBUTES, with_valid_tax_id
 
 # What the reports show for an attribute that the registry lacks, and for all of them if there is no registry.
@@ -39,18 +40,17 @@ def detail_rows(filings: DataFrame, registry: DataFrame) -> DataFrame:
 
 def first_filings(filings: DataFrame) -> DataFrame:
     """Per operator and period, the filing in the file that ranks first. The others are discarded, not added."""
-    first = keep_first(filings, OPERATOR_PERIOD, file_precedence(F.col("source_file")))
-    # With labels derived anew, a later filter on them runs on these rows instead of on every ledger line.
-    return with_period(first)
+    return keep_first(filings, OPERATOR_PERIOD, file_precedence("source_file"))
 
 
 def serving_rows(filings: DataFrame, registry: DataFrame) -> DataFrame:
     """The first detail row of each operator and period, with a `period_label`."""
     served = detail_rows(first_filings(filings), registry)
-    return served.withColumn("period_label", period_label(F.col("year"), F.col("quarter")))
+    return served.withColumn("period_label", period_label("year", "quarter"))
 
 
 def on_calendar(rows: DataFrame) -> DataFrame:
     """Keep the rows of regular periods, adding their `quarter_index` and `period_start`."""
-    dated = rows.withColumn("quarter_index", quarter_index(F.col("year"), F.col("quarter")))
-    return dated.dropna(subset="quarter_index").withColumn("period_start", quarter_start(F.col("quarter_index")))
+    index = F.col("quarter_index")
+    dated = rows.withColumn("quarter_index", quarter_index("year", "quarter"))
+    return filter_here(dated, index.isNotNull()).withColumn("period_start", quarter_start(index))

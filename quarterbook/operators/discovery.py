@@ -23,7 +23,7 @@ SORTING_HREF = "?C="
 def page_links(pages: DataFrame) -> DataFrame:
     """The entries of the pages that were fetched well: `page_url`, `pos` from 1, `href` and `link_text`."""
     entries = F.filter(
-        anchors(F.col("html")),
+        anchors("html"),
         lambda link: ~link["link_text"].contains(PARENT_TEXT) & ~link["href"].contains(SORTING_HREF),
     )
     links = pages.where(F.col("http_status") == HTTP_OK).select("url", F.posexplode(entries).alias("index", "link"))

@@ -17,7 +17,7 @@ def snapshot_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The operators that were 'added', 'removed' or 'changed' between two registries. Tax id masks don't count."""
 
     def side(registry: DataFrame, name: str) -> DataFrame:
-        known = registry.where(F.col("operator_id") != "").withColumn("tax_id", digits_only(F.col("tax_id")))
+        known = registry.where(F.col("operator_id") != "").withColumn("tax_id", digits_only("tax_id"))
         return known.select("operator_id", F.struct(*ATTRIBUTES).alias(name))
 
     differing = all_that_apply({name: ~F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in ATTRIBUTES})
@@ -62,7 +62,7 @@ def totals_by_state_at_the_time(quarters: DataFrame, registry: DataFrame, change
     Of an operator's changes only the last before each quarter matters. Those are sorted in among its filings,
     so the window holds at most two rows per quarter and nothing is multiplied.
     """
-    dated = _statements(registry, changes).withColumn("quarter_index", first_quarter_from(F.col("changed_at")))
+    dated = _statements(registry, changes).withColumn("quarter_index", first_quarter_from("changed_at"))
     moves = keep_last(dated, ["operator_id", "quarter_index"], "changed_at", "change_id").select(
         "operator_id", "quarter_index", F.coalesce("state", F.lit(DEFAULTS["state"])).alias("state_then")
     )

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.core.graphs import chain_ends, connected_components
-from quarterbook.core.keyed import keep_last, lookup, spread
+from quarterbook.core.keyed import keep_last, lookup
 from quarterbook.core.storage import materialize
+from quarterbook.core.tuning import spread
 from quarterbook.functions.identifiers import clean_operator_id
 from quarterbook.functions.money import zero_if_null
 from quarterbook.operators.registry import clean_ids, with_valid_tax_id
@@ -16,14 +17,16 @@ _BLOCK = 64
 
 def tax_id_conflicts(registry_rows: DataFrame) -> DataFrame:
     """The valid tax ids listed under several operators, names or spellings, with the first name given."""
-    name = F.col("legal_name")
-    listed = with_valid_tax_id(clean_ids(registry_rows)).groupBy("tax_id_digits")
-    return listed.agg(
-        F.count_distinct("operator_id").alias("operators"),
-        F.count_distinct(name).alias("names"),
-        F.count_distinct("tax_id").alias("spellings"),
-        F.min_by(name, F.when(name.isNotNull(), F.col("row_no"))).alias("chosen_name"),
-    ).where(F.greatest("operators", "names", "spellings") > 1)
+    counts = {"operators": "operator_id", "names": "legal_name", "spellings": "tax_id"}
+    first_named_row = F.min(F.when(F.col("legal_name").isNotNull(), F.col("row_no"))).alias("row_no")
+    conflicts = (
+        with_valid_tax_id(clean_ids(registry_rows))
+        .groupBy("tax_id_digits")
+        .agg(*(F.count_distinct(column).alias(name) for name, column in counts.items()), first_named_row)
+        .where(F.greatest(*counts) > 1)
+    )
+    names = registry_rows.select("row_no", F.col("legal_name").alias("chosen_name"))
+    return lookup(conflicts, names, ["row_no"]).drop("row_no")
 
 
 def names_one_edit_apart(registry_rows: DataFrame) -> DataFrame:
@@ -80,8 +83,8 @@ def company_groups(registry_rows: DataFrame, serving: DataFrame) -> DataFrame:
 def present_ids(changes: DataFrame) -> DataFrame:
     """Every renumbered operator with its `final_id` and the `hops` to it; both are null if it runs into a cycle."""
     renumberings = changes.where(F.col("change_kind") == "renumber").select(
-        clean_operator_id(F.col("operator_id")).alias("node"),
-        clean_operator_id(F.col("new_operator_id")).alias("target"),
+        clean_operator_id("operator_id").alias("node"),
+        clean_operator_id("new_operator_id").alias("target"),
         F.struct("changed_at", "change_id").alias("order"),
     )
     usable = renumberings.where((F.col("node") != "") & (F.col("target") != ""))

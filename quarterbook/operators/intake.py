@@ -13,17 +13,17 @@ from quarterbook.sources.csv_files import LEDGER_LAYOUT, scan_records
 
 def period_files(files: DataFrame) -> DataFrame:
     """Keep the statement files: CSV files directly inside a folder that names a period."""
-    return files.where(is_period_file(F.col("source_file")))
+    return files.where(is_period_file("source_file"))
 
 
 def describe_period_files(files: DataFrame) -> DataFrame:
     """Each statement file's `folder`, period labels and, for a regular period, first day."""
     return with_period(period_files(files)).select(
         "source_file",
-        parent_folder(F.col("source_file")).alias("folder"),
+        parent_folder("source_file").alias("folder"),
         "quarter",
         "year",
-        period_start(F.col("year"), F.col("quarter")).alias("period_start"),
+        period_start("year", "quarter").alias("period_start"),
     )
 
 
@@ -35,14 +35,14 @@ def tally_statements(files: DataFrame) -> DataFrame:
     is_record = F.col("line_no") > 0
     counts = is_record & is_expense()
     cleaned = {
-        "operator_id": F.when(counts, clean_operator_id(F.col("operator_id"))),
-        "cents": F.when(counts, amount_in_cents(F.col("amount_raw"))),
+        "operator_id": F.when(counts, clean_operator_id("operator_id")),
+        "cents": F.when(counts, amount_in_cents("amount_raw")),
     }
     return (
         scan_records(period_files(files), LEDGER_LAYOUT)
         .withColumns(cleaned)
         .groupBy(*FILING, "problem")
-        .agg(F.count_if(is_record).alias("records"), zero_if_null(sum_cents(F.col("cents"))).alias("amount"))
+        .agg(F.count_if(is_record).alias("records"), zero_if_null(sum_cents("cents")).alias("amount"))
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.identifiers import clean_operator_id
 from quarterbook.functions.money import amount_in_cents, from_cents, sum_cents
-from quarterbook.functions.periods import is_period_file, period_labels
+from quarterbook.functions.periods import is_period_file, quarter_label, year_label
 
 # First digits of the chart of accounts.
 REVENUE_PREFIX = "3"
@@ -22,7 +22,7 @@ def is_expense() -> Column:
 
 def with_period(rows: DataFrame) -> DataFrame:
     """Add the `year` and `quarter` labels of each row's `source_file`."""
-    return rows.withColumns(period_labels(F.col("source_file")))
+    return rows.withColumns({"year": year_label("source_file"), "quarter": quarter_label("source_file")})
 
 
 def clean_lines(ledger: DataFrame) -> DataFrame:
@@ -31,11 +31,11 @@ def clean_lines(ledger: DataFrame) -> DataFrame:
     An unreadable amount counts as 0. Zeros and negative amounts are real bookings and stay.
     """
     cleaned = {
-        "operator_id": clean_operator_id(F.col("operator_id")),
-        "cents": F.coalesce(amount_in_cents(F.col("amount_raw")), F.lit(0)),
+        "operator_id": clean_operator_id("operator_id"),
+        "cents": F.coalesce(amount_in_cents("amount_raw"), F.lit(0)),
     }
-    lines = ledger.where(is_period_file(F.col("source_file"))).withColumns(cleaned)
-    return with_period(lines).withColumn("amount", from_cents(F.col("cents")))
+    lines = ledger.where(is_period_file("source_file")).withColumns(cleaned)
+    return with_period(lines).withColumn("amount", from_cents("cents"))
 
 
 def expense_lines(ledger: DataFrame, prefix: str = EXPENSE_PREFIX) -> DataFrame:
@@ -51,4 +51,4 @@ def per_filing(lines: DataFrame, **measures: Column) -> DataFrame:
 
 def file_totals(lines: DataFrame) -> DataFrame:
     """Each filing's `amount`. Files are never merged, and repeated lines and subtotals all count."""
-    return per_filing(lines, amount=sum_cents(F.col("cents")))
+    return per_filing(lines, amount=sum_cents("cents"))

@@ -32,7 +32,7 @@ def quarterly_ranks(quarters: DataFrame) -> DataFrame:
         "period_start",
         "amount",
         "market_rank",
-        ratio(F.col("amount"), F.col("market_total")).alias("market_share"),
+        ratio("amount", "market_total").alias("market_share"),
         (quarters_ago(F.col("market_rank"), 1) - F.col("market_rank")).alias("places_gained"),
     )
 

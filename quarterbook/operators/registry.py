@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.core.keyed import keep_first
+from quarterbook.core.tuning import filter_here
 from quarterbook.functions.identifiers import VALID, clean_operator_id, tax_id_verdict
 from quarterbook.functions.text import digits_only
 from quarterbook.sources.csv_files import REGISTRY_LAYOUT, read_records
@@ -13,7 +14,7 @@ ATTRIBUTES = ("tax_id", "legal_name", "modality", "state")
 
 def clean_ids(rows: DataFrame) -> DataFrame:
     """Replace `operator_id` by its cleaned form."""
-    return rows.withColumn("operator_id", clean_operator_id(F.col("operator_id")))
+    return rows.withColumn("operator_id", clean_operator_id("operator_id"))
 
 
 def first_per_operator(registry_rows: DataFrame, order: Column | str = "row_no") -> DataFrame:
@@ -29,10 +30,10 @@ def registry_from_files(files: DataFrame) -> DataFrame:
 
 def with_verdict(rows: DataFrame) -> DataFrame:
     """Add `tax_id_digits` and the `verdict` on them."""
-    rows = rows.withColumn("tax_id_digits", digits_only(F.col("tax_id")))
-    return rows.withColumn("verdict", tax_id_verdict(F.col("tax_id_digits")))
+    rows = rows.withColumn("tax_id_digits", digits_only("tax_id"))
+    return rows.withColumn("verdict", tax_id_verdict("tax_id_digits"))
 
 
 def with_valid_tax_id(rows: DataFrame) -> DataFrame:
     """Keep the rows whose `tax_id` is valid, adding `tax_id_digits`."""
-    return with_verdict(rows).where(F.col("verdict") == VALID).drop("verdict")
+    return filter_here(with_verdict(rows), F.col("verdict") == VALID).drop("verdict")

@@ -29,12 +29,12 @@ def list_requests(log: DataFrame) -> DataFrame:
         "sort_order": ~F.col("sort_order").isin(*dashboard.SORT_ORDERS),
     }
     derived = {
-        "pattern": search_pattern(F.col("term"), F.col("column_name")),
+        "pattern": search_pattern("term", "column_name"),
         "ordering": F.coalesce("sort_order", F.lit(dashboard.BY_NAME)),
         "reason": first_that_applies(faults),
     }
     requests = _distinct_requests(log, "list", *defaults, "sort_order").fillna(defaults)
-    return requests.withColumn("column_name", searched_column(F.col("search_field"))).withColumns(derived)
+    return requests.withColumn("column_name", searched_column("search_field")).withColumns(derived)
 
 
 def invalid(requests: DataFrame) -> DataFrame:

@@ -5,11 +5,12 @@ Each search is therefore joined only to the operators that hold its rarest gram,
 A pattern of wildcards alone has the empty gram, which every text holds.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.core.keyed import keep_first, lookup, spread
+from quarterbook.core.keyed import keep_first, lookup
 from quarterbook.core.storage import materialize
+from quarterbook.core.tuning import filter_here, spread
 from quarterbook.functions.patterns import SEARCH_FIELDS, comparable, literal_parts, matches
 
 SEARCH = ("column_name", "pattern")
@@ -32,29 +33,33 @@ def matching_operators(serving: DataFrame, searches: DataFrame) -> DataFrame:
     searchable = materialize(spread(operators, "operator_id").select("*", F.inline(F.array(texts))))
 
     wanted = materialize(_search_grams(searches.select(*SEARCH).distinct()))
-    postings = materialize(_text_grams(searchable).join(wanted, list(_GRAM), "left_semi"))
+    postings = materialize(_postings(searchable, wanted))
     frequencies = postings.groupBy(*_GRAM).agg(F.count("*").alias("holders"))
-    rarest = keep_first(lookup(wanted, frequencies, _GRAM).fillna({"holders": 0}), SEARCH, "holders", "gram")
+    # A gram that no text holds has no count and so sorts first, which leaves its search without candidates.
+    rarest = keep_first(lookup(wanted, frequencies, _GRAM), SEARCH, "holders", "gram")
 
-    candidates = postings.join(rarest, list(_GRAM)).select(*SEARCH, "operator_id")
-    compared = candidates.join(searchable, ["column_name", "operator_id"])
-    return compared.where(matches(F.col("text"), F.col("pattern"))).drop("text")
+    # As an outer join this always runs along the postings, in many tasks, and never along the few searches.
+    candidates = filter_here(lookup(postings, rarest, _GRAM), F.col("pattern").isNotNull())
+    compared = lookup(candidates.select(*SEARCH, "operator_id"), searchable, ["column_name", "operator_id"])
+    return filter_here(compared, matches("text", "pattern")).drop("text")
 
 
 def _search_grams(searches: DataFrame) -> DataFrame:
     """The grams of each literal part, of the greatest indexed length that fits into the part."""
-    parts = searches.withColumn("part", F.explode(literal_parts(F.col("pattern"))))
-    length = F.array_max(F.filter(F.lit(_GRAM_LENGTHS), lambda indexed: indexed <= F.length("part")))
-    sized = parts.withColumn("length", length)
-    return sized.select(*SEARCH, F.explode(_grams(F.col("part"), F.col("length"))).alias("gram"))
+    parts = searches.withColumn("text", F.explode(literal_parts("pattern")))
+    length = F.array_max(F.filter(F.lit(_GRAM_LENGTHS), lambda indexed: indexed <= F.length("text")))
+    return _with_grams(parts.withColumn("length", length)).select(*SEARCH, "gram")
 
 
-def _text_grams(searchable: DataFrame) -> DataFrame:
-    sized = searchable.withColumn("length", F.explode(F.lit(_GRAM_LENGTHS))).where(F.col("length") <= F.length("text"))
-    return sized.select("column_name", "operator_id", F.explode(_grams(F.col("text"), F.col("length"))).alias("gram"))
+def _postings(searchable: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each wanted gram with each operator whose text holds it, once."""
+    grams = _with_grams(searchable.withColumn("length", F.explode(F.lit(_GRAM_LENGTHS))))
+    first_places = grams.where(F.instr("text", F.col("gram")) == F.col("start"))
+    return first_places.select(*_GRAM, "operator_id").join(wanted, list(_GRAM), "left_semi")
 
 
-def _grams(text: Column, length: Column) -> Column:
-    """The distinct stretches of that length in a text that is at least as long."""
-    starts = F.sequence(F.lit(1), F.when(length > 0, F.length(text) - length + 1).otherwise(1))
-    return F.array_distinct(F.transform(starts, lambda start: F.substring(text, start, length)))
+def _with_grams(texts: DataFrame) -> DataFrame:
+    """One row per `start` in the `text` at which a `gram` of the row's `length` begins."""
+    length, size = F.col("length"), F.length("text")
+    starts = F.when(length <= size, F.sequence(F.lit(1), F.when(length > 0, size - length + 1).otherwise(1)))
+    return texts.withColumn("start", F.explode(starts)).withColumn("gram", F.substring("text", "start", length))

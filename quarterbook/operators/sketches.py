@@ -22,7 +22,7 @@ def operator_sketches(lines: DataFrame) -> DataFrame:
     """Per three-character account group and period, the number of lines and a `sketch` of their operators."""
     groups = lines.where(F.col("operator_id") != "").groupBy(
         F.substring("account", 1, 3).alias("account_group"),
-        period_label(F.col("year"), F.col("quarter")).alias("period_label"),
+        period_label("year", "quarter").alias("period_label"),
     )
     sketch = F.hll_sketch_agg("operator_id", _HLL_LOG_REGISTERS)
     return groups.agg(F.count("*").alias("expense_lines"), sketch.alias("sketch"))
@@ -57,7 +57,7 @@ def frequent_keys(ledger: DataFrame, one_in: int = 100) -> DataFrame:
     ledger, so the counts are exact.
     """
     keys = ledger.select(
-        clean_operator_id(F.col("operator_id")).alias("operator"), F.coalesce("account", F.lit("")).alias("account")
+        clean_operator_id("operator_id").alias("operator"), F.coalesce("account", F.lit("")).alias("account")
     ).unpivot([], ["operator", "account"], "kind", "key_text")
     counts = keys.groupBy("kind", "key_text").agg(F.count("*").alias("line_count"))
     counts = counts.withColumn("all_lines", ledger.agg(F.count("*")).scalar())

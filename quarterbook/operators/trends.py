@@ -58,7 +58,7 @@ def streaks_above_market(quarters: DataFrame, min_quarters: int = 2) -> DataFram
     market = quarters.groupBy("quarter_index").agg(F.sum("amount").alias("total"), F.count("*").alias("operators"))
     # There are at most 36,000 calendar quarters, which bounds the broadcast.
     compared = quarters.join(F.broadcast(market), "quarter_index")
-    above = compared.where(exceeds_mean(F.col("amount"), F.col("total"), F.col("operators")))
+    above = compared.where(exceeds_mean("amount", "total", "operators"))
     streaks = (
         above.withColumn("streak", F.col("quarter_index") - F.row_number().over(timeline()))
         .groupBy("operator_id", "streak")

@@ -41,13 +41,13 @@ def vet_operators(registry: DataFrame) -> DataFrame:
     # An id without a number is a group of its own, so no group holds more than one number's spellings.
     spellings = Window.partitionBy(number, F.when(number.isNull(), F.col("operator_id"))).orderBy("row_no")
     faults = {"bad_key": number.isNull(), "duplicate_key": F.row_number().over(spellings) > 1}
-    numbered = registry.withColumn("number", operator_number(F.col("operator_id")))
+    numbered = registry.withColumn("number", operator_number("operator_id"))
     return numbered.withColumn("reason", first_that_applies(faults))
 
 
 def dimension_rows(vetted: DataFrame, *also: Column) -> DataFrame:
     """The accepted operators in the dimension's types. Attributes get no defaults and are not cut."""
-    tax_id = digits_only(F.col("tax_id")).alias("tax_id")
+    tax_id = digits_only("tax_id").alias("tax_id")
     key = F.col("number").alias("operator_id")
     return accepted(vetted).select(key, tax_id, "legal_name", "modality", "state", *also)
 
@@ -55,7 +55,7 @@ def dimension_rows(vetted: DataFrame, *also: Column) -> DataFrame:
 def with_operator_number(expenses: DataFrame, dimension: DataFrame) -> DataFrame:
     """Add `number`, the smallest operator key with the row's tax id digits. Rows are never multiplied."""
     owners = dimension.groupBy(F.col("tax_id").alias("tax_id_digits")).agg(F.min("operator_id").alias("number"))
-    return lookup(expenses.withColumn("tax_id_digits", digits_only(F.col("tax_id"))), owners, ["tax_id_digits"])
+    return lookup(expenses.withColumn("tax_id_digits", digits_only("tax_id")), owners, ["tax_id_digits"])
 
 
 def vet_expenses(expenses: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def fact_rows(vetted: DataFrame) -> DataFrame:
         F.col("number").alias("operator_id"),
         F.col("year").try_cast("int").alias("year"),
         "quarter",
-        period_start(F.col("year"), F.col("quarter")).alias("period_start"),
+        period_start("year", "quarter").alias("period_start"),
         F.col("amount").try_cast(FACT_AMOUNT).alias("amount"),
     )
 
@@ -79,7 +79,7 @@ def state_ranking(summary: DataFrame) -> DataFrame:
     """The company summary in money types, ranked within each state. A measure that doesn't fit is null."""
     measures = {
         "total": F.col("total"),
-        "mean": divide_to_cents(F.col("total"), F.col("row_count")),
+        "mean": divide_to_cents("total", "row_count"),
         "stddev": F.col("stddev"),
     }
     ranked = with_position(summary, ["state"], [F.desc("total"), "legal_name"], "state_rank")
@@ -100,7 +100,7 @@ def violations(registry: DataFrame, detail: DataFrame) -> DataFrame:
         **{f"null_{name}": F.col(name).isNull() for name in REQUIRED},
         **{f"long_{name}": F.length(name) > limit for name, limit in MAX_LENGTHS.items()},
     }
-    offered_operators = operators.withColumns({"tax_id": digits_only(F.col("tax_id")), "source_file": F.lit("")})
+    offered_operators = operators.withColumns({"tax_id": digits_only("tax_id"), "source_file": F.lit("")})
     offered_expenses = with_operator_number(detail, dimension_rows(operators))
     return _broken_rules("dim_operator", offered_operators, operator_faults).unionByName(
         _broken_rules("fact_expense", offered_expenses, _expense_faults())
@@ -118,7 +118,7 @@ def integrity_faults(dimension: DataFrame, facts: DataFrame) -> DataFrame:
 def vet_changes(changes: DataFrame, facts: DataFrame) -> DataFrame:
     """The distinct upserts and deletes with their `number`, and the reason 'bad_key' or 'has_expenses'."""
     edits = clean_ids(changes.where(F.col("change_kind").isin("upsert", "delete")).distinct())
-    edits = edits.withColumn("number", operator_number(F.col("operator_id")))
+    edits = edits.withColumn("number", operator_number("operator_id"))
     spenders = facts.select(F.col("operator_id").alias("number"), F.lit(True).alias("has_expenses")).distinct()
     faults = {
         "bad_key": F.col("number").isNull(),
@@ -140,7 +140,7 @@ def apply_changes(dimension: DataFrame, vetted: DataFrame) -> DataFrame:
 def _expense_faults() -> dict[str, Column]:
     return {
         "no_operator": F.col("number").isNull(),
-        "bad_period": ~is_regular(F.col("year"), F.col("quarter")),
+        "bad_period": ~is_regular("year", "quarter"),
         "amount_overflow": F.col("amount").try_cast(FACT_AMOUNT).isNull(),
     }
 

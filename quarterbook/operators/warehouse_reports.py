@@ -49,7 +49,7 @@ def largest_states(facts: DataFrame, dimension: DataFrame, count: int = 5) -> Da
         .groupBy("state")
         .agg(zero_if_null(F.sum("amount")).alias("total"), F.count("*").alias("operators"))
     )
-    mean = divide_to_cents(F.col("total"), F.col("operators")).try_cast(FACT_AMOUNT)
+    mean = divide_to_cents("total", "operators").try_cast(FACT_AMOUNT)
     return top(states, [F.desc("total"), F.asc_nulls_first("state")], count).withColumn("mean_per_operator", mean)
 
 
@@ -61,7 +61,7 @@ def above_market_operators(facts: DataFrame, dimension: DataFrame, min_times: in
     market = facts.groupBy(*PERIOD).agg(F.sum("amount").alias("market_total"), F.count("*").alias("market_facts"))
     # Facts have regular periods only, so the broadcast holds at most 36,000 short rows.
     compared = facts.join(F.broadcast(market), list(PERIOD))
-    above = compared.where(exceeds_mean(F.col("amount"), F.col("market_total"), F.col("market_facts")))
+    above = compared.where(exceeds_mean("amount", "market_total", "market_facts"))
     counted = above.groupBy("operator_id").agg(F.count("*").alias("times_above"))
     return (
         counted.where(F.col("times_above") >= min_times)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.core.concurrency import run_together
 from quarterbook.core.storage import materialize
 from quarterbook.operators import discovery
 from quarterbook.sinks.catalog import Catalog
@@ -79,9 +80,16 @@ def collection_report(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def update_landing_area(data_dir: str, catalog: Catalog, count: int = 3) -> None:
-    """Land the delivered statement and registry files that are missing, then unpack the quarters still due."""
-    spark = catalog.spark
-    catalog.landing_area.land(read_input(spark, data_dir, "landed_files"))
-    catalog.registry_area.land(read_input(spark, data_dir, "registry_files"))
-    pages, downloads = read_input(spark, data_dir, "listing_pages"), read_input(spark, data_dir, "zip_downloads")
+    """Land the deliveries, then unpack those of each portal's newest quarters that are still missing."""
+    land_deliveries(data_dir, catalog)
+    pages, downloads = (read_input(catalog.spark, data_dir, name) for name in ("listing_pages", "zip_downloads"))
     collect_periods(pages, downloads, catalog, count)
+
+
+def land_deliveries(data_dir: str, catalog: Catalog) -> None:
+    """Write the delivered statement and registry files into their trees, unless they are there already."""
+    run_together(
+        catalog.spark,
+        lambda: catalog.landing_area.land(read_input(catalog.spark, data_dir, "landed_files")),
+        lambda: catalog.registry_area.land(read_input(catalog.spark, data_dir, "registry_files")),
+    )

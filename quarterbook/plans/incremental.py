@@ -65,9 +65,9 @@ def incremental_summary_refresh(
     `new_rows` counts the rows that the last update brought.
     """
     data, catalog = Datasets(spark, data_dir), Catalog(spark, output_dir)
-    moments, arrivals = catalog["serving/company_moments"], file_arrivals(data["ledger_lines"])
+    moments, arrivals = catalog["serving/company_moments"], materialize(file_arrivals(data["ledger_lines"]))
     if not moments.current_folder():
-        _add_to_summary(data, materialize(arrivals.where(F.col("landed_at") < cutoff)), catalog)
+        _add_to_summary(data, arrivals.where(F.col("landed_at") < cutoff), catalog)
     portions = catalog.summarized_files.portions()
     summarized = catalog.summarized_files.read_folders(*(portions[version.label] for version in moments.versions()))
     new_files = materialize(arrivals.join(summarized, "source_file", "left_anti"))

@@ -25,7 +25,7 @@ def scan_period_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_csv_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separator, encoding and header of each landed CSV file; nulls where no known dialect fits."""
-    files = read_input(spark, data_dir, "landed_files").where(is_csv(F.col("source_file")))
+    files = read_input(spark, data_dir, "landed_files").where(is_csv("source_file"))
     header = F.array_join("header", "|").alias("header")
     return with_dialect(files).select("source_file", "separator", "encoding", header)
 

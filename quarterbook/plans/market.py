@@ -63,4 +63,4 @@ def expense_to_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each period's money goes: totals for the top three levels of the chart, filed subtotals left out."""
     data = Datasets(spark, data_dir)
-    return accounts.roll_up(accounts.filed_accounts(data.expense_lines), data.serving)
+    return accounts.roll_up(accounts.account_tree(data.expense_lines), data.serving)

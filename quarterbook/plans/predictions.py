@@ -43,4 +43,4 @@ def spending_profile_clusters(spark: SparkSession, data_dir: str, clusters: int
 def filing_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How odd each valid filing looks against its operator's past, its usual account mix and its peers."""
     data = Datasets(spark, data_dir)
-    return score_filings(data.detail, data.expense_lines)
+    return score_filings(data.expense_lines, data.registry)

@@ -51,12 +51,12 @@ def date_folder_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaf_expense_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filing's amount split into real accounts and the subtotals that count them again."""
-    return accounts.split_leaves_from_subtotals(accounts.filed_accounts(Datasets(spark, data_dir).expense_lines))
+    return accounts.split_leaves_from_subtotals(accounts.account_tree(Datasets(spark, data_dir).expense_lines))
 
 
 def subtotal_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filed subtotals that don't add up."""
-    return accounts.mismatched_subtotals(accounts.filed_accounts(Datasets(spark, data_dir).expense_lines))
+    return accounts.mismatched_subtotals(accounts.account_tree(Datasets(spark, data_dir).expense_lines))
 
 
 def filing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

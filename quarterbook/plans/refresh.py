@@ -2,19 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.core.concurrency import run_together
 from quarterbook.core.storage import materialize
 from quarterbook.operators import intake
 from quarterbook.operators.consolidation import detail_rows, serving_rows
 from quarterbook.operators.registry import registry_from_files
 from quarterbook.operators.summary import company_summary
-from quarterbook.plans.collection import update_landing_area
+from quarterbook.plans.collection import land_deliveries, update_landing_area
 from quarterbook.sinks.catalog import Catalog
 from quarterbook.sinks.exports import export_detail, export_summary
 from quarterbook.sinks.serving import publish_tables
 from quarterbook.sources.csv_files import REGISTRY_LAYOUT, skipped_files
 from quarterbook.sources.csv_pieces import read_pieces
 from quarterbook.sources.file_tree import FileTree
-from quarterbook.sources.inputs import read_input
 
 __all__ = ["quarterly_refresh", "expense_etl_from_files"]
 
@@ -32,8 +32,7 @@ def quarterly_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
 def expense_etl_from_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land and process the delivered files without visiting the portals, and return the published serving rows."""
     catalog = Catalog(spark, output_dir)
-    catalog.landing_area.land(read_input(spark, data_dir, "landed_files"))
-    catalog.registry_area.land(read_input(spark, data_dir, "registry_files"))
+    land_deliveries(data_dir, catalog)
     return process_trees(catalog.landing_area, catalog.registry_area, catalog)
 
 
@@ -42,12 +41,16 @@ def process_trees(statements: FileTree, registry_files: FileTree, catalog: Catal
 
     Returns the published serving rows. These are the earlier ones if this run found nothing to publish.
     """
-    filings = _read_filings(statements, catalog)
-    registry = _read_registry(registry_files, catalog)
+    filings, registry = run_together(
+        catalog.spark, lambda: _read_filings(statements, catalog), lambda: _read_registry(registry_files, catalog)
+    )
     detail = detail_rows(filings, registry)
-    export_detail(detail, catalog.detail_export)
-    export_summary(company_summary(detail), catalog.summary_export)
-    publish_tables(serving_rows(filings, registry), catalog)
+    run_together(
+        catalog.spark,
+        lambda: export_detail(detail, catalog.detail_export),
+        lambda: export_summary(company_summary(detail), catalog.summary_export),
+        lambda: publish_tables(serving_rows(filings, registry), catalog),
+    )
     return catalog["serving/expenses"].read()
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.core.concurrency import run_together
 from quarterbook.core.storage import materialize
 from quarterbook.functions.money import TOTAL, zero_if_null
 from quarterbook.operators import warehouse_reports
@@ -31,10 +32,7 @@ def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
     data, catalog = Datasets(spark, data_dir), Catalog(spark, output_dir)
     detail = materialize(data.detail)
     summary = company_summary(detail)
-    export_detail(detail, catalog.detail_export)
-    load_dimension(data.registry, catalog)
-    load_facts(catalog)
-    load_summary(summary, catalog)
+    run_together(spark, lambda: _load_star(detail, data.registry, catalog), lambda: load_summary(summary, catalog))
     check_integrity(catalog)
 
     def describe(name: str, offered: DataFrame, total: Column, has_quarantine: bool = True) -> DataFrame:
@@ -65,9 +63,7 @@ def load_operator_dim(spark: SparkSession, data_dir: str, output_dir: str | None
 def load_expense_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the detail export and the dimension, load `warehouse/fact_expense` from them, and return it."""
     data, catalog = Datasets(spark, data_dir), Catalog(spark, output_dir)
-    export_detail(data.detail, catalog.detail_export)
-    load_dimension(data.registry, catalog)
-    load_facts(catalog)
+    _load_star(data.detail, data.registry, catalog)
     return catalog["warehouse/fact_expense"].read()
 
 
@@ -121,5 +117,12 @@ def above_market(spark: SparkSession, data_dir: str, min_times: int = 2) -> Data
     return warehouse_reports.above_market_operators(data.facts, data.dimension, min_times)
 
 
+def _load_star(detail: DataFrame, registry: DataFrame, catalog: Catalog) -> None:
+    """The facts come last, as they are read from the export and matched against the stored dimension."""
+    export = catalog.detail_export
+    run_together(catalog.spark, lambda: export_detail(detail, export), lambda: load_dimension(registry, catalog))
+    load_facts(catalog)
+
+
 def _count(rows: DataFrame) -> Column:
     return rows.agg(F.count("*")).scalar()

@@ -19,6 +19,7 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "lineSep": "\n",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -40,7 +41,7 @@ def read_detail_export(export: SnapshotTable) -> DataFrame:
 
 def export_summary(summary: DataFrame, export: SnapshotTable) -> None:
     """Replace the summary export, its part files being in ranking order. Without rows the old one stays."""
-    measures = (F.col("total"), divide_to_cents(F.col("total"), F.col("row_count")), F.col("stddev"))
+    measures = (F.col("total"), divide_to_cents("total", "row_count"), F.col("stddev"))
     rows = summary.orderBy(*ranking_order()).select("legal_name", "state", *map(_with_decimal_comma, measures))
     staged = export.stage(rows.toDF(*export.columns))
     if not export.read_folders(staged).isEmpty():

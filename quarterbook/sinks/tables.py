@@ -17,7 +17,6 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterbook.core.storage import SharedPath, empty_frame, materialize
@@ -149,11 +148,11 @@ class PeriodTable(Table):
         The other periods are neither read nor written.
         """
         incoming = materialize(incoming)
-        periods = incoming.select(period_partition(F.col("year"), F.col("quarter"))).distinct()
+        periods = incoming.select(period_partition("year", "quarter")).distinct()
         touched = {period for (period,) in periods.collect()}
         if touched:
             folders = (folder for period, folder in self.period_folders().items() if period in touched)
             self.commit(self.stage(combine(self.read_folders(*folders), incoming), label))
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
-        return super()._as_stored(rows).withColumn("period", period_partition(F.col("year"), F.col("quarter")))
+        return super()._as_stored(rows).withColumn("period", period_partition("year", "quarter"))

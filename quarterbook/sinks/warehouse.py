@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.core.concurrency import run_together
 from quarterbook.core.storage import materialize
 from quarterbook.operators import warehouse
 from quarterbook.sinks.catalog import Catalog
@@ -16,16 +17,14 @@ class IntegrityError(RuntimeError):
 def load_dimension(registry: DataFrame, catalog: Catalog) -> None:
     """Store the registry as the operator dimension, and quarantine operators with a bad or repeated key."""
     vetted = materialize(warehouse.vet_operators(registry))
-    catalog["quarantine/dim_operator"].replace(warehouse.rejected(vetted))
     unchanged = F.lit(None).cast("long").alias("last_change_id")
-    catalog["warehouse/dim_operator"].replace(warehouse.dimension_rows(vetted, unchanged))
+    _store("dim_operator", warehouse.dimension_rows(vetted, unchanged), warehouse.rejected(vetted), catalog)
 
 
 def load_facts(catalog: Catalog) -> None:
     """Load the detail export against the stored dimension, one folder per quarter, and quarantine the rest."""
     vetted = warehouse.vet_expenses(read_detail_export(catalog.detail_export), catalog["warehouse/dim_operator"].read())
-    catalog["quarantine/fact_expense"].replace(warehouse.rejected(vetted))
-    catalog["warehouse/fact_expense"].replace(warehouse.fact_rows(vetted))
+    _store("fact_expense", warehouse.fact_rows(vetted), warehouse.rejected(vetted), catalog)
 
 
 def load_summary(summary: DataFrame, catalog: Catalog) -> None:
@@ -47,3 +46,8 @@ def check_integrity(catalog: Catalog) -> None:
     if faults := warehouse.integrity_faults(dimension, facts).take(5):
         examples = ", ".join(f"{fault.rule} {fault.operator_id}" for fault in faults)
         raise IntegrityError(f"The warehouse under {catalog.root} is inconsistent, for example: {examples}.")
+
+
+def _store(name: str, rows: DataFrame, rejected: DataFrame, catalog: Catalog) -> None:
+    table, quarantine = catalog[f"warehouse/{name}"], catalog[f"quarantine/{name}"]
+    run_together(catalog.spark, lambda: table.replace(rows), lambda: quarantine.replace(rejected))

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.core.tuning import filter_here
 from quarterbook.functions import csv_text
 from quarterbook.functions.text import first_that_applies
 
@@ -72,8 +73,7 @@ def with_dialect(files: DataFrame) -> DataFrame:
 def skipped_files(files: DataFrame, layout: Layout) -> DataFrame:
     """The files that give no records, with the `reason`: 'unreadable' or 'missing_column'."""
     located = _locate_columns(files, layout).where(F.col("piece_start") == 0)
-    # Filtering on the problem would copy the whole detection into the filter; a generator computes it once.
-    return located.select("source_file", F.explode(F.array_compact(F.array("problem"))).alias("reason"))
+    return filter_here(located, F.col("problem").isNotNull()).select("source_file", F.col("problem").alias("reason"))
 
 
 def read_records(files: DataFrame, layout: Layout) -> DataFrame:
@@ -89,16 +89,15 @@ def scan_records(files: DataFrame, layout: Layout) -> DataFrame:
 
     This lets one pass over the bytes yield both the data and the report on skipped files.
     """
-    separator = F.col("separator")
-    records = csv_text.split_records(F.when(F.col("problem").isNull(), F.col("text")), separator)
-    values = {
-        name: csv_text.cell_value(F.get("cells", F.col(f"positions.{name}") - 1)).alias(name) for name in layout
-    }
+    records = csv_text.split_records(F.when(F.col("problem").isNull(), F.col("text")), "separator")
+    wanted = F.struct(*(F.get("cells", F.col(f"positions.{name}") - 1).alias(name) for name in layout))
     return (
         _locate_columns(files, layout)
         .select("*", F.posexplode_outer(records).alias("line_no", "record"))
-        .withColumn("cells", csv_text.split_cells(F.col("record"), separator))
-        .select("source_file", "piece_start", "problem", F.col("line_no").cast("long"), *values.values())
+        .withColumn("cells", csv_text.split_cells("record", "separator"))
+        # Coming out of a generator, a cell can be filtered on without the record being split once more for it.
+        .select("source_file", "piece_start", "problem", F.col("line_no").cast("long"), F.inline(F.array(wanted)))
+        .withColumns({name: csv_text.cell_value(name) for name in layout})
     )
 
 

@@ -15,16 +15,18 @@ from typing import BinaryIO
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterbook.core.keyed import spread
 from quarterbook.core.tasks import flat_map_rows
-from quarterbook.functions.csv_text import QUOTED, RECORD, SEPARATORS, TWO_CELLS
+from quarterbook.core.tuning import spread
+from quarterbook.functions.csv_text import EMPTY_LINES, QUOTED, RECORD, SEPARATORS, SEVERAL_COLUMNS
 from quarterbook.sources.file_tree import FileTree, TreeAccess
 
 PIECE_BYTES = 16 << 20
 
 _BYTES_PER_TASK = 256 << 20
 
-# Text up to the first quoted cell that stays open, and the same within one record. '{0}' is the separator.
+# In these patterns '{0}' stands for the separator.
+_HEADER = f"{EMPTY_LINES}(?:{RECORD})?"
+# Text up to the first quoted cell that stays open, and the same within one record.
 _CLOSED_TEXT = rf'(?:[^"]++|(?<=[^{{0}}\n])"|{QUOTED})*+'
 _CLOSED_RECORD = rf'(?:[^"\n]++|(?<=[^{{0}}\n])"|{QUOTED})*+\n'
 
@@ -94,8 +96,8 @@ def _list_blocks(access: TreeAccess, block_bytes: int, source_file: str, size_by
     with access.open(source_file) as file:
         first_block = file.read_at(_line_end(file, block_bytes, size_bytes), 0)
     text = first_block.removeprefix(codecs.BOM_UTF8)
-    separator = next((known for known in SEPARATORS if _match(TWO_CELLS, known, text)), SEPARATORS[0])
-    header = first_block[: len(first_block) - len(text) + _match(RECORD, separator, text).end()] + b"\n"
+    separator = next((known for known in SEPARATORS if _match(SEVERAL_COLUMNS, known, text)), SEPARATORS[0])
+    header = first_block[: len(first_block) - len(text) + _match(_HEADER, separator, text).end()] + b"\n"
     for position in range(0, size_bytes, block_bytes):
         yield source_file, header, separator, position
 

@@ -19,9 +19,9 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.core.keyed import spread
 from quarterbook.core.storage import SharedPath
 from quarterbook.core.tasks import flat_map_rows
+from quarterbook.core.tuning import spread
 
 # Names with this prefix are bookkeeping and never show in a listing.
 _HIDDEN = ".quarterbook-"

@@ -56,7 +56,7 @@ def state_totals(lines: DataFrame, registry: DataFrame, catalog: Catalog) -> Dat
     table = catalog["live/state_totals"]
 
     def add(batch: DataFrame, label: str) -> None:
-        filings = per_filing(batch, expense_lines=F.count("*"), total=sum_cents(F.col("cents")))
+        filings = per_filing(batch, expense_lines=F.count("*"), total=sum_cents("cents"))
         both = table.read().union(detail_rows(filings, registry).select(table.columns))
         sums = (F.sum(name).alias(name) for name in ("expense_lines", "total"))
         table.replace(both.groupBy("state", *PERIOD).agg(*sums), label)
@@ -70,11 +70,11 @@ def landing_counts(lines: DataFrame, catalog: Catalog) -> DataStreamWriter:
     Spark's state store holds the counts: one row per day and period, however many lines there are.
     """
     table = catalog["live/landing_counts"]
-    unreadable = amount_in_cents(F.col("amount_raw")).isNull()
-    quarter_end = quarter_start(quarter_index(F.col("year"), F.col("quarter")) + 1) - 1
+    unreadable = amount_in_cents("amount_raw").isNull()
+    quarter_end = quarter_start(quarter_index("year", "quarter") + 1) - 1
     counts = (
         with_period(period_files(lines))
-        .groupBy(utc_date(F.col("landed_at")).alias("landing_day"), *PERIOD)
+        .groupBy(utc_date("landed_at").alias("landing_day"), *PERIOD)
         .agg(F.count("*").alias("line_count"), F.count_if(unreadable).alias("unreadable_amounts"))
         .withColumn("days_after_quarter", F.datediff("landing_day", quarter_end))
     )

@@ -1,10 +1,12 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from quarterbook.session import build_session
 from quarterbook.sinks.catalog import Catalog
+from quarterbook.sinks.tables import Table
 from tests.support.odd_tables import odd_tables
 from tests.support.tables import write_inputs
 
@@ -74,3 +76,27 @@ def configure(spark):
 def like_a_cluster(configure):
     """Keep small data in many partitions and broadcast nothing by size, as happens to large data."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """A block that must die just before, or just after, the table whose path has this ending is committed."""
+    commit = Table.commit
+
+    @contextmanager
+    def stopping(path_ending: str, after: bool = False):
+        def faulty_commit(table, folder):
+            if after or not table.path.endswith(path_ending):
+                commit(table, folder)
+            if table.path.endswith(path_ending):
+                raise Stopped("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Table, "commit", faulty_commit)
+            yield
+
+    return stopping

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from quarterbook.sinks.tables import SnapshotTable
 from quarterbook.sources.inputs import SCHEMAS
 from quarterbook.sql_files import duckdb_sql
 
@@ -20,6 +22,19 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return [tuple(cell.replace(tzinfo=None) if isinstance(cell, datetime) else cell for cell in row) for row in rows]
 
 
+def export_lines(export: SnapshotTable) -> list[str]:
+    """The header that all part files share, followed by their records in the order of the files."""
+    parts = [part.read_text("utf-8").splitlines() for part in sorted(Path(export.current_folder()).glob("part-*"))]
+    (header,) = {part[0] for part in parts}
+    return [header, *(line for part in parts for line in part[1:])]
+
+
+def files_on_disk(folder: Path | str) -> dict[str, int]:
+    """Every file below the folder, with the time at which it was last written."""
+    found = (path for path in Path(folder).rglob("*") if path.is_file())
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in found}
+
+
 def run_sql(name: str, data_dir: str) -> pa.Table:
     """The named SQL file's result over the input tables."""
     with duckdb.connect() as database:
