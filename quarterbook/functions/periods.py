@@ -90,8 +90,11 @@ def period_start(year: Column, quarter: Column) -> Column:
 
 @column_function
 def period_partition(year: Column, quarter: Column) -> Column:
-    """A folder name for the period that is safe on any file system, whatever its labels hold."""
-    irregular = F.concat(F.lit("irregular-"), F.md5(period_label(year, quarter)))
+    """A folder name for the period that is safe on any file system.
+
+    Irregular periods are hashed to 65,536 names, so no data can make more than about 100,000 folders.
+    """
+    irregular = F.concat(F.lit("irregular-"), F.substring(F.md5(period_label(year, quarter)), 1, 4))
     return F.when(is_regular(year, quarter), F.concat_ws("-", year, quarter)).otherwise(irregular)
 
 

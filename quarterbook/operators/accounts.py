@@ -31,7 +31,7 @@ def account_tree(lines: DataFrame) -> DataFrame:
     return (
         lines.select(*FILING, digits_only("account").alias("account"), cents)
         .withColumn("depth", F.length("account"))
-        .withColumn("level", F.explode(F.lit(levels)))
+        .withColumn("level", F.explode(F.slice(F.lit(levels), 1, depth)))
         .where(level <= depth)
         .groupBy(*FILING, F.left("account", level).alias("account"))
         .agg(

@@ -29,6 +29,11 @@ CUBE_DIMENSIONS = ("state", "modality", "period_label")
 _SHALLOW_POSITIONS = 100_000
 
 
+def operator_amounts(serving: DataFrame) -> DataFrame:
+    """Each operator's searchable columns, which are the same in all of its rows, and its `amount` over all periods."""
+    return serving.groupBy("operator_id", "tax_id", "legal_name", "state").agg(F.sum("amount").alias("amount"))
+
+
 def tax_id_totals(rows: DataFrame, *within: str) -> DataFrame:
     """Per tax id, and per value of the `within` columns, the `total` amount and the attributes to show."""
     shown = [name for name in ("operator_id", "legal_name", "modality", "state") if name in rows.columns]
@@ -56,7 +61,7 @@ def run_searches(serving: DataFrame, searches: Sequence[tuple[str, str]]) -> Dat
         F.when(is_hit(term, field), F.struct(F.lit(field).alias("search_field"), F.lit(term).alias("term")))
         for field, term in dict.fromkeys(searches)
     ]
-    hits = serving.select("*", F.inline(F.array_compact(F.array(found))))
+    hits = operator_amounts(serving).select("*", F.inline(F.array_compact(F.array(found))))
     return tax_id_totals(hits, "search_field", "term").select("search_field", "term", *LIST_COLUMNS)
 
 

@@ -9,6 +9,7 @@ from quarterbook.core.storage import materialize
 from quarterbook.core.tuning import spread
 from quarterbook.functions.identifiers import clean_operator_id
 from quarterbook.functions.money import zero_if_null
+from quarterbook.operators.ledger import PERIOD
 from quarterbook.operators.registry import clean_ids, with_valid_tax_id
 
 # Names are compared in blocks of this many characters, so a very long name is not copied once per character.
@@ -98,6 +99,20 @@ def renumbered_operators(changes: DataFrame, serving: DataFrame) -> DataFrame:
     return _with_total(present_ids(changes), serving)
 
 
+def under_present_ids(serving: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per `present_id` and period, the `amount` served under it and its former ids, and the part carried over.
+
+    An operator whose renumberings run in a cycle keeps its own id, so no amount is lost.
+    """
+    final_id = F.col("final_id")
+    traced = lookup(serving, present_ids(changes), ["operator_id"])
+    return traced.groupBy(F.coalesce(final_id, "operator_id").alias("present_id"), *PERIOD).agg(
+        F.sum("amount").alias("amount"),
+        F.count(final_id).alias("former_ids"),
+        zero_if_null(F.sum(F.when(final_id.isNotNull(), F.col("amount")))).alias("carried_amount"),
+    )
+
+
 def _with_total(operators: DataFrame, serving: DataFrame) -> DataFrame:
     totals = serving.groupBy("operator_id").agg(F.sum("amount").alias("total"))
     return operators.join(totals, "operator_id", "left").withColumn("total", zero_if_null("total"))

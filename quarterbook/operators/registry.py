@@ -1,6 +1,8 @@
 """The operator registry: one row per operator, and the verdict on its tax id."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.core.keyed import keep_first
@@ -11,21 +13,27 @@ from quarterbook.sources.csv_files import REGISTRY_LAYOUT, read_records
 
 ATTRIBUTES = ("tax_id", "legal_name", "modality", "state")
 
+_FILE_ORDER = ("source_file", "piece_start", "line_no")
+
 
 def clean_ids(rows: DataFrame) -> DataFrame:
     """Replace `operator_id` by its cleaned form."""
     return rows.withColumn("operator_id", clean_operator_id("operator_id"))
 
 
-def first_per_operator(registry_rows: DataFrame, order: Column | str = "row_no") -> DataFrame:
+def first_per_operator(registry_rows: DataFrame, order: Sequence[str] = ("row_no",)) -> DataFrame:
     """Keep each operator's first row as it is, even if a later one has a better tax id or fewer nulls."""
-    return keep_first(clean_ids(registry_rows), ["operator_id"], order)
+    return keep_first(clean_ids(registry_rows), ["operator_id"], *order)
 
 
 def registry_from_files(files: DataFrame) -> DataFrame:
     """The registry held by raw files, an operator's first row being the first by path and then by line."""
-    file_order = F.struct("source_file", "piece_start", "line_no")
-    return first_per_operator(read_records(files, REGISTRY_LAYOUT), file_order).select("operator_id", *ATTRIBUTES)
+    return first_per_operator(read_records(files, REGISTRY_LAYOUT), _FILE_ORDER)
+
+
+def with_row_no(registry: DataFrame) -> DataFrame:
+    """Give a `registry_from_files` a `row_no` that is unique and rises in file order, though with gaps."""
+    return registry.orderBy(*_FILE_ORDER).withColumn("row_no", F.monotonically_increasing_id())
 
 
 def with_verdict(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from quarterbook.core.keyed import keep_first, lookup
 from quarterbook.core.storage import materialize
 from quarterbook.core.tuning import filter_here, spread
 from quarterbook.functions.patterns import SEARCH_FIELDS, comparable, literal_parts, matches
+from quarterbook.operators.dashboard import operator_amounts
 
 SEARCH = ("column_name", "pattern")
 
@@ -25,12 +26,11 @@ def matching_operators(serving: DataFrame, searches: DataFrame) -> DataFrame:
 
     The row has the operator's id, tax id, name and state, and its `amount` over all periods.
     """
-    operators = serving.groupBy("operator_id", "tax_id", "legal_name", "state").agg(F.sum("amount").alias("amount"))
     texts = [
         F.struct(F.lit(name).alias("column_name"), comparable(F.col(name), F.lit(name)).alias("text"))
         for name in dict.fromkeys(SEARCH_FIELDS.values())
     ]
-    searchable = materialize(spread(operators, "operator_id").select("*", F.inline(F.array(texts))))
+    searchable = materialize(spread(operator_amounts(serving), "operator_id").select("*", F.inline(F.array(texts))))
 
     wanted = materialize(_search_grams(searches.select(*SEARCH).distinct()))
     postings = materialize(_postings(searchable, wanted))

@@ -9,7 +9,7 @@ from quarterbook.operators import discovery
 from quarterbook.sinks.catalog import Catalog
 from quarterbook.sinks.landing import collect_periods
 from quarterbook.sources.archives import unpack_archives
-from quarterbook.sources.inputs import read_input
+from quarterbook.sources.inputs import read_input, read_payloads
 
 __all__ = [
     "extract_links",
@@ -58,7 +58,7 @@ def expand_archives(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     catalog = Catalog(spark, output_dir)
     folder = F.concat(F.sha2("url", 256), F.lit("/"))
-    downloads = read_input(spark, data_dir, "zip_downloads").withColumn("folder", folder)
+    downloads = read_payloads(spark, data_dir, "zip_downloads").withColumn("folder", folder)
     members = catalog["reports/archive_members"]
     members.replace(unpack_archives(downloads, catalog.unpacked_archives))
     return members.read().drop("folder")
@@ -90,6 +90,6 @@ def land_deliveries(data_dir: str, catalog: Catalog) -> None:
     """Write the delivered statement and registry files into their trees, unless they are there already."""
     run_together(
         catalog.spark,
-        lambda: catalog.landing_area.land(read_input(catalog.spark, data_dir, "landed_files")),
-        lambda: catalog.registry_area.land(read_input(catalog.spark, data_dir, "registry_files")),
+        lambda: catalog.landing_area.land(read_payloads(catalog.spark, data_dir, "landed_files")),
+        lambda: catalog.registry_area.land(read_payloads(catalog.spark, data_dir, "registry_files")),
     )

@@ -11,7 +11,7 @@ from quarterbook.operators.registry import ATTRIBUTES, with_verdict
 from quarterbook.operators.summary import company_summary, ranking_order
 from quarterbook.plans.datasets import Datasets
 from quarterbook.sinks.catalog import Catalog
-from quarterbook.sinks.exports import export_detail, export_summary
+from quarterbook.sinks.exports import export_detail, export_summary, read_detail_export
 from quarterbook.sinks.serving import publish_tables
 
 __all__ = [
@@ -21,6 +21,7 @@ __all__ = [
     "validate_tax_ids",
     "enrich_expenses",
     "consolidate_expenses",
+    "detail_export",
     "operator_state_report",
     "publish_serving_tables",
     "run_audit",
@@ -61,6 +62,13 @@ def consolidate_expenses(spark: SparkSession, data_dir: str, output_dir: str | N
     return detail
 
 
+def detail_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace `exports/detail` and return its rows as a consumer of the CSV files gets them."""
+    export = Catalog(spark, output_dir).detail_export
+    export_detail(Datasets(spark, data_dir).detail, export)
+    return read_detail_export(export)
+
+
 def operator_state_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Who spends the most, and how steadily: companies ranked by total. The ranking replaces `exports/summary`."""
     ranking = SortedGroups.sort(company_summary(Datasets(spark, data_dir).detail), [], ranking_order())

@@ -1,15 +1,24 @@
-"""The datasets that most jobs start from, as lazy DataFrames over one folder of input tables."""
+"""The datasets that most jobs start from, as lazy DataFrames."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.operators import consolidation, ledger, warehouse
 from quarterbook.operators.registry import first_per_operator
-from quarterbook.sources.inputs import read_input
+from quarterbook.sinks.catalog import Catalog
+from quarterbook.sources.inputs import has_input, read_input
 
 
 class Datasets:
+    """What a job can draw from its `data_dir`.
+
+    If the folder has the table `ledger_lines`, everything is derived from the input tables. Otherwise it is taken
+    for the output folder of earlier jobs, and what they stored there is read instead. Analyses can thus follow
+    a refresh without going over the raw lines again.
+    """
+
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
         self._data_dir = data_dir
@@ -21,7 +30,7 @@ class Datasets:
     @cached_property
     def registry(self) -> DataFrame:
         """One registry row per operator."""
-        return first_per_operator(self["registry_rows"])
+        return self._stored_or("clean/registry", lambda: first_per_operator(self["registry_rows"]))
 
     @cached_property
     def expense_lines(self) -> DataFrame:
@@ -31,7 +40,7 @@ class Datasets:
     @cached_property
     def filings(self) -> DataFrame:
         """The expense sum of each file and operator."""
-        return ledger.file_totals(self.expense_lines)
+        return self._stored_or("clean/filings", lambda: ledger.file_totals(self.expense_lines))
 
     @cached_property
     def detail(self) -> DataFrame:
@@ -41,7 +50,7 @@ class Datasets:
     @cached_property
     def serving(self) -> DataFrame:
         """One detail row per operator and period."""
-        return consolidation.serving_rows(self.filings, self.registry)
+        return self._stored_or("serving/expenses", lambda: consolidation.serving_rows(self.filings, self.registry))
 
     @cached_property
     def quarters(self) -> DataFrame:
@@ -50,10 +59,22 @@ class Datasets:
 
     @cached_property
     def dimension(self) -> DataFrame:
-        """The rows that a warehouse load would store in the operator dimension."""
-        return warehouse.dimension_rows(warehouse.vet_operators(self.registry))
+        """The warehouse's operators."""
+        return self._stored_or(
+            "warehouse/dim_operator", lambda: warehouse.dimension_rows(warehouse.vet_operators(self.registry))
+        )
 
     @cached_property
     def facts(self) -> DataFrame:
-        """The rows that a warehouse load would store in the fact table."""
-        return warehouse.fact_rows(warehouse.vet_expenses(self.detail, self.dimension))
+        """The warehouse's expenses."""
+        return self._stored_or(
+            "warehouse/fact_expense", lambda: warehouse.fact_rows(warehouse.vet_expenses(self.detail, self.dimension))
+        )
+
+    @cached_property
+    def _has_ledger(self) -> bool:
+        return has_input(self._spark, self._data_dir, "ledger_lines")
+
+    def _stored_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        table = Catalog(self._spark, self._data_dir)[name]
+        return derive() if self._has_ledger or not table.current_folder() else table.read()

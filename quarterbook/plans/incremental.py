@@ -62,12 +62,12 @@ def incremental_summary_refresh(
 ) -> DataFrame:
     """Fold the files that the stored company summary lacks into it, and return it.
 
-    `new_rows` counts the rows that the last update brought.
+    `new_rows` counts the rows that the last update brought; the backfill brings none.
     """
     data, catalog = Datasets(spark, data_dir), Catalog(spark, output_dir)
     moments, arrivals = catalog["serving/company_moments"], materialize(file_arrivals(data["ledger_lines"]))
     if not moments.current_folder():
-        _add_to_summary(data, arrivals.where(F.col("landed_at") < cutoff), catalog)
+        _add_to_summary(data, arrivals.where(F.col("landed_at") < cutoff), catalog, are_new=False)
     portions = catalog.summarized_files.portions()
     summarized = catalog.summarized_files.read_folders(*(portions[version.label] for version in moments.versions()))
     new_files = materialize(arrivals.join(summarized, "source_file", "left_anti"))
@@ -76,12 +76,13 @@ def incremental_summary_refresh(
     return with_statistics(moments.read())
 
 
-def _add_to_summary(data: Datasets, files: DataFrame, catalog: Catalog) -> None:
+def _add_to_summary(data: Datasets, files: DataFrame, catalog: Catalog, are_new: bool = True) -> None:
     """Note the files, then update the summary. The note counts only once a summary with its label exists."""
     moments = catalog["serving/company_moments"]
     label = f"update-{len(list(moments.versions())) + 1}"
     catalog.summarized_files.append(files, label)
-    moments.replace(merge_moments(moments.read(), company_moments(_detail_of(data, files))), label)
+    added = company_moments(_detail_of(data, files))
+    moments.replace(merge_moments(moments.read(), added) if are_new else added.withColumn("new_rows", F.lit(0)), label)
 
 
 def _detail_of(data: Datasets, arrivals: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.operators import accounts, audit, trends
+from quarterbook.operators import accounts, audit, repairs, trends
 from quarterbook.operators.summary import outlying_filings
 from quarterbook.plans.datasets import Datasets
 from quarterbook.sinks.catalog import Catalog
@@ -17,6 +17,8 @@ __all__ = [
     "subtotal_mismatches",
     "filing_gaps",
     "expense_outliers",
+    "misread_amounts",
+    "misread_operator_ids",
 ]
 
 
@@ -67,3 +69,14 @@ def filing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def expense_outliers(spark: SparkSession, data_dir: str, deviations: float = 2.0) -> DataFrame:
     """The filings that stray far from their company's mean, as one with a misread decimal mark does."""
     return outlying_filings(Datasets(spark, data_dir).detail, deviations)
+
+
+def misread_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filings that are inflated because a decimal point was read as a thousands mark, and by how much."""
+    return repairs.decimal_point_errors(Datasets(spark, data_dir).expense_lines)
+
+
+def misread_operator_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expenses that are dropped as unregistered only because of how an id is spelt, and whose they are."""
+    data = Datasets(spark, data_dir)
+    return repairs.recoverable_ids(data["ledger_lines"], data.registry)

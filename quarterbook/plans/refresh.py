@@ -6,7 +6,7 @@ from quarterbook.core.concurrency import run_together
 from quarterbook.core.storage import materialize
 from quarterbook.operators import intake
 from quarterbook.operators.consolidation import detail_rows, serving_rows
-from quarterbook.operators.registry import registry_from_files
+from quarterbook.operators.registry import registry_from_files, with_row_no
 from quarterbook.operators.summary import company_summary
 from quarterbook.plans.collection import land_deliveries, update_landing_area
 from quarterbook.sinks.catalog import Catalog
@@ -57,11 +57,13 @@ def process_trees(statements: FileTree, registry_files: FileTree, catalog: Catal
 def _read_filings(tree: FileTree, catalog: Catalog) -> DataFrame:
     listing = materialize(tree.files())
     tally = materialize(intake.tally_statements(read_pieces(tree, intake.period_files(listing))))
-    catalog["reports/file_intake"].replace(intake.file_outcomes(listing, tally))
-    return intake.filing_sums(tally).drop("expense_lines")
+    outcomes = intake.file_outcomes(listing, tally)
+    catalog.replace({"clean/filings": intake.filing_sums(tally), "reports/file_intake": outcomes})
+    return catalog["clean/filings"].read()
 
 
 def _read_registry(tree: FileTree, catalog: Catalog) -> DataFrame:
     pieces = read_pieces(tree, materialize(tree.files()))
-    catalog["reports/skipped_registry_files"].replace(skipped_files(pieces, REGISTRY_LAYOUT))
-    return materialize(registry_from_files(pieces))
+    registry, skipped = with_row_no(registry_from_files(pieces)), skipped_files(pieces, REGISTRY_LAYOUT)
+    catalog.replace({"clean/registry": registry, "reports/skipped_registry_files": skipped})
+    return catalog["clean/registry"].read()

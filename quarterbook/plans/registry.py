@@ -6,12 +6,14 @@ from quarterbook.operators import history, identity
 from quarterbook.operators.registry import registry_from_files
 from quarterbook.plans.datasets import Datasets
 from quarterbook.sinks.catalog import Catalog
+from quarterbook.sources.inputs import read_payloads
 
 __all__ = [
     "shared_tax_ids",
     "similar_legal_names",
     "operator_groups",
     "resolve_successor_ids",
+    "carry_over_expenses",
     "registry_snapshot_diff",
     "operator_attribute_history",
     "expenses_by_state_as_of",
@@ -40,10 +42,16 @@ def resolve_successor_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.renumbered_operators(data["registry_changes"], data.serving)
 
 
+def carry_over_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published expenses under today's operator ids, so that a renumbering or merger doesn't cut a history."""
+    data = Datasets(spark, data_dir)
+    return identity.under_present_ids(data.serving, data["registry_changes"])
+
+
 def registry_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What differs between the older registry download, in raw files, and the present registry table."""
-    data = Datasets(spark, data_dir)
-    return history.snapshot_differences(registry_from_files(data["registry_files"]), data.registry)
+    older = registry_from_files(read_payloads(spark, data_dir, "registry_files"))
+    return history.snapshot_differences(older, Datasets(spark, data_dir).registry)
 
 
 def operator_attribute_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -80,10 +80,10 @@ def upsert_operator_dim(spark: SparkSession, data_dir: str, output_dir: str | No
     Deleting an operator that has expenses would orphan its facts, so that is refused.
     """
     data, catalog = Datasets(spark, data_dir), Catalog(spark, output_dir)
-    dimension = catalog["warehouse/dim_operator"]
+    dimension, facts = catalog["warehouse/dim_operator"], catalog["warehouse/fact_expense"]
     if not dimension.current_folder():
         load_dimension(data.registry, catalog)
-    merge_changes(data["registry_changes"], data.facts, catalog)
+    merge_changes(data["registry_changes"], facts.read() if facts.current_folder() else data.facts, catalog)
     return dimension.read()
 
 

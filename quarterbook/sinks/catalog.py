@@ -1,7 +1,11 @@
 """Where each stored table lives under an output folder, and what it holds."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Mapping
+from functools import partial
 
+from pyspark.sql import DataFrame, SparkSession
+
+from quarterbook.core.concurrency import run_together
 from quarterbook.core.storage import new_shared_folder
 from quarterbook.sinks.exports import CSV_OPTIONS, DETAIL_EXPORT, SUMMARY_EXPORT
 from quarterbook.sinks.tables import AppendTable, PeriodTable, SnapshotTable
@@ -22,6 +26,8 @@ LATEST_FILINGS = (
 
 # Tables that are replaced as a whole.
 SNAPSHOTS = {
+    "clean/filings": f"source_file string, operator_id string, {_PERIOD}, amount decimal(38,2)",
+    "clean/registry": f"operator_id string, row_no bigint, {_ATTRIBUTES}",
     "serving/expenses": SERVING,
     "serving/expense_history": SERVING,
     "serving/dashboard": (
@@ -89,7 +95,7 @@ class Catalog:
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
-        self.root = root = (output_dir or new_shared_folder(spark)).rstrip("/")
+        self.root = root = str(output_dir or new_shared_folder(spark)).rstrip("/")
 
         self.landing_area = FileTree(spark, f"{root}/landing/statements")
         self.registry_area = FileTree(spark, f"{root}/landing/registry")
@@ -110,3 +116,7 @@ class Catalog:
     def __getitem__(self, name: str) -> SnapshotTable:
         """The table of that name in `SNAPSHOTS`."""
         return SnapshotTable(self.spark, f"{self.root}/{name}", SNAPSHOTS[name], PARTITIONS.get(name, ()))
+
+    def replace(self, contents: Mapping[str, DataFrame]) -> None:
+        """Replace several of the `SNAPSHOTS` side by side, each in a commit of its own."""
+        run_together(self.spark, *(partial(self[name].replace, rows) for name, rows in contents.items()))

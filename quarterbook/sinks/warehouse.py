@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.core.concurrency import run_together
 from quarterbook.core.storage import materialize
 from quarterbook.operators import warehouse
 from quarterbook.sinks.catalog import Catalog
@@ -34,10 +33,9 @@ def load_summary(summary: DataFrame, catalog: Catalog) -> None:
 
 def merge_changes(changes: DataFrame, facts: DataFrame, catalog: Catalog) -> None:
     """Apply the whole log of registry corrections to the stored dimension, and quarantine the refused ones."""
-    dimension = catalog["warehouse/dim_operator"]
     vetted = materialize(warehouse.vet_changes(changes, facts))
-    catalog["quarantine/registry_changes"].replace(warehouse.rejected(vetted))
-    dimension.replace(warehouse.apply_changes(dimension.read(), vetted))
+    changed = warehouse.apply_changes(catalog["warehouse/dim_operator"].read(), vetted)
+    catalog.replace({"warehouse/dim_operator": changed, "quarantine/registry_changes": warehouse.rejected(vetted)})
 
 
 def check_integrity(catalog: Catalog) -> None:
@@ -49,5 +47,4 @@ def check_integrity(catalog: Catalog) -> None:
 
 
 def _store(name: str, rows: DataFrame, rejected: DataFrame, catalog: Catalog) -> None:
-    table, quarantine = catalog[f"warehouse/{name}"], catalog[f"quarantine/{name}"]
-    run_together(catalog.spark, lambda: table.replace(rows), lambda: quarantine.replace(rejected))
+    catalog.replace({f"warehouse/{name}": rows, f"quarantine/{name}": rejected})

@@ -172,7 +172,8 @@ def test_the_summary_takes_each_new_file_once(spark, tmp_path, catalog, stop_at_
     old = ledger(("1T2024/a.csv", "1", "41", "10"), ("2T2024/a.csv", "1", "41", "30"), landed_at=EARLY)
     new = ledger(("1T2024/b.csv", "1", "41", "50"), ("1T2024/b.csv", "2", "41", "5"), landed_at=LATE)
     data = write_inputs(tmp_path / "all", ledger_lines=old, registry_rows=OPERATORS)
-    incremental.incremental_summary_refresh(spark, data, catalog.root)
+    backfilled = incremental.incremental_summary_refresh(spark, data, catalog.root)
+    assert_matches_sql(backfilled, "incremental_summary_refresh", data)
 
     only_new = write_inputs(tmp_path / "new", ledger_lines=new, registry_rows=OPERATORS)
     with stop_at_commit("company_moments", after):

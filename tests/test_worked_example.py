@@ -146,6 +146,17 @@ def test_details_need_the_mask_but_searches_do_not(ask, serving):
     assert names(dashboard.list_operators(serving, term="11444777000161", search_field="cnpj")) == ["BETA VIDA"]
 
 
+def test_analyses_and_the_warehouse_can_start_from_what_a_run_stored(spark, tables, published):
+    assert_same_rows(
+        warehouse.build_warehouse(spark, published.root, published.root),
+        rows_of(warehouse.build_warehouse(spark, tables)),
+    )
+    for name, table in {"run_audit": "clean", "quarterly_growth": "serving", "above_market": "warehouse"}.items():
+        result = JOBS[name](spark, published.root)
+        assert all(f"/out/{table}/" in path for path in result.inputFiles())
+        assert_same_rows(result, rows_of(JOBS[name](spark, tables)))
+
+
 def test_run_figures(spark, tables):
     assert rows_of(consolidation.run_audit(spark, tables)) == [(4, 11, 9, 8, 1, "ALFA SAÚDE", 5000)]
 
