@@ -1,3 +1,6 @@
+"""`python -m quarterbook`"""
+
 from quarterbook.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

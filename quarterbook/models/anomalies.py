@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from quarterbook.core.keyed import lookup
 from quarterbook.core.storage import materialize
+from quarterbook.functions.money import sum_cents
 from quarterbook.functions.periods import quarter_index
-from quarterbook.models.profiles import chart_group, mean_profiles, spending_profiles, square_roots, squared_distance
+from quarterbook.models.profiles import ProfileSpace, square_roots, squared_distance, weighted_lines
 from quarterbook.operators.consolidation import detail_rows
 from quarterbook.operators.ledger import FILING, PERIOD, with_period
 
@@ -30,7 +31,9 @@ _MIN_DEVIATION = {"history": 0.05, "mix": 0.02, "peer": 0.5}
 
 def score_filings(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Each detail row's three scores, their Euclidean norm as `score`, and the largest as `main_signal`."""
-    profiles = spending_profiles(lines, FILING, chart_group(F.col("account")))
+    weighted = weighted_lines(lines)
+    space = ProfileSpace.of(weighted)
+    profiles = space.profiles(weighted, FILING, amount=sum_cents("cents"))
     filings = detail_rows(with_period(profiles), registry).select(
         *FILING,
         *PERIOD,
@@ -44,15 +47,16 @@ def score_filings(lines: DataFrame, registry: DataFrame) -> DataFrame:
     )
     filings = materialize(filings)
 
-    habits = filings.groupBy("operator_id").agg(F.percentile_approx("size", 0.5).alias("usual_size"))
-    habits = habits.join(mean_profiles(filings, ["operator_id"]), "operator_id", "left")
+    habits = filings.groupBy("operator_id").agg(
+        F.percentile_approx("size", 0.5).alias("usual_size"), space.mean("profile").alias("usual_profile")
+    )
     signals = {
         "history": F.col("size") - F.col("usual_size"),
-        "mix": F.sqrt(squared_distance("profile", "mean_profile")),
+        "mix": F.sqrt(squared_distance("profile", "usual_profile")),
         "peer": F.col("size"),
     }
     measured = lookup(filings, habits, ["operator_id"]).withColumns(signals)
-    measured = materialize(measured.drop("profile", "mean_profile"))
+    measured = materialize(measured.drop("profile", "usual_profile"))
 
     market, peers = ["quarter_index"], ["quarter_index", "modality"]
     compared = lookup(measured, _quartiles(measured, market, "history", "mix"), market)

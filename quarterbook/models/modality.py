@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.core.storage import materialize
-from quarterbook.models.profiles import chart_group, mean_profiles, spending_profiles, square_roots, squared_distance
+from quarterbook.models.profiles import ProfileSpace, operator_spending, square_roots, squared_distance
 
 # The registry has a handful of real modalities and ever more one-off misspellings, which are not worth predicting.
 MAX_CLASSES = 16
@@ -24,16 +24,19 @@ def predict_modalities(lines: DataFrame, operators: DataFrame, max_classes: int
 
     The prediction is null only if no other of them has a modality.
     """
-    profiles = spending_profiles(lines, ["operator_id"], chart_group(F.col("account")))
-    profiles = profiles.select("operator_id", square_roots("profile").alias("profile"))
+    spending = operator_spending(lines)
+    space = ProfileSpace.of(spending)
+    profiles = space.profiles(spending, ["operator_id"]).withColumn("profile", square_roots("profile"))
     examples = materialize(operators.select("operator_id", "modality").join(profiles, "operator_id"))
 
-    labelled = examples.where(F.col("modality").isNotNull())
-    sizes = labelled.groupBy("modality").agg(F.count("*").alias("size"))
+    classes = (
+        examples.where(F.col("modality").isNotNull())
+        .groupBy("modality")
+        .agg(F.count("*").alias("size"), F.count("profile").alias("profiles"), space.mean("profile").alias("centre"))
+    )
     # One class more than is used, since leaving an operator out may move its class below the next one.
-    commonest = sizes.orderBy(F.desc("size"), "modality").limit(max_classes + 1)
-    classes = commonest.join(mean_profiles(labelled, ["modality"]), "modality", "left")
-    model = classes.agg(F.collect_list(F.struct(*classes.columns))).scalar()
+    commonest = classes.orderBy(F.desc("size"), "modality").limit(max_classes + 1)
+    model = commonest.agg(F.collect_list(F.struct(*classes.columns))).scalar()
 
     by_size = F.sort_array(F.transform("model", _without_own_part))
     choices = F.filter(F.slice(by_size, 1, max_classes), lambda choice: choice["negated_size"] < 0)
@@ -45,8 +48,8 @@ def _without_own_part(known: Column) -> Column:
     """A class's size and its distance from the row's profile, as they would be without the row."""
     own = F.col("modality").eqNullSafe(known["modality"]).cast("int")
     # Taking a point out of a mean of n moves the mean away from it by a factor of n / (n - 1).
-    stretch = F.try_divide(known["members"], known["members"] - own)
-    distance = F.coalesce(squared_distance("profile", known["mean_profile"]) * stretch * stretch, F.lit(_FARTHEST))
+    stretch = F.try_divide(known["profiles"], known["profiles"] - own)
+    distance = F.coalesce(squared_distance("profile", known["centre"]) * stretch * stretch, F.lit(_FARTHEST))
     negated_size = own - known["size"]
     return F.struct(negated_size.alias("negated_size"), known["modality"].alias("modality"), distance.alias("distance"))
 

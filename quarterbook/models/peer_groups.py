@@ -7,34 +7,43 @@ from pyspark.sql import functions as F
 
 from quarterbook.core.keyed import lookup
 from quarterbook.core.storage import materialize
-from quarterbook.models.profiles import GROUP_LENGTH, mean_profiles, spending_profiles, squared_distance
-
-# The commonest account groups get a dimension each, which covers any real chart; all others share one more.
-MAX_DIMENSIONS = 256
+from quarterbook.functions.money import ratio
+from quarterbook.models.profiles import ProfileSpace, operator_spending
 
 
 def cluster_operators(lines: DataFrame, clusters: int = 6, seed: int = 7) -> DataFrame:
     """Each operator's `total`, its `cluster`, and the `distance` from its profile to the cluster's mean profile.
 
-    Profiles are shares, so an operator's size doesn't matter. Accounts of up to three characters are subtotals
-    and stay out.
+    Only lines that carry weight count. Profiles are shares, so an operator's size doesn't matter.
     """
-    group = F.when(F.length("account") > GROUP_LENGTH, F.substring("account", 1, GROUP_LENGTH))
-    profiles = materialize(spending_profiles(lines, ["operator_id"], group).dropna()).where(F.col("operator_id") != "")
-    assigned = _assign(profiles, clusters, seed)
-    distance = F.sqrt(squared_distance("profile", "mean_profile")).alias("distance")
-    compared = lookup(assigned, mean_profiles(assigned, ["cluster"]), ["cluster"])
-    return compared.select("operator_id", "total", "cluster", distance)
+    spending = operator_spending(lines).dropna().where(F.col("operator_id") != "")
+    profiles = ProfileSpace.of(spending).profiles(spending, ["operator_id"], total=F.sum("weight"))
+    members = _assign(materialize(profiles), clusters, seed).select("operator_id", "total", "cluster")
+    return _with_distance(materialize(members), spending)
 
 
 def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
-    weights = profiles.select(F.explode("profile")).groupBy("key").agg(F.sum("value").alias("weight"))
-    groups = sorted(row.key for row in weights.orderBy(F.desc("weight"), "key").take(MAX_DIMENSIONS))
-    if not groups:
+    if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
-    shares = F.transform(F.lit(groups), lambda group: F.coalesce(F.try_element_at("profile", group), F.lit(0.0)))
-    rest = F.aggregate("shares", F.lit(1.0), lambda left, share: left - share)
-    features = array_to_vector(F.array_append("shares", rest))
-    points = profiles.withColumn("shares", shares).withColumn("features", features)
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-4, predictionCol="cluster").fit(points)
-    return model.transform(points).drop("shares", "features")
+    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    return KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster").fit(points).transform(points)
+
+
+def _with_distance(members: DataFrame, spending: DataFrame) -> DataFrame:
+    """Measure group by group, so that groups which share a place in the profiles still count apart."""
+    share, centre = F.col("share"), F.col("centre")
+    shares = spending.join(members, "operator_id").withColumn("share", ratio("weight", "total"))
+    # Both broadcasts have one row per cluster.
+    centres = (
+        shares.join(F.broadcast(members.groupBy("cluster").count()), "cluster")
+        .groupBy("cluster", "group")
+        .agg(F.sum(share / F.col("count")).alias("centre"))
+    )
+    lengths = centres.groupBy("cluster").agg(F.sum(centre * centre).alias("centre_squared"))
+    squared = F.max("centre_squared") + F.sum(share * (share - 2 * centre))
+    return (
+        lookup(shares, centres, ["cluster", "group"])
+        .join(F.broadcast(lengths), "cluster")
+        .groupBy(members.columns)
+        .agg(F.sqrt(F.greatest(squared, F.lit(0.0))).alias("distance"))
+    )

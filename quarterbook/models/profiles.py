@@ -1,59 +1,74 @@
-"""Spending profiles: how expenses are spread over account groups, held as a map from group to share."""
+"""Spending profiles: how expenses are spread over account groups, as an array with one share per group.
+
+An account's *group* is its first three characters. Accounts that have no more than those are subtotals, and
+like lines that aren't positive they carry no *weight* in a profile.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.money import ratio, sum_cents
-from quarterbook.functions.text import digits_only
+from quarterbook.core.storage import materialize
+from quarterbook.functions.money import sum_cents
 
 GROUP_LENGTH = 3
+# Expense accounts can begin in 100 ways, and in a few more when they are written with dots or blanks.
+MAX_GROUPS = 256
+
+
+def weighted_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's `group` and its `weight` in cents, or null."""
+    group = F.when(F.length("account") > GROUP_LENGTH, F.substring("account", 1, GROUP_LENGTH))
+    weight = F.when(F.col("group").isNotNull() & (F.col("cents") > 0), F.col("cents"))
+    return lines.withColumn("group", group).withColumn("weight", weight)
+
 
+def operator_spending(lines: DataFrame) -> DataFrame:
+    """Each operator's `weight` per `group`, as money. The small result is stored, so the lines are read once."""
+    return materialize(weighted_lines(lines).groupBy("operator_id", "group").agg(sum_cents("weight").alias("weight")))
 
-def chart_group(account: Column) -> Column:
-    """The first three digits of an account that lies below them, else null. Expenses have 100 such groups."""
-    digits = digits_only(account)
-    return F.when(F.length(digits) > GROUP_LENGTH, F.substring(digits, 1, GROUP_LENGTH))
 
+@dataclass(frozen=True)
+class ProfileSpace:
+    """The groups that have a place in a profile. One last place is shared by any others."""
 
-def spending_profiles(lines: DataFrame, keys: Sequence[str], group: Column) -> DataFrame:
-    """Per key, the `total` of the positive lines that have a group, and the `profile` of its shares.
+    groups: tuple[str, ...]
 
-    Both are null for a key without such lines. `amount` is the sum of all of the key's lines.
-    """
-    counted = F.when(F.col("group").isNotNull() & (F.col("cents") > 0), F.col("cents"))
-    totals = (
-        lines.withColumn("group", group)
-        .groupBy(*keys, "group")
-        .agg(sum_cents("cents").alias("amount"), sum_cents(counted).alias("total"))
-        .groupBy(*keys)
-        .agg(F.sum("amount").alias("amount"), F.sum("total").alias("total"), _as_map("group", "total").alias("profile"))
-    )
-    shares = F.transform_values("profile", lambda _, amount: ratio(amount, F.col("total")))
-    return totals.withColumn("profile", F.when(F.col("total").isNotNull(), shares))
+    @classmethod
+    def of(cls, weighted: DataFrame) -> Self:
+        commonest = weighted.groupBy("group").count().orderBy(F.desc("count"), "group").take(MAX_GROUPS)
+        return cls(tuple(sorted(row.group for row in commonest if row.group is not None)))
 
+    def profiles(self, weighted: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
+        """Per key, its `profile`, which is null if none of its rows has a weight, and any other aggregates."""
+        known = F.nullifzero(F.array_position(F.lit(list(self.groups)).cast("array<string>"), F.col("group")))
+        placed = weighted.withColumn("place", F.coalesce(known - 1, F.lit(len(self.groups))))
+        weight = F.col("weight").cast("double")
+        summed = placed.groupBy(*keys).agg(
+            F.sum(weight).alias("weight"),
+            F.array([F.zeroifnull(F.sum(F.when(F.col("place") == n, weight))) for n in self._places]).alias("parts"),
+            *(measure.alias(name) for name, measure in measures.items()),
+        )
+        shares = F.transform("parts", lambda part: part / weight)
+        return summed.select(*keys, *measures, F.when(weight > 0, shares).alias("profile"))
 
-def mean_profiles(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the number of `members` that have a profile and their `mean_profile`."""
-    entries = rows.select(*keys, F.posexplode("profile").alias("index", "group", "share"))
-    sums = entries.groupBy(*keys, "group").agg(F.sum("share").alias("sum"), F.count_if(F.col("index") == 0).alias("n"))
-    summed = sums.groupBy(*keys).agg(F.sum("n").alias("members"), _as_map("group", "sum").alias("sums"))
-    mean = F.transform_values("sums", lambda _, total: total / F.col("members"))
-    return summed.select(*keys, "members", mean.alias("mean_profile"))
+    def mean(self, profile: str) -> Column:
+        """Aggregate the profiles that aren't null into their mean."""
+        return F.when(F.count(profile) > 0, F.array([F.avg(F.get(profile, place)) for place in self._places]))
+
+    @property
+    def _places(self) -> range:
+        return range(len(self.groups) + 1)
 
 
 def square_roots(profile: Column | str) -> Column:
     """The roots of the shares. On this scale small and large groups vary about equally."""
-    return F.transform_values(profile, lambda _, share: F.sqrt(share))
+    return F.transform(profile, lambda share: F.sqrt(share))
 
 
 def squared_distance(one: Column | str, other: Column | str) -> Column:
-    """The squared Euclidean distance between two profiles; a group that one of them lacks counts as 0 there."""
-    gaps = F.map_zip_with(one, other, lambda _, a, b: F.coalesce(a, F.lit(0.0)) - F.coalesce(b, F.lit(0.0)))
-    return F.aggregate(F.map_values(gaps), F.lit(0.0), lambda total, gap: total + gap * gap)
-
-
-def _as_map(key: str, value: str) -> Column:
-    """Aggregate rows, one per account group, into a map in key order, without the null values."""
-    return F.map_from_entries(F.sort_array(F.collect_list(F.when(F.col(value).isNotNull(), F.struct(key, value)))))
+    """The squared Euclidean distance between two profiles."""
+    return F.aggregate(F.zip_with(one, other, lambda a, b: a - b), F.lit(0.0), lambda total, gap: total + gap * gap)

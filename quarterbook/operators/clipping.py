@@ -1,8 +1,8 @@
 """A market mean that giant and misread filings don't distort: drop outliers until none is left.
 
 What remains of a period is always a stretch of its amounts in sorted order, and clipping only nibbles at the
-ends. A pass over the data therefore reduces each period to its two ends, amount by amount, and one summary of
-everything between them. That is a bounded number of rows, from which many clipping steps follow exactly.
+ends. A pass over the data therefore reduces each period to an *outline*: its two ends, amount by amount, and one
+summary of everything between them. That is a row of bounded size, from which many clipping steps follow exactly.
 Another pass is needed only when a step cuts into the summarised middle.
 """
 
@@ -21,14 +21,14 @@ from quarterbook.core.keyed import lookup
 from quarterbook.core.ordering import with_position
 from quarterbook.core.storage import materialize
 from quarterbook.core.tasks import flat_map_rows
-from quarterbook.core.tuning import spread
 from quarterbook.operators.ledger import PERIOD
 
-END_ROWS = 10_000
+END_ROWS = 50_000
 
 # Squares would overflow Spark's decimals, so amounts are split at this power of ten and squared in parts.
-_HALF = 10**13
+_SPLIT = 10**13
 
+# A period's result, or else the limits within which the next pass goes on.
 _PROGRESS = (
     "year string, quarter string, operators bigint, kept_operators bigint, rounds int, mean double, stddev double, "
     "lowest decimal(38,0), highest decimal(38,0)"
@@ -40,7 +40,7 @@ class _Stretch(NamedTuple):
 
     lowest: int
     highest: int
-    count: int
+    rows: int
     total: int
     squares: int
 
@@ -49,14 +49,14 @@ def clipped_means(serving: DataFrame, deviations: int = 3, end_rows: int = END_R
     """Per period, the mean and deviation left after repeatedly dropping all rows that many deviations out.
 
     `rounds` counts the steps that dropped something. `end_rows` trades memory for passes and never changes
-    which rows are kept.
+    the result.
     """
     amounts = serving.select(*PERIOD, "operator_id", (F.col("amount") * 100).cast("decimal(38,0)").alias("cents"))
     numbered = with_position(amounts, PERIOD, ["cents", "operator_id"], group_size="operators")
     remaining = numbered.withColumns({"rounds": F.lit(0), "first": F.lit(1), "last": F.col("operators")})
     settled = []
     while True:
-        progress = materialize(flat_map_rows(_outline(remaining, end_rows), partial(_clip, deviations), _PROGRESS))
+        progress = materialize(flat_map_rows(_outlines(remaining, end_rows), partial(_clip, deviations), _PROGRESS))
         settled.append(progress.where("lowest IS NULL"))
         limits = progress.where("lowest IS NOT NULL").select(*PERIOD, "rounds", "lowest", "highest")
         if limits.isEmpty():
@@ -66,47 +66,52 @@ def clipped_means(serving: DataFrame, deviations: int = 3, end_rows: int = END_R
         remaining = lookup(inside, span, PERIOD, "inner")
 
 
-def _outline(remaining: DataFrame, end_rows: int) -> DataFrame:
-    """One row per period with at most `2 * end_rows + 1` stretches."""
-    position, state = F.col("position"), [*PERIOD, "operators", "rounds"]
+def _outlines(remaining: DataFrame, end_rows: int) -> DataFrame:
+    """One row per period, with at most `2 * end_rows` amounts as its `ends` and the moments of its `middle`."""
+    position, cents = F.col("position"), F.col("cents")
     at_an_end = F.least(position - F.col("first"), F.col("last") - position) < end_rows
-    high = F.call_function("div", F.col("cents"), F.lit(_HALF)).cast("decimal(19,0)")
-    low = (F.col("cents") % _HALF).cast("decimal(19,0)")
-    stretch = F.struct(
-        F.min("cents").alias("lowest"),
-        F.max("cents").alias("highest"),
-        F.count("*").alias("count"),
-        F.sum("cents").alias("total"),
-        F.array(F.sum(high * high), F.sum(high * low), F.sum(low * low)).alias("products"),
+    inner = F.when(~at_an_end, cents)
+    high = F.call_function("div", inner, F.lit(_SPLIT)).cast("decimal(19,0)")
+    low = (inner % _SPLIT).cast("decimal(19,0)")
+    sums = (F.sum(term) for term in (inner, high * high, high * low, low * low))
+    return remaining.groupBy(*PERIOD, "operators", "rounds").agg(
+        F.collect_list(F.when(at_an_end, cents)).alias("ends"),
+        F.when(F.count(inner) > 0, F.array(F.min(inner), F.max(inner), F.count(inner), *sums)).alias("middle"),
     )
-    stretches = remaining.groupBy(*state, F.when(at_an_end, position)).agg(stretch.alias("stretch"))
-    return spread(stretches, *PERIOD).groupBy(*state).agg(F.collect_list("stretch").alias("stretches"))
 
 
 def _clip(
-    deviations: int, year: str, quarter: str, operators: int, rounds: int, stretches: list[dict]
+    deviations: int,
+    year: str,
+    quarter: str,
+    operators: int,
+    rounds: int,
+    ends: list[Decimal],
+    middle: list[Decimal] | None,
 ) -> Iterator[tuple]:
-    """Clip one period, in exact fractions. Yields its result, or the limits of the step that cut into a stretch."""
-    kept = deque(sorted(_as_stretch(**stretch) for stretch in stretches))
-    count, total, squares = (sum(getattr(part, name) for part in kept) for name in ("count", "total", "squares"))
+    """Clip one period, in exact fractions, until nothing is dropped or a step cuts into the middle."""
+    kept = deque(sorted(_stretches(ends, middle)))
+    _, _, rows, total, squares = map(sum, zip(*kept))
     while True:
-        variance = (squares - Fraction(total**2, count)) / max(count - 1, 1)
-        # An amount stays if |amount * count - total| is within this reach.
-        reach = math.isqrt(math.floor(variance * (deviations * count) ** 2))
-        lowest, highest = -((reach - total) // count), (total + reach) // count
+        variance = (squares - Fraction(total**2, rows)) / max(rows - 1, 1)
+        # An amount stays if |amount * rows - total| is within this reach.
+        reach = math.isqrt(math.floor(variance * (deviations * rows) ** 2))
+        lowest, highest = -((reach - total) // rows), (total + reach) // rows
         if kept[0].lowest >= lowest and kept[-1].highest <= highest:
-            yield year, quarter, operators, count, rounds, total / (count * 100), math.sqrt(variance) / 100, None, None
+            yield year, quarter, operators, rows, rounds, total / (rows * 100), math.sqrt(variance) / 100, None, None
             return
         rounds += 1
         while kept[0].highest < lowest or kept[-1].lowest > highest:
-            part = kept.popleft() if kept[0].highest < lowest else kept.pop()
-            count, total, squares = count - part.count, total - part.total, squares - part.squares
+            dropped = kept.popleft() if kept[0].highest < lowest else kept.pop()
+            rows, total, squares = rows - dropped.rows, total - dropped.total, squares - dropped.squares
         if kept[0].lowest < lowest or kept[-1].highest > highest:
             yield year, quarter, operators, None, rounds, None, None, lowest, highest
             return
 
 
-def _as_stretch(lowest: Decimal, highest: Decimal, count: int, total: Decimal, products: list[Decimal]) -> _Stretch:
-    high_high, high_low, low_low = map(int, products)
-    squares = high_high * _HALF**2 + 2 * high_low * _HALF + low_low
-    return _Stretch(int(lowest), int(highest), count, int(total), squares)
+def _stretches(ends: list[Decimal], middle: list[Decimal] | None) -> Iterator[_Stretch]:
+    for cents in map(int, ends):
+        yield _Stretch(cents, cents, 1, cents, cents**2)
+    if middle:
+        *moments, high_high, high_low, low_low = map(int, middle)
+        yield _Stretch(*moments, squares=high_high * _SPLIT**2 + 2 * high_low * _SPLIT + low_low)

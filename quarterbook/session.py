@@ -9,6 +9,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the next aggregation has to shuffle again because of it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ledger text compresses very well and is costly to clean, so even a few megabytes are worth splitting.
+    "spark.sql.files.openCostInBytes": str(1 << 20),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Most jobs begin with the same stages. Let them share the generated code and its compilation.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording a Python call site for every column expression is most of the time spent building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -4,10 +4,12 @@ from pathlib import Path
 
 import pytest
 
+from quarterbook.jobs import JOBS
 from quarterbook.session import build_session
 from quarterbook.sinks.catalog import Catalog
 from quarterbook.sinks.tables import Table
 from tests.support.odd_tables import odd_tables
+from tests.support.plans import executed_steps
 from tests.support.tables import write_inputs
 
 
@@ -78,6 +80,25 @@ def like_a_cluster(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture(scope="session")
+def runs_on_odd_rows() -> dict:
+    return {}
+
+
+@pytest.fixture
+def run_on_odd_rows(spark, odd_dir, like_a_cluster, runs_on_odd_rows):
+    """A job's rows and executed operators on the odd tables. Each job is run once for all tests."""
+
+    def run(name):
+        if name not in runs_on_odd_rows:
+            with executed_steps(spark) as steps:
+                rows = JOBS[name](spark, odd_dir).toArrow()
+            runs_on_odd_rows[name] = rows, steps
+        return runs_on_odd_rows[name]
+
+    return run
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

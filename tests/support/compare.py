@@ -53,10 +53,14 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
-    expected = run_sql(name, data_dir)
-    assert result.columns == expected.column_names
-    assert_same_rows(result, rows_of(expected))
+def assert_matches_sql(result: DataFrame | pa.Table, name: str, data_dir: str) -> None:
+    actual, expected = result.toArrow() if isinstance(result, DataFrame) else result, run_sql(name, data_dir)
+    assert _columns(actual) == _columns(expected)
+    assert_same_rows(rows_of(actual), rows_of(expected))
+
+
+def _columns(table: pa.Table) -> list[str]:
+    return [f"{field.name} {field.type}".replace(", tz=UTC", "") for field in table.schema]
 
 
 def _sort_key(row: tuple) -> list:

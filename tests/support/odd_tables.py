@@ -85,7 +85,9 @@ def _ledger_lines(random: Random) -> list[dict]:
     paths = ["contas.csv", *(f"store/{_path(random)}" for _ in range(60))]
     landed = {path: random.choice(TIMES) for path in paths}
     hot = [("store/1T2025/a.csv", IDS[0], *_booking(random)[1:]) for _ in range(1000)]
-    rows = ledger(*hot, *((random.choice(paths), *_booking(random)) for _ in range(2000)))
+    misspelt = [("store/2T2024/a.csv", f"00{known[0]}.{known[1:]}", "411", "1,00") for known in IDS[:12]]
+    misspelt += [("store/2T2024/a.csv", f"000{known}.0", "411", "1,00") for known in IDS[:12]]
+    rows = ledger(*hot, *misspelt, *((random.choice(paths), *_booking(random)) for _ in range(2000)))
     for row in rows:
         row["date_raw"] = random.choice(DATES)
         row["landed_at"] = random.choice(TIMES) if random.random() < 0.01 else landed.get(row["source_file"], TIMES[0])

@@ -10,27 +10,29 @@ DEFINED_IN_SQL = [name for name in JOBS if name in sql_files()]
 SURROGATE_KEYS = {"load_expense_fact": "expense_id", "store_state_ranking": "agg_id"}
 
 
-def check(spark, name, data_dir):
-    result = JOBS[name](spark, data_dir)
+def check(result, name, data_dir):
     if key := SURROGATE_KEYS.get(name):
-        assert result.select(key).dropna().distinct().count() == result.count()
-        result = result.drop(key)
+        assert len(result[key].drop_null().unique()) == result.num_rows
+        result = result.drop_columns(key)
     assert_matches_sql(result, name, data_dir)
 
 
 @pytest.mark.parametrize("name", DEFINED_IN_SQL)
 def test_on_the_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+    check(JOBS[name](spark, sample_dir).toArrow(), name, sample_dir)
 
 
 @pytest.mark.parametrize("name", DEFINED_IN_SQL)
-def test_on_odd_rows_spread_over_many_partitions(spark, odd_dir, like_a_cluster, name):
-    check(spark, name, odd_dir)
+def test_on_odd_rows_spread_over_many_partitions(run_on_odd_rows, odd_dir, name):
+    result, _ = run_on_odd_rows(name)
+    assert result.num_rows > 0
+    check(result, name, odd_dir)
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(spark, empty_dir, name):
+    result = JOBS[name](spark, empty_dir).toArrow()
     if name in DEFINED_IN_SQL:
-        check(spark, name, empty_dir)
+        check(result, name, empty_dir)
     else:
-        assert JOBS[name](spark, empty_dir).collect() == []
+        assert result.num_rows == 0

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from quarterbook.models.profiles import MAX_GROUPS
 from quarterbook.operators.sketches import amount_quantiles, combine_sketches, estimate_operators
 from quarterbook.plans import estimates, predictions
 from tests.support import brute_force
@@ -145,6 +146,16 @@ def test_peer_groups(spark, data_dir):
     assert np.sum(own**2) <= 0.45 * np.sum((profiles - profiles.mean()).values ** 2)
 
 
+def test_distances_are_exact_with_more_groups_than_a_profile_has_places(spark, tmp_path):
+    lines = [("1T2025/a.csv", str(n % 20), f"4{chr(0x4E00 + n)}11", str(n + 1)) for n in range(3 * MAX_GROUPS)]
+    data = write_inputs(tmp_path, ledger_lines=ledger(*lines))
+    result = predictions.spending_profile_clusters(spark, data).toPandas()
+    profiles = np.array([[int(line[3]) * (line[1] == filer) for line in lines] for filer in result.operator_id])
+    profiles = profiles / profiles.sum(axis=1, keepdims=True)
+    means = np.array([profiles[result.cluster == cluster].mean(axis=0) for cluster in result.cluster])
+    assert result.distance.values == pytest.approx(np.linalg.norm(profiles - means, axis=1), abs=1e-7)
+
+
 def test_every_detail_row_gets_a_finite_score(spark, data_dir):
     rows = rows_of(predictions.filing_anomaly_scores(spark, data_dir))
     assert_same_rows([row[:5] for row in rows], [row[:5] for row in rows_of(run_sql("consolidate_expenses", data_dir))])

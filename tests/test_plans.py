@@ -5,6 +5,7 @@ import re
 import pytest
 
 from quarterbook.jobs import JOBS
+from tests.support.plans import executed_steps
 
 # Jobs that run Python on the executors, for files or for one step of an iteration.
 USE_PYTHON = {
@@ -15,53 +16,35 @@ USE_PYTHON = {
 READ_AMOUNTS_TWICE = {"merge_restated_filings", "incremental_summary_refresh", "account_rollup"}
 
 
-def executed_steps(spark, action):
-    """Each operator that the action executed, with its details. A reused exchange is not entered again."""
-    store = spark._jsparkSession.sharedState().statusStore()
-    flush = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
-    spark.range(1).collect()
-    flush()
-    known = store.executionsList().last().executionId()
-    action()
-    flush()
-    steps = []
-    for number in range(known + 1, store.executionsList().last().executionId() + 1):
-        execution = store.execution(number)
-        if execution.isDefined():
-            plan = execution.get().physicalPlanDescription()
-            final = re.sub(r"(?s)\+- == Initial Plan ==.*?\n\n", "\n\n", plan)
-            used = set(re.findall(r"(?m) \((\d+)\)(?:,.*)?$", final))
-            steps += [step for key, step in re.findall(r"(?ms)^\((\d+)\) (.*?)\n\n", plan + "\n\n") if key in used]
-    return steps
-
-
 @pytest.mark.parametrize("name", JOBS)
-def test_plans_hold_at_scale(spark, odd_dir, configure, name):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    steps = executed_steps(spark, lambda: JOBS[name](spark, odd_dir).collect())
+def test_plans_hold_at_scale(run_on_odd_rows, name):
+    _, steps = run_on_odd_rows(name)
     kinds = {step.split()[0] for step in steps}
     ledger_scans = [step for step in steps if step.startswith("Scan parquet") and "ledger_lines" in step]
 
     assert "Scan" in kinds
     assert not kinds & {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
-    assert name in USE_PYTHON or not any("Arrow" in kind or "Pandas" in kind for kind in kinds)
+    assert any("Arrow" in kind or "Pandas" in kind for kind in kinds) == (name in USE_PYTHON)
     assert not any("description" in scan for scan in ledger_scans)
     assert sum("amount_raw" in scan for scan in ledger_scans) <= (2 if name in READ_AMOUNTS_TWICE else 1)
 
 
-def test_the_account_filter_reaches_the_scan(spark, odd_dir):
-    steps = executed_steps(spark, JOBS["file_totals"](spark, odd_dir).collect)
-    assert any(re.search(r"PushedFilters:.*StringStartsWith\(account,4\)", step) for step in steps)
+def test_filings_take_a_filtered_scan_and_one_shuffle(run_on_odd_rows):
+    _, steps = run_on_odd_rows("file_totals")
+    (scan,) = [step for step in steps if step.startswith("Scan parquet") and "ledger_lines" in step]
+    assert re.search(r"PushedFilters:.*StringStartsWith\(account,4\)", scan)
     assert sum(step.startswith("Exchange") for step in steps) == 1
 
 
-def test_an_update_scans_only_the_time_span_of_the_new_files(spark, odd_dir):
-    steps = executed_steps(spark, lambda: JOBS["incremental_summary_refresh"](spark, odd_dir))
+def test_an_update_scans_only_the_time_span_of_the_new_files(run_on_odd_rows):
+    _, steps = run_on_odd_rows("incremental_summary_refresh")
     scans = [step for step in steps if step.startswith("Scan parquet") and "amount_raw" in step]
     assert len(scans) == 2
     assert all("GreaterThanOrEqual(landed_at" in scan for scan in scans)
 
 
 def test_one_quarter_of_the_facts_can_be_read_alone(spark, odd_dir):
-    quarter = JOBS["load_expense_fact"](spark, odd_dir).where("year = 2025 AND quarter = '1T'")
-    assert any(re.search(r"PartitionFilters:.*2025.*1T", step) for step in executed_steps(spark, quarter.collect))
+    facts = JOBS["load_expense_fact"](spark, odd_dir)
+    with executed_steps(spark) as steps:
+        facts.where("year = 2025 AND quarter = '1T'").collect()
+    assert any(re.search(r"PartitionFilters:.*2025.*1T", step) for step in steps)
