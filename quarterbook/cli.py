@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from quarterbook.sources.file_tree import FileTree
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Any failure ends the process with a non-zero status."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("quarterbook").setLevel(logging.INFO)
     arguments = vars(_parser().parse_args(argv))
     arguments.pop("command")(**arguments)
 

@@ -133,4 +133,5 @@ def with_position(
 
 def top(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first `count` rows, with their `position` from 1. Each task passes on at most that many."""
-    return rows.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+    best = rows.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return best.select((F.monotonically_increasing_id() + 1).cast("int").alias("position"), "*")

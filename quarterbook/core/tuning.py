@@ -18,7 +18,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def splits_per_core(table: DataFrame) -> float:
+    """How many tasks a plain scan of the table has for each core of the cluster."""
+    return table.rdd.getNumPartitions() / table.sparkSession.sparkContext.defaultParallelism
+
+
 def spread_scan(table: DataFrame, *keys: str) -> DataFrame:
     """`spread` a table that is stored in too few splits to keep half of the cores busy. A large one is not moved."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return spread(table, *keys) if table.rdd.getNumPartitions() * 2 < cores else table
+    return spread(table, *keys) if splits_per_core(table) < 0.5 else table

@@ -41,6 +41,11 @@ def split_records(text: Column, separator: Column) -> Column:
     return F.regexp_extract_all(text, _pattern(RECORD, separator), 0)
 
 
+def split_runs(text: Column, separator: Column, records: int) -> Column:
+    """The text as an array of runs of that many records each; only the last run may have fewer."""
+    return F.regexp_extract_all(text, _pattern(f"(?:{EMPTY_LINES}{RECORD}){{{{1,{records}}}}}+", separator), 0)
+
+
 @column_function
 def split_cells(record: Column, separator: Column) -> Column:
     """A record's cells as an array, still in their quotes."""

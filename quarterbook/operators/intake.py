@@ -32,7 +32,7 @@ def tally_statements(files: DataFrame) -> DataFrame:
 
     Both `filing_sums` and `file_outcomes` follow from this small result.
     """
-    is_record = F.col("line_no") > 0
+    is_record = F.col("line_no").isNotNull()
     counts = is_record & is_expense()
     cleaned = {
         "operator_id": F.when(counts, clean_operator_id("operator_id")),

@@ -13,7 +13,7 @@ from quarterbook.sources.csv_files import REGISTRY_LAYOUT, read_records
 
 ATTRIBUTES = ("tax_id", "legal_name", "modality", "state")
 
-_FILE_ORDER = ("source_file", "piece_start", "line_no")
+_FILE_ORDER = ("source_file", "line_no")
 
 
 def clean_ids(rows: DataFrame) -> DataFrame:

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from quarterbook.core.concurrency import run_together
 from quarterbook.core.storage import materialize
+from quarterbook.core.tuning import spread_scan
 from quarterbook.operators import discovery
 from quarterbook.sinks.catalog import Catalog
 from quarterbook.sinks.landing import collect_periods
 from quarterbook.sources.archives import unpack_archives
-from quarterbook.sources.inputs import read_input, read_payloads
+from quarterbook.sources.inputs import read_input
 
 __all__ = [
     "extract_links",
@@ -58,7 +59,7 @@ def expand_archives(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     catalog = Catalog(spark, output_dir)
     folder = F.concat(F.sha2("url", 256), F.lit("/"))
-    downloads = read_payloads(spark, data_dir, "zip_downloads").withColumn("folder", folder)
+    downloads = spread_scan(read_input(spark, data_dir, "zip_downloads"), "url").withColumn("folder", folder)
     members = catalog["reports/archive_members"]
     members.replace(unpack_archives(downloads, catalog.unpacked_archives))
     return members.read().drop("folder")
@@ -88,8 +89,10 @@ def update_landing_area(data_dir: str, catalog: Catalog, count: int = 3) -> None
 
 def land_deliveries(data_dir: str, catalog: Catalog) -> None:
     """Write the delivered statement and registry files into their trees, unless they are there already."""
+    statements, registry = (
+        spread_scan(read_input(catalog.spark, data_dir, name), "source_file")
+        for name in ("landed_files", "registry_files")
+    )
     run_together(
-        catalog.spark,
-        lambda: catalog.landing_area.land(read_payloads(catalog.spark, data_dir, "landed_files")),
-        lambda: catalog.registry_area.land(read_payloads(catalog.spark, data_dir, "registry_files")),
+        catalog.spark, lambda: catalog.landing_area.land(statements), lambda: catalog.registry_area.land(registry)
     )

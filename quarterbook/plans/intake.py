@@ -7,7 +7,8 @@ from quarterbook.functions.periods import is_csv
 from quarterbook.operators import intake
 from quarterbook.sinks.catalog import Catalog
 from quarterbook.sources.csv_files import LEDGER_LAYOUT, REGISTRY_LAYOUT, read_records, skipped_files, with_dialect
-from quarterbook.sources.inputs import read_input, read_payloads
+from quarterbook.sources.csv_pieces import table_pieces
+from quarterbook.sources.inputs import read_input
 
 __all__ = [
     "scan_period_files",
@@ -25,7 +26,7 @@ def scan_period_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_csv_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separator, encoding and header of each landed CSV file; nulls where no known dialect fits."""
-    files = read_payloads(spark, data_dir, "landed_files").where(is_csv("source_file"))
+    files = read_input(spark, data_dir, "landed_files").where(is_csv("source_file"))
     header = F.array_join("header", "|").alias("header")
     return with_dialect(files).select("source_file", "separator", "encoding", header)
 
@@ -35,9 +36,9 @@ def read_ledger_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Files that can't be read are named in `reports/skipped_statement_files`.
     """
-    files = intake.period_files(read_payloads(spark, data_dir, "landed_files"))
+    files = intake.period_files(read_input(spark, data_dir, "landed_files"))
     Catalog(spark, output_dir)["reports/skipped_statement_files"].replace(skipped_files(files, LEDGER_LAYOUT))
-    return read_records(files, LEDGER_LAYOUT).drop("piece_start")
+    return read_records(table_pieces(files), LEDGER_LAYOUT)
 
 
 def read_registry_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,12 +46,12 @@ def read_registry_files(spark: SparkSession, data_dir: str, output_dir: str | No
 
     Files that can't be read are named in `reports/skipped_registry_files`.
     """
-    files = read_payloads(spark, data_dir, "registry_files")
+    files = read_input(spark, data_dir, "registry_files")
     Catalog(spark, output_dir)["reports/skipped_registry_files"].replace(skipped_files(files, REGISTRY_LAYOUT))
-    return read_records(files, REGISTRY_LAYOUT).drop("piece_start")
+    return read_records(table_pieces(files), REGISTRY_LAYOUT)
 
 
 def file_intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each landed file, so that none is dropped unnoticed."""
-    tally = intake.tally_statements(read_payloads(spark, data_dir, "landed_files"))
-    return intake.file_outcomes(read_input(spark, data_dir, "landed_files"), tally)
+    files = read_input(spark, data_dir, "landed_files")
+    return intake.file_outcomes(files, intake.tally_statements(table_pieces(files)))

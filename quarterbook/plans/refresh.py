@@ -13,7 +13,7 @@ from quarterbook.sinks.catalog import Catalog
 from quarterbook.sinks.exports import export_detail, export_summary
 from quarterbook.sinks.serving import publish_tables
 from quarterbook.sources.csv_files import REGISTRY_LAYOUT, skipped_files
-from quarterbook.sources.csv_pieces import read_pieces
+from quarterbook.sources.csv_pieces import tree_pieces
 from quarterbook.sources.file_tree import FileTree
 
 __all__ = ["quarterly_refresh", "expense_etl_from_files"]
@@ -56,14 +56,14 @@ def process_trees(statements: FileTree, registry_files: FileTree, catalog: Catal
 
 def _read_filings(tree: FileTree, catalog: Catalog) -> DataFrame:
     listing = materialize(tree.files())
-    tally = materialize(intake.tally_statements(read_pieces(tree, intake.period_files(listing))))
+    tally = materialize(intake.tally_statements(tree_pieces(tree, intake.period_files(listing))))
     outcomes = intake.file_outcomes(listing, tally)
     catalog.replace({"clean/filings": intake.filing_sums(tally), "reports/file_intake": outcomes})
     return catalog["clean/filings"].read()
 
 
 def _read_registry(tree: FileTree, catalog: Catalog) -> DataFrame:
-    pieces = read_pieces(tree, materialize(tree.files()))
+    pieces = tree_pieces(tree, materialize(tree.files()))
     registry, skipped = with_row_no(registry_from_files(pieces)), skipped_files(pieces, REGISTRY_LAYOUT)
     catalog.replace({"clean/registry": registry, "reports/skipped_registry_files": skipped})
     return catalog["clean/registry"].read()

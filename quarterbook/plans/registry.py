@@ -6,7 +6,7 @@ from quarterbook.operators import history, identity
 from quarterbook.operators.registry import registry_from_files
 from quarterbook.plans.datasets import Datasets
 from quarterbook.sinks.catalog import Catalog
-from quarterbook.sources.inputs import read_payloads
+from quarterbook.sources.csv_pieces import table_pieces
 
 __all__ = [
     "shared_tax_ids",
@@ -50,8 +50,8 @@ def carry_over_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What differs between the older registry download, in raw files, and the present registry table."""
-    older = registry_from_files(read_payloads(spark, data_dir, "registry_files"))
-    return history.snapshot_differences(older, Datasets(spark, data_dir).registry)
+    data = Datasets(spark, data_dir)
+    return history.snapshot_differences(registry_from_files(table_pieces(data["registry_files"])), data.registry)
 
 
 def operator_attribute_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quarterbook.core.storage import materialize
 from quarterbook.operators.intake import file_outcomes, filing_sums, period_files, tally_statements
 from quarterbook.sinks.catalog import Catalog
-from quarterbook.sources.csv_pieces import read_pieces
+from quarterbook.sources.csv_pieces import table_pieces, tree_pieces
 from quarterbook.sources.file_tree import FileTree
 
 
@@ -21,7 +21,7 @@ def ingest_files(files: DataFrame, catalog: Catalog) -> int | None:
         return None
     # The time filter reaches the scan, so row groups of long-finished files are not even fetched.
     recent = files.where(F.col("landed_at") >= F.timestamp_micros(F.lit(earliest).cast("long")))
-    return _store(new, recent.join(new, "source_file", "left_semi"), catalog)
+    return _store(new, table_pieces(recent).join(new, "source_file", "left_semi"), catalog)
 
 
 def ingest_tree(tree: FileTree, catalog: Catalog) -> int | None:
@@ -29,7 +29,7 @@ def ingest_tree(tree: FileTree, catalog: Catalog) -> int | None:
     new = materialize(_unfinished(tree.files(), catalog))
     if new.isEmpty() and catalog.finished_files.portions():
         return None
-    return _store(new, read_pieces(tree, new), catalog)
+    return _store(new, tree_pieces(tree, new), catalog)
 
 
 def _unfinished(listing: DataFrame, catalog: Catalog) -> DataFrame:

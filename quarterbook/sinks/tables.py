@@ -11,6 +11,7 @@ A version may carry a label, by which a job can tell that it has applied an upda
 deleted, so a reader is never cut off. A table must have one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -26,6 +27,8 @@ COMMIT_MARKER = "_COMMITTED"
 
 _VERSION_NAME = re.compile(r"(?P<number>[0-9]{8})(?:-(?P<label>[\w.-]+))?", re.ASCII)
 
+_log = logging.getLogger(__name__)
+
 
 class Version(NamedTuple):
     folder: str
@@ -73,6 +76,7 @@ class Table:
     def commit(self, folder: str) -> None:
         """Make a staged version visible."""
         SharedPath(self.spark, f"{folder}/{COMMIT_MARKER}").create_empty_file()
+        _log.info("Committed %s", folder)
 
     def read_folders(self, *folders: str) -> DataFrame:
         """The rows in the given folders of the table, committed or not."""

@@ -1,9 +1,9 @@
 """Statement and registry files of any dialect, header spelling and column order, read in one scan.
 
-The input is a DataFrame of files (`source_file`, `payload`), batch or streaming, or the pieces that
-`csv_pieces.read_pieces` cuts from a folder tree.
+The input is a DataFrame of whole files (`source_file`, `payload`), batch or streaming, or one of `csv_pieces`.
 """
 
+import codecs
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -14,8 +14,6 @@ from quarterbook.core.tuning import filter_here
 from quarterbook.functions import csv_text
 from quarterbook.functions.text import first_that_applies
 
-_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-
 
 @dataclass(frozen=True)
 class Header:
@@ -55,7 +53,7 @@ def with_dialect(files: DataFrame) -> DataFrame:
     payload, text, is_utf8, separator = (F.col(name) for name in ("payload", "text", "is_utf8", "separator"))
     if "piece_start" not in files.columns:
         files = files.withColumns({"piece_start": F.lit(0), "is_utf8": F.lit(None).cast("boolean")})
-    unmarked = F.when(payload.startswith(F.lit(_BYTE_ORDER_MARK)), F.substr(payload, F.lit(4))).otherwise(payload)
+    unmarked = F.when(payload.startswith(F.lit(codecs.BOM_UTF8)), F.substr(payload, F.lit(4))).otherwise(payload)
     separators = {
         ";": csv_text.has_several_columns(text, ";"),
         ",": is_utf8 & csv_text.has_several_columns(text, ","),
@@ -77,15 +75,15 @@ def skipped_files(files: DataFrame, layout: Layout) -> DataFrame:
 
 
 def read_records(files: DataFrame, layout: Layout) -> DataFrame:
-    """One row per record: `source_file`, `piece_start`, `line_no` from 1 within the piece, and the layout's columns.
+    """One row per record: `source_file`, `line_no` from 1, and the layout's columns.
 
     Every cell is text. Cells that a short record lacks are null, and extra ones are dropped.
     """
-    return scan_records(files, layout).where(F.col("line_no") > 0).drop("problem")
+    return scan_records(files, layout).where(F.col("line_no").isNotNull()).drop("problem")
 
 
 def scan_records(files: DataFrame, layout: Layout) -> DataFrame:
-    """Like `read_records`, plus one row with `line_no` 0 or null for each file itself, carrying its `problem`.
+    """Like `read_records`, plus one row without a `line_no` for each piece itself, carrying its `problem`.
 
     This lets one pass over the bytes yield both the data and the report on skipped files.
     """
@@ -93,10 +91,11 @@ def scan_records(files: DataFrame, layout: Layout) -> DataFrame:
     wanted = F.struct(*(F.get("cells", F.col(f"positions.{name}") - 1).alias(name) for name in layout))
     return (
         _locate_columns(files, layout)
-        .select("*", F.posexplode_outer(records).alias("line_no", "record"))
+        .select("*", F.posexplode_outer(records).alias("index", "record"))
+        .withColumn("line_no", F.when(F.col("index") > 0, F.col("piece_start").cast("long") + F.col("index")))
         .withColumn("cells", csv_text.split_cells("record", "separator"))
         # Coming out of a generator, a cell can be filtered on without the record being split once more for it.
-        .select("source_file", "piece_start", "problem", F.col("line_no").cast("long"), F.inline(F.array(wanted)))
+        .select("source_file", "problem", "line_no", F.inline(F.array(wanted)))
         .withColumns({name: csv_text.cell_value(name) for name in layout})
     )
 

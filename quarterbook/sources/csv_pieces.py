@@ -1,9 +1,8 @@
-"""Reading the CSV files of a tree in pieces, so that one huge file is not one task's work.
+"""Cutting CSV files into pieces, so that one huge file is not one task's work.
 
-A piece is a run of whole records with the file's header in front, and so a CSV file of its own. A line break is
-a place to cut only if it lies outside quotes, which depends on all the text before it. So every block of a large
-file is first scanned, in parallel, under both assumptions: that it begins outside a quoted cell, and inside one.
-A window over the blocks' answers then tells which assumption holds.
+A piece is a run of whole records with the file's header in front, and so a CSV file of its own. Besides
+`source_file` and `payload` it has `piece_start`, from which its lines are numbered on, and `is_utf8`, which speaks
+for the whole file and is null where the piece is the whole file.
 """
 
 import codecs
@@ -16,13 +15,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.core.tasks import flat_map_rows
-from quarterbook.core.tuning import spread
+from quarterbook.core.tuning import splits_per_core, spread
+from quarterbook.functions import csv_text
 from quarterbook.functions.csv_text import EMPTY_LINES, QUOTED, RECORD, SEPARATORS, SEVERAL_COLUMNS
+from quarterbook.sources.csv_files import with_dialect
 from quarterbook.sources.file_tree import FileTree, TreeAccess
 
-PIECE_BYTES = 16 << 20
+PIECE_BYTES = 4 << 20
+PIECE_RECORDS = 10_000
 
 _BYTES_PER_TASK = 256 << 20
+# A cell holds at most 2 GB, and a split of a table about 128 MB.
+_SPLITS_PER_LARGEST_CELL = 16
 
 # In these patterns '{0}' stands for the separator.
 _HEADER = f"{EMPTY_LINES}(?:{RECORD})?"
@@ -31,11 +35,41 @@ _CLOSED_TEXT = rf'(?:[^"]++|(?<=[^{{0}}\n])"|{QUOTED})*+'
 _CLOSED_RECORD = rf'(?:[^"\n]++|(?<=[^{{0}}\n])"|{QUOTED})*+\n'
 
 
-def read_pieces(tree: FileTree, listing: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """Read the listed files as (`source_file`, `piece_start`, `is_utf8`, `payload`).
+def table_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES, piece_records: int = PIECE_RECORDS) -> DataFrame:
+    """Cut the payloads above `piece_bytes` in a plain scan of a table of files, and deal out all pieces evenly.
 
-    `piece_start` is the piece's byte position in its file. `is_utf8` speaks for the whole file; it is null where
-    the piece is the whole file. The listing is used several times, so it should be stored.
+    A table so large that no single cell can hold up the others is returned as it is, without a shuffle.
+    """
+    if splits_per_core(files) > _SPLITS_PER_LARGEST_CELL:
+        return files
+    payload, text, separator, index = (F.col(name) for name in ("payload", "text", "separator", "index"))
+    is_large = F.length(payload) > piece_bytes
+    sized = files.withColumns({"whole": F.when(~is_large, payload), "payload": F.when(is_large, payload)})
+    runs = with_dialect(sized).select(
+        "source_file",
+        "whole",
+        F.concat(csv_text.first_record(text, separator), F.lit("\r\n")).alias("header"),
+        csv_text.split_runs(text, separator, piece_records).alias("runs"),
+    )
+    # The runs are decoded text, and the first one has the header among its records already.
+    piece = F.when(index > 0, F.concat("header", "run")).otherwise(F.col("run")).cast("binary")
+    pieces = runs.select("*", F.posexplode_outer("runs").alias("index", "run")).select(
+        "source_file",
+        F.when(index > 0, index * piece_records - 1).otherwise(0).alias("piece_start"),
+        F.when(index.isNotNull(), True).alias("is_utf8"),
+        F.coalesce(piece, "whole").alias("payload"),
+    )
+    return spread(pieces, "source_file", "piece_start")
+
+
+def tree_pieces(tree: FileTree, listing: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Read the listed files of a tree in pieces, no task reading a large one whole. The listing should be stored.
+
+    A line break is a place to cut only if it lies outside quotes, which depends on all the text before it. So every
+    block of a large file is first scanned, in parallel, under both assumptions: that it begins outside a quoted
+    cell, and inside one. A window over the blocks' answers then tells which assumption holds.
+
+    `piece_start` is a byte position here, so line numbers rise through a file but leap between its pieces.
     """
     access = tree.access()
     size = F.col("size_bytes")
@@ -69,7 +103,7 @@ def _scan_blocks(access: TreeAccess, large_files: DataFrame, block_bytes: int, t
 
 
 def _cut(blocks: DataFrame) -> DataFrame:
-    """Turn scanned blocks into pieces. The windows hold one row per block: 65,536 per terabyte of a file."""
+    """Turn scanned blocks into pieces. The windows hold one short row per block, 256 per gigabyte of a file."""
     whole_file = Window.partitionBy("source_file")
     in_order = whole_file.orderBy("start")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.core.storage import SharedPath
-from quarterbook.core.tuning import spread_scan
 
 _FILES = "source_file string, landed_at timestamp, payload binary"
 _ATTRIBUTES = "tax_id string, legal_name string, modality string, state string"
@@ -34,12 +33,6 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of files or archives in order to open them, which is much work for few stored bytes."""
-    table = read_input(spark, data_dir, name)
-    return spread_scan(table, table.columns[0])
-
-
 def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
     return SharedPath(spark, f"{data_dir}/{name}.parquet").exists()
 

@@ -21,12 +21,17 @@ from quarterbook.operators.ledger import FILING, PERIOD, expense_lines, file_tot
 from quarterbook.operators.registry import ATTRIBUTES, clean_ids
 from quarterbook.sinks.catalog import Catalog
 from quarterbook.sinks.tables import Table
+from quarterbook.sources.csv_pieces import table_pieces
 
 
 def file_sums(files: DataFrame, catalog: Catalog) -> DataStreamWriter:
     """Append the filings of every new statement file to `live/file_sums`. A file is whole, so no state is kept."""
     table = catalog.live_file_sums
-    return _once_per_batch(files, table, lambda batch, label: table.append(filing_sums(tally_statements(batch)), label))
+
+    def append(batch: DataFrame, label: str) -> None:
+        table.append(filing_sums(tally_statements(table_pieces(batch))), label)
+
+    return _once_per_batch(files, table, append)
 
 
 def serving_table(lines: DataFrame, registry: DataFrame, catalog: Catalog) -> DataStreamWriter:

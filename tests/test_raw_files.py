@@ -8,8 +8,8 @@ import pytest
 
 from quarterbook.core.storage import materialize
 from quarterbook.plans import collection
-from quarterbook.sources.csv_files import LEDGER_LAYOUT, read_records
-from quarterbook.sources.csv_pieces import read_pieces
+from quarterbook.sources.csv_files import LEDGER_LAYOUT, read_records, skipped_files
+from quarterbook.sources.csv_pieces import table_pieces, tree_pieces
 from quarterbook.sources.file_tree import FileTree
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, files_on_disk, rows_of
@@ -58,28 +58,45 @@ def test_random_bytes_never_fail_the_read(spark):
     assert read_records(file_frame(spark, contents), LEDGER_LAYOUT).select("source_file").distinct().count() == 200
 
 
-@pytest.mark.parametrize("piece_bytes", [64, 257])
-def test_pieces_give_the_records_of_the_whole_files(spark, tmp_path, piece_bytes):
-    random = Random(piece_bytes)
-    contents = {f"{n}.csv": statement_file(random) for n in range(40)} | {
+@pytest.fixture(scope="module")
+def awkward_files(spark):
+    random = Random(64)
+    contents = {f"{n}.csv": statement_file(random) for n in range(60)} | {
         "late accent.csv": (HEADER + "é;4;1\n").encode() + b"1;4;2\n" * 100 + b"\xe9;4;3",
         "long cell.csv": HEADER + '1;"' + "2;4;5\n" * 200 + '";3\n' + "7;8;9\n" * 50,
         "all cells break.csv": HEADER + '"\n";"a\n""\n";"\n;\n"\n' * 100,
         "stray quotes.csv": HEADER + '1;5" pipe;2\n"3\n";4;5\n' * 100,
         "never closed.csv": HEADER + '1;"4;2\n' + "3;4;5\n" * 200,
         "blank.csv": "\n" * 600,
+        "null.csv": None,
     }
-    tree = FileTree(spark, str(tmp_path))
-    tree.land(file_frame(spark, contents))
-    pieces = materialize(read_pieces(tree, materialize(tree.files()), piece_bytes))
+    return file_frame(spark, contents)
+
+
+def records_in_file_order(pieces):
+    return rows_of(read_records(pieces, LEDGER_LAYOUT).orderBy("source_file", "line_no").drop("line_no"))
 
-    def in_file_order(frame):
-        records = read_records(frame, LEDGER_LAYOUT).orderBy("source_file", "piece_start", "line_no")
-        return rows_of(records.drop("piece_start", "line_no"))
 
-    assert in_file_order(pieces) == in_file_order(file_frame(spark, contents))
-    sizes = [len(piece.payload) for piece in pieces.collect() if piece.source_file != "long cell.csv"]
-    assert max(sizes) < piece_bytes + 1000
+def largest_piece(pieces):
+    return max(len(piece.payload or b"") for piece in pieces.collect() if piece.source_file != "long cell.csv")
+
+
+@pytest.mark.parametrize("piece_bytes", [64, 257])
+def test_pieces_of_a_tree_give_the_records_of_the_whole_files(spark, tmp_path, awkward_files, piece_bytes):
+    tree = FileTree(spark, str(tmp_path))
+    tree.land(awkward_files)
+    pieces = materialize(tree_pieces(tree, materialize(tree.files()), piece_bytes))
+    assert records_in_file_order(pieces) == records_in_file_order(awkward_files)
+    assert_same_rows(skipped_files(pieces, LEDGER_LAYOUT), rows_of(skipped_files(awkward_files, LEDGER_LAYOUT)))
+    assert largest_piece(pieces) < piece_bytes + 1000
+
+
+@pytest.mark.parametrize("piece_records", [2, 7])
+def test_pieces_of_a_table_keep_the_line_numbers_too(awkward_files, piece_records):
+    pieces = table_pieces(awkward_files, piece_bytes=100, piece_records=piece_records)
+    for read in (read_records, skipped_files):
+        assert_same_rows(read(pieces, LEDGER_LAYOUT), rows_of(read(awkward_files, LEDGER_LAYOUT)))
+    assert largest_piece(pieces) < 400 * piece_records
 
 
 def test_any_path_stays_inside_the_tree_and_keeps_its_name(spark, tmp_path):
