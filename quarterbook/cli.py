@@ -43,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output-dir", help="where a job that stores tables keeps them")
     run.add_argument("--save", metavar="PATH", help="write the result to this new folder instead of showing it")
     command("process", _process, "statements_dir", "registry_dir", "output_dir")
+    command("superseded", _list_superseded, "output_dir")
 
     page = command("list", _show_list, "output_dir")
     page.add_argument("--page-no", type=int, default=1)
@@ -81,6 +82,12 @@ def _process(statements_dir: str, registry_dir: str, output_dir: str) -> None:
     _print({"serving_rows": serving.count()})
 
 
+def _list_superseded(output_dir: str) -> None:
+    """List the old table versions that may be deleted once nobody is reading them."""
+    for folder in Catalog(build_session(), output_dir).superseded():
+        print(folder)
+
+
 def _show_list(
     output_dir: str, page_no: int, page_size: int, term: str | None, search_field: str, sort_order: str | None
 ) -> None:

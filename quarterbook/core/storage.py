@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +11,6 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_SCRATCH_FOLDER = f"quarterbook-scratch-{uuid.uuid4().hex}"
-
 
 class SharedPath:
     """A path on whichever file system Spark resolves it to, for the few calls that DataFrames lack."""
@@ -36,11 +36,25 @@ class SharedPath:
         """Create the file, failing if it exists."""
         self._file_system.create(self._path, False).close()
 
-    def create_temporary_folder(self) -> None:
-        """Create the folder, unless it exists, and have it removed when the application ends."""
-        if not self.exists():
-            self._file_system.mkdirs(self._path)
+
+class _ScratchFolder(SharedPath):
+    """A folder under a fresh random name. These are the only paths that the library ever removes."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._name = f"{shared_root(spark)}/quarterbook-scratch-{uuid.uuid4().hex}"
+        super().__init__(spark, self._name)
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        try:
+            rows.write.parquet(self._name)
+        finally:
             self._file_system.deleteOnExit(self._path)
+        return self._spark.read.schema(rows.schema).parquet(self._name)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -65,12 +79,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache, the copy outlives any executor, cuts the lineage, and tells the optimizer its real size.
     """
-    spark = rows.sparkSession
-    scratch = f"{shared_root(spark)}/{_SCRATCH_FOLDER}"
-    SharedPath(spark, scratch).create_temporary_folder()
-    path = f"{scratch}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _ScratchFolder(rows.sparkSession).hold(rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but only for the length of a block. A stream would otherwise pile up a copy per batch."""
+    folder = _ScratchFolder(rows.sparkSession)
+    try:
+        yield folder.hold(rows)
+    finally:
+        folder.remove()
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Nudges for the cases in which the optimizer can't know that a step is costly per row. None changes a result."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -13,14 +13,21 @@ def filter_here(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn("_kept", F.explode(F.when(condition, F.lit([True])))).drop("_kept")
 
 
+def core_count(spark: SparkSession) -> int:
+    """The cores to plan for. A cluster that grows on demand has few as yet, so its shuffle setting stands in."""
+    grows = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    planned = int(spark.conf.get("spark.sql.shuffle.partitions")) if grows else 1
+    return max(spark.sparkContext.defaultParallelism, planned)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal the rows out to all cores by a unique key, however few bytes they are."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(core_count(rows.sparkSession), *keys)
 
 
 def splits_per_core(table: DataFrame) -> float:
     """How many tasks a plain scan of the table has for each core of the cluster."""
-    return table.rdd.getNumPartitions() / table.sparkSession.sparkContext.defaultParallelism
+    return table.rdd.getNumPartitions() / core_count(table.sparkSession)
 
 
 def spread_scan(table: DataFrame, *keys: str) -> DataFrame:

@@ -49,6 +49,7 @@ def names_one_edit_apart(registry_rows: DataFrame) -> DataFrame:
     wholes = _blocks(spread_names, missing=1).select("row_no", F.xxhash64("context", block), F.lit(None))
     partners = deletions.union(wholes).toDF("partner", "key", "partner_place")
     replaced = (place == F.col("partner_place")) & (F.col("row_no") < F.col("partner"))
+    # Spark takes exploded rows to be as few as the names, and might broadcast them without the hint.
     found = deletions.join(partners.hint("merge"), "key").where(replaced | F.col("partner_place").isNull())
 
     named = (

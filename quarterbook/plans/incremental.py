@@ -1,9 +1,11 @@
 """Jobs that bring stored tables up to date without starting over.
 
 Each works in two steps: a backfill of what had landed before a cutoff, which is done once per output folder,
-and an update with everything later, which may be repeated at will.
+and an update with the files that are still lacking, which may be repeated at will. A file is taken once, so it
+must be complete by then; for lines that trickle in, use the streams.
 """
 
+from collections.abc import Iterator
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +19,13 @@ from quarterbook.operators.summary import company_moments, merge_moments, with_s
 from quarterbook.plans.datasets import Datasets
 from quarterbook.sinks.catalog import Catalog
 from quarterbook.sinks.ingest import ingest_files
+from quarterbook.sinks.journal import FileJournal
 
 __all__ = ["resume_file_ingest", "merge_restated_filings", "incremental_summary_refresh"]
 
 FILE_CUTOFF = datetime(2025, 1, 1, tzinfo=UTC)
 LEDGER_CUTOFF = datetime(2025, 7, 1, tzinfo=UTC)
 
-_BACKFILL = "backfill"
-
 
 def resume_file_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = FILE_CUTOFF
@@ -48,12 +49,13 @@ def merge_restated_filings(
 
     `outcome` tells whether a row is still the backfilled one ('kept'), or was 'updated' or 'inserted' since.
     """
-    data, table = Datasets(spark, data_dir), Catalog(spark, output_dir).latest_filings
-    arrivals = materialize(file_arrivals(data["ledger_lines"]))
-    if not table.has_applied(_BACKFILL):
-        backfill = newest_filings(_detail_of(data, arrivals.where(F.col("landed_at") < cutoff)))
-        table.merge(backfill.withColumn("outcome", F.lit("kept")), DataFrame.unionByName, _BACKFILL)
-    table.merge(newest_filings(_detail_of(data, arrivals.where(F.col("landed_at") >= cutoff))), upsert_filings)
+    catalog = Catalog(spark, output_dir)
+    table = catalog.latest_filings
+    for detail, label, is_backfill in _due_updates(Datasets(spark, data_dir), catalog.merged_files, cutoff):
+        if is_backfill:
+            table.merge(newest_filings(detail).withColumn("outcome", F.lit("kept")), DataFrame.unionByName, label)
+        else:
+            table.merge(newest_filings(detail), upsert_filings, label)
     return table.read().drop("landed_at")
 
 
@@ -64,26 +66,29 @@ def incremental_summary_refresh(
 
     `new_rows` counts the rows that the last update brought; the backfill brings none.
     """
-    data, catalog = Datasets(spark, data_dir), Catalog(spark, output_dir)
-    moments, arrivals = catalog["serving/company_moments"], materialize(file_arrivals(data["ledger_lines"]))
-    if not moments.current_folder():
-        _add_to_summary(data, arrivals.where(F.col("landed_at") < cutoff), catalog, are_new=False)
-    portions = catalog.summarized_files.portions()
-    summarized = catalog.summarized_files.read_folders(*(portions[version.label] for version in moments.versions()))
-    new_files = materialize(arrivals.join(summarized, "source_file", "left_anti"))
-    if not new_files.isEmpty():
-        _add_to_summary(data, new_files, catalog)
-    return with_statistics(moments.read())
-
-
-def _add_to_summary(data: Datasets, files: DataFrame, catalog: Catalog, are_new: bool = True) -> None:
-    """Note the files, then update the summary. The note counts only once a summary with its label exists."""
-    moments = catalog["serving/company_moments"]
-    label = f"update-{len(list(moments.versions())) + 1}"
-    catalog.summarized_files.append(files, label)
-    added = company_moments(_detail_of(data, files))
-    moments.replace(merge_moments(moments.read(), added) if are_new else added.withColumn("new_rows", F.lit(0)), label)
-
-
-def _detail_of(data: Datasets, arrivals: DataFrame) -> DataFrame:
-    return detail_rows(filings_landed(data["ledger_lines"], arrivals), data.registry)
+    catalog = Catalog(spark, output_dir)
+    table = catalog["serving/company_moments"]
+    for detail, label, is_backfill in _due_updates(Datasets(spark, data_dir), catalog.summarized_files, cutoff):
+        if is_backfill:
+            table.replace(company_moments(detail).withColumn("new_rows", F.lit(0)), label)
+        else:
+            table.replace(merge_moments(table.read(), company_moments(detail)), label)
+    return with_statistics(table.read())
+
+
+def _due_updates(data: Datasets, journal: FileJournal, cutoff: datetime) -> Iterator[tuple[DataFrame, str, bool]]:
+    """The backfill, if the table never had one, and then the files that it lacks, if there are any.
+
+    Each comes as detail rows, the label under which to commit them before going on, and whether it is the backfill.
+    """
+    ledger = data["ledger_lines"]
+    arrivals = materialize(file_arrivals(ledger))
+
+    def update(files: DataFrame, is_backfill: bool) -> tuple[DataFrame, str, bool]:
+        return detail_rows(filings_landed(ledger, files), data.registry), journal.note(files), is_backfill
+
+    if not journal.updates():
+        yield update(arrivals.where(F.col("landed_at") < cutoff), is_backfill=True)
+    lacking = materialize(arrivals.join(journal.taken(), "source_file", "left_anti"))
+    if not lacking.isEmpty():
+        yield update(lacking, is_backfill=False)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.core.concurrency import run_together
 from quarterbook.core.storage import new_shared_folder
 from quarterbook.sinks.exports import CSV_OPTIONS, DETAIL_EXPORT, SUMMARY_EXPORT
-from quarterbook.sinks.tables import AppendTable, PeriodTable, SnapshotTable
+from quarterbook.sinks.journal import FileJournal
+from quarterbook.sinks.tables import AppendTable, PeriodTable, SnapshotTable, Table
 from quarterbook.sources.file_tree import FileTree
 
 _PERIOD = "year string, quarter string"
@@ -107,12 +108,14 @@ class Catalog:
 
         self.file_sums = AppendTable(spark, f"{root}/ingest/file_sums", FILE_SUMS)
         self.finished_files = AppendTable(spark, f"{root}/ingest/finished_files", FINISHED_FILES)
-        self.summarized_files = AppendTable(spark, f"{root}/ingest/summarized_files", "source_file string")
         self.live_file_sums = AppendTable(spark, f"{root}/live/file_sums", FILE_SUMS)
 
         self.latest_filings = PeriodTable(spark, f"{root}/serving/latest_filings", LATEST_FILINGS)
         self.live_expenses = PeriodTable(spark, f"{root}/live/expenses", SERVING)
 
+        self.merged_files = self._journal("merged_files", self.latest_filings)
+        self.summarized_files = self._journal("summarized_files", self["serving/company_moments"])
+
     def __getitem__(self, name: str) -> SnapshotTable:
         """The table of that name in `SNAPSHOTS`."""
         return SnapshotTable(self.spark, f"{self.root}/{name}", SNAPSHOTS[name], PARTITIONS.get(name, ()))
@@ -120,3 +123,11 @@ class Catalog:
     def replace(self, contents: Mapping[str, DataFrame]) -> None:
         """Replace several of the `SNAPSHOTS` side by side, each in a commit of its own."""
         run_together(self.spark, *(partial(self[name].replace, rows) for name, rows in contents.items()))
+
+    def superseded(self) -> list[str]:
+        """The version folders of all tables that no read or job needs any more."""
+        tables = [*map(self.__getitem__, SNAPSHOTS), *(item for item in vars(self).values() if isinstance(item, Table))]
+        return sorted(folder for table in tables for folder in table.superseded())
+
+    def _journal(self, name: str, table: Table) -> FileJournal:
+        return FileJournal(table, AppendTable(self.spark, f"{self.root}/ingest/{name}", "source_file string"))

@@ -13,6 +13,7 @@ deleted, so a reader is never cut off. A table must have one writer at a time.
 
 import logging
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -20,7 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quarterbook.core.storage import SharedPath, empty_frame, materialize
+from quarterbook.core.storage import SharedPath, empty_frame, materialized
 from quarterbook.functions.periods import period_partition
 
 COMMIT_MARKER = "_COMMITTED"
@@ -37,7 +38,7 @@ class Version(NamedTuple):
 
 
 @dataclass(frozen=True)
-class Table:
+class Table(ABC):
     """A folder of versions. The subclasses say which versions make up the table's rows."""
 
     spark: SparkSession
@@ -55,6 +56,20 @@ class Table:
         """The committed versions, newest first."""
         return filter(self._is_committed, self._written_versions())
 
+    @abstractmethod
+    def live_folders(self) -> list[str]:
+        """The folders that hold the table's present rows."""
+
+    def read(self) -> DataFrame:
+        return self.read_folders(*self.live_folders())
+
+    def superseded(self) -> list[str]:
+        """The folders of the versions, before the newest committed one, that hold none of the present rows."""
+        newest = next((version.number for version in self.versions()), 0)
+        needed = {folder.removeprefix(f"{self.path}/").partition("/")[0] for folder in self.live_folders()}
+        older = (version.folder for version in self._written_versions() if version.number < newest)
+        return [folder for folder in older if folder.removeprefix(f"{self.path}/") not in needed]
+
     def has_applied(self, label: str) -> bool:
         """Whether a version with this label has been committed."""
         return any(version.label == label and self._is_committed(version) for version in self._written_versions())
@@ -103,9 +118,9 @@ class SnapshotTable(Table):
     def current_folder(self) -> str | None:
         return next((version.folder for version in self.versions()), None)
 
-    def read(self) -> DataFrame:
+    def live_folders(self) -> list[str]:
         folder = self.current_folder()
-        return self.read_folders(folder) if folder else self.read_folders()
+        return [folder] if folder else []
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Replace the table's rows. The new rows may be computed from the old ones."""
@@ -119,8 +134,8 @@ class AppendTable(Table):
         """The folder of each label."""
         return {version.label: version.folder for version in reversed(list(self.versions()))}
 
-    def read(self) -> DataFrame:
-        return self.read_folders(*self.portions().values())
+    def live_folders(self) -> list[str]:
+        return list(self.portions().values())
 
     def append(self, rows: DataFrame, label: str) -> None:
         self.commit(self.stage(rows, label))
@@ -141,8 +156,8 @@ class PeriodTable(Table):
                     folders.setdefault(name.removeprefix("period="), f"{version.folder}/{name}")
         return folders
 
-    def read(self) -> DataFrame:
-        return self.read_folders(*self.period_folders().values())
+    def live_folders(self) -> list[str]:
+        return list(self.period_folders().values())
 
     def merge(
         self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str | None = None
@@ -151,12 +166,10 @@ class PeriodTable(Table):
 
         The other periods are neither read nor written.
         """
-        incoming = materialize(incoming)
-        periods = incoming.select(period_partition("year", "quarter")).distinct()
-        touched = {period for (period,) in periods.collect()}
-        if touched:
+        with materialized(incoming) as rows:
+            touched = {period for (period,) in rows.select(period_partition("year", "quarter")).distinct().collect()}
             folders = (folder for period, folder in self.period_folders().items() if period in touched)
-            self.commit(self.stage(combine(self.read_folders(*folders), incoming), label))
+            self.commit(self.stage(combine(self.read_folders(*folders), rows), label))
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return super()._as_stored(rows).withColumn("period", period_partition("year", "quarter"))

@@ -15,9 +15,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.core.tasks import flat_map_rows
-from quarterbook.core.tuning import splits_per_core, spread
-from quarterbook.functions import csv_text
-from quarterbook.functions.csv_text import EMPTY_LINES, QUOTED, RECORD, SEPARATORS, SEVERAL_COLUMNS
+from quarterbook.core.tuning import core_count, splits_per_core, spread
+from quarterbook.functions.csv_text import (
+    EMPTY_LINES,
+    QUOTED,
+    RECORD,
+    SEPARATORS,
+    SEVERAL_COLUMNS,
+    first_record,
+    split_runs,
+)
 from quarterbook.sources.csv_files import with_dialect
 from quarterbook.sources.file_tree import FileTree, TreeAccess
 
@@ -48,8 +55,8 @@ def table_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES, piece_records
     runs = with_dialect(sized).select(
         "source_file",
         "whole",
-        F.concat(csv_text.first_record(text, separator), F.lit("\r\n")).alias("header"),
-        csv_text.split_runs(text, separator, piece_records).alias("runs"),
+        F.concat(first_record(text, separator), F.lit("\r\n")).alias("header"),
+        split_runs(text, separator, piece_records).alias("runs"),
     )
     # The runs are decoded text, and the first one has the header among its records already.
     piece = F.when(index > 0, F.concat("header", "run")).otherwise(F.col("run")).cast("binary")
@@ -74,7 +81,7 @@ def tree_pieces(tree: FileTree, listing: DataFrame, piece_bytes: int = PIECE_BYT
     access = tree.access()
     size = F.col("size_bytes")
     total, largest = listing.agg(F.sum(size), F.max(size)).fillna(0).first()
-    tasks = max(tree.spark.sparkContext.defaultParallelism, total // _BYTES_PER_TASK)
+    tasks = max(core_count(tree.spark), total // _BYTES_PER_TASK)
     pieces = listing.where(size <= piece_bytes).select(
         "source_file",
         F.lit(0).cast("long").alias("start"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quarterbook.core.storage import materialize
+from quarterbook.core.storage import materialized
 from quarterbook.functions.money import amount_in_cents, sum_cents
 from quarterbook.functions.periods import quarter_index, quarter_start, utc_date
 from quarterbook.operators.consolidation import detail_rows, serving_rows
@@ -110,8 +110,8 @@ def changed_operators(changes: DataFrame, catalog: Catalog) -> DataStreamWriter:
 
     def upsert(batch: DataFrame, label: str) -> None:
         # Stored because it is used twice, and computing it updates the state.
-        updated = materialize(batch)
-        table.replace(table.read().join(updated, "operator_id", "left_anti").unionByName(updated), label)
+        with materialized(batch) as updated:
+            table.replace(table.read().join(updated, "operator_id", "left_anti").unionByName(updated), label)
 
     return _once_per_batch(latest, table, upsert).outputMode("update")
 

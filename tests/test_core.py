@@ -11,7 +11,7 @@ from quarterbook.core.concurrency import run_together
 from quarterbook.core.graphs import chain_ends, connected_components
 from quarterbook.core.keyed import keep_first, keep_last, lookup
 from quarterbook.core.ordering import SortedGroups
-from quarterbook.core.storage import materialize, shared_root
+from quarterbook.core.storage import SharedPath, materialize, materialized, shared_root
 from tests.support.compare import assert_same_rows
 
 
@@ -105,6 +105,13 @@ def test_intermediate_results_go_to_the_configured_folder(spark, configure, tmp_
         spark.conf.set("spark.checkpoint.dir", original)
 
 
+def test_a_copy_made_for_a_block_is_gone_after_it(spark):
+    with materialized(spark.range(3)) as copy:
+        file = SharedPath(spark, copy.inputFiles()[0])
+        assert file.exists()
+    assert not file.exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

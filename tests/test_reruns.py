@@ -8,6 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from quarterbook.operators.arrivals import upsert_filings
 from quarterbook.plans import consolidation, incremental, refresh, warehouse
 from quarterbook.sinks.exports import export_detail, read_detail_export
 from quarterbook.sinks.ingest import ingest_tree
@@ -161,10 +162,19 @@ def test_a_merge_rewrites_only_periods_with_later_filings(spark, tmp_path, catal
     with stop_at_commit("latest_filings"):
         incremental.merge_restated_filings(spark, data, catalog.root)
     assert catalog.latest_filings.period_folders() == before
+    folders = []
     for _ in range(2):
         merged = incremental.merge_restated_filings(spark, data, catalog.root)
         assert_matches_sql(merged, "merge_restated_filings", data)
-    assert len(before.items() & catalog.latest_filings.period_folders().items()) == 2
+        folders.append(catalog.latest_filings.period_folders())
+    assert folders[0] == folders[1]
+    assert len(before.items() & folders[0].items()) == 2
+    assert catalog.superseded() == [f"{catalog.latest_filings.path}/00000002-update-2"]
+
+    table = catalog.latest_filings
+    table.merge(table.read().drop("outcome"), upsert_filings, "update-3")
+    assert_matches_sql(table.read().drop("landed_at"), "merge_restated_filings", data)
+    assert len(catalog.superseded()) == 3
 
 
 @pytest.mark.parametrize("after", [False, True])
