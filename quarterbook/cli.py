@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from quarterbook.functions.patterns import SEARCH_FIELDS
 from quarterbook.jobs import JOBS
 from quarterbook.operators import dashboard
+from quarterbook.operators.consolidation import per_operator
 from quarterbook.plans.refresh import process_trees
 from quarterbook.session import build_session
 from quarterbook.sinks.catalog import Catalog
@@ -116,7 +117,7 @@ def _show_history(output_dir: str, tax_id: str) -> None:
 
 def _show_stats(output_dir: str) -> None:
     """Print the headline figures of the published tables."""
-    _print(_records(dashboard.dashboard_record(_published(output_dir)))[0])
+    _print(_records(dashboard.dashboard_record(per_operator(_published(output_dir))))[0])
 
 
 def _published(output_dir: str) -> DataFrame:

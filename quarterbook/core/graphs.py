@@ -15,6 +15,9 @@ from quarterbook.core.storage import materialize
 
 NODES_IN_MEMORY = 500_000
 
+# The jumps of one pass share the shuffle or broadcast of the stored state.
+_JUMPS_PER_PASS = 3
+
 
 def connected_components(links: DataFrame, nodes_in_memory: int = NODES_IN_MEMORY) -> DataFrame:
     """For text ids linked as (`node`, `root`), each node with the smallest id of its component as its `root`.
@@ -32,23 +35,34 @@ def connected_components(links: DataFrame, nodes_in_memory: int = NODES_IN_MEMOR
 def chain_ends(successors: DataFrame) -> DataFrame:
     """For (`node`, `target`) with one row per node, the `target` at which the node's chain ends, and its `hops`.
 
-    Nodes whose chain runs into a cycle have no row. Each pass doubles the reach of the unfinished nodes.
+    Nodes whose chain runs into a cycle have no row. Each pass multiplies the reach of the unfinished nodes.
     A chain that ends has a node at every distance from its end, so a pass that finishes none leaves only cycles.
     """
     nodes = successors.select(F.col("node").alias("target"), F.lit(False).alias("finished"))
     state = materialize(lookup(successors, nodes, ["target"]).fillna(True).withColumn("hops", F.lit(1).cast("long")))
     finished = [state.where("finished")]
     while not finished[-1].isEmpty():
-        unfinished = state.where("NOT finished")
-        onward = reduce(DataFrame.union, finished, unfinished).selectExpr(
-            "node AS target", "target AS further", "finished", "hops AS more_hops"
+        state = state.where("NOT finished")
+        onward = reduce(DataFrame.union, finished, state).selectExpr(
+            "node AS target", "target AS further", "finished AS ends", "hops AS more_hops"
         )
-        jumped = lookup(unfinished.drop("finished"), onward, ["target"], "inner")
-        state = materialize(jumped.selectExpr("node", "further AS target", "finished", "hops + more_hops AS hops"))
+        for _ in range(_JUMPS_PER_PASS):
+            state = _jump(state, onward)
+        state = materialize(state)
         finished.append(state.where("finished"))
     return reduce(DataFrame.union, finished).drop("finished")
 
 
+def _jump(state: DataFrame, onward: DataFrame) -> DataFrame:
+    """Move every node on by as far as its target reaches. The end of a chain has no onward row and so stays."""
+    return lookup(state, onward, ["target"]).selectExpr(
+        "node",
+        "coalesce(further, target) AS target",
+        "coalesce(ends, finished) AS finished",
+        "hops + coalesce(more_hops, 0) AS hops",
+    )
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to its smallest one. In `links`, the root is the smaller end."""
     smallest = links.groupBy(F.col("node").alias("hub")).agg(F.min("root").alias("smallest"))

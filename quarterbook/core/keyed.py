@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -14,23 +14,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Whether the table is small enough to broadcast instead is left to Spark's size check.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    same_keys = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+    return rows.join(table.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
-    """Per key, the first row by `order`, nulls first. Each task passes on one row per key before the shuffle."""
-    return _keep_one(rows, keys, F.min_by(_other_columns(rows, keys), F.struct(*order)))
+def keep_first(rows: DataFrame, keys: Sequence[str], *order: Column | str, count: int = 1) -> DataFrame:
+    """Per key, the first `count` rows by `order`, nulls first.
+
+    Spark applies a limit of up to 1,000 within every task before it shuffles, so a hot key is never gathered.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where(f"_place <= {count:d}").drop("_place")
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """Per key, the last row by `order`, nulls first."""
-    return _keep_one(rows, keys, F.max_by(_other_columns(rows, keys), F.struct(*order)))
-
-
-def _other_columns(rows: DataFrame, keys: Sequence[str]) -> Column:
-    return F.struct(*(name for name in rows.columns if name not in keys))
-
-
-def _keep_one(rows: DataFrame, keys: Sequence[str], chosen: Column) -> DataFrame:
-    return rows.groupBy(*keys).agg(chosen.alias("_chosen")).select(*keys, "_chosen.*").select(rows.columns)
+    return keep_first(rows, keys, *map(F.desc, order))

@@ -37,16 +37,20 @@ class SortedGroups:
     added: Columns = field(default_factory=dict)
 
     @classmethod
-    def sort(cls, rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> Self:
-        """Sort and store the rows. Rows that tie stay in one slice, so `order` should end in a unique key.
+    def sort(
+        cls, rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], drop: Sequence[str] = ()
+    ) -> Self:
+        """Sort and store the rows, without the columns in `drop`.
 
-        Slice bounds come from sampling. Storing the rows pins them, also for tasks that are run again.
+        Rows that tie stay in one slice, so `order` should end in a unique key. Slice bounds come from sampling.
+        Storing the rows pins them, also for tasks that are run again.
         """
         marks = {_SLICE: F.spark_partition_id(), _SEQUENCE: F.monotonically_increasing_id()}
-        return cls(materialize(rows.orderBy(*groups, *order).withColumns(marks)), tuple(groups))
+        return cls(materialize(rows.orderBy(*groups, *order).drop(*drop).withColumns(marks)), tuple(groups))
 
     @property
     def rows(self) -> DataFrame:
+        """The rows with the columns that were asked for. If there are any, this computes the summary."""
         return self._computed().drop(_SLICE, _SEQUENCE)
 
     def where(self, condition: Column) -> Self:
@@ -106,7 +110,8 @@ class SortedGroups:
             return self.sliced
         keys = [*self.groups, _SLICE]
         summary = self.sliced.groupBy(keys).agg(*(value.alias(name) for name, value in self.measured.items()))
-        joined = lookup(self.sliced, summary.withColumns(self.carried), keys)
+        # Once the summary is stored Spark knows its size, and leaves the rows in place if it is small.
+        joined = lookup(self.sliced, materialize(summary.withColumns(self.carried)), keys)
         return joined.withColumns(self.added).drop(*self.measured, *self.carried)
 
     @property

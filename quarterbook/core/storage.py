@@ -4,11 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarterbook.core.concurrency import run_together
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -82,6 +85,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _ScratchFolder(rows.sparkSession).hold(rows)
 
 
+def materialize_together(*frames: DataFrame) -> list[DataFrame]:
+    """`materialize` frames that don't depend on one another, side by side."""
+    return run_together(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but only for the length of a block. A stream would otherwise pile up a copy per batch."""

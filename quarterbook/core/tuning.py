@@ -1,4 +1,4 @@
-"""Nudges for the cases in which the optimizer can't know that a step is costly per row. None changes a result."""
+"""Nudges for the cases in which the optimizer can't know what a step costs. None changes a result."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(core_count(rows.sparkSession), *keys)
 
 
+def gather(rows: DataFrame, *folder_keys: str) -> DataFrame:
+    """Prepare a write into one folder per key: a small key gets one file, and a large one still many tasks."""
+    return rows.hint("rebalance", *folder_keys)
+
+
 def splits_per_core(table: DataFrame) -> float:
     """How many tasks a plain scan of the table has for each core of the cluster."""
     return table.rdd.getNumPartitions() / core_count(table.sparkSession)

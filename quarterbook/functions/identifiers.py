@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quarterbook.functions.columns import column_function
-from quarterbook.functions.text import digits_only, first_that_applies
+from quarterbook.functions.text import digits_only
 
 TAX_ID_LENGTH = 14
 VALID = "valid"
@@ -34,22 +34,21 @@ def operator_number(operator_id: Column) -> Column:
 
 def tax_id_verdict(digits_column: str) -> Column:
     """Judge the tax id digits in the named column: 'missing', 'length', 'same_digits', 'check_digit' or 'valid'."""
-    digits = F.col(digits_column)
-    checks = (_check_digit(digits_column, weights) for weights in (FIRST_CHECK_WEIGHTS, SECOND_CHECK_WEIGHTS))
-    faults = {
-        "missing": digits.isNull(),
-        "length": F.length(digits) != TAX_ID_LENGTH,
-        "same_digits": digits == F.repeat(F.substring(digits, 1, 1), TAX_ID_LENGTH),
-        "check_digit": ~digits.endswith(F.concat(*checks)),
-    }
-    return first_that_applies(faults, otherwise=VALID)
-
-
-def _check_digit(digits_column: str, weights: Sequence[int]) -> Column:
-    """The digit that must follow the first `len(weights)` digits, as text."""
-    weighted_sum = " + ".join(
-        f"{weight} * (ascii(substr(`{digits_column}`, {place}, 1)) - ascii('0'))"
-        for place, weight in enumerate(weights, 1)
+    digits = f"`{digits_column}`"
+    first, second = (_check_digit(digits, weights) for weights in (FIRST_CHECK_WEIGHTS, SECOND_CHECK_WEIGHTS))
+    return F.expr(
+        f"""CASE
+            WHEN {digits} IS NULL THEN 'missing'
+            WHEN length({digits}) <> {TAX_ID_LENGTH} THEN 'length'
+            WHEN {digits} = repeat(left({digits}, 1), {TAX_ID_LENGTH}) THEN 'same_digits'
+            WHEN right({digits}, 2) <> concat({first}, {second}) THEN 'check_digit'
+            ELSE '{VALID}'
+        END"""
     )
+
+
+def _check_digit(digits: str, weights: Sequence[int]) -> str:
+    """SQL for the digit that must follow the first `len(weights)` digits."""
+    terms = (f"{weight} * (ascii(substr({digits}, {place}, 1)) - 48)" for place, weight in enumerate(weights, 1))
     # Ten times the sum is its complement modulo 11; a complement of 10 is written as 0.
-    return F.expr(f"CAST(({weighted_sum}) * 10 % 11 % 10 AS string)")
+    return f"CAST(({' + '.join(terms)}) * 10 % 11 % 10 AS string)"

@@ -32,7 +32,7 @@ def amount_in_cents(raw: Column) -> Column:
     """
     undotted = substitute(raw, ".")
     number = substitute(undotted, ",", ".")
-    exponent = F.regexp_extract(number, "[eE]([+-]?[0-9]+)", 1).try_cast("double")
+    exponent = F.regexp_substr(number, F.lit("(?<=[eE])[+-]?[0-9]+")).cast("double")
     # An extreme exponent decides alone between 0 and too large. The decimal cast would stall or fail on it.
     is_extreme = F.abs(exponent) > F.length(number) + _MAX_INTEGER_DIGITS
     extreme_cents = F.when((exponent < 0) | ~number.rlike(r"\A[^eE]*[1-9]"), 0)

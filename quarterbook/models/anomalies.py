@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.core.keyed import lookup
-from quarterbook.core.storage import materialize
+from quarterbook.core.storage import materialize, materialize_together
 from quarterbook.functions.money import sum_cents
 from quarterbook.functions.periods import quarter_index
 from quarterbook.models.profiles import ProfileSpace, square_roots, squared_distance, weighted_lines
@@ -45,8 +45,6 @@ def score_filings(lines: DataFrame, registry: DataFrame) -> DataFrame:
         F.asinh("amount").alias("size"),
         square_roots("profile").alias("profile"),
     )
-    filings = materialize(filings)
-
     habits = filings.groupBy("operator_id").agg(
         F.percentile_approx("size", 0.5).alias("usual_size"), space.mean("profile").alias("usual_profile")
     )
@@ -59,8 +57,10 @@ def score_filings(lines: DataFrame, registry: DataFrame) -> DataFrame:
     measured = materialize(measured.drop("profile", "usual_profile"))
 
     market, peers = ["quarter_index"], ["quarter_index", "modality"]
-    compared = lookup(measured, _quartiles(measured, market, "history", "mix"), market)
-    compared = lookup(compared, _quartiles(measured, peers, "peer"), peers)
+    of_market, of_peers = materialize_together(
+        _quartiles(measured, market, "history", "mix"), _quartiles(measured, peers, "peer")
+    )
+    compared = lookup(lookup(measured, of_market, market), of_peers, peers)
     scored = compared.select(
         *FILING,
         *PERIOD,

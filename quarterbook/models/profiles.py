@@ -49,7 +49,7 @@ class ProfileSpace:
         weight = F.col("weight").cast("double")
         summed = placed.groupBy(*keys).agg(
             F.sum(weight).alias("weight"),
-            F.array([F.zeroifnull(F.sum(F.when(F.col("place") == n, weight))) for n in self._places]).alias("parts"),
+            self._per_place("coalesce(sum(if(place = {place}, double(weight), NULL)), 0)").alias("parts"),
             *(measure.alias(name) for name, measure in measures.items()),
         )
         shares = F.transform("parts", lambda part: part / weight)
@@ -57,11 +57,12 @@ class ProfileSpace:
 
     def mean(self, profile: str) -> Column:
         """Aggregate the profiles that aren't null into their mean."""
-        return F.when(F.count(profile) > 0, F.array([F.avg(F.get(profile, place)) for place in self._places]))
+        return F.when(F.count(profile) > 0, self._per_place(f"avg(`{profile}`[{{place}}])"))
 
-    @property
-    def _places(self) -> range:
-        return range(len(self.groups) + 1)
+    def _per_place(self, template: str) -> Column:
+        """An array of one SQL expression for each '{place}'."""
+        items = (template.format(place=place) for place in range(len(self.groups) + 1))
+        return F.expr(f"array({', '.join(items)})")
 
 
 def square_roots(profile: Column | str) -> Column:

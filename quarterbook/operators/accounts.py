@@ -29,7 +29,8 @@ def account_tree(lines: DataFrame) -> DataFrame:
     levels = sorted({*range(1, TOP_LEVELS + 1), *sorted(lengths)[:-1]})
     level, depth, cents = F.col("level"), F.col("depth"), F.col("cents")
     return (
-        lines.select(*FILING, digits_only("account").alias("account"), cents)
+        # Digits that can't be null keep a null check from cleaning every account a second time.
+        lines.select(*FILING, F.coalesce(digits_only("account"), F.lit("")).alias("account"), cents)
         .withColumn("depth", F.length("account"))
         .withColumn("level", F.explode(F.slice(F.lit(levels), 1, depth)))
         .where(level <= depth)

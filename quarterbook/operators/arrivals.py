@@ -1,6 +1,6 @@
 """Filings by the time at which they arrived, for jobs that take in only what is new."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.core.keyed import keep_last, lookup
@@ -14,14 +14,18 @@ def file_arrivals(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("source_file").agg(*times)
 
 
-def filings_landed(ledger: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The filings, with `landed_at`, of a choice of `file_arrivals`.
+def landed_while(files: DataFrame, since: str = "landed_at") -> Column:
+    """Whether a row's `landed_at` lies within the time in which the files landed; never, if there are none.
 
-    The time span of those files' lines is pushed into the scan, so Parquet skips the rest of the ledger.
+    The span is looked up now. As two constants it reaches the scan, where Parquet skips all other row groups.
     """
-    landed_at = F.col("landed_at")
-    span = arrivals.agg(F.unix_micros(F.min("first_line_at")), F.unix_micros(F.max(landed_at))).first()
-    lines = ledger.where(landed_at.between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in span)))
+    span = files.agg(F.unix_micros(F.min(since)), F.unix_micros(F.max("landed_at"))).first()
+    return F.col("landed_at").between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in span))
+
+
+def filings_landed(ledger: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The filings, with `landed_at`, of a choice of `file_arrivals`."""
+    lines = ledger.where(landed_while(arrivals, since="first_line_at"))
     return lookup(file_totals(expense_lines(lines)), arrivals.drop("first_line_at"), ["source_file"], "inner")
 
 

@@ -63,7 +63,7 @@ def clipped_means(serving: DataFrame, deviations: int = 3, end_rows: int = END_R
             return reduce(DataFrame.union, settled).drop("lowest", "highest")
         inside = lookup(numbered, limits, PERIOD, "inner").where("cents BETWEEN lowest AND highest")
         span = inside.groupBy(*PERIOD).agg(F.min("position").alias("first"), F.max("position").alias("last"))
-        remaining = lookup(inside, span, PERIOD, "inner")
+        remaining = lookup(inside, materialize(span), PERIOD, "inner")
 
 
 def _outlines(remaining: DataFrame, end_rows: int) -> DataFrame:

@@ -49,6 +49,19 @@ def serving_rows(filings: DataFrame, registry: DataFrame) -> DataFrame:
     return served.withColumn("period_label", period_label("year", "quarter"))
 
 
+def per_operator(served: DataFrame) -> DataFrame:
+    """Each operator's number of `periods` and its `amount` over all of them, with any attributes that its rows have."""
+    attributes = [name for name in ATTRIBUTES if name in served.columns]
+    return served.groupBy("operator_id", *attributes).agg(
+        F.count("*").alias("periods"), F.sum("amount").alias("amount")
+    )
+
+
+def served_operators(filings: DataFrame, registry: DataFrame) -> DataFrame:
+    """`per_operator` of the serving rows, summed first so that only one row per operator meets the registry."""
+    return detail_rows(per_operator(first_filings(filings)), registry).drop("tax_id_digits")
+
+
 def on_calendar(rows: DataFrame) -> DataFrame:
     """Keep the rows of regular periods, adding their `quarter_index` and `period_start`."""
     index = F.col("quarter_index")

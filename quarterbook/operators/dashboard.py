@@ -1,7 +1,8 @@
 """What the dashboard asks of the serving rows: lists, searches, details, histories and headline figures.
 
 The dashboard knows a company by its tax id as written, mask included. Operators that share one are added up
-and shown with the attributes of the smallest operator id.
+and shown with the attributes of the smallest operator id. Whatever needs no periods works just as well on
+*operators*, the serving rows after `consolidation.per_operator`, which are far fewer.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.core.ordering import top, with_position
-from quarterbook.functions.money import zero_if_null
+from quarterbook.core.storage import materialize
+from quarterbook.functions.money import ratio, zero_if_null
 from quarterbook.functions.patterns import SEARCH_FIELDS, comparable, matches, search_pattern
 from quarterbook.operators.ledger import PERIOD
 
@@ -23,17 +25,15 @@ BY_NAME = "name"
 SORT_ORDERS = ("asc", "desc")
 
 LIST_COLUMNS = ("tax_id", "operator_id", "legal_name", "state", "total")
+# Ascending sort keys. Wide decimals are slow to compare, so a double decides wherever it can.
+SORT_KEYS = ("name_key", "rough_total_key", "total_key")
+LIST_ORDER = (*SORT_KEYS, "tax_id")
 CUBE_DIMENSIONS = ("state", "modality", "period_label")
 
 # Up to this position a page is cut from each task's first rows; beyond it the list is numbered by a full sort.
 _SHALLOW_POSITIONS = 100_000
 
 
-def operator_amounts(serving: DataFrame) -> DataFrame:
-    """Each operator's searchable columns, which are the same in all of its rows, and its `amount` over all periods."""
-    return serving.groupBy("operator_id", "tax_id", "legal_name", "state").agg(F.sum("amount").alias("amount"))
-
-
 def tax_id_totals(rows: DataFrame, *within: str) -> DataFrame:
     """Per tax id, and per value of the `within` columns, the `total` amount and the attributes to show."""
     shown = [name for name in ("operator_id", "legal_name", "modality", "state") if name in rows.columns]
@@ -41,27 +41,30 @@ def tax_id_totals(rows: DataFrame, *within: str) -> DataFrame:
     return totals.select(*within, "tax_id", "shown.*", "total")
 
 
-def list_order(ordering: Column) -> list[Column]:
-    """Ascending sort keys for the rows of `tax_id_totals` under an ordering: 'name', 'asc' or 'desc'."""
+def with_list_order(totals: DataFrame, ordering: Column) -> DataFrame:
+    """Add the `SORT_KEYS` to rows of `tax_id_totals`, for an ordering of 'name', 'asc' or 'desc'."""
     by_total = F.when(ordering == "asc", F.col("total")).when(ordering == "desc", -F.col("total"))
-    return [F.when(ordering == BY_NAME, F.col("legal_name")), by_total, F.col("tax_id")]
+    keys = F.when(ordering == BY_NAME, F.col("legal_name")), by_total.cast("double"), by_total
+    return totals.withColumns(dict(zip(SORT_KEYS, keys)))
 
 
 def is_hit(term: str | None, search_field: str = DEFAULT_SEARCH_FIELD) -> Column:
     """Whether a serving row matches a search. No term, or an empty one, matches every row."""
     if search_field not in SEARCH_FIELDS:
         raise ValueError(f"search_field must be one of {', '.join(SEARCH_FIELDS)}, not {search_field!r}.")
+    if not term:
+        return F.lit(True)
     name = SEARCH_FIELDS[search_field]
-    return matches(comparable(F.col(name), F.lit(name)), search_pattern(F.lit(term or ""), F.lit(name)))
+    return matches(comparable(F.col(name), F.lit(name)), search_pattern(F.lit(term), F.lit(name)))
 
 
-def run_searches(serving: DataFrame, searches: Sequence[tuple[str, str]]) -> DataFrame:
+def run_searches(operators: DataFrame, searches: Sequence[tuple[str, str]]) -> DataFrame:
     """The hits of a handful of (search_field, term) pairs, in one pass. Rows are matched first, then totalled."""
     found = [
         F.when(is_hit(term, field), F.struct(F.lit(field).alias("search_field"), F.lit(term).alias("term")))
         for field, term in dict.fromkeys(searches)
     ]
-    hits = operator_amounts(serving).select("*", F.inline(F.array_compact(F.array(found))))
+    hits = operators.select("*", F.inline(F.array_compact(F.array(found))))
     return tax_id_totals(hits, "search_field", "term").select("search_field", "term", *LIST_COLUMNS)
 
 
@@ -83,19 +86,19 @@ def list_operators(
         raise ValueError(f"page_no must be at least 1 and page_size from 1 to {MAX_PAGE_SIZE}.")
     if sort_order not in (None, *SORT_ORDERS):
         raise ValueError(f"sort_order must be 'asc', 'desc' or None, not {sort_order!r}.")
-    hits = tax_id_totals(serving.where(is_hit(term, search_field))).select(*LIST_COLUMNS)
-    order = list_order(F.lit(sort_order or BY_NAME))
+    hits = with_list_order(tax_id_totals(serving.where(is_hit(term, search_field))), F.lit(sort_order or BY_NAME))
     skipped = (page_no - 1) * page_size
     if skipped < _SHALLOW_POSITIONS:
-        return hits.orderBy(*order).offset(skipped).limit(page_size)
-    page = with_position(hits, [], order).where(F.col("position").between(skipped + 1, skipped + page_size))
-    return page.orderBy("position").drop("position")
+        return hits.orderBy(*LIST_ORDER).offset(skipped).limit(page_size).select(*LIST_COLUMNS)
+    page = with_position(hits, [], LIST_ORDER).where(F.col("position").between(skipped + 1, skipped + page_size))
+    return page.orderBy("position").select(*LIST_COLUMNS)
 
 
 def all_list_pages(totals: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """Every page of the unfiltered list of `tax_id_totals`, under each of the three orderings."""
     offered = totals.select(*LIST_COLUMNS, F.explode(F.lit([BY_NAME, *SORT_ORDERS])).alias("ordering"))
-    numbered = with_position(offered, ["ordering"], list_order(F.col("ordering")), group_size="match_count")
+    offered = with_list_order(offered, F.col("ordering"))
+    numbered = with_position(offered, ["ordering"], LIST_ORDER, group_size="match_count")
     page_no = F.ceil(F.col("position") / page_size).alias("page_no")
     return numbered.select("ordering", "position", page_no, *LIST_COLUMNS, "match_count")
 
@@ -119,28 +122,30 @@ def operator_history(serving: DataFrame, tax_id: str) -> DataFrame:
     return history.orderBy("position").drop("tax_id", "position")
 
 
-def global_kpis(serving: DataFrame) -> DataFrame:
+def global_kpis(operators: DataFrame) -> DataFrame:
     """One row with the grand `total` and the `mean` per operator and period; both are 0 without rows."""
     total = zero_if_null(F.sum("amount"))
-    return serving.agg(total.alias("total"), (total.cast("double") / F.greatest(F.count("*"), F.lit(1))).alias("mean"))
+    mean = F.coalesce(ratio(total, F.sum("periods")), F.lit(0.0))
+    return operators.agg(total.alias("total"), mean.alias("mean"))
 
 
-def top_operators(serving: DataFrame, count: int = 5) -> DataFrame:
+def top_operators(operators: DataFrame, count: int = 5) -> DataFrame:
     """The tax ids with the largest totals."""
-    largest = top(tax_id_totals(serving), [F.desc("total"), "tax_id"], count)
+    largest = top(tax_id_totals(operators), [F.desc("total"), "tax_id"], count)
     return largest.select("position", F.col("legal_name").alias("name"), "tax_id", "total")
 
 
-def top_states(serving: DataFrame, count: int = 5) -> DataFrame:
+def top_states(operators: DataFrame, count: int = 5) -> DataFrame:
     """The states with the largest totals."""
-    totals = serving.groupBy(F.col("state").alias("name")).agg(F.sum("amount").alias("total"))
+    totals = operators.groupBy(F.col("state").alias("name")).agg(F.sum("amount").alias("total"))
     return top(totals, [F.desc("total"), "name"], count)
 
 
-def dashboard_record(serving: DataFrame, count: int = 5) -> DataFrame:
+def dashboard_record(operators: DataFrame, count: int = 5) -> DataFrame:
     """One nested row: `total`, `mean`, and the ordered lists `top_operators` and `top_states`."""
-    lists = {"top_operators": top_operators(serving, count), "top_states": top_states(serving, count)}
-    return global_kpis(serving).withColumns({name: _as_list(ranking) for name, ranking in lists.items()})
+    operators = materialize(operators)
+    lists = {"top_operators": top_operators(operators, count), "top_states": top_states(operators, count)}
+    return global_kpis(operators).withColumns({name: _as_list(ranking) for name, ranking in lists.items()})
 
 
 def dashboard_sections(record: DataFrame) -> DataFrame:

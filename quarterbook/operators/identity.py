@@ -63,7 +63,7 @@ def names_one_edit_apart(registry_rows: DataFrame) -> DataFrame:
     return ordered.selectExpr("a.name AS name_a", "b.name AS name_b", "a.row_no AS row_a", "b.row_no AS row_b")
 
 
-def company_groups(registry_rows: DataFrame, serving: DataFrame) -> DataFrame:
+def company_groups(registry_rows: DataFrame, served_operators: DataFrame) -> DataFrame:
     """Every operator with the group that chains of shared valid tax ids put it in, and the group's size and total."""
     rows = clean_ids(registry_rows).where(F.col("operator_id") != "")
     holders = with_valid_tax_id(rows).select(F.col("operator_id").alias("node"), "tax_id_digits").distinct()
@@ -75,7 +75,7 @@ def company_groups(registry_rows: DataFrame, serving: DataFrame) -> DataFrame:
     operators = rows.select("operator_id").distinct().join(roots, "operator_id", "left")
     members = operators.select("operator_id", F.coalesce("root", "operator_id").alias("group_id"))
     groups = (
-        _with_total(members, serving)
+        _with_total(members, served_operators)
         .groupBy("group_id")
         .agg(F.count("*").alias("group_size"), F.sum("total").alias("group_total"))
     )
@@ -95,9 +95,9 @@ def present_ids(changes: DataFrame) -> DataFrame:
     return resolved.selectExpr("node AS operator_id", "target AS final_id", "CAST(hops AS int) AS hops")
 
 
-def renumbered_operators(changes: DataFrame, serving: DataFrame) -> DataFrame:
+def renumbered_operators(changes: DataFrame, served_operators: DataFrame) -> DataFrame:
     """`present_ids` with the `total` that was served under each old id."""
-    return _with_total(present_ids(changes), serving)
+    return _with_total(present_ids(changes), served_operators)
 
 
 def under_present_ids(serving: DataFrame, changes: DataFrame) -> DataFrame:
@@ -114,9 +114,9 @@ def under_present_ids(serving: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _with_total(operators: DataFrame, serving: DataFrame) -> DataFrame:
-    totals = serving.groupBy("operator_id").agg(F.sum("amount").alias("total"))
-    return operators.join(totals, "operator_id", "left").withColumn("total", zero_if_null("total"))
+def _with_total(operators: DataFrame, served_operators: DataFrame) -> DataFrame:
+    totals = served_operators.select("operator_id", F.col("amount").alias("total"))
+    return lookup(operators, totals, ["operator_id"]).withColumn("total", zero_if_null("total"))
 
 
 def _blocks(names: DataFrame, missing: int) -> DataFrame:

@@ -7,13 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.core.keyed import lookup
+from quarterbook.core.tuning import filter_here
 from quarterbook.functions.identifiers import clean_operator_id
 from quarterbook.functions.money import amount_in_cents, sum_cents, zero_if_null
-from quarterbook.functions.text import digits_only, substitute
-from quarterbook.operators.ledger import expense_lines, per_filing
+from quarterbook.functions.periods import in_period_folder, is_csv, is_regular, quarter_label, year_label
+from quarterbook.functions.text import digits_only, first_that_applies, substitute
+from quarterbook.operators.ledger import expense_lines, is_expense, per_filing
 
 # One point followed by one or two digits is a decimal point; a thousands mark would have three.
 _DECIMAL_POINT = r"\A\s*+[+-]?[0-9]++\.[0-9]{1,2}\s*+\z"
+# The last mention of a quarter in a path's folders, such as '3T2025', '2025_3T' or '2025/3T'.
+_QUARTER, _YEAR = "[1-4][Tt]", "[1-9][0-9]{3}"
+_LAST_MENTION = rf"(?s)\A.*(?<![0-9])({_QUARTER}[-_ /]?{_YEAR}|{_YEAR}[-_ /]?{_QUARTER})(?![0-9])[^/]*+/"
 
 
 def decimal_point_errors(lines: DataFrame) -> DataFrame:
@@ -32,6 +37,36 @@ def decimal_point_errors(lines: DataFrame) -> DataFrame:
     return filings.where(F.col("misread_lines") > 0)
 
 
+def recoverable_periods(ledger: DataFrame) -> DataFrame:
+    """The files whose expenses reach no calendar quarter although their folders name one.
+
+    The `reason` is 'not_csv' or 'no_period_folder' for a file that is skipped, and 'irregular_period' for one
+    that is published under an odd label.
+    """
+    faults = {
+        "not_csv": ~is_csv("source_file"),
+        "no_period_folder": ~in_period_folder("source_file"),
+        "irregular_period": ~is_regular(year_label("source_file"), quarter_label("source_file")),
+    }
+    amount = zero_if_null(sum_cents("cents"))
+    files = (
+        ledger.where(is_expense())
+        .withColumn("cents", amount_in_cents("amount_raw"))
+        .groupBy("source_file")
+        .agg(F.count("*").alias("expense_lines"), amount.alias("amount"))
+        .withColumn("reason", first_that_applies(faults))
+        .withColumn("mention", F.regexp_extract("source_file", _LAST_MENTION, 1))
+    )
+    return filter_here(files, F.col("reason").isNotNull() & (F.col("mention") != "")).select(
+        "source_file",
+        "reason",
+        F.regexp_extract("mention", _YEAR, 0).alias("likely_year"),
+        F.upper(F.regexp_extract("mention", _QUARTER, 0)).alias("likely_quarter"),
+        "expense_lines",
+        "amount",
+    )
+
+
 def recoverable_ids(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     """The spellings of operator ids that clean to no registered operator, yet can mean only one.
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from quarterbook.core.keyed import lookup
 from quarterbook.core.ordering import SortedGroups
+from quarterbook.core.storage import materialize_together
 from quarterbook.functions.patterns import search_pattern, searched_column
 from quarterbook.functions.text import first_that_applies
 from quarterbook.operators import dashboard
-from quarterbook.operators.search import SEARCH, matching_operators
+from quarterbook.operators.search import SEARCH, anchored_searches, matching_operators, searchable_operators
 
 _LISTING = (*SEARCH, "ordering")
 _HIT = ("operator_id", "tax_id", "legal_name", "state", "total")
@@ -42,37 +43,46 @@ def invalid(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("reason").isNotNull()).select("request_id", "reason")
 
 
-def answer_lists(requests: DataFrame, serving: DataFrame) -> DataFrame:
+def answer_lists(requests: DataFrame, operators: DataFrame) -> DataFrame:
     """The page of every valid one of the `list_requests`, one row per hit, with the search's `match_count`.
 
-    An empty page is one row with position 0. Each distinct search is run once and sorted once per requested order.
+    An empty page is one row with position 0. Each distinct search is run once, and each *listing*, which is a
+    search in one order, is sorted once.
     """
-    requests = requests.where(F.col("reason").isNull())
-    hits = dashboard.tax_id_totals(matching_operators(serving, requests), *SEARCH)
-    offered = lookup(hits, requests.select(*_LISTING).distinct(), SEARCH, "inner")
-    listings = SortedGroups.sort(offered, _LISTING, dashboard.list_order(F.col("ordering")))
-
-    sizes = listings.rows.groupBy(*_LISTING).agg(F.count("*").alias("match_count"))
     last = F.col("page_no").cast("long") * F.col("page_size")
     first = last - F.col("page_size") + 1
+    requests = requests.where(F.col("reason").isNull())
+    listings = requests.groupBy(*_LISTING).agg(F.min("request_id").alias("listing_id"), F.max(last).alias("depth"))
+    searchable, searches, listings = materialize_together(
+        searchable_operators(operators), anchored_searches(requests), listings
+    )
+
+    hits = dashboard.tax_id_totals(matching_operators(searchable, searches), "search_id")
+    offered = lookup(hits, listings.join(searches, list(SEARCH)), ["search_id"])
+    offered = dashboard.with_list_order(offered.select("listing_id", "ordering", "depth", *_HIT), F.col("ordering"))
+    ranked = SortedGroups.sort(offered, ["listing_id"], dashboard.LIST_ORDER, drop=["ordering", *dashboard.SORT_KEYS])
+    reachable = ranked.with_position("position").rows.where(F.col("position") <= F.col("depth"))
+
+    sizes = listings.join(ranked.rows.groupBy("listing_id").agg(F.count("*").alias("match_count")), "listing_id")
     positions = F.when(first <= F.col("match_count"), F.sequence(first, F.least(last, F.col("match_count"))))
     slots = lookup(requests, sizes, _LISTING).withColumn("position", F.explode_outer(positions))
-    slots = slots.fillna({"position": 0, "match_count": 0})
-    pages = lookup(slots, listings.with_position("position").rows, [*_LISTING, "position"])
+    pages = lookup(slots.fillna({"position": 0, "match_count": 0}), reachable, ["listing_id", "position"])
     return pages.select("request_id", "position", *_HIT, "match_count")
 
 
-def count_matches(requests: DataFrame, serving: DataFrame) -> DataFrame:
+def count_matches(requests: DataFrame, operators: DataFrame) -> DataFrame:
     """Per distinct search among the valid `list_requests`, how often it was made and how many tax ids it finds."""
     requests = requests.where(F.col("reason").isNull())
-    searches = requests.groupBy("search_field", "term", *SEARCH).agg(F.count("*").alias("requests"))
-    found = matching_operators(serving, requests).groupBy(*SEARCH).agg(F.count_distinct("tax_id").alias("match_count"))
-    return lookup(searches, found, SEARCH).fillna({"match_count": 0}).drop(*SEARCH)
+    searchable, searches = materialize_together(searchable_operators(operators), anchored_searches(requests))
+    found = matching_operators(searchable, searches).groupBy("search_id").agg(F.count_distinct("tax_id").alias("found"))
+    spellings = requests.groupBy("search_field", "term", *SEARCH).agg(F.count("*").alias("requests"))
+    counted = lookup(spellings, searches.join(found, "search_id"), SEARCH)
+    return counted.select("search_field", "term", "requests", F.zeroifnull("found").alias("match_count"))
 
 
-def answer_details(log: DataFrame, serving: DataFrame) -> DataFrame:
+def answer_details(log: DataFrame, operators: DataFrame) -> DataFrame:
     """One row per detail request, with `found` false and null attributes for an unknown tax id."""
-    answers = lookup(_distinct_requests(log, "detail", "tax_id"), dashboard.tax_id_totals(serving), ["tax_id"])
+    answers = lookup(_distinct_requests(log, "detail", "tax_id"), dashboard.tax_id_totals(operators), ["tax_id"])
     found = F.col("operator_id").isNotNull().alias("found")
     return answers.select("request_id", "tax_id", found, "operator_id", "legal_name", "modality", "state", "total")
 

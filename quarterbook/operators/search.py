@@ -1,61 +1,55 @@
 """Matching a whole table of searches against all operators, without comparing every pair.
 
 A text that matches a pattern holds every *gram*, a short stretch of characters, of the pattern's literal parts.
-Each search is therefore joined only to the operators that hold its rarest gram, and checked on those.
-A pattern of wildcards alone has the empty gram, which every text holds.
+Each search therefore picks one of them as its *anchor*, meets only the texts that hold it, and is checked on those.
+It picks the gram that the fewest other searches have, so a word that is common to many searches and many texts
+does not pair them all. A pattern of wildcards alone has the empty gram, which every text holds.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.core.keyed import keep_first, lookup
-from quarterbook.core.storage import materialize
 from quarterbook.core.tuning import filter_here, spread
 from quarterbook.functions.patterns import SEARCH_FIELDS, comparable, literal_parts, matches
-from quarterbook.operators.dashboard import operator_amounts
 
 SEARCH = ("column_name", "pattern")
 
 # Texts are indexed under these gram lengths. Eight digits single out a tax id among tens of millions.
 _GRAM_LENGTHS = [0, 1, 2, 3, 4, 6, 8]
 _GRAM = ("column_name", "gram")
+_SEARCHED = list(dict.fromkeys(SEARCH_FIELDS.values()))
 
 
-def matching_operators(serving: DataFrame, searches: DataFrame) -> DataFrame:
-    """One row per distinct search (`column_name`, `pattern`) and operator that it finds.
+def searchable_operators(operators: DataFrame) -> DataFrame:
+    """Each operator's id, tax id, name, state and `amount`, and its `texts` by column name as they are searched."""
+    texts = F.array([comparable(F.col(name), F.lit(name)) for name in _SEARCHED])
+    return operators.select(*_SEARCHED, "amount", F.map_from_arrays(F.lit(_SEARCHED), texts).alias("texts"))
 
-    The row has the operator's id, tax id, name and state, and its `amount` over all periods.
-    """
-    texts = [
-        F.struct(F.lit(name).alias("column_name"), comparable(F.col(name), F.lit(name)).alias("text"))
-        for name in dict.fromkeys(SEARCH_FIELDS.values())
-    ]
-    searchable = materialize(spread(operator_amounts(serving), "operator_id").select("*", F.inline(F.array(texts))))
-
-    wanted = materialize(_search_grams(searches.select(*SEARCH).distinct()))
-    postings = materialize(_postings(searchable, wanted))
-    frequencies = postings.groupBy(*_GRAM).agg(F.count("*").alias("holders"))
-    # A gram that no text holds has no count and so sorts first, which leaves its search without candidates.
-    rarest = keep_first(lookup(wanted, frequencies, _GRAM), SEARCH, "holders", "gram")
-
-    # As an outer join this always runs along the postings, in many tasks, and never along the few searches.
-    candidates = filter_here(lookup(postings, rarest, _GRAM), F.col("pattern").isNotNull())
-    compared = lookup(candidates.select(*SEARCH, "operator_id"), searchable, ["column_name", "operator_id"])
-    return filter_here(compared, matches("text", "pattern")).drop("text")
 
+def anchored_searches(requests: DataFrame) -> DataFrame:
+    """The distinct searches of the requests, each with its anchor as `gram`.
 
-def _search_grams(searches: DataFrame) -> DataFrame:
-    """The grams of each literal part, of the greatest indexed length that fits into the part."""
+    `search_id` is the id of the search's first request. It lets the many hits carry a number instead of the term.
+    """
+    searches = requests.groupBy(*SEARCH).agg(F.min("request_id").alias("search_id"))
     parts = searches.withColumn("text", F.explode(literal_parts("pattern")))
-    length = F.array_max(F.filter(F.lit(_GRAM_LENGTHS), lambda indexed: indexed <= F.length("text")))
-    return _with_grams(parts.withColumn("length", length)).select(*SEARCH, "gram")
-
-
-def _postings(searchable: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each wanted gram with each operator whose text holds it, once."""
-    grams = _with_grams(searchable.withColumn("length", F.explode(F.lit(_GRAM_LENGTHS))))
-    first_places = grams.where(F.instr("text", F.col("gram")) == F.col("start"))
-    return first_places.select(*_GRAM, "operator_id").join(wanted, list(_GRAM), "left_semi")
+    longest_fit = F.array_max(F.filter(F.lit(_GRAM_LENGTHS), lambda length: length <= F.length("text")))
+    grams = _with_grams(parts.withColumn("length", longest_fit)).select("search_id", *_GRAM, "length")
+    counted = lookup(grams, grams.groupBy(*_GRAM).agg(F.count("*").alias("uses")), _GRAM)
+    anchors = keep_first(counted, ["search_id"], F.col("length") == 0, "uses", F.desc("length"), "gram")
+    return searches.join(anchors.select("search_id", "gram"), "search_id")
+
+
+def matching_operators(searchable: DataFrame, anchored: DataFrame) -> DataFrame:
+    """One row per `search_id` and operator that it finds. Both inputs should be stored."""
+    texts = spread(searchable, "operator_id").select("operator_id", F.explode("texts").alias("column_name", "text"))
+    grams = _with_grams(texts.withColumn("length", F.explode(F.lit(_GRAM_LENGTHS)))).drop("text")
+    # As an outer join this always runs along the grams, in many tasks, and never along the few searches.
+    candidates = filter_here(lookup(grams, anchored, _GRAM), F.col("search_id").isNotNull())
+    compared = lookup(candidates, searchable, ["operator_id"]).withColumn("text", F.expr("texts[column_name]"))
+    is_first_place = F.instr("text", F.col("gram")) == F.col("start")
+    return filter_here(compared, is_first_place & matches("text", "pattern")).select("search_id", *_SEARCHED, "amount")
 
 
 def _with_grams(texts: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.core.tuning import filter_here
 from quarterbook.functions.identifiers import clean_operator_id
 from quarterbook.functions.money import from_cents
 from quarterbook.functions.periods import period_label
@@ -20,7 +21,7 @@ _KLL_SIZE = 16_384
 
 def operator_sketches(lines: DataFrame) -> DataFrame:
     """Per three-character account group and period, the number of lines and a `sketch` of their operators."""
-    groups = lines.where(F.col("operator_id") != "").groupBy(
+    groups = filter_here(lines, F.col("operator_id") != "").groupBy(
         F.substring("account", 1, 3).alias("account_group"),
         period_label("year", "quarter").alias("period_label"),
     )

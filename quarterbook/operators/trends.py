@@ -7,7 +7,7 @@ so a window per operator is small however many ledger lines the operator files.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quarterbook.core.keyed import keep_first
+from quarterbook.core.keyed import keep_first, lookup
 from quarterbook.functions.money import exceeds_mean, ratio
 from quarterbook.functions.periods import QUARTERS, quarter_start
 
@@ -57,7 +57,7 @@ def streaks_above_market(quarters: DataFrame, min_quarters: int = 2) -> DataFram
     """Each operator's longest run of consecutive quarters above the market mean; the earliest of equal ones."""
     market = quarters.groupBy("quarter_index").agg(F.sum("amount").alias("total"), F.count("*").alias("operators"))
     # There are at most 36,000 calendar quarters, which bounds the broadcast.
-    compared = quarters.join(F.broadcast(market), "quarter_index")
+    compared = lookup(quarters, F.broadcast(market), ["quarter_index"])
     above = compared.where(exceeds_mean("amount", "total", "operators"))
     streaks = (
         above.withColumn("streak", F.col("quarter_index") - F.row_number().over(timeline()))

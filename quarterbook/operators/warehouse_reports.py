@@ -1,8 +1,9 @@
 """The three analyses of the star schema. An operator may have several facts in a quarter, and each one counts."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.core.keyed import keep_first, lookup
 from quarterbook.core.ordering import top
 from quarterbook.core.storage import materialize
 from quarterbook.functions.money import divide_to_cents, exceeds_mean, zero_if_null
@@ -26,14 +27,17 @@ def fastest_growth(
     """
     in_start, in_end = ((F.col("year") == year) & (F.col("quarter") == quarter) for year, quarter in (start, end))
     first, last = F.col("start_amount"), F.col("end_amount")
-    compared = materialize(facts.where(in_start | in_end).select("operator_id", *PERIOD, "amount"))
+    years, quarters = zip(start, end)
+    compared = facts.where(F.col("year").isin(*years) & F.col("quarter").isin(*quarters))
+    compared = materialize(compared.select("operator_id", *PERIOD, "amount"))
     starts = compared.where(in_start).select("operator_id", F.col("amount").alias("start_amount")).where(first > 0)
     ends = compared.where(in_end).select("operator_id", F.col("amount").alias("end_amount"))
 
-    best_starts = _best(starts, first.asc(), count).withColumn("negative_end", F.lit(False))
-    best_starts = best_starts.union(_best(starts, first.desc(), count).withColumn("negative_end", F.lit(True)))
-    best_ends = _best(ends, last.desc(), count).withColumn("negative_end", last < 0)
-    pairs = best_ends.join(best_starts, ["operator_id", "negative_end"])
+    def best(amounts: DataFrame, order: Column, negative_end: Column) -> DataFrame:
+        return keep_first(amounts, ["operator_id"], order, count=count).withColumn("negative_end", negative_end)
+
+    best_starts = best(starts, first.asc(), F.lit(False)).union(best(starts, first.desc(), F.lit(True)))
+    pairs = best(ends, last.desc(), last < 0).join(best_starts, ["operator_id", "negative_end"])
     named = pairs.join(dimension.select("operator_id", "legal_name"), "operator_id")
 
     order = [*map(F.desc, _exact_quotient(last, first)), "operator_id", first, last]
@@ -60,7 +64,7 @@ def above_market_operators(facts: DataFrame, dimension: DataFrame, min_times: in
     """
     market = facts.groupBy(*PERIOD).agg(F.sum("amount").alias("market_total"), F.count("*").alias("market_facts"))
     # Facts have regular periods only, so the broadcast holds at most 36,000 short rows.
-    compared = facts.join(F.broadcast(market), list(PERIOD))
+    compared = lookup(facts, F.broadcast(market), PERIOD)
     above = compared.where(exceeds_mean("amount", "market_total", "market_facts"))
     counted = above.groupBy("operator_id").agg(F.count("*").alias("times_above"))
     return (
@@ -71,12 +75,6 @@ def above_market_operators(facts: DataFrame, dimension: DataFrame, min_times: in
     )
 
 
-def _best(amounts: DataFrame, order: Column, count: int) -> DataFrame:
-    """Each operator's first rows. Spark applies the limit in every task before it shuffles."""
-    place = F.row_number().over(Window.partitionBy("operator_id").orderBy(order))
-    return amounts.withColumn("place", place).where(F.col("place") <= count).drop("place")
-
-
 def _exact_quotient(dividend: Column, divisor: Column) -> list[Column]:
     """A quotient's integer part and first 32 decimals, enough to tell any two ratios of 15-digit amounts apart."""
     parts = []

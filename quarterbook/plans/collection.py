@@ -8,7 +8,7 @@ from quarterbook.core.storage import materialize
 from quarterbook.core.tuning import spread_scan
 from quarterbook.operators import discovery
 from quarterbook.sinks.catalog import Catalog
-from quarterbook.sinks.landing import collect_periods
+from quarterbook.sinks.landing import collect_periods, land_registry, land_statements
 from quarterbook.sources.archives import unpack_archives
 from quarterbook.sources.inputs import read_input
 
@@ -89,10 +89,5 @@ def update_landing_area(data_dir: str, catalog: Catalog, count: int = 3) -> None
 
 def land_deliveries(data_dir: str, catalog: Catalog) -> None:
     """Write the delivered statement and registry files into their trees, unless they are there already."""
-    statements, registry = (
-        spread_scan(read_input(catalog.spark, data_dir, name), "source_file")
-        for name in ("landed_files", "registry_files")
-    )
-    run_together(
-        catalog.spark, lambda: catalog.landing_area.land(statements), lambda: catalog.registry_area.land(registry)
-    )
+    statements, registry = (read_input(catalog.spark, data_dir, name) for name in ("landed_files", "registry_files"))
+    run_together(catalog.spark, lambda: land_statements(statements, catalog), lambda: land_registry(registry, catalog))

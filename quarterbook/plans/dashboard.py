@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.core.storage import materialize
+from quarterbook.core.concurrency import run_together
 from quarterbook.operators import dashboard, requests
 from quarterbook.plans.datasets import Datasets
 from quarterbook.sinks.catalog import Catalog
@@ -14,6 +14,7 @@ __all__ = [
     "expense_cube",
     "operator_totals",
     "operator_histories",
+    "list_operators",
     "operator_list_pages",
     "search_operators_by_text",
     "search_operators_by_tax_id",
@@ -32,7 +33,7 @@ TAX_ID_TERMS = ("/8001-", "4.9", "1_3")
 def dashboard_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The headline figures and both top-five lists, stored as one nested record in `serving/dashboard`."""
     stored = Catalog(spark, output_dir)["serving/dashboard"]
-    stored.replace(dashboard.dashboard_record(Datasets(spark, data_dir).serving))
+    stored.replace(dashboard.dashboard_record(Datasets(spark, data_dir).operators))
     return dashboard.dashboard_sections(stored.read())
 
 
@@ -45,7 +46,7 @@ def expense_cube(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def operator_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tax id's attributes and expenses over all periods: the detail view of every company."""
-    return dashboard.tax_id_totals(Datasets(spark, data_dir).serving)
+    return dashboard.tax_id_totals(Datasets(spark, data_dir).operators)
 
 
 def operator_histories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +54,14 @@ def operator_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.tax_id_histories(Datasets(spark, data_dir).serving)
 
 
+def list_operators(spark: SparkSession, data_dir: str, **request: str | int | None) -> DataFrame:
+    """One page of the operator list: the one that the dashboard opens with, unless a request says otherwise.
+
+    A request may give `page_no`, `page_size`, `term`, `search_field` and `sort_order`.
+    """
+    return dashboard.list_operators(Datasets(spark, data_dir).operators, **request)
+
+
 def operator_list_pages(spark: SparkSession, data_dir: str, page_size: int = dashboard.DEFAULT_PAGE_SIZE) -> DataFrame:
     """The whole operator list cut into pages, by name and by total both ways, so that paging is a lookup."""
     return dashboard.all_list_pages(operator_totals(spark, data_dir), page_size)
@@ -62,7 +71,7 @@ def search_operators_by_text(
     spark: SparkSession, data_dir: str, searches: Sequence[tuple[str, str]] = TEXT_SEARCHES
 ) -> DataFrame:
     """The companies found by each (search_field, term), with the total of their matching rows."""
-    return dashboard.run_searches(Datasets(spark, data_dir).serving, searches)
+    return dashboard.run_searches(Datasets(spark, data_dir).operators, searches)
 
 
 def search_operators_by_tax_id(spark: SparkSession, data_dir: str, terms: Sequence[str] = TAX_ID_TERMS) -> DataFrame:
@@ -73,15 +82,17 @@ def search_operators_by_tax_id(spark: SparkSession, data_dir: str, terms: Sequen
 def count_search_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """What users search for, how often, and how many companies each search finds, be it none."""
     data = Datasets(spark, data_dir)
-    return requests.count_matches(requests.list_requests(data["api_requests"]), data.serving)
+    return requests.count_matches(requests.list_requests(data["api_requests"]), data.operators)
 
 
 def answer_list_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The page that each logged list request asks for. Invalid requests go to `reports/invalid_requests`."""
-    data = Datasets(spark, data_dir)
-    logged = materialize(requests.list_requests(data["api_requests"]))
-    Catalog(spark, output_dir)["reports/invalid_requests"].replace(requests.invalid(logged))
-    return requests.answer_lists(logged, data.serving)
+    data, report = Datasets(spark, data_dir), Catalog(spark, output_dir)["reports/invalid_requests"]
+    logged = requests.list_requests(data["api_requests"])
+    answers, _ = run_together(
+        spark, lambda: requests.answer_lists(logged, data.operators), lambda: report.replace(requests.invalid(logged))
+    )
+    return answers
 
 
 def invalid_list_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +103,7 @@ def invalid_list_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_detail_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company behind each logged detail request, or the fact that its tax id is unknown."""
     data = Datasets(spark, data_dir)
-    return requests.answer_details(data["api_requests"], data.serving)
+    return requests.answer_details(data["api_requests"], data.operators)
 
 
 def answer_history_requests(spark: SparkSession, data_dir: str) -> DataFrame:

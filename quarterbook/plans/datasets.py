@@ -22,6 +22,7 @@ class Datasets:
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
         self._data_dir = data_dir
+        self._catalog = Catalog(spark, data_dir)
 
     def __getitem__(self, name: str) -> DataFrame:
         """The input table of that name."""
@@ -52,6 +53,13 @@ class Datasets:
         """One detail row per operator and period."""
         return self._stored_or("serving/expenses", lambda: consolidation.serving_rows(self.filings, self.registry))
 
+    @cached_property
+    def operators(self) -> DataFrame:
+        """The serving rows summed per operator."""
+        if self._is_stored("serving/expenses"):
+            return consolidation.per_operator(self.serving)
+        return consolidation.served_operators(self.filings, self.registry)
+
     @cached_property
     def quarters(self) -> DataFrame:
         """The serving rows of regular periods."""
@@ -75,6 +83,8 @@ class Datasets:
     def _has_ledger(self) -> bool:
         return has_input(self._spark, self._data_dir, "ledger_lines")
 
+    def _is_stored(self, name: str) -> bool:
+        return not self._has_ledger and self._catalog[name].current_folder() is not None
+
     def _stored_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
-        table = Catalog(self._spark, self._data_dir)[name]
-        return derive() if self._has_ledger or not table.current_folder() else table.read()
+        return self._catalog[name].read() if self._is_stored(name) else derive()

@@ -19,6 +19,7 @@ __all__ = [
     "expense_outliers",
     "misread_amounts",
     "misread_operator_ids",
+    "misread_periods",
 ]
 
 
@@ -80,3 +81,8 @@ def misread_operator_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expenses that are dropped as unregistered only because of how an id is spelt, and whose they are."""
     data = Datasets(spark, data_dir)
     return repairs.recoverable_ids(data["ledger_lines"], data.registry)
+
+
+def misread_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that miss their quarter only because of where they lie or how they are named, and their expenses."""
+    return repairs.recoverable_periods(Datasets(spark, data_dir)["ledger_lines"])

@@ -11,6 +11,7 @@ from quarterbook.operators.summary import company_summary
 from quarterbook.plans.collection import land_deliveries, update_landing_area
 from quarterbook.sinks.catalog import Catalog
 from quarterbook.sinks.exports import export_detail, export_summary
+from quarterbook.sinks.ingest import tally_tree
 from quarterbook.sinks.serving import publish_tables
 from quarterbook.sources.csv_files import REGISTRY_LAYOUT, skipped_files
 from quarterbook.sources.csv_pieces import tree_pieces
@@ -22,7 +23,8 @@ __all__ = ["quarterly_refresh", "expense_etl_from_files"]
 def quarterly_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Collect the newest quarters, process everything that has landed, and return the published serving rows.
 
-    Every step can be repeated, so a run that stopped anywhere is mended by running it again.
+    Every step can be repeated, so a run that stopped anywhere is mended by running it again. Statement files
+    that an earlier run has summed are not read again.
     """
     catalog = Catalog(spark, output_dir)
     update_landing_area(data_dir, catalog)
@@ -56,7 +58,7 @@ def process_trees(statements: FileTree, registry_files: FileTree, catalog: Catal
 
 def _read_filings(tree: FileTree, catalog: Catalog) -> DataFrame:
     listing = materialize(tree.files())
-    tally = materialize(intake.tally_statements(tree_pieces(tree, intake.period_files(listing))))
+    tally = tally_tree(tree, listing, catalog)
     outcomes = intake.file_outcomes(listing, tally)
     catalog.replace({"clean/filings": intake.filing_sums(tally), "reports/file_intake": outcomes})
     return catalog["clean/filings"].read()

@@ -33,13 +33,13 @@ def similar_legal_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def operator_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each operator's company group, as far as shared tax ids reach, with the group's size and expenses."""
     data = Datasets(spark, data_dir)
-    return identity.company_groups(data["registry_rows"], data.serving)
+    return identity.company_groups(data["registry_rows"], data.operators)
 
 
 def resolve_successor_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id that each renumbered operator has today, and the expenses that stand under its old one."""
     data = Datasets(spark, data_dir)
-    return identity.renumbered_operators(data["registry_changes"], data.serving)
+    return identity.renumbered_operators(data["registry_changes"], data.operators)
 
 
 def carry_over_expenses(spark: SparkSession, data_dir: str) -> DataFrame:

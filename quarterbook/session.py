@@ -12,6 +12,11 @@ SETTINGS = {
     # Ledger text compresses very well and is costly to clean, so even a few megabytes are worth splitting.
     "spark.sql.files.openCostInBytes": str(1 << 20),
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The ids that a stream must remember have no bound, so its state belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Most jobs begin with the same stages. Let them share the generated code and its compilation.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

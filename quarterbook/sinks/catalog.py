@@ -27,6 +27,10 @@ LATEST_FILINGS = (
 
 # Tables that are replaced as a whole.
 SNAPSHOTS = {
+    "ingest/statement_tally": (
+        "source_file string, size_bytes bigint, modified_ns bigint, operator_id string, problem string, "
+        "records bigint, amount decimal(38,2)"
+    ),
     "clean/filings": f"source_file string, operator_id string, {_PERIOD}, amount decimal(38,2)",
     "clean/registry": f"operator_id string, row_no bigint, {_ATTRIBUTES}",
     "serving/expenses": SERVING,

@@ -1,13 +1,32 @@
-"""Taking landed files into the stored per-file sums, each file once, over any number of runs."""
+"""Summing landed files into stored tables, each file once, over any number of runs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook import __version__
+from quarterbook.core.keyed import lookup
 from quarterbook.core.storage import materialize
+from quarterbook.operators.arrivals import landed_while
 from quarterbook.operators.intake import file_outcomes, filing_sums, period_files, tally_statements
 from quarterbook.sinks.catalog import Catalog
 from quarterbook.sources.csv_pieces import table_pieces, tree_pieces
-from quarterbook.sources.file_tree import FileTree
+from quarterbook.sources.file_tree import Entry, FileTree
+
+
+def tally_tree(tree: FileTree, listing: DataFrame, catalog: Catalog) -> DataFrame:
+    """Make `ingest/statement_tally` the `tally_statements` of the listed files, and return it.
+
+    Only files that are new, or whose size or time has changed, are read, so a run costs what a quarter brings
+    and not what all years have brought. Another release of this library may have other rules, and reads them all.
+    """
+    table, label = catalog["ingest/statement_tally"], f"release-{__version__}"
+    stored = table.read() if table.current_label() == label else table.read_folders()
+    statements, same_file = period_files(listing), list(Entry._fields)
+    # Every file has a row without an operator.
+    unread = statements.join(stored.where(F.col("operator_id").isNull()), same_file, "left_anti")
+    fresh = lookup(tally_statements(tree_pieces(tree, unread)), statements, ["source_file"])
+    table.replace(stored.join(statements, same_file, "left_semi").unionByName(fresh), label)
+    return table.read()
 
 
 def ingest_files(files: DataFrame, catalog: Catalog) -> int | None:
@@ -16,18 +35,15 @@ def ingest_files(files: DataFrame, catalog: Catalog) -> int | None:
     The first run always counts, as it sets up the tables. A later one that finds nothing returns None.
     """
     new = materialize(_unfinished(files.select("source_file", "landed_at"), catalog))
-    earliest = new.agg(F.unix_micros(F.min("landed_at"))).first()[0]
-    if earliest is None and catalog.finished_files.portions():
+    if catalog.finished_files.portions() and new.isEmpty():
         return None
-    # The time filter reaches the scan, so row groups of long-finished files are not even fetched.
-    recent = files.where(F.col("landed_at") >= F.timestamp_micros(F.lit(earliest).cast("long")))
-    return _store(new, table_pieces(recent).join(new, "source_file", "left_semi"), catalog)
+    return _store(new, table_pieces(files.where(landed_while(new))).join(new, "source_file", "left_semi"), catalog)
 
 
 def ingest_tree(tree: FileTree, catalog: Catalog) -> int | None:
     """Like `ingest_files`, for a folder tree. Finished files are listed but never opened."""
     new = materialize(_unfinished(tree.files(), catalog))
-    if new.isEmpty() and catalog.finished_files.portions():
+    if catalog.finished_files.portions() and new.isEmpty():
         return None
     return _store(new, tree_pieces(tree, new), catalog)
 

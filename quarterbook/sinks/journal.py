@@ -22,7 +22,8 @@ class FileJournal:
 
     def updates(self) -> int:
         """How many updates the table has had."""
-        return next((int(version.label.removeprefix(_PREFIX)) for version in self.table.versions()), 0)
+        label = self.table.current_label()
+        return int(label.removeprefix(_PREFIX)) if label else 0
 
     def taken(self) -> DataFrame:
         """The `source_file` of every file that the table holds."""

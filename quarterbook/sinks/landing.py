@@ -1,15 +1,33 @@
-"""Filling the landing area with the quarters that are still missing from it."""
+"""Filling the landing area with the files and quarters that are still missing from it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.core.storage import materialize
+from quarterbook.core.tuning import spread_scan
 from quarterbook.functions.text import first_that_applies
+from quarterbook.operators.arrivals import landed_while
 from quarterbook.operators.discovery import newest_periods, page_links, with_archive_url, with_landing_folder
 from quarterbook.sinks.catalog import Catalog
 from quarterbook.sources.archives import unpack_archives
 
 
+def land_statements(files: DataFrame, catalog: Catalog) -> None:
+    """Write the delivered statement files that the landing area lacks.
+
+    They are found by their paths alone, so the bytes of long-landed files are not even fetched.
+    """
+    area = catalog.landing_area
+    if area.access().exists(""):
+        files = files.where(landed_while(files.drop("payload").where(~area.holds(F.col("source_file")))))
+    area.land(spread_scan(files, "source_file"))
+
+
+def land_registry(files: DataFrame, catalog: Catalog) -> None:
+    """Write each delivered registry file unless a non-empty copy is there."""
+    catalog.registry_area.land(spread_scan(files, "source_file"))
+
+
 def collect_periods(pages: DataFrame, downloads: DataFrame, catalog: Catalog, count: int = 3) -> None:
     """Unpack each portal's `count` newest quarters into the landing area, except those that have landed.
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quarterbook.core.storage import SharedPath, empty_frame, materialized
+from quarterbook.core.tuning import gather
 from quarterbook.functions.periods import period_partition
 
 COMMIT_MARKER = "_COMMITTED"
@@ -56,6 +57,10 @@ class Table(ABC):
         """The committed versions, newest first."""
         return filter(self._is_committed, self._written_versions())
 
+    def current_label(self) -> str | None:
+        """The label of the newest committed version."""
+        return next((version.label for version in self.versions()), None)
+
     @abstractmethod
     def live_folders(self) -> list[str]:
         """The folders that hold the table's present rows."""
@@ -80,12 +85,9 @@ class Table(ABC):
         name = f"{number:08d}-{label}" if label else f"{number:08d}"
         if not _VERSION_NAME.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-', not {label!r}.")
-        rows = self._as_stored(rows)
-        if self.partition_by:
-            # Gathers a small partition in one file and still spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
         folder = f"{self.path}/{name}"
-        rows.write.format(self.file_format).options(**self.options).partitionBy(*self.partition_by).save(folder)
+        writer = self._as_stored(rows).write.format(self.file_format).options(**self.options)
+        writer.partitionBy(*self.partition_by).save(folder)
         return folder
 
     def commit(self, folder: str) -> None:
@@ -166,10 +168,14 @@ class PeriodTable(Table):
 
         The other periods are neither read nor written.
         """
+        stored = self.period_folders()
+        if not stored:
+            self.commit(self.stage(combine(self.read_folders(), incoming), label))
+            return
         with materialized(incoming) as rows:
             touched = {period for (period,) in rows.select(period_partition("year", "quarter")).distinct().collect()}
-            folders = (folder for period, folder in self.period_folders().items() if period in touched)
+            folders = (folder for period, folder in stored.items() if period in touched)
             self.commit(self.stage(combine(self.read_folders(*folders), rows), label))
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
-        return super()._as_stored(rows).withColumn("period", period_partition("year", "quarter"))
+        return gather(super()._as_stored(rows).withColumn("period", period_partition("year", "quarter")), "period")

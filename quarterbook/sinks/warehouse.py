@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.core.storage import materialize
+from quarterbook.core.tuning import gather
 from quarterbook.operators import warehouse
 from quarterbook.sinks.catalog import Catalog
 from quarterbook.sinks.exports import read_detail_export
@@ -23,7 +24,9 @@ def load_dimension(registry: DataFrame, catalog: Catalog) -> None:
 def load_facts(catalog: Catalog) -> None:
     """Load the detail export against the stored dimension, one folder per quarter, and quarantine the rest."""
     vetted = warehouse.vet_expenses(read_detail_export(catalog.detail_export), catalog["warehouse/dim_operator"].read())
-    _store("fact_expense", warehouse.fact_rows(vetted), warehouse.rejected(vetted), catalog)
+    # Ids are given after the last shuffle. Before it, a task that is run again could hand them out differently.
+    facts = warehouse.fact_rows(gather(vetted, *catalog["warehouse/fact_expense"].partition_by))
+    _store("fact_expense", facts, warehouse.rejected(vetted), catalog)
 
 
 def load_summary(summary: DataFrame, catalog: Catalog) -> None:

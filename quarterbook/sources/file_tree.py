@@ -10,10 +10,10 @@ import posixpath
 import re
 import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +36,14 @@ _SPECIAL_SEGMENT = re.compile(r"(?<![^/])(?=%*\.{0,2}(?![^/]))")
 _ESCAPED_SEGMENT = re.compile(r"(?<![^/])%(?=%*\.{0,2}(?![^/]))")
 
 
+class Entry(NamedTuple):
+    """A row of a listing. A folder has no size, and some file systems tell no time."""
+
+    source_file: str
+    size_bytes: int | None
+    modified_ns: int | None
+
+
 class TreeAccess:
     """What a task can do to single files of a tree. Paths are relative, and a folder's ends in '/'."""
 
@@ -46,6 +54,9 @@ class TreeAccess:
     def open(self, path: str) -> BinaryIO:
         return self._files.open_input_file(self._locate(path))
 
+    def exists(self, path: str) -> bool:
+        return self._files.get_file_info(self._locate(path)).type != fs.FileType.NotFound
+
     def size(self, path: str) -> int | None:
         """The file's length; None if it is missing."""
         return self._files.get_file_info(self._locate(path)).size
@@ -74,17 +85,13 @@ class TreeAccess:
         yield
         self.write(folder + _FINISHED, io.BytesIO())
 
-    def children(self, folder: str) -> list[tuple[str, int | None]]:
-        """The path and size of everything directly in the folder; a subfolder has no size."""
+    def children(self, folder: str) -> list[Entry]:
+        """Everything directly in the folder."""
         found = self._files.get_file_info(fs.FileSelector(self._locate(folder), allow_not_found=True))
         names = {entry.base_name for entry in found}
         if _STARTED in names and _FINISHED not in names:
             return []
-        return [
-            (folder + _ESCAPED_SEGMENT.sub("", entry.base_name) + ("" if entry.is_file else "/"), entry.size)
-            for entry in found
-            if not entry.base_name.startswith(_HIDDEN)
-        ]
+        return [_describe(folder, entry) for entry in found if not entry.base_name.startswith(_HIDDEN)]
 
     def _locate(self, path: str) -> str:
         return self._root + (_SPECIAL_SEGMENT.sub("%", path.removesuffix("/")) if path else "")
@@ -101,24 +108,27 @@ class FileTree:
         return TreeAccess(SharedPath(self.spark, self.path).uri)
 
     def files(self) -> DataFrame:
-        """Every file's `source_file` and `size_bytes`."""
+        """Every file's `Entry`."""
         access = self.access()
-        schema = "source_file string, size_bytes bigint"
-        entries = self.spark.range(0, 1, 1, 1).selectExpr("'' AS source_file", "CAST(NULL AS bigint) AS size_bytes")
+        schema = "source_file string, size_bytes bigint, modified_ns bigint"
+        entries = self.spark.range(0, 1, 1, 1).selectExpr("''", "bigint(NULL)", "bigint(NULL)").toDF(*Entry._fields)
         for _ in range(_SHARED_LEVELS):
             entries = spread(flat_map_rows(entries, partial(_open_folder, access), schema), "source_file")
         return flat_map_rows(entries, partial(_walk, access), schema)
 
     def checksums(self) -> DataFrame:
         """Every file's `source_file`, `size_bytes` and `sha256`."""
-        files = spread(self.files(), "source_file")
+        files = spread(self.files().drop("modified_ns"), "source_file")
         schema = "source_file string, size_bytes bigint, sha256 string"
         return flat_map_rows(files, partial(_checksum, self.access()), schema)
 
     def is_occupied(self, folder: Column) -> Column:
         """Whether a folder of the tree holds anything. The rest of the tree is not listed."""
-        access = self.access()
-        return F.udf(lambda path: bool(access.children(path)), "boolean", useArrow=True).asNondeterministic()(folder)
+        return _probe(self.access().children, folder)
+
+    def holds(self, path: Column) -> Column:
+        """Whether the tree has a file or folder at the path."""
+        return _probe(self.access().exists, path)
 
     def land(self, files: DataFrame) -> int:
         """Write each `payload` to its `source_file` unless a non-empty copy is there; return how many were written.
@@ -129,16 +139,28 @@ class FileTree:
         return flat_map_rows(files, partial(_land, self.access()), "source_file string").count()
 
 
-def _open_folder(access: TreeAccess, source_file: str, size_bytes: int | None) -> list[tuple[str, int | None]]:
-    return access.children(source_file) if size_bytes is None else [(source_file, size_bytes)]
+def _describe(folder: str, found: fs.FileInfo) -> Entry:
+    name = _ESCAPED_SEGMENT.sub("", found.base_name)
+    return Entry(folder + name + ("" if found.is_file else "/"), found.size, found.mtime_ns)
+
+
+def _probe(look: Callable[[str], object], path: Column) -> Column:
+    return F.udf(lambda value: bool(look(value)), "boolean", useArrow=True).asNondeterministic()(path)
+
+
+def _open_folder(access: TreeAccess, **row: str | int | None) -> list[Entry]:
+    entry = Entry(**row)
+    return access.children(entry.source_file) if entry.size_bytes is None else [entry]
 
 
-def _walk(access: TreeAccess, source_file: str, size_bytes: int | None) -> Iterator[tuple[str, int]]:
-    if size_bytes is None:
-        for child in access.children(source_file):
-            yield from _walk(access, *child)
-    else:
-        yield source_file, size_bytes
+def _walk(access: TreeAccess, **row: str | int | None) -> Iterator[Entry]:
+    waiting = [Entry(**row)]
+    while waiting:
+        entry = waiting.pop()
+        if entry.size_bytes is None:
+            waiting += access.children(entry.source_file)
+        else:
+            yield entry
 
 
 def _checksum(access: TreeAccess, source_file: str, size_bytes: int) -> Iterator[tuple[str, int, str]]:

@@ -1,5 +1,6 @@
 """The building blocks, with their rows spread over many partitions."""
 
+import re
 from itertools import accumulate, groupby
 from random import Random
 from types import SimpleNamespace
@@ -54,6 +55,12 @@ def test_a_null_order_sorts_first_and_loses_no_row(spark):
     assert_same_rows(keep_last(rows, ["key"], "at"), [("a", 5, 2), ("b", None, 3)])
 
 
+def test_each_task_passes_on_only_the_first_rows_of_a_key(spark):
+    kept = keep_first(spark.range(0, 9000, 1, 8).withColumn("key", F.col("id") % 3), ["key"], "id", count=2)
+    assert_same_rows(kept, [(n, n % 3) for n in range(6)])
+    assert re.search(r"WindowGroupLimit .* Partial", kept._jdf.queryExecution().executedPlan().toString())
+
+
 def test_a_hot_key_is_split_when_joined_to_a_grouped_table(spark, like_a_cluster, configure):
     configure(
         {

@@ -1,5 +1,6 @@
 """Operators that avoid comparing everything with everything give what the exhaustive way gives."""
 
+import re
 from decimal import Decimal
 from fractions import Fraction
 from itertools import combinations
@@ -10,6 +11,7 @@ import pytest
 
 from quarterbook.operators.clipping import clipped_means
 from quarterbook.operators.identity import names_one_edit_apart
+from quarterbook.operators.search import anchored_searches, matching_operators, searchable_operators
 from quarterbook.operators.summary import company_summary, outlying_filings
 from quarterbook.operators.warehouse_reports import above_market_operators, fastest_growth
 from quarterbook.plans import warehouse
@@ -23,6 +25,11 @@ def dimension(spark, *names):
     return spark.createDataFrame(enumerate(names), "operator_id int, legal_name string")
 
 
+def name_searches(spark, patterns):
+    requests = [(request_id, "legal_name", pattern) for request_id, pattern in enumerate(patterns)]
+    return anchored_searches(spark.createDataFrame(requests, "request_id long, column_name string, pattern string"))
+
+
 def one_edit_apart(a, b):
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1
@@ -45,6 +52,30 @@ def test_similar_names(spark, like_a_cluster):
     assert_same_rows(names_one_edit_apart(rows), expected)
 
 
+def test_searches(spark, like_a_cluster):
+    random = Random(12)
+    names = ["".join(random.choices("abABé😀 %\\", k=random.randrange(14))) for _ in range(200)]
+    patterns = {"".join(random.choices("aaabbbé😀 \\%_", k=random.randrange(7))) for _ in range(200)}
+    patterns = sorted(patterns | {name[1:].lower() for name in names[:50]})
+    expected = [
+        (search_id, str(operator))
+        for search_id, pattern in enumerate(patterns)
+        for operator, name in enumerate(names)
+        if re.search(re.escape(pattern).replace("%", ".*").replace("_", "."), name.lower())
+    ]
+    operators = spark.createDataFrame(
+        [(str(operator), "", name, "", 0) for operator, name in enumerate(names)],
+        "operator_id string, tax_id string, legal_name string, state string, amount int",
+    )
+    found = matching_operators(searchable_operators(operators), name_searches(spark, patterns))
+    assert_same_rows(found.select("search_id", "operator_id"), expected)
+
+
+def test_searches_are_not_anchored_on_the_word_that_they_share(spark):
+    anchors = name_searches(spark, [f"cooperativa medica {n}%ltda" for n in range(100, 400)]).select("gram")
+    assert anchors.distinct().count() == 300
+
+
 @pytest.mark.parametrize("ends", [range(-30, 30), range(-30, 1), range(-30, 0)], ids=["any", "no gains", "negative"])
 def test_growth_of_operators_with_many_facts(spark, ends):
     random = Random(9)

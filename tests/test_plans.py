@@ -29,6 +29,20 @@ def test_plans_hold_at_scale(run_on_odd_rows, name):
     assert sum("amount_raw" in scan for scan in ledger_scans) <= (2 if name in READ_AMOUNTS_TWICE else 1)
 
 
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"top_growth"}))
+def test_no_filter_repeats_the_cleaning_of_every_line(run_on_odd_rows, name):
+    """Only a choice of a few quarters drops enough lines to be worth working out their labels first."""
+    _, steps = run_on_odd_rows(name)
+    line_filters = [step for step in steps if step.startswith("Filter") and "StartsWith(account" in step]
+    assert not any("RLIKE" in step or "upper(" in step for step in line_filters)
+
+
+def test_fact_ids_are_given_after_the_last_shuffle(run_on_odd_rows):
+    _, steps = run_on_odd_rows("load_expense_fact")
+    assert any("AS expense_id" in step for step in steps)
+    assert not any(step.startswith("Exchange") and "expense_id" in step for step in steps)
+
+
 def test_filings_take_a_filtered_scan_and_one_shuffle(run_on_odd_rows):
     _, steps = run_on_odd_rows("file_totals")
     (scan,) = [step for step in steps if step.startswith("Scan parquet") and "ledger_lines" in step]

@@ -1,5 +1,6 @@
 """Jobs that store something can be repeated, stopped at any commit, and fed nothing, without harm."""
 
+import os
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -94,6 +95,31 @@ def test_a_stopped_refresh_is_mended_by_the_next(spark, odd_dir, catalog, stop_a
     assert {"used", "not_csv", "unreadable"} < {row.outcome for row in catalog["reports/file_intake"].read().collect()}
 
 
+def test_a_refresh_reads_only_new_and_changed_files(spark, tmp_path, catalog, monkeypatch):
+    listed = files({"all.csv": f"REGISTRO_ANS;CNPJ;RAZAO\n1;{tax_id(1)};ALFA\n"})
+    delivered = files({f"{quarter}T2024/a.csv": statement(quarter) for quarter in (1, 2, 3)}, LATE)
+    data = write_inputs(tmp_path / "input", landed_files=delivered, registry_files=listed)
+    refresh.expense_etl_from_files(spark, data, catalog.root)
+
+    # The first file keeps its size and time, so its new amount shows only if it is read again.
+    disguised, corrected, withdrawn = sorted(Path(catalog.landing_area.path).rglob("a.csv"))
+    written_at = disguised.stat().st_mtime_ns
+    disguised.write_text(statement(9))
+    os.utime(disguised, ns=(written_at, written_at))
+    corrected.write_text(statement(7))
+    add_rows(data, "landed_files", files({"4T2024/backdated.csv": statement(4)}, EARLY))
+    served = refresh.expense_etl_from_files(spark, data, catalog.root)
+    assert_same_rows(served.select("quarter", "amount"), [("1T", 1), ("2T", 7), ("3T", 3), ("4T", 4)])
+
+    def process():
+        return refresh.process_trees(catalog.landing_area, catalog.registry_area, catalog).select("quarter", "amount")
+
+    withdrawn.unlink()
+    assert_same_rows(process(), [("1T", 1), ("2T", 7), ("4T", 4)])
+    monkeypatch.setattr("quarterbook.sinks.ingest.__version__", "next")
+    assert_same_rows(process(), [("1T", 9), ("2T", 7), ("4T", 4)])
+
+
 def test_building_the_warehouse_again_doubles_nothing(spark, odd_dir, catalog, stop_at_commit):
     with stop_at_commit("warehouse/fact_expense", after=True):
         warehouse.build_warehouse(spark, odd_dir, catalog.root)

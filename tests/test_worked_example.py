@@ -151,7 +151,8 @@ def test_analyses_and_the_warehouse_can_start_from_what_a_run_stored(spark, tabl
         warehouse.build_warehouse(spark, published.root, published.root),
         rows_of(warehouse.build_warehouse(spark, tables)),
     )
-    for name, table in {"run_audit": "clean", "quarterly_growth": "serving", "above_market": "warehouse"}.items():
+    sources = {"run_audit": "clean", "quarterly_growth": "serving", "operator_totals": "serving"}
+    for name, table in (sources | {"above_market": "warehouse"}).items():
         result = JOBS[name](spark, published.root)
         assert all(f"/out/{table}/" in path for path in result.inputFiles())
         assert_same_rows(result, rows_of(JOBS[name](spark, tables)))
@@ -196,6 +197,18 @@ def test_without_a_registry_nothing_is_valid(spark, tmp_path):
     assert consolidation.consolidate_expenses(spark, tables).isEmpty()
 
 
+def test_misplaced_files_are_traced_to_the_quarter_that_their_folders_name(spark, tmp_path):
+    expected = [
+        ("2025_3T/a.csv", "irregular_period", "2025", "3T"),
+        ("x/2024/2t/a.csv", "irregular_period", "2024", "2T"),
+        ("2025/4T2024/dados/a.csv", "no_period_folder", "2024", "4T"),
+        ("1T2023/2T2023/3T2023.txt", "not_csv", "2023", "2T"),
+    ]
+    paths = [path for path, *_ in expected] + ["1T2025/a.csv", "5T2025/a.csv", "11T2025/a.csv", "x/1T2025.csv"]
+    data = write_inputs(tmp_path, ledger_lines=ledger(*((path, "1", "41", "2,50") for path in paths * 2)))
+    assert_same_rows(JOBS["misread_periods"](spark, data), [(*row, 2, 5) for row in expected])
+
+
 def test_running_a_job_from_the_command_line(spark, tables, tmp_path):
     main(["run", "file_totals", tables, "--save", str(tmp_path / "result")])
     assert sum(row.amount for row in spark.read.parquet(str(tmp_path / "result")).collect()) == Decimal(5740)
