@@ -10,7 +10,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """Join `table` to `rows` in a way that lets adaptive execution split a hot key of `rows`.
 
     Spark splits a skewed join only if both sides come straight from a shuffle, and a table that was just
-    grouped by the same keys does not. Comparing the keys null-safely gives it a shuffle of its own.
+    grouped by the same keys does not. Comparing the keys null-safely gives it a shuffle of its own. Two lookups
+    in a row on the same keys would share one again, so join their tables to each other first.
+
     Whether the table is small enough to broadcast instead is left to Spark's size check.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}

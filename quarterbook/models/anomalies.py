@@ -18,7 +18,7 @@ from quarterbook.core.storage import materialize, materialize_together
 from quarterbook.functions.money import sum_cents
 from quarterbook.functions.periods import quarter_index
 from quarterbook.models.profiles import ProfileSpace, square_roots, squared_distance, weighted_lines
-from quarterbook.operators.consolidation import detail_rows
+from quarterbook.operators.consolidation import accepted_operators
 from quarterbook.operators.ledger import FILING, PERIOD, with_period
 
 SIGNALS = ("history", "mix", "peer")
@@ -34,11 +34,10 @@ def score_filings(lines: DataFrame, registry: DataFrame) -> DataFrame:
     weighted = weighted_lines(lines)
     space = ProfileSpace.of(weighted)
     profiles = space.profiles(weighted, FILING, amount=sum_cents("cents"))
-    filings = detail_rows(with_period(profiles), registry).select(
+    filings = with_period(profiles).select(
         *FILING,
         *PERIOD,
         "amount",
-        "modality",
         # Irregular periods have too few filings each, and form one group with a null index.
         quarter_index("year", "quarter").alias("quarter_index"),
         # Like a logarithm, but defined for zero and negative amounts.
@@ -53,7 +52,8 @@ def score_filings(lines: DataFrame, registry: DataFrame) -> DataFrame:
         "mix": F.sqrt(squared_distance("profile", "usual_profile")),
         "peer": F.col("size"),
     }
-    measured = lookup(filings, habits, ["operator_id"]).withColumns(signals)
+    habits = habits.join(accepted_operators(registry).select("operator_id", "modality"), "operator_id")
+    measured = lookup(filings, habits, ["operator_id"], "inner").withColumns(signals)
     measured = materialize(measured.drop("profile", "usual_profile"))
 
     market, peers = ["quarter_index"], ["quarter_index", "modality"]

@@ -1,5 +1,7 @@
 """Every job that has a SQL definition returns what DuckDB makes of it."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from quarterbook.jobs import JOBS
@@ -17,9 +19,26 @@ def check(result, name, data_dir):
     assert_matches_sql(result, name, data_dir)
 
 
+def run_selected_jobs(request, spark, data_dir) -> dict[str, Future]:
+    """Run the jobs of all selected tests that use the requesting fixture. Small jobs mostly plan, so they overlap."""
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_runs(request, spark, sample_dir):
+    return run_selected_jobs(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_dir):
+    return run_selected_jobs(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", DEFINED_IN_SQL)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    check(JOBS[name](spark, sample_dir).toArrow(), name, sample_dir)
+def test_on_the_sample_tables(sample_runs, sample_dir, name):
+    check(sample_runs[name].result(), name, sample_dir)
 
 
 @pytest.mark.parametrize("name", DEFINED_IN_SQL)
@@ -30,8 +49,8 @@ def test_on_odd_rows_spread_over_many_partitions(run_on_odd_rows, odd_dir, name)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir).toArrow()
+def test_on_empty_tables(empty_runs, empty_dir, name):
+    result = empty_runs[name].result()
     if name in DEFINED_IN_SQL:
         check(result, name, empty_dir)
     else:
