@@ -1,15 +1,17 @@
 """The command line: run a job, process folder trees, or ask the published tables what the dashboard asks."""
 
 import argparse
+import ast
 import inspect
 import json
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from quarterbook.functions.patterns import SEARCH_FIELDS
-from quarterbook.jobs import JOBS
+from quarterbook.jobs import JOBS, job_options
 from quarterbook.operators import dashboard
 from quarterbook.operators.consolidation import per_operator
 from quarterbook.plans.refresh import process_trees
@@ -43,6 +45,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="the folder of input tables")
     run.add_argument("--output-dir", help="where a job that stores tables keeps them")
     run.add_argument("--save", metavar="PATH", help="write the result to this new folder instead of showing it")
+    run.add_argument(
+        "--set",
+        dest="settings",
+        metavar="NAME=VALUE",
+        action="append",
+        default=[],
+        help="a parameter of the job, such as count=10 or cutoff=2025-01-01T00:00Z; `jobs` lists them",
+    )
     command("process", _process, "statements_dir", "registry_dir", "output_dir")
     command("superseded", _list_superseded, "output_dir")
 
@@ -59,23 +69,39 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list_jobs() -> None:
-    """List the jobs."""
+    """List the jobs and their parameters."""
     for name, job in JOBS.items():
-        print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
+        print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}", *(f"[{option}]" for option in job_options(name)))
 
 
-def _run_job(job: str, data_dir: str, output_dir: str | None, save: str | None) -> None:
+def _run_job(job: str, data_dir: str, output_dir: str | None, save: str | None, settings: list[str]) -> None:
     """Run a job on a folder of input tables."""
     stores_tables = "output_dir" in inspect.signature(JOBS[job]).parameters
     if stores_tables != bool(output_dir):
         raise SystemExit(f"{job} needs --output-dir." if stores_tables else f"{job} stores no table; use --save.")
-    result = JOBS[job](build_session(), data_dir, **({"output_dir": output_dir} if output_dir else {}))
+    arguments = dict(_parse_setting(job, setting) for setting in settings)
+    if output_dir:
+        arguments["output_dir"] = output_dir
+    result = JOBS[job](build_session(), data_dir, **arguments)
     if save:
         result.write.parquet(save)
     else:
         result.show(truncate=40)
 
 
+def _parse_setting(job: str, setting: str) -> tuple[str, object]:
+    """Read NAME=VALUE by the parameter's type: as text, as an ISO time, or else as a Python literal."""
+    name, _, text = setting.partition("=")
+    options = job_options(job)
+    if name not in options:
+        raise SystemExit(f"{job} has no parameter {name!r}; it has: {', '.join(options) or 'none'}.")
+    parse = {str: str, str | None: str, datetime: datetime.fromisoformat}.get(options[name], ast.literal_eval)
+    try:
+        return name, parse(text)
+    except (ValueError, SyntaxError) as error:
+        raise SystemExit(f"{text!r} is no value for {name}.") from error
+
+
 def _process(statements_dir: str, registry_dir: str, output_dir: str) -> None:
     """Turn existing folder trees of statement and registry files into the exports and the serving tables."""
     spark = build_session()

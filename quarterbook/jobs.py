@@ -1,5 +1,6 @@
 """All jobs by name, for the command line."""
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -39,3 +40,9 @@ MODULES = (
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(module, name) for module in MODULES for name in module.__all__
 }
+
+
+def job_options(name: str) -> dict[str, type]:
+    """The type of each parameter that the job takes besides its session and folders."""
+    parameters = list(inspect.signature(JOBS[name]).parameters.values())[2:]
+    return {parameter.name: parameter.annotation for parameter in parameters if parameter.name != "output_dir"}

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.core.keyed import lookup
+from quarterbook.core.storage import materialize
 from quarterbook.functions.money import ratio, sum_cents, zero_if_null
 from quarterbook.functions.text import digits_only
 from quarterbook.operators.consolidation import OPERATOR_PERIOD, serving_rows
@@ -17,27 +18,40 @@ from quarterbook.operators.ledger import FILING, PERIOD, REVENUE_PREFIX, clean_l
 TOP_LEVELS = 3
 
 
+def chart_of_accounts(lines: DataFrame) -> DataFrame:
+    """Each `account` as it is written, with its `branches`: a `prefix` of its digits, and whether that `is_own`.
+
+    Branches are the top levels, and the prefixes that the ledger has both as an account and above another one.
+    A stray account of odd length thus adds work only for the lines of its own branch.
+    """
+    depth, level, is_own = F.length("digits"), F.col("level"), F.col("is_own")
+    prefixes = (
+        lines.select("account")
+        .distinct()
+        .withColumn("digits", digits_only("account"))
+        .withColumn("level", F.explode(F.sequence(F.lit(1), depth)))
+        .select("account", F.left("digits", level).alias("prefix"), (level == depth).alias("is_own"))
+    )
+    uses = prefixes.groupBy("prefix").agg((F.bool_or(is_own) & F.bool_or(~is_own)).alias("may_be_subtotal"))
+    is_needed = F.col("may_be_subtotal") | (F.length("prefix") <= TOP_LEVELS)
+    needed = lookup(prefixes, uses, ["prefix"]).where(is_needed)
+    return needed.groupBy("account").agg(F.collect_list(F.struct("prefix", "is_own")).alias("branches"))
+
+
 def account_tree(lines: DataFrame) -> DataFrame:
     """Per filing and `account` prefix, the `branch_amount` of all lines under it, and its own `subtotal_amount`
     if it was filed as a subtotal.
 
-    Beyond the top levels, only prefixes that could be subtotals are made: those as long as some account of the
-    ledger other than the longest. It is a single aggregation, so no task ever needs a whole filing.
+    It is a single aggregation, so no task ever needs a whole filing.
     """
-    spellings = lines.select("account").distinct()
-    lengths = spellings.agg(F.collect_set(F.length(digits_only("account")))).first()[0]
-    levels = sorted({*range(1, TOP_LEVELS + 1), *sorted(lengths)[:-1]})
-    level, depth, cents = F.col("level"), F.col("depth"), F.col("cents")
+    is_own = F.col("is_own")
     return (
-        # Digits that can't be null keep a null check from cleaning every account a second time.
-        lines.select(*FILING, F.coalesce(digits_only("account"), F.lit("")).alias("account"), cents)
-        .withColumn("depth", F.length("account"))
-        .withColumn("level", F.explode(F.slice(F.lit(levels), 1, depth)))
-        .where(level <= depth)
-        .groupBy(*FILING, F.left("account", level).alias("account"))
+        lookup(lines, materialize(chart_of_accounts(lines)), ["account"])
+        .select(*FILING, "cents", F.inline_outer("branches"))
+        .groupBy(*FILING, F.col("prefix").alias("account"))
         .agg(
             sum_cents("cents").alias("branch_amount"),
-            F.when(F.bool_or(level < depth), sum_cents(F.when(level == depth, cents))).alias("subtotal_amount"),
+            F.when(F.bool_or(~is_own), sum_cents(F.when(is_own, F.col("cents")))).alias("subtotal_amount"),
         )
     )
 

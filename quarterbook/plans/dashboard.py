@@ -54,12 +54,18 @@ def operator_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.tax_id_histories(Datasets(spark, data_dir).serving)
 
 
-def list_operators(spark: SparkSession, data_dir: str, **request: str | int | None) -> DataFrame:
-    """One page of the operator list: the one that the dashboard opens with, unless a request says otherwise.
-
-    A request may give `page_no`, `page_size`, `term`, `search_field` and `sort_order`.
-    """
-    return dashboard.list_operators(Datasets(spark, data_dir).operators, **request)
+def list_operators(
+    spark: SparkSession,
+    data_dir: str,
+    page_no: int = 1,
+    page_size: int = dashboard.DEFAULT_PAGE_SIZE,
+    term: str | None = None,
+    search_field: str = dashboard.DEFAULT_SEARCH_FIELD,
+    sort_order: str | None = None,
+) -> DataFrame:
+    """One page of the operator list, searched and sorted. The default is the page that the dashboard opens with."""
+    operators = Datasets(spark, data_dir).operators
+    return dashboard.list_operators(operators, page_no, page_size, term, search_field, sort_order)
 
 
 def operator_list_pages(spark: SparkSession, data_dir: str, page_size: int = dashboard.DEFAULT_PAGE_SIZE) -> DataFrame:

@@ -18,8 +18,6 @@ from quarterbook.sources.file_tree import FileTree, TreeAccess
 
 HTTP_OK = 200
 
-_LONGEST_NAME_BYTES = 255
-
 # What `zipfile` and its codecs raise on damaged, encrypted or unsupported archives.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -56,7 +54,7 @@ def _unpack(access: TreeAccess, url: str, folder: str, payload: bytes | None) ->
         checked = {entry.filename: _size_and_digest(archive, entry) for entry in archive.infolist()}
         files = {name: facts for name, facts in checked.items() if not name.endswith("/")}
         safe = {name for name in files if not name.startswith("/") and ".." not in name.split("/")}
-        _require_storable(safe)
+        _require_storable(access, folder, safe)
     except _DAMAGE:
         yield url, folder, "", "corrupt", None, None
         return
@@ -79,11 +77,9 @@ def _size_and_digest(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> tuple[
     return size, digest.hexdigest()
 
 
-def _require_storable(names: Collection[str]) -> None:
+def _require_storable(access: TreeAccess, folder: str, names: Collection[str]) -> None:
     """Refuse names that no file system can hold, so that an error while writing is always the storage's."""
     for name in names:
-        segments = name.split("/")
-        folders = accumulate(segments[:-1], lambda path, segment: f"{path}/{segment}")
-        too_long = any(len(segment.encode()) > _LONGEST_NAME_BYTES for segment in segments)
-        if not name or too_long or any(folder in names for folder in folders):
+        parents = accumulate(name.split("/")[:-1], lambda path, segment: f"{path}/{segment}")
+        if not name or not access.can_hold(folder + name) or any(parent in names for parent in parents):
             raise ValueError(f"The member {name!r} cannot be stored as a file.")

@@ -28,6 +28,10 @@ _HIDDEN = ".quarterbook-"
 _STARTED = f"{_HIDDEN}started"
 _FINISHED = f"{_HIDDEN}finished"
 
+# The usual limits of a file system. A path leaves room for the name of a draft.
+_LONGEST_NAME_BYTES = 255
+_LONGEST_PATH_BYTES = 4_000
+
 # Folders down to this depth are dealt out afresh to all cores; below it a task walks its folders alone.
 _SHARED_LEVELS = 3
 
@@ -54,8 +58,17 @@ class TreeAccess:
     def open(self, path: str) -> BinaryIO:
         return self._files.open_input_file(self._locate(path))
 
+    def can_hold(self, path: str) -> bool:
+        """Whether file systems accept such a path at all."""
+        located = self._locate(path).encode()
+        longest_name = max(map(len, located.split(b"/")))
+        return longest_name <= _LONGEST_NAME_BYTES and len(located) <= _LONGEST_PATH_BYTES and b"\0" not in located
+
     def exists(self, path: str) -> bool:
-        return self._files.get_file_info(self._locate(path)).type != fs.FileType.NotFound
+        return self._kind(path) != fs.FileType.NotFound
+
+    def is_occupied(self, folder: str) -> bool:
+        return self._kind(folder) == fs.FileType.Directory and bool(self.children(folder))
 
     def size(self, path: str) -> int | None:
         """The file's length; None if it is missing."""
@@ -93,6 +106,9 @@ class TreeAccess:
             return []
         return [_describe(folder, entry) for entry in found if not entry.base_name.startswith(_HIDDEN)]
 
+    def _kind(self, path: str) -> fs.FileType:
+        return self._files.get_file_info(self._locate(path)).type if self.can_hold(path) else fs.FileType.NotFound
+
     def _locate(self, path: str) -> str:
         return self._root + (_SPECIAL_SEGMENT.sub("%", path.removesuffix("/")) if path else "")
 
@@ -124,7 +140,7 @@ class FileTree:
 
     def is_occupied(self, folder: Column) -> Column:
         """Whether a folder of the tree holds anything. The rest of the tree is not listed."""
-        return _probe(self.access().children, folder)
+        return _probe(self.access().is_occupied, folder)
 
     def holds(self, path: Column) -> Column:
         """Whether the tree has a file or folder at the path."""
@@ -144,8 +160,8 @@ def _describe(folder: str, found: fs.FileInfo) -> Entry:
     return Entry(folder + name + ("" if found.is_file else "/"), found.size, found.mtime_ns)
 
 
-def _probe(look: Callable[[str], object], path: Column) -> Column:
-    return F.udf(lambda value: bool(look(value)), "boolean", useArrow=True).asNondeterministic()(path)
+def _probe(look: Callable[[str], bool], path: Column) -> Column:
+    return F.udf(look, "boolean", useArrow=True).asNondeterministic()(path)
 
 
 def _open_folder(access: TreeAccess, **row: str | int | None) -> list[Entry]:

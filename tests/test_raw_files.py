@@ -186,6 +186,23 @@ def test_collecting_again_changes_no_file(spark, portal, catalog):
     assert files_on_disk(f"{catalog.root}/landing") == before
 
 
+def test_names_that_no_file_system_takes_do_not_stop_the_collection(spark, tmp_path, catalog):
+    other_root, too_long = "https://other.example.org/balancos/", f"3T2025{'x' * 300}.zip"
+    members = {too_long: "a.csv", "2T2025.zip": "deep/" * 1000 + "a.csv", "1T2025.zip": "a.csv"}
+    data = write_inputs(
+        tmp_path,
+        listing_pages=[
+            *(page(root, "2025/") for root in (ROOT, other_root)),
+            page(f"{ROOT}2025/", *members),
+            page(f"{other_root}2025/", "2T2025\x00.zip", "nota_2025.txt"),
+        ],
+        zip_downloads=[download(f"{ROOT}2025/{href}", zipped([(name, "1")])) for href, name in members.items()],
+        landed_files=files({"other.example.org/balancos/nota_2025.txt": "a file where a period's folder would be"}),
+    )
+    outcomes = collection.collection_report(spark, data, catalog.root).orderBy("root_url", "period").select("outcome")
+    assert rows_of(outcomes) == [("not_downloaded",), ("no_archive",), ("collected",), ("corrupt",), ("corrupt",)]
+
+
 def test_a_half_unpacked_period_is_invisible_and_collected_again(spark, portal, catalog):
     access = catalog.landing_area.access()
     with pytest.raises(KeyboardInterrupt), access.filling(f"{FOLDER}2T2025/"):

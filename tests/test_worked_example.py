@@ -218,6 +218,22 @@ def test_running_a_job_from_the_command_line(spark, tables, tmp_path):
         main(["run", "build_warehouse", tables])
 
 
+def test_setting_a_jobs_parameters_on_the_command_line(spark, tables, tmp_path):
+    def run(job, *arguments):
+        main(["run", job, tables, "--save", str(tmp_path / job), *arguments])
+        return spark.read.parquet(str(tmp_path / job))
+
+    growth = run("top_growth", "--set", "count=1", "--set", "end=2025,'2T'")
+    assert rows_of(growth) == [(1, 100001, "ALFA SAÚDE", 1000, 2000, 100)]
+    found = run("list_operators", "--set", "term=100002", "--set", "search_field=registro")
+    assert [row.legal_name for row in found.collect()] == ["BETA VIDA"]
+    merged = run("merge_restated_filings", "--set", "cutoff=2020-01-01T00:00Z", "--output-dir", str(tmp_path / "out"))
+    assert {row.outcome for row in merged.collect()} == {"inserted"}
+    for setting, complaint in {"size=1": "no parameter 'size'", "count=many": "no value for count"}.items():
+        with pytest.raises(SystemExit, match=complaint):
+            run("top_growth", "--set", setting)
+
+
 def test_the_command_line_lists_every_job(capsys):
     main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
