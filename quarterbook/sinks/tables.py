@@ -14,7 +14,7 @@ deleted, so a reader is never cut off. A table must have one writer at a time.
 import logging
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence, Set
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -149,13 +149,16 @@ class PeriodTable(Table):
 
     partition_by: Sequence[str] = ("period",)
 
-    def period_folders(self) -> dict[str, str]:
-        """The current folder of each period."""
+    def period_folders(self, only: Set[str] | None = None) -> dict[str, str]:
+        """The current folder of each period, or of some. Versions older than all of those are not looked into."""
         folders = {}
         for version in self.versions():
             for name in SharedPath(self.spark, version.folder).entries():
-                if name.startswith("period="):
-                    folders.setdefault(name.removeprefix("period="), f"{version.folder}/{name}")
+                column, _, period = name.partition("=")
+                if column == "period" and (only is None or period in only):
+                    folders.setdefault(period, f"{version.folder}/{name}")
+            if folders.keys() == only:
+                break
         return folders
 
     def live_folders(self) -> list[str]:
@@ -168,14 +171,13 @@ class PeriodTable(Table):
 
         The other periods are neither read nor written.
         """
-        stored = self.period_folders()
-        if not stored:
+        if not any(self.versions()):
             self.commit(self.stage(combine(self.read_folders(), incoming), label))
             return
         with materialized(incoming) as rows:
             touched = {period for (period,) in rows.select(period_partition("year", "quarter")).distinct().collect()}
-            folders = (folder for period, folder in stored.items() if period in touched)
-            self.commit(self.stage(combine(self.read_folders(*folders), rows), label))
+            stored = self.read_folders(*self.period_folders(touched).values())
+            self.commit(self.stage(combine(stored, rows), label))
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return gather(super()._as_stored(rows).withColumn("period", period_partition("year", "quarter")), "period")

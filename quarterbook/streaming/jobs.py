@@ -6,6 +6,7 @@ Run again with the same `output_dir`, a job goes on from where it stopped. `file
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from quarterbook.core.storage import materialize
 from quarterbook.plans.datasets import Datasets
 from quarterbook.sinks.catalog import Catalog
 from quarterbook.sources.inputs import stream_input
@@ -34,7 +35,7 @@ def stream_serving_table(
 ) -> DataFrame:
     """Maintain the serving rows from arriving ledger lines; they end up as a batch run would publish them."""
     catalog, lines = Catalog(spark, output_dir), stream_input(spark, data_dir, "ledger_lines", files_per_batch)
-    _catch_up(feeds.serving_table(lines, Datasets(spark, data_dir).registry, catalog))
+    _catch_up(feeds.serving_table(lines, _registry(spark, data_dir, files_per_batch), catalog))
     return catalog.live_expenses.read()
 
 
@@ -43,7 +44,7 @@ def stream_state_totals(
 ) -> DataFrame:
     """Maintain each state's expenses per period from arriving ledger lines."""
     catalog, lines = Catalog(spark, output_dir), stream_input(spark, data_dir, "ledger_lines", files_per_batch)
-    _catch_up(feeds.state_totals(lines, Datasets(spark, data_dir).registry, catalog))
+    _catch_up(feeds.state_totals(lines, _registry(spark, data_dir, files_per_batch), catalog))
     return catalog["live/state_totals"].read()
 
 
@@ -65,5 +66,11 @@ def stream_registry_changes(
     return catalog["live/changed_operators"].read()
 
 
+def _registry(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    """The registry, stored if there may be several batches, each of which would deduplicate it anew."""
+    registry = Datasets(spark, data_dir).registry
+    return materialize(registry) if files_per_batch else registry
+
+
 def _catch_up(feed: DataStreamWriter) -> None:
     feed.trigger(availableNow=True).start().awaitTermination()

@@ -198,6 +198,8 @@ def test_a_merge_rewrites_only_periods_with_later_filings(spark, tmp_path, catal
     assert catalog.superseded() == [f"{catalog.latest_filings.path}/00000002-update-2"]
 
     table = catalog.latest_filings
+    for period, folder in folders[0].items():
+        assert table.period_folders({period}) == table.period_folders({period, "2030-1T"}) == {period: folder}
     table.merge(table.read().drop("outcome"), upsert_filings, "update-3")
     assert_matches_sql(table.read().drop("landed_at"), "merge_restated_filings", data)
     assert len(catalog.superseded()) == 3
