@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quarterbook.functions.columns import column_function
-from quarterbook.functions.text import digits_only
+from quarterbook.functions.text import has_only_digits, strip_non_digits
 
 TAX_ID_LENGTH = 14
 VALID = "valid"
@@ -22,8 +22,8 @@ def clean_operator_id(raw: Column) -> Column:
 
     Leading zeros stay, and null gives ''. Most ids are clean already and skip the rewrite.
     """
-    repaired = F.when(raw.rlike("[^0-9]"), digits_only(F.substring_index(raw, ".", 1)))
-    return F.coalesce(repaired, raw, F.lit(""))
+    repaired = strip_non_digits(F.substring_index(raw, ".", 1))
+    return F.coalesce(F.when(has_only_digits(raw), raw).otherwise(repaired), F.lit(""))
 
 
 @column_function

@@ -13,10 +13,19 @@ def substitute(text: Column, old: str, new: str = "") -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
 
 
+def has_only_digits(text: Column) -> Column:
+    """Whether the text has nothing but the digits 0-9. One anchored match is cheaper than a search for others."""
+    return text.rlike(r"\A[0-9]*+\z")
+
+
+def strip_non_digits(text: Column) -> Column:
+    return F.regexp_replace(text, "[^0-9]+", "")
+
+
 @column_function
 def digits_only(text: Column) -> Column:
     """Keep the digits 0-9. Null stays null, and text that has nothing else skips the rewrite."""
-    return F.when(text.rlike("[^0-9]"), F.regexp_replace(text, "[^0-9]+", "")).otherwise(text)
+    return F.when(has_only_digits(text), text).otherwise(strip_non_digits(text))
 
 
 def first_that_applies(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.core.keyed import lookup
+from quarterbook.core.tuning import filter_here
 from quarterbook.functions.identifiers import VALID, clean_operator_id
 from quarterbook.functions.money import amount_in_cents, sum_cents, zero_if_null
-from quarterbook.functions.periods import file_precedence, period_start
+from quarterbook.functions.periods import file_precedence, is_period_file, period_start
 from quarterbook.operators.consolidation import OPERATOR_PERIOD, accepted_operators, serving_rows
 from quarterbook.operators.intake import period_files
 from quarterbook.operators.ledger import FILING, PERIOD, clean_lines, is_expense, per_filing, with_period
@@ -96,7 +97,7 @@ def reconcile_periods(ledger: DataFrame, registry: DataFrame) -> DataFrame:
             *(zero_if_null(F.sum(value)).alias(name) for name, value in totals.items()),
         )
     )
-    files = with_period(period_files(ledger).select("source_file").distinct())
+    files = with_period(filter_here(ledger.select("source_file").distinct(), is_period_file("source_file")))
     return files.groupBy(*PERIOD).agg(F.count("*").alias("files")).join(periods, list(PERIOD))
 
 
