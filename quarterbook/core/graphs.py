@@ -3,7 +3,7 @@
 Every pass is stored in shared storage, so plans stay short and a lost executor costs at most one pass.
 """
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 from functools import reduce
 
 import pyarrow as pa
@@ -20,7 +20,7 @@ _JUMPS_PER_PASS = 3
 
 
 def connected_components(links: DataFrame, nodes_in_memory: int = NODES_IN_MEMORY) -> DataFrame:
-    """For text ids linked as (`node`, `root`), each node with the smallest id of its component as its `root`.
+    """For ids linked as (`node`, `root`), each node with the smallest id of its component as its `root`.
 
     That smallest id itself has no row. This is the alternation of large-star and small-star steps (Kiveris et
     al., 2014). After each pass, tasks also merge the links that they happen to hold, which saves most passes.
@@ -32,6 +32,11 @@ def connected_components(links: DataFrame, nodes_in_memory: int = NODES_IN_MEMOR
         links = _small_star(_large_star(links))
 
 
+def in_full_tasks(links: DataFrame, nodes_in_memory: int = NODES_IN_MEMORY) -> DataFrame:
+    """Deal stored links out to as few tasks as can merge them in memory. The fuller the tasks, the fewer passes."""
+    return links.repartition(2 * links.count() // nodes_in_memory + 1)
+
+
 def chain_ends(successors: DataFrame) -> DataFrame:
     """For (`node`, `target`) with one row per node, the `target` at which the node's chain ends, and its `hops`.
 
@@ -95,15 +100,15 @@ def _merge_within_tasks(links: DataFrame, nodes_in_memory: int) -> DataFrame:
                 if smaller != larger:
                     parents[larger] = smaller
                 if len(parents) >= nodes_in_memory:
-                    yield _stars(parents)
+                    yield _stars(parents, batch.schema)
                     parents = {}
         if parents:
-            yield _stars(parents)
+            yield _stars(parents, batch.schema)
 
-    return links.mapInArrow(merge, "node string, root string")
+    return links.mapInArrow(merge, links.schema)
 
 
-def _root(parents: dict[str, str], node: str) -> str:
+def _root(parents: dict[Hashable, Hashable], node: Hashable) -> Hashable:
     path = []
     while node in parents:
         path.append(node)
@@ -112,6 +117,6 @@ def _root(parents: dict[str, str], node: str) -> str:
     return node
 
 
-def _stars(parents: dict[str, str]) -> pa.RecordBatch:
+def _stars(parents: dict[Hashable, Hashable], schema: pa.Schema) -> pa.RecordBatch:
     nodes = list(parents)
-    return pa.record_batch({"node": nodes, "root": [_root(parents, node) for node in nodes]})
+    return pa.record_batch([nodes, [_root(parents, node) for node in nodes]], schema=schema)

@@ -100,6 +100,16 @@ class SortedGroups:
             {name: F.coalesce(F.lead(value).over(self._rows_in_slice), edge)},
         )
 
+    def with_latest(self, name: str, value: Column) -> Self:
+        """Add the last `value` that is not null, from the group's first row up to each row."""
+        edge = f"_{name}_edge"
+        earlier_slices = self._slices.rowsBetween(Window.unboundedPreceding, -1)
+        return self._plus(
+            {edge: F.max_by(value, F.when(value.isNotNull(), F.col(_SEQUENCE)))},
+            {edge: F.last(edge, ignorenulls=True).over(earlier_slices)},
+            {name: F.coalesce(F.last(value, ignorenulls=True).over(self._rows_in_slice), edge)},
+        )
+
     def _plus(self, measured: Columns, carried: Columns, added: Columns) -> Self:
         return replace(
             self, measured=self.measured | measured, carried=self.carried | carried, added=self.added | added

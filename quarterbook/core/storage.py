@@ -2,8 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from quarterbook.core.concurrency import run_together
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class SharedPath:
@@ -100,6 +101,19 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For a job of many heavy steps: a `materialize` whose copies are all removed when the block ends.
+
+    A stored step never needs its shuffle files again, so within the block Spark drops them at once, instead of
+    whenever the garbage collector next runs. The disks then hold one step's shuffles and not the whole job's.
+    """
+    with ExitStack() as held:
+        held.callback(spark.conf.set, _SHUFFLE_CLEANUP_SETTING, spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        yield lambda rows: held.enter_context(materialized(rows))
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A DataFrame without rows that the optimizer knows to be empty."""
     columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in StructType.fromDDL(schema)]
