@@ -96,4 +96,5 @@ def stored_size() -> Column:
 
 
 def _as_text(findings: Column) -> Column:
-    return F.array_join(F.transform(findings, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    spans = F.transform(findings, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(spans, ",")

@@ -84,7 +84,8 @@ def plan_mix(
     budget = share * total
     block_words = block_words or min(max(int(budget / max(source_count, 1) / _BLOCKS_PER_SOURCE), 1), LARGEST_BLOCK)
     supply = F.when(F.col("weight") > 0, F.col("source_size") * max_epochs).otherwise(0)
-    sources = sources.withColumn("target", F.least(supply, F.col("weight") * _words_per_weight(sources, supply, budget)))
+    level = _words_per_weight(sources, supply, budget)
+    sources = sources.withColumn("target", F.least(supply, F.col("weight") * level))
 
     blocks = F.ceil(supply / block_words)
     due = F.when(F.col("target") >= supply, blocks).otherwise(F.col("target") / block_words)

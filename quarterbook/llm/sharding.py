@@ -38,8 +38,8 @@ def assign_shards(
     levels = [bucket_number(F.col(axis), F.lit(bounds[axis]), len(bounds[axis])) for axis in axes]
     spread_levels = [_stretch(level, len(bounds[axis]) + 1, bits) for level, axis in zip(levels, axes)]
 
-    indexed = rows.withColumn("curve_index", hilbert_index(spread_levels, bits))
-    curve = SortedGroups.sort(indexed.drop(*axes), [], ["curve_index", "row.doc_id", "weight"]).with_position("position")
+    indexed = rows.withColumn("curve_index", hilbert_index(spread_levels, bits)).drop(*axes)
+    curve = SortedGroups.sort(indexed, [], ["curve_index", "row.doc_id", "weight"]).with_position("position")
     if weight is None:
         placed = curve.with_group_sum("total", F.col("weight")).rows.withColumn("reached", F.col("position"))
     else:
@@ -81,7 +81,8 @@ def hilbert_index(coordinates: Sequence[Column], bits: int) -> Column:
         is_set = point[axis].bitwiseAND(bit) != 0
         flips = F.when(is_set, bit - 1).otherwise(point[0].bitwiseXOR(point[axis]).bitwiseAND(bit - 1))
         turned = F.transform(
-            point, lambda value, at: F.when((at == 0) | ((at == axis) & ~is_set), value.bitwiseXOR(flips)).otherwise(value)
+            point,
+            lambda value, at: F.when((at == 0) | ((at == axis) & ~is_set), value.bitwiseXOR(flips)).otherwise(value),
         )
         return F.struct(turned.alias("point"), (index * 2 + (index + is_set.cast("long")) % 2).alias("index"))
 
@@ -92,7 +93,8 @@ def hilbert_index(coordinates: Sequence[Column], bits: int) -> Column:
 def _level_bounds(values: DataFrame, levels: int) -> dict[str, list]:
     """Per column, the fewer than `levels` values at which its next quantile begins, from exact counts of all rows."""
     axes = values.columns
-    counts = values.groupingSets([[axis] for axis in axes], *axes).agg(F.grouping_id().alias("axis"), F.count("*").alias("n"))
+    by_value = values.groupingSets([[axis] for axis in axes], *axes)
+    counts = by_value.agg(F.grouping_id().alias("axis"), F.count("*").alias("n"))
     ranked = SortedGroups.sort(counts, ["axis"], axes).with_running_sum("reached", F.col("n"))
     ranked = ranked.with_group_sum("total", F.col("n")).with_next("following", F.struct(*axes)).rows
     ends_a_level = F.expr(f"reached * {levels} DIV total > (reached - n) * {levels} DIV total AND reached < total")
