@@ -74,12 +74,14 @@ def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     is_first, is_repeated = F.col("doc_id") == F.col("component_id"), F.col("n_rows") > 1
     same_id = docs["doc_id"] == groups["doc_id"]
     single = docs.join(groups.where(~is_first | is_repeated), same_id, "left_anti")
-    return single.union(docs.join(groups.where(is_first & is_repeated), same_id, "left_semi").dropDuplicates(["doc_id"]))
+    repeated = docs.join(groups.where(is_first & is_repeated), same_id, "left_semi")
+    return single.union(repeated.dropDuplicates(["doc_id"]))
 
 
 def _with_first_copy(documents: DataFrame) -> DataFrame:
     """Add the smallest id with the same text, unless that has no words."""
-    copies = documents.where("may_link").groupBy("digest").agg(F.min("doc_id").alias("first_copy"), F.count("*").alias("n"))
+    by_text = documents.where("may_link").groupBy("digest")
+    copies = by_text.agg(F.min("doc_id").alias("first_copy"), F.count("*").alias("n"))
     found = lookup(documents, copies.where("n > 1"), ["digest"])
     return found.withColumn("first_copy", F.coalesce("first_copy", "doc_id")).drop("digest", "n")
 
@@ -129,7 +131,8 @@ def _in_cells(entries: DataFrame, cell_shingles: int) -> DataFrame:
         volume.alias("volume"), F.max(F.struct("typical", "doc_id"))["doc_id"].alias("pivot")
     )
     placed = lookup(entries, families.where(F.col("volume") > cell_shingles / 8), ["band", "anchor"])
-    own_cell = F.xxhash64("band", "anchor", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("volume") / cell_shingles)), F.lit(0))
+    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("volume") / cell_shingles))
+    own_cell = F.xxhash64("band", "anchor", part)
     shared_cell = F.xxhash64("band", F.pmod(F.xxhash64("anchor"), shared_cells))
     cell = F.when(F.col("volume").isNull(), shared_cell).otherwise(own_cell)
     return placed.select(*_ENTRY, "probes", cell.alias("cell"), F.expr("doc_id <=> `pivot` AS is_pivot"))
@@ -170,7 +173,8 @@ def _join_cells(
             cell, links = [], []
             for are_visitors, some in groupby(present, itemgetter("visits")):
                 if are_visitors:
-                    links += (link for party in _parties(some) for link in join(band, cell + party, len(cell), len(cell)))
+                    for party in _parties(some):
+                        links += join(band, cell + party, len(cell), len(cell))
                 elif len(cell := list(some)) > 1 and within_cells:
                     links += join(band, cell, len(cell), 0)
             yield pa.record_batch([*np.array(links, np.int64).reshape(-1, 2).T], ["node", "root"])

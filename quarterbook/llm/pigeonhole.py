@@ -62,7 +62,8 @@ class Bands:
         """
         sizes, segments = sets.sizes[numbers], self.segments[bands]
         hashes = sets.hashes[ranges(sets.offsets[numbers], sizes)]
-        places = to_offsets(segments)[:-1].repeat(sizes) + ((hashes >> 34).view(np.int64) * segments.repeat(sizes) >> 30)
+        own_segments = (hashes >> 34).view(np.int64) * segments.repeat(sizes) >> 30
+        places = to_offsets(segments)[:-1].repeat(sizes) + own_segments
         signatures = scramble(ranges((bands + 1) << 40, segments).view(np.uint64))
         np.add.at(signatures, places, hashes)
         return signatures, places

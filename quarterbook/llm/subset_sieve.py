@@ -49,7 +49,7 @@ def sieve(docs: DataFrame, width: int, bands: Bands) -> DataFrame:
                 F.count("n_shingles").alias("n_rows"),
                 F.max("n_shingles").alias("n_shingles"),
                 F.struct(F.max("digest_high").alias("high"), F.max("digest_low").alias("low")).alias("digest"),
-                F.expr("max(own) + count_if(NOT in_lower) > 0 OR max(lower) + count_if(in_lower) > 0").alias("may_link"),
+                F.expr("max(own) + count_if(NOT in_lower) > 0 OR max(lower) + count_if(in_lower) > 0 AS may_link"),
             )
         )
 
