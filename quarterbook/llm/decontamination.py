@@ -82,9 +82,10 @@ def search_index(
     share a `doc_id`, null included, are taken to be copies and have one result; repeated items count once.
     """
     hits = [materialize(_search_block(index, items, window)) for items in _blocks(benchmark, block_bytes)]
-    gathered = (F.sort_array(F.flatten(F.collect_set(name))).alias(name) for name in ("starts", "ends", "items"))
+    gathered = (F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in ("starts", "ends", "items"))
     per_document = reduce(DataFrame.union, hits).groupBy("doc_id").agg(F.max("n_words").alias("n_words"), *gathered)
-    merged = per_document.select("doc_id", "n_words", _merged_spans().alias("spans"), F.array_distinct("items").alias("items"))
+    items = F.array_distinct("items").alias("items")
+    merged = per_document.select("doc_id", "n_words", _merged_spans().alias("spans"), items)
     return merged.withColumn("n_hit", F.expr("aggregate(spans, 0L, (sum, span) -> sum + span.end - span.start)"))
 
 
@@ -101,7 +102,7 @@ def remove_spans(docs: DataFrame, contamination: DataFrame) -> DataFrame:
 
     def between_spans(pieces: Column) -> Column:
         starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(pieces))
-        kept = F.zip_with(starts, ends, lambda start, end: F.slice(pieces, start + 1, F.greatest(end - start, F.lit(0))))
+        kept = F.zip_with(starts, ends, lambda start, end: F.slice(pieces, start + 1, F.greatest(start, end) - start))
         return F.array_join(F.flatten(kept), "")
 
     gap = ALPHANUMERIC.replace("^", "") + "*+"
