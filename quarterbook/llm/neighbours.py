@@ -4,6 +4,8 @@ The ids are cut into runs of about equal length. Each run also gets a copy of th
 the last run one of the very first, so every document finds its successor within its own run.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,17 +14,18 @@ from quarterbook.functions.arrays import bucket_number
 _RUNS_PER_PARTITION = 8
 
 
-def in_id_order(docs: DataFrame) -> DataFrame:
-    """The `doc_id` and `text` of the rows that have an id, laid out for `following`. End with `without_overlap`."""
-    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+def in_id_order(docs: DataFrame, *also: str) -> DataFrame:
+    """`doc_id`, `text` and `also` of the rows that have an id, laid out for `following`. End with `without_overlap`."""
+    docs = docs.select("doc_id", "text", *also).where("doc_id IS NOT NULL")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = partitions * _RUNS_PER_PARTITION
-    quantiles = F.split(F.lit(",".join(str(run / runs) for run in range(runs))), ",").cast("array<double>")
-    lowest, some_ids = docs.agg(F.min("doc_id"), F.percentile_approx("doc_id", quantiles, 8 * runs)).first()
-    firsts = sorted({lowest or 0, *(some_ids or ())})
+    quantiles = _literal_array([run / runs for run in range(runs)], "double")
+    bounds = docs.agg(F.percentile_approx("doc_id", quantiles, 8 * runs)).first()[0] or [0]
+    # Quantiles pass through doubles, so they need not be ids.
+    by_run = docs.withColumn("run", _run_number(bounds)).groupBy("run").agg(F.min("doc_id"))
+    firsts = sorted(first for _, first in by_run.collect()) or [0]
 
-    first_ids = F.split(F.lit(",".join(map(str, firsts))), ",").cast("array<long>")
-    placed = docs.withColumn("run", bucket_number(F.col("doc_id"), first_ids, len(firsts)) - 1)
+    placed, first_ids = docs.withColumn("run", _run_number(firsts)), _literal_array(firsts, "long")
     roles = F.when(F.col("doc_id") == F.get(first_ids, "run"), F.lit([False, True])).otherwise(F.lit([False]))
     copied = placed.withColumn("overlap", F.explode(roles))
     moved = copied.withColumn("run", F.pmod(F.col("run") - F.col("overlap").cast("int"), len(firsts)))
@@ -37,3 +40,12 @@ def following(value: Column) -> Column:
 def without_overlap(in_order: DataFrame) -> DataFrame:
     """Each document once again."""
     return in_order.where("NOT overlap").drop("run", "overlap")
+
+
+def _run_number(firsts: Sequence[int]) -> Column:
+    return bucket_number(F.col("doc_id"), _literal_array(firsts, "long"), len(firsts)) - 1
+
+
+def _literal_array(numbers: Sequence[float], kind: str) -> Column:
+    """As one text, any number of values takes a single call into the JVM."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{kind}>")
