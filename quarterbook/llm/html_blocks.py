@@ -124,6 +124,6 @@ def _element(tag: str, attributes: str) -> Element:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     naming = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     names = frozenset(word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", naming))
-    hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE_STYLE.search(values.get("style", ""))
+    hidden = "hidden" in values or values.get("aria-hidden") == "true"
     step = ".".join([tag, *values.get("class", "").split()[:1]])
-    return Element(tag, step, names, bool(hidden))
+    return Element(tag, step, names, hidden or bool(_INVISIBLE_STYLE.search(values.get("style", ""))))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.llm.html_blocks import HEADINGS, Block, Element, page_blocks
 
-THRESHOLD = 0.4
+THRESHOLD = 0.5
 
 # Tags, and words in a class, id or role, that announce what an element is for.
 _CONTENT_TAGS = frozenset({"article", "main"})
@@ -32,15 +32,17 @@ _FURNITURE_NAMES = frozenset(
 )
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？।،؟]")
 
-# What is left of a score outside the announced content, one container further out, and inside a further `div`.
-_UNANNOUNCED, _OUTWARDS, _INWARDS = 0.1, 0.3, 0.6
+# The weight of a path in announced content, and of one beside the headline, against any other.
+_ANNOUNCED, _HEADLINED = 10.0, 2.5
+# What is left of a score across a container of one article or of the page, in a further `div`, and for its bare text.
+_ACROSS_ARTICLE, _ACROSS_PAGE, _INTO_WRAPPER, _BARE_TEXT = 0.9, 0.3, 0.8, 0.45
 _LINK_SHARE = 0.7
 
 
 class _Step(NamedTuple):
     name: str
     tag: str
-    is_content: bool
+    weight: float
 
 
 Path = tuple[_Step, ...]
@@ -86,24 +88,28 @@ def main_text(page: str, threshold: float = THRESHOLD) -> str:
 def _with_paths(blocks: list[Block]) -> list[tuple[Path, Block]]:
     """The blocks outside announced furniture, with their paths.
 
-    An element that holds the headline and most of the text is a frame around the page, whatever it calls itself.
+    An element that holds the headline and is an article, or has most of the text, is none, whatever it calls itself.
     """
-    lengths, with_headline = Counter(), set()
+    lengths, with_headline, headlined = Counter(), set(), set()
     for block in blocks:
         lengths.update(dict.fromkeys(block.elements, len(block.text)))
         if any(element.tag in ("h1", "main") for element in block.elements):
             with_headline.update(takewhile(lambda element: element.tag != "main", block.elements))
+        if block.elements and block.elements[-1].tag == "h1":
+            with_headline.update(block.elements)
+            headlined.update(block.elements[-2:-1])
     half = sum(len(block.text) for block in blocks) / 2
-    frames = {element for element in with_headline if lengths[element] > half and element.tag != "header"}
+    frames = {element for element in with_headline if lengths[element] > half or element.tag == "article"}
 
     placed = []
     for block in blocks:
-        path, in_content = [], False
+        path, in_content, by_headline = [], False, False
         for element in block.elements:
-            if element not in frames and _is_furniture(element, in_content):
+            if (element not in frames or element.tag == "header") and _is_furniture(element, in_content):
                 break
-            in_content = in_content or element.tag in _CONTENT_TAGS or bool(element.names & _CONTENT_NAMES)
-            path.append(_Step(element.step, element.tag, in_content))
+            in_content |= element.tag in _CONTENT_TAGS or bool(element.names & _CONTENT_NAMES)
+            by_headline |= element in headlined
+            path.append(_Step(element.step, element.tag, _ANNOUNCED**in_content * _HEADLINED**by_headline))
         else:
             placed.append((tuple(path), block))
     return placed
@@ -129,16 +135,19 @@ def _fused_score(path: Path, blocks: list[Block]) -> float:
     marks = sum(len(_PUNCTUATION.findall(block.text)) for block in blocks)
     containers = len({block.elements[-2:-1] for block in blocks})
     fused = (length / containers) * (length / len(blocks)) * (1 + marks / containers) * (1 + marks / len(blocks))
-    return fused**0.25 * (1 if path and path[-1].is_content else _UNANNOUNCED)
+    return fused**0.25 * (path[-1].weight if path else 1)
 
 
 def _kinship(source: Path, target: Path) -> float:
     """The share of its score that a path lends to another, by the way from its container to the other's leaf."""
     container = source[:-1]
     shared = _shared_steps(container, target)
-    outwards = sum(step.tag in ("div", "article", "main", "td") for step in container[shared:])
-    inwards = sum(step.tag == "div" for step in (*target[shared:], *target[shared:][-1:]))
-    return _OUTWARDS**outwards * _INWARDS**inwards * (1 if shared or not inwards else _OUTWARDS)
+    across = _ACROSS_ARTICLE if any(step.tag == "article" for step in container[:shared]) else _ACROSS_PAGE
+    left = sum(step.tag in ("div", "article", "main", "td") for step in container[shared:])
+    entered = sum(step.tag == "div" for step in target[shared:])
+    is_bare = len(target) > shared and target[-1].tag == "div"
+    # The page itself is no container: a `div` beside the source's leaves is another part of it.
+    return across ** (left or bool(entered and not shared)) * _INTO_WRAPPER**entered * _BARE_TEXT**is_bare
 
 
 def _is_heading_of(path: Path, follower: Path) -> bool:
