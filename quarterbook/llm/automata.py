@@ -64,7 +64,8 @@ def infer_automaton(examples: Iterable[bytes], significance: float = 0.01) -> Au
 def markov_chain(pair_counts: np.ndarray) -> Automaton:
     """The automaton whose state is the last symbol, from counts by (symbol, next symbol). `END` also starts a word."""
     counts = pair_counts + 1 / _PRIOR_WEIGHT
-    return Automaton(np.log(counts / counts.sum(axis=1, keepdims=True)).tolist(), [list(range(SYMBOLS))] * SYMBOLS)
+    probabilities = (1 - _UNSEEN_SHARE) * counts / counts.sum(axis=1, keepdims=True) + _UNSEEN_SHARE / SYMBOLS
+    return Automaton(np.log(probabilities).tolist(), [list(range(SYMBOLS))] * SYMBOLS)
 
 
 def _prefix_tree(examples: Iterable[bytes]) -> _State:

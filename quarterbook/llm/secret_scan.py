@@ -1,8 +1,10 @@
 """Finding credentials: by fixed rules, and by how well any other token fits a format inferred from examples.
 
-The texts are read once, where they lie. Everything after that works on the few candidates that they hold.
+The texts are read where they lie, for their candidates and for what their words ordinarily look like. Everything
+after that works on the few candidates.
 """
 
+import math
 import re
 from collections.abc import Iterator
 from itertools import groupby
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from quarterbook.core.keyed import keep_first
 from quarterbook.core.storage import materialize, materialized
 from quarterbook.llm.automata import END, SYMBOLS, Automaton, infer_automaton, markov_chain
-from quarterbook.llm.texts import utf8_bytes
+from quarterbook.llm.texts import in_portions, ranges, utf8_bytes
 
 # Each rule's pattern and the least length of its `value`, in the order in which findings at one place are listed.
 RULES = {
@@ -25,7 +27,9 @@ RULES = {
 }
 INFERRED = "inferred"
 
-_TOKEN = r"[A-Za-z0-9+/_-]{16,}"
+_TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
+_SHORTEST_CANDIDATE = 16
+_TOKEN = f"{_TOKEN_CHARACTER}{{{_SHORTEST_CANDIDATE},}}"
 _SPAN = "kind: string, start: bigint, end: bigint"
 
 
@@ -40,7 +44,7 @@ def scan_secrets(
 
     Every leftmost, non-overlapping match of each of the `RULES` is a finding; `start` and `end` (exclusive) count
     code points. Any other token of 16 characters or more is one of kind 'inferred' if its `score` reaches the
-    threshold. That is its log likelihood under the best `format` less that under the corpus's own tokens.
+    threshold. That is its log likelihood under the best `format` less that as a word of the corpus or as noise.
 
     Formats are inferred from the rules' matches and from the labelled `credentials` (`format`, `value`), using at
     most `examples_per_format` ASCII values of up to `longest_example` characters. Of formats that tie, the last by
@@ -52,17 +56,13 @@ def scan_secrets(
         if credentials is not None:
             examples = examples.union(credentials.select("format", "value"))
         formats = infer_formats(examples, examples_per_format, longest_example)
-        background = _background(candidates.where(F.col("kind") == INFERRED))
-
-        def judge(value: str) -> dict:
-            word = value.encode()
-            likelihood, name = max(((model.log_likelihood(word), name) for name, model in formats.items()), default=(0, None))
-            return {"format": name, "score": likelihood - background.log_likelihood(word) if formats else None}
+        background = _background(docs)
 
         @F.arrow_udf("array<struct<format: string, score: double>>")
         def judge_all(values: pa.Array) -> pa.Array:
             verdicts = pa.list_(pa.struct({"format": pa.string(), "score": pa.float64()}))
-            return pa.array([list(map(judge, some)) for some in values.to_pylist()], verdicts)
+            judged = [[_judge(value.encode(), formats, background) for value in some] for some in values.to_pylist()]
+            return pa.array(judged, verdicts)
 
         judged = F.zip_with(
             "candidates",
@@ -106,19 +106,33 @@ def _candidates_in(text: str) -> list[tuple[str, int, int, str]]:
     return sorted([*found, *((INFERRED, *match.span(), match[0]) for match in tokens)], key=lambda span: span[1])
 
 
-def _background(tokens: DataFrame) -> Automaton:
-    """What long tokens ordinarily look like, from the character pairs of all that no rule matched."""
+def _judge(word: bytes, formats: dict[str, Automaton], background: Automaton) -> tuple[str | None, float | None]:
+    if not formats:
+        return None, None
+    likelihood, name = max((automaton.log_likelihood(word), name) for name, automaton in formats.items())
+    return name, likelihood - max(background.log_likelihood(word), -(len(word) + 1) * math.log(SYMBOLS))
+
+
+def _background(docs: DataFrame) -> Automaton:
+    """What words look like, from the character pairs in all tokens that are too short to be candidates."""
+    symbol_of = bytes(byte if re.match(_TOKEN_CHARACTER, chr(byte)) else END for byte in range(256))
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SYMBOLS**2, np.int64)
-        for batch in batches:
-            data, offsets = utf8_bytes(batch["value"])
-            symbols = np.insert(data, offsets, END).astype(np.int32)
-            counts += np.bincount(symbols[:-1] * SYMBOLS + symbols[1:], minlength=len(counts))
+        for portion in in_portions(batches):
+            data, offsets = utf8_bytes(portion["text"])
+            symbols = np.frombuffer(bytearray(np.insert(data, offsets, END)).translate(symbol_of), np.uint8)
+            ends = np.flatnonzero(symbols == END)
+            is_candidate = np.diff(ends) > _SHORTEST_CANDIDATE
+            symbols[ranges(ends[:-1][is_candidate], np.diff(ends)[is_candidate])] = END
+            counts += np.bincount(symbols[:-1] * np.uint16(SYMBOLS) + symbols[1:], minlength=len(counts))
         yield pa.record_batch({"pair": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    pairs = tokens.select("value").mapInArrow(count_pairs, "pair bigint, count bigint")
+    pairs = docs.select("text").mapInArrow(count_pairs, "pair bigint, count bigint")
     counts = np.zeros((SYMBOLS, SYMBOLS))
     for pair, count in pairs.groupBy("pair").sum("count").collect():
         counts.flat[pair] = count
+    # Candidates are longer than words and need not begin like them, so neither may speak against being one.
+    counts[END] = counts[:, END] = 0
+    counts[:, END] = counts.sum(axis=1) / _SHORTEST_CANDIDATE
     return markov_chain(counts)
