@@ -12,7 +12,10 @@ import numpy as np
 
 # How many documents of each label the prior firing rates are worth, and the prior share of positive documents.
 _PRIOR_DOCUMENTS, _PRIOR_SHARE = 10, 0.1
-_ITERATIONS = 30
+_ITERATIONS = 60
+
+# Weaker dependencies are left out. Without labels, they could explain away the very agreement that reveals the label.
+_LEAST_CORRELATION = 0.25
 
 
 @dataclass(frozen=True)
@@ -54,7 +57,9 @@ class LabelModel:
         return sigmoid(log_odds)
 
 
-def fit_label_model(patterns: np.ndarray, unlabelled: np.ndarray, labelled: np.ndarray, priors: np.ndarray) -> LabelModel:
+def fit_label_model(
+    patterns: np.ndarray, unlabelled: np.ndarray, labelled: np.ndarray, priors: np.ndarray
+) -> LabelModel:
     """Fit to boolean `patterns` by (pattern, voter), given how many documents without a label have each.
 
     `labelled` counts, by (label, pattern), documents whose label is known; there need not be any. Together they
@@ -69,8 +74,8 @@ def fit_label_model(patterns: np.ndarray, unlabelled: np.ndarray, labelled: np.n
     if labelled.any():
         unlabelled = unlabelled * min(1, labelled.sum() / max(unlabelled.sum(), 1))
 
-    prior_shares = np.array([1 - _PRIOR_SHARE, _PRIOR_SHARE])
-    model = LabelModel(prior_shares, np.arange(priors.shape[1]), independent)
+    prior_shares, voters = np.array([1 - _PRIOR_SHARE, _PRIOR_SHARE]), np.arange(priors.shape[1])
+    model = LabelModel(prior_shares, voters, independent)
     for _ in range(_ITERATIONS):
         positive = model.posterior(patterns)
         masses = labelled + unlabelled * np.stack([1 - positive, positive])
@@ -79,6 +84,8 @@ def fit_label_model(patterns: np.ndarray, unlabelled: np.ndarray, labelled: np.n
         pairs = (seen + _PRIOR_DOCUMENTS * independent) / (totals + _PRIOR_DOCUMENTS).reshape(2, 1, 1, 1, 1)
         shares = (totals + _PRIOR_DOCUMENTS * prior_shares) / (totals.sum() + _PRIOR_DOCUMENTS)
         model = LabelModel(shares, _dependency_tree(shares, pairs), pairs)
+        is_weak = np.abs(model.correlations[voters, model.parents]) < _LEAST_CORRELATION
+        model.parents[is_weak] = voters[is_weak]
     return model
 
 

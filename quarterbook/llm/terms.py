@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from quarterbook.llm.texts import ALPHANUMERIC, in_portions, owners, split_words, to_offsets
 
-STEM_LENGTHS = (4, 6)
+STEM_LENGTHS = (3, 4, 5, 7)
 
 # Labels are summed in thousandths. Integer sums do not depend on the order in which tasks finish.
 _LABEL_SCALE = 1000
 _LEAST_PRECISION = 0.6
+_MOST_MENTIONS = 4
 
 
 @dataclass(frozen=True)
@@ -54,26 +55,30 @@ def telling_terms(examples: DataFrame, limit: int) -> list[str]:
     """The terms that mark a high `label` (0 to 1) among the examples' `text`s, the best-proven first.
 
     A term's evidence is the log likelihood ratio of its own rate of labels against the overall rate. It must
-    exceed what the best of so many examples' terms would show by chance.
+    exceed what the best of so many examples' terms would show by chance. In that rate, a text that repeats the term
+    weighs up to four times as much as one with a stray mention.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in in_portions(batches):
             found, vocabulary = count_terms(portion["text"])
-            labels = np.bincount(found.terms, portion["label"].to_numpy()[found.texts]).astype(np.int64)
-            yield pa.record_batch({"term": vocabulary, "texts": np.bincount(found.terms), "labels": labels})
+            mentions = np.minimum(found.counts, _MOST_MENTIONS)
+            weights = None, mentions, mentions * portion["label"].to_numpy()[found.texts]
+            sums = (np.bincount(found.terms, weight).astype(np.int64) for weight in weights)
+            yield pa.record_batch([vocabulary, *sums], ["term", "texts", "mentions", "labels"])
 
     scaled = examples.select("text", F.round(F.col("label") * _LABEL_SCALE).cast("long").alias("label"))
     count, total = scaled.agg(F.count("*"), F.sum("label")).first()
     if not total or total == count * _LABEL_SCALE:
         return []
     overall = total / count / _LABEL_SCALE
-    tallies = scaled.mapInArrow(tally, "term string, texts bigint, labels bigint").groupBy("term")
-    rate = (F.sum("labels") / _LABEL_SCALE + overall / 2) / (F.sum("texts") + 1 / 2)
+    tallies = scaled.mapInArrow(tally, "term string, texts bigint, mentions bigint, labels bigint").groupBy("term")
+    rate = (F.sum("labels") / _LABEL_SCALE + overall / 2) / (F.sum("mentions") + 1 / 2)
     evidence = F.sum("texts") * (rate * F.log(rate / overall) + (1 - rate) * F.log((1 - rate) / (1 - overall)))
     terms = tallies.agg(rate.alias("rate"), evidence.alias("evidence"))
     telling = terms.where((F.col("rate") > max(overall, _LEAST_PRECISION)) & (F.col("evidence") > np.log(count + 100)))
-    return [row["term"] for row in telling.orderBy(F.desc("evidence"), "term").limit(limit).collect()]
+    narrowest_first = F.col("term").endswith("*"), F.desc(F.length("term")), "term"
+    return [row["term"] for row in telling.orderBy(F.desc("evidence"), *narrowest_first).limit(limit).collect()]
 
 
 def term_matrix(examples: DataFrame, vocabulary: Sequence[str]) -> tuple[TermCounts, np.ndarray]:

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.core.storage import materialized
-from quarterbook.llm.label_model import LabelModel, fit_label_model, sigmoid
-from quarterbook.llm.terms import TermCounts, count_terms, telling_terms, term_matrix
+from quarterbook.llm.label_model import LabelModel, fit_label_model
+from quarterbook.llm.term_classifier import TermClassifier
+from quarterbook.llm.terms import telling_terms, term_matrix
 from quarterbook.llm.texts import portions, to_offsets
 from quarterbook.llm.toxicity_voters import VOTERS, Voter, cast_votes, mined_voters
 
@@ -24,19 +25,12 @@ THRESHOLD = 0.5
 # Bounds the different patterns of votes, which are collected.
 MOST_VOTERS = 20
 
-_RIDGE = 0.02
-_DESCENT_STEPS = 600
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic regression, with `weights` for the presence of each term, for log length, and a constant.
-
-    The voters and their label model are kept for inspection; scoring does not use them.
-    """
+    """The classifier that scores texts and, for inspection only, the voters and the label model that taught it."""
 
-    terms: Sequence[str]
-    weights: np.ndarray
+    classifier: TermClassifier
     voters: Sequence[Voter]
     label_model: LabelModel
 
@@ -58,7 +52,7 @@ def train_toxicity_model(
     known = docs.select("doc_id", F.lit(0).alias("toxic")).limit(0) if labels is None else labels
     known = known.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("label"))
     with materialized(_sample(docs, known.join(docs, "doc_id", "left_semi"), sample_size)) as examples:
-        voters = (*voters, *mined_voters(_mine_lexicon(examples, vocabulary_size)))
+        voters = (*voters, *mined_voters(_mine_lexicon(examples, _terms_of(voters), vocabulary_size)))
     if len(voters) > MOST_VOTERS:
         raise ValueError(f"There may be {MOST_VOTERS} voters, the mined ones included, not {len(voters)}.")
 
@@ -70,13 +64,13 @@ def train_toxicity_model(
         votes = codes[:, None] >> np.arange(len(voters)) & 1 == 1
         priors = np.array([voter.prior for voter in voters]).T
         label_model = fit_label_model(votes, unlabelled, np.array(labelled), priors)
-        posteriors = docs.sparkSession.createDataFrame(pa.table({"votes": codes, "label": label_model.posterior(votes)}))
+        by_pattern = pa.table({"votes": codes, "label": label_model.posterior(votes)})
+        posteriors = docs.sparkSession.createDataFrame(by_pattern)
         soft_labels = voted.join(F.broadcast(posteriors), "votes").select("doc_id", "label")
 
         with materialized(_sample(docs, soft_labels, sample_size)) as examples:
-            terms = sorted({*telling_terms(examples, vocabulary_size), *(term for voter in voters for term in voter.terms)})
-            weights = _fit_logistic(*term_matrix(examples, terms), len(terms))
-    return ToxicityModel(terms, weights, voters, label_model)
+            terms = sorted(_terms_of(voters).union(telling_terms(examples, vocabulary_size)))
+            return ToxicityModel(TermClassifier.fit(terms, *term_matrix(examples, terms)), voters, label_model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -84,22 +78,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A text that is null or has no words scores 0. Equal texts have equal scores. Nothing is shuffled.
     """
-    scored = docs.withColumn("score", _score(model))
+    scored = docs.withColumn("score", _score(model.classifier))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows that `score_toxicity` does not predict to be toxic, unchanged."""
-    return docs.where(_score(model) < THRESHOLD)
+    return docs.where(_score(model.classifier) < THRESHOLD)
 
 
-def _score(model: ToxicityModel) -> Column:
-    terms, weights = model.terms, model.weights
-
+def _score(classifier: TermClassifier) -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        counted = (count_terms(texts[part], terms)[0] for part in portions(texts))
-        return pa.array(np.concatenate([sigmoid(_margins(some, weights)) * (some.word_counts > 0) for some in counted]))
+        return pa.array(np.concatenate([classifier.scores(texts[part]) for part in portions(texts)]))
 
     return score(F.make_valid_utf8("text"))
 
@@ -121,8 +112,12 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     return docs.join(F.broadcast(chosen), "doc_id").distinct().select("text", "label")
 
 
-def _mine_lexicon(examples: DataFrame, limit: int) -> list[str]:
-    """The telling terms that each explain at least two toxic examples which no better term does.
+def _terms_of(voters: Sequence[Voter]) -> set[str]:
+    return {term for voter in voters for term in voter.terms}
+
+
+def _mine_lexicon(examples: DataFrame, suspected: set[str], limit: int) -> list[str]:
+    """The telling terms that were suspected already, or that explain two toxic examples which no better term does.
 
     That leaves out the innocent words of a toxic text with many copies.
     """
@@ -130,32 +125,11 @@ def _mine_lexicon(examples: DataFrame, limit: int) -> list[str]:
     found, labels = term_matrix(examples, candidates)
     cuts = to_offsets(np.bincount(found.terms, minlength=len(candidates)))[1:]
     lexicon, explained = [], np.zeros(len(labels), bool)
-    for term, texts in zip(candidates, np.split(found.texts[found.terms.argsort()], cuts)):
-        news = labels[texts[~explained[texts]]]
-        if news.sum() >= max(2, len(news) / 2):
+    for term, cells in zip(candidates, np.split(found.terms.argsort(), cuts)):
+        cells = cells[~explained[found.texts[cells]]]
+        texts = found.texts[cells]
+        explains = labels[texts].sum() >= 2 and np.average(labels[texts], weights=found.counts[cells]) >= 0.5
+        if explains or term in suspected:
             lexicon.append(term)
             explained[texts] = True
     return lexicon
-
-
-def _margins(found: TermCounts, weights: np.ndarray) -> np.ndarray:
-    return found.per_text(weights[found.terms]) + weights[-2] * _length_feature(found) + weights[-1]
-
-
-def _length_feature(found: TermCounts) -> np.ndarray:
-    """Lets a long text hold a stray term. It is 0 for a text of ordinary length."""
-    return np.log(np.maximum(found.word_counts, 256) / 256)
-
-
-def _fit_logistic(found: TermCounts, labels: np.ndarray, term_count: int) -> np.ndarray:
-    """Minimise cross-entropy against soft labels, plus a ridge penalty, by Adagrad over the whole sample."""
-    weights, squares = np.zeros(term_count + 2), np.full(term_count + 2, 1.0)
-    weights[-1] = np.log((labels.sum() + 1) / ((1 - labels).sum() + 9))
-    lengths = _length_feature(found)
-    for _ in range(_DESCENT_STEPS):
-        errors = sigmoid(_margins(found, weights)) - labels
-        by_term = np.bincount(found.terms, errors[found.texts], term_count) + _RIDGE * weights[:-2]
-        gradient = np.append(by_term, [(errors * lengths).sum(), errors.sum()])
-        squares += gradient**2
-        weights -= gradient / np.sqrt(squares)
-    return weights

@@ -32,13 +32,14 @@ _INSULTS = (
 _CONTEMPT = "brainless disgusting dumb garbage idiotic pathetic repulsive stupid trash vile worthless".split()
 _PROFANITY = "bitch bullshit crap damn fuck* goddamn piss* shit*".split()
 _COURTESY = "appreciate grateful kindly please regards sorry thank thanks welcome".split()
+_ANY_ABUSE = "|".join(_INSULTS + _CONTEMPT)
 
 VOTERS = (
     Voter("insults", STRONG, _INSULTS),
     Voter("contempt", STRONG, _CONTEMPT),
     Voter("profanity", STRONG, _PROFANITY),
     Voter("courtesy", CONTRARY, _COURTESY),
-    Voter("personal_attack", STRONG, pattern=rf"(?i)\byou(?: are|'re)?(?: \w+)? (?:{'|'.join(_INSULTS + _CONTEMPT)})\b"),
+    Voter("personal_attack", STRONG, pattern=rf"(?i)\byou(?: are|'re)?(?: \w+)? (?:{_ANY_ABUSE})\b"),
     Voter("threat", STRONG, pattern=r"(?i)\b(?:(?:kill|hurt|destroy) (?:you|yourself)|(?:go|should) die)\b"),
     Voter("dismissal", STRONG, pattern=r"(?i)\b(?:shut up|get lost|go to hell|nobody likes you|i hate you)\b"),
     Voter("masked_word", WEAK, pattern=r"\b[A-Za-z]{1,3}[*#@$]{1,4}[A-Za-z]{1,4}\b"),
