@@ -17,9 +17,9 @@ from quarterbook.core.keyed import lookup
 from quarterbook.core.storage import materialize, materialize_together
 from quarterbook.functions.money import sum_cents
 from quarterbook.functions.periods import quarter_index
-from quarterbook.models.profiles import ProfileSpace, square_roots, squared_distance, weighted_lines
+from quarterbook.models.profiles import shares, spending, squared_distance
 from quarterbook.operators.consolidation import accepted_operators
-from quarterbook.operators.ledger import FILING, PERIOD, with_period
+from quarterbook.operators.ledger import FILING, PERIOD, per_filing
 
 SIGNALS = ("history", "mix", "peer")
 
@@ -31,30 +31,33 @@ _MIN_DEVIATION = {"history": 0.05, "mix": 0.02, "peer": 0.5}
 
 def score_filings(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Each detail row's three scores, their Euclidean norm as `score`, and the largest as `main_signal`."""
-    weighted = weighted_lines(lines)
-    space = ProfileSpace.of(weighted)
-    profiles = space.profiles(weighted, FILING, amount=sum_cents("cents"))
-    filings = with_period(profiles).select(
-        *FILING,
-        *PERIOD,
-        "amount",
+    spent = spending(lines, FILING, sum_cents("cents").alias("amount"))
+    roots = materialize(shares(spent, FILING).select(*FILING, "group", F.sqrt("share").alias("root")))
+    # An operator's usual mix is the mean of its filings' roots. Dividing these sums comes later.
+    sums = roots.groupBy("operator_id", "group").agg(F.sum("root").alias("sum"))
+    products = lookup(roots, sums, ["operator_id", "group"]).selectExpr(*FILING, "root * sum AS product")
+    parts = spent.select(*FILING, "amount").unionByName(products, allowMissingColumns=True)
+    derived = {
         # Irregular periods have too few filings each, and form one group with a null index.
-        quarter_index("year", "quarter").alias("quarter_index"),
+        "quarter_index": quarter_index("year", "quarter"),
         # Like a logarithm, but defined for zero and negative amounts.
-        F.asinh("amount").alias("size"),
-        square_roots("profile").alias("profile"),
-    )
-    habits = filings.groupBy("operator_id").agg(
-        F.percentile_approx("size", 0.5).alias("usual_size"), space.mean("profile").alias("usual_profile")
+        "size": F.asinh("amount"),
+    }
+    filings = materialize(per_filing(parts, amount=F.sum("amount"), product=F.sum("product")).withColumns(derived))
+
+    habits = (
+        filings.groupBy("operator_id")
+        .agg(F.percentile_approx("size", 0.5).alias("usual_size"), F.nullifzero(F.count("product")).alias("profiles"))
+        .join(sums.groupBy("operator_id").agg(F.sum(F.col("sum") ** 2).alias("sum_squared")), "operator_id", "left")
+        .join(accepted_operators(registry).select("operator_id", "modality"), "operator_id")
     )
+    profiles = F.col("profiles")
     signals = {
         "history": F.col("size") - F.col("usual_size"),
-        "mix": F.sqrt(squared_distance("profile", "usual_profile")),
+        "mix": F.sqrt(squared_distance(F.lit(1.0), F.col("product") / profiles, F.col("sum_squared") / profiles**2)),
         "peer": F.col("size"),
     }
-    habits = habits.join(accepted_operators(registry).select("operator_id", "modality"), "operator_id")
-    measured = lookup(filings, habits, ["operator_id"], "inner").withColumns(signals)
-    measured = materialize(measured.drop("profile", "usual_profile"))
+    measured = materialize(lookup(filings, habits, ["operator_id"], "inner").withColumns(signals))
 
     market, peers = ["quarter_index"], ["quarter_index", "modality"]
     of_market, of_peers = materialize_together(

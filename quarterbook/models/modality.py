@@ -1,60 +1,73 @@
 """An operator's modality, inferred from its spending profile.
 
-The model is a Gaussian nearest-centroid classifier. It consists of counts and means alone, so an operator's own
-part can be taken out again exactly: each is classified by a model of all *other* operators, at the cost of
-training one.
+The model is a Gaussian nearest-centroid classifier over the roots of the shares, on which scale small and large
+groups vary about equally and every profile has length 1. It consists of counts and means alone, so an operator's
+own part can be taken out again exactly: each is classified by a model of all *other* operators, at the cost of
+training one. The centroids are a table, so there may be any number of modalities.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.core.keyed import lookup
 from quarterbook.core.storage import materialize
-from quarterbook.models.profiles import ProfileSpace, operator_spending, square_roots, squared_distance
+from quarterbook.models.profiles import shares, spending, squared_distance
 
-# The registry has a handful of real modalities and ever more one-off misspellings, which are not worth predicting.
-MAX_CLASSES = 16
 # The assumed standard deviation, within a modality, of the root of a share.
 SPREAD = 0.05
 # No two profiles are further apart than this, squared.
 _FARTHEST = 2.0
 
+_EXAMPLE = ("operator_id", "modality", "has_profile")
 
-def predict_modalities(lines: DataFrame, operators: DataFrame, max_classes: int = MAX_CLASSES) -> DataFrame:
+
+def predict_modalities(lines: DataFrame, operators: DataFrame) -> DataFrame:
     """The `modality` and the `predicted` one of those operators that have lines.
 
     The prediction is null only if no other of them has a modality.
     """
-    spending = operator_spending(lines)
-    space = ProfileSpace.of(spending)
-    profiles = space.profiles(spending, ["operator_id"]).withColumn("profile", square_roots("profile"))
-    examples = materialize(operators.select("operator_id", "modality").join(profiles, "operator_id"))
-
-    classes = (
-        examples.where(F.col("modality").isNotNull())
-        .groupBy("modality")
-        .agg(F.count("*").alias("size"), F.count("profile").alias("profiles"), space.mean("profile").alias("centre"))
-    )
-    # One class more than is used, since leaving an operator out may move its class below the next one.
-    commonest = classes.orderBy(F.desc("size"), "modality").limit(max_classes + 1)
-    model = commonest.agg(F.collect_list(F.struct(*classes.columns))).scalar()
+    spent = spending(lines, ["operator_id"])
+    profiles = shares(spent, ["operator_id"]).select("operator_id", "group", F.sqrt("share").alias("root"))
+    filers = operators.select("operator_id", "modality").join(spent, "operator_id", "left_semi")
+    roots = filers.join(profiles, "operator_id", "left").withColumn("has_profile", F.col("root").isNotNull())
+    roots = materialize(roots)
+    examples = roots.select(*_EXAMPLE).distinct()
+
+    by_class = roots.dropna().groupBy(F.col("modality").alias("choice"), "group")
+    sums = materialize(by_class.agg(F.sum("root").alias("sum")))
+    sizes = examples.dropna().groupBy(F.col("modality").alias("choice"))
+    sizes = sizes.agg(F.count("*").alias("size"), F.count_if("has_profile").alias("profiles"))
+    lengths = sums.groupBy("choice").agg(F.sum(F.col("sum") ** 2).alias("sum_squared"))
+    classes = materialize(sizes.join(lengths, "choice", "left"))
+
+    meetings = lookup(roots, sums, ["group"], "inner").select(*_EXAMPLE, "choice", F.col("root") * F.col("sum"))
+    strangers = examples.select("*", F.explode(_fallback_choices(classes)).alias("choice"), F.lit(0.0).alias("product"))
+    products = strangers.union(meetings).groupBy(*_EXAMPLE, "choice").agg(F.sum("product").alias("product"))
 
-    by_size = F.sort_array(F.transform("model", _without_own_part))
-    choices = F.filter(F.slice(by_size, 1, max_classes), lambda choice: choice["negated_size"] < 0)
-    best = F.array_min(F.transform(choices, _with_cost))
-    return examples.withColumn("model", model).select("operator_id", "modality", best["modality"].alias("predicted"))
+    own = F.col("modality").eqNullSafe(F.col("choice")).cast("int")
+    distance = F.when(F.col("has_profile"), _distance(F.col("product"), own)).otherwise(_FARTHEST)
+    priced = F.when(F.col("size") > own, F.struct(_cost(distance, F.col("size") - own), "choice"))
+    best = F.min(priced)["choice"].alias("predicted")
+    return lookup(products, classes, ["choice"]).groupBy("operator_id", "modality").agg(best)
+
+
+def _fallback_choices(classes: DataFrame) -> Column:
+    """The classes that can win without sharing a group with the row: its own, and the best two by either distance."""
+    best_two = (
+        classes.orderBy(_cost(distance, F.col("size")), "choice").limit(2).agg(F.collect_list("choice")).scalar()
+        for distance in (_distance(F.lit(0.0), F.lit(0)), F.lit(_FARTHEST))
+    )
+    return F.concat(F.array("modality"), *best_two)
 
 
-def _without_own_part(known: Column) -> Column:
-    """A class's size and its distance from the row's profile, as they would be without the row."""
-    own = F.col("modality").eqNullSafe(known["modality"]).cast("int")
+def _distance(product: Column, own: Column) -> Column:
+    """The squared distance to a class's centre, from the product with its sum, as it would be without the row."""
+    count = F.col("profiles")
+    to_centre = squared_distance(F.lit(1.0), F.try_divide(product, count), F.try_divide("sum_squared", count * count))
     # Taking a point out of a mean of n moves the mean away from it by a factor of n / (n - 1).
-    stretch = F.try_divide(known["profiles"], known["profiles"] - own)
-    distance = F.coalesce(squared_distance("profile", known["centre"]) * stretch * stretch, F.lit(_FARTHEST))
-    negated_size = own - known["size"]
-    return F.struct(negated_size.alias("negated_size"), known["modality"].alias("modality"), distance.alias("distance"))
+    return F.coalesce(to_centre * F.try_divide(count, count - own) ** 2, F.lit(_FARTHEST))
 
 
-def _with_cost(choice: Column) -> Column:
+def _cost(distance: Column, size: Column) -> Column:
     """A class's negative log-posterior, up to a constant."""
-    cost = choice["distance"] / (2 * SPREAD**2) - F.log(-choice["negated_size"])
-    return F.struct(cost.alias("cost"), choice["modality"].alias("modality"))
+    return distance / (2 * SPREAD**2) - F.log(size)

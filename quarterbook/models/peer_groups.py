@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.core.keyed import lookup
+from quarterbook.core.ordering import with_position
 from quarterbook.core.storage import materialize
-from quarterbook.functions.money import ratio
-from quarterbook.models.profiles import ProfileSpace, operator_spending
+from quarterbook.models.profiles import shares, spending, squared_distance
+
+# The first guess works on profiles folded to this many places. The passes that follow use every group by itself.
+GUESS_PLACES = 64
+
+# The passes end when at most this share of the operators is nearer to another cluster's mean than to its own.
+_UNSETTLED_SHARE = 0.005
 
 
 def cluster_operators(lines: DataFrame, clusters: int = 6, seed: int = 7) -> DataFrame:
@@ -16,34 +22,42 @@ def cluster_operators(lines: DataFrame, clusters: int = 6, seed: int = 7) -> Dat
 
     Only lines that carry weight count. Profiles are shares, so an operator's size doesn't matter.
     """
-    spending = operator_spending(lines).dropna().where(F.col("operator_id") != "")
-    profiles = ProfileSpace.of(spending).profiles(spending, ["operator_id"], total=F.sum("weight"))
-    members = _assign(materialize(profiles), clusters, seed).select("operator_id", "total", "cluster")
-    return _with_distance(materialize(members), spending)
-
-
-def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
+    profiles = materialize(shares(spending(lines, ["operator_id"]).where("operator_id != ''"), ["operator_id"]))
+    members = materialize(_first_guess(profiles, clusters, seed))
+    own, nearest = F.get("squared", "cluster"), F.array_min("squared")
+    while True:
+        measured = materialize(_with_distances(members, profiles, clusters))
+        unsettled = own > nearest + 1e-12
+        if (measured.agg(F.avg(unsettled.cast("int"))).first()[0] or 0) <= _UNSETTLED_SHARE:
+            return measured.select("operator_id", "total", "cluster", F.sqrt(own).alias("distance"))
+        moved = F.when(unsettled, F.array_position("squared", nearest).cast("int") - 1).otherwise(F.col("cluster"))
+        members = measured.select("operator_id", moved.alias("cluster"))
+
+
+def _first_guess(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Cluster dense vectors in which the groups, heaviest first, take the places in turn."""
     if profiles.isEmpty():
-        return profiles.withColumn("cluster", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    return KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster").fit(points).transform(points)
-
-
-def _with_distance(members: DataFrame, spending: DataFrame) -> DataFrame:
-    """Measure group by group, so that groups which share a place in the profiles still count apart."""
-    share, centre = F.col("share"), F.col("centre")
-    shares = spending.join(members, "operator_id").withColumn("share", ratio("weight", "total"))
-    # Both broadcasts have one row per cluster.
-    centres = (
-        shares.join(F.broadcast(members.groupBy("cluster").count()), "cluster")
-        .groupBy("cluster", "group")
-        .agg(F.sum(share / F.col("count")).alias("centre"))
-    )
-    lengths = centres.groupBy("cluster").agg(F.sum(centre * centre).alias("centre_squared"))
-    squared = F.max("centre_squared") + F.sum(share * (share - 2 * centre))
-    return (
-        lookup(shares, centres, ["cluster", "group"])
-        .join(F.broadcast(lengths), "cluster")
-        .groupBy(members.columns)
-        .agg(F.sqrt(F.greatest(squared, F.lit(0.0))).alias("distance"))
-    )
+        return profiles.select("operator_id", F.lit(0).alias("cluster"))
+    groups = with_position(profiles.groupBy("group").agg(F.sum("share").alias("mass")), [], [F.desc("mass"), "group"])
+    placed = lookup(profiles, groups.select("group", (F.col("position") % GUESS_PLACES).alias("place")), ["group"])
+    parts = ", ".join(f"sum(if(place = {place}, share, 0))" for place in range(GUESS_PLACES))
+    folded = materialize(placed.groupBy("operator_id").agg(F.expr(f"array({parts})").alias("folded")))
+    points = folded.withColumn("features", array_to_vector(F.col("folded")))
+    model = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster").fit(points)
+    return model.transform(points).select("operator_id", "cluster")
+
+
+def _with_distances(members: DataFrame, profiles: DataFrame, clusters: int) -> DataFrame:
+    """Each member with its `squared` distance to the mean of every cluster; null for an empty cluster."""
+    share, numbers = F.col("share"), range(clusters)
+    sizes = dict(members.groupBy("cluster").count().collect())
+    placed = profiles.join(members, "operator_id")
+    means = [F.sum(share * (F.col("cluster") == number).cast("int")) / sizes.get(number) for number in numbers]
+    centres = materialize(placed.groupBy("group").agg(F.array(means).alias("means")))
+    lengths = centres.agg(*(F.sum(F.col("means")[number] ** 2) for number in numbers)).first()
+    squared = [
+        squared_distance(F.sum(share * share), F.sum(share * F.col("means")[number]), F.lit(lengths[number]))
+        for number in numbers
+    ]
+    by_member = lookup(placed, centres, ["group"]).groupBy("operator_id", "total", "cluster")
+    return by_member.agg(F.array(squared).alias("squared"))

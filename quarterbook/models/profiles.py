@@ -1,75 +1,38 @@
-"""Spending profiles: how expenses are spread over account groups, as an array with one share per group.
+"""Spending profiles: how expenses are spread over account groups, as one row per group that is used.
 
 An account's *group* is its first three characters. Accounts that have no more than those are subtotals, and
-like lines that aren't positive they carry no *weight* in a profile.
+like lines that aren't positive they carry no *weight* in a profile. As rows, profiles may have any number of groups;
+distances come from products of shares, to which the groups that one side lacks add nothing.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.core.keyed import lookup
 from quarterbook.core.storage import materialize
-from quarterbook.functions.money import sum_cents
+from quarterbook.functions.money import ratio, sum_cents
 
 GROUP_LENGTH = 3
-# Expense accounts can begin in 100 ways, and in a few more when they are written with dots or blanks.
-MAX_GROUPS = 256
 
 
-def weighted_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's `group` and its `weight` in cents, or null."""
+def spending(lines: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """The `weight` per key and `group`, as money; either may be null. It is stored, so the lines are read once."""
     group = F.when(F.length("account") > GROUP_LENGTH, F.substring("account", 1, GROUP_LENGTH))
     weight = F.when(F.col("group").isNotNull() & (F.col("cents") > 0), F.col("cents"))
-    return lines.withColumn("group", group).withColumn("weight", weight)
+    weighted = lines.withColumn("group", group).withColumn("weight", weight)
+    return materialize(weighted.groupBy(*keys, "group").agg(sum_cents("weight").alias("weight"), *measures))
 
 
-def operator_spending(lines: DataFrame) -> DataFrame:
-    """Each operator's `weight` per `group`, as money. The small result is stored, so the lines are read once."""
-    return materialize(weighted_lines(lines).groupBy("operator_id", "group").agg(sum_cents("weight").alias("weight")))
+def shares(spent: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `spending` that have a weight, with their key's `total` and their `share` of it."""
+    weighted = spent.where(F.col("weight").isNotNull()).select(*keys, "group", "weight")
+    totals = weighted.groupBy(*keys).agg(F.sum("weight").alias("total"))
+    return lookup(weighted, totals, keys).withColumn("share", ratio("weight", "total"))
 
 
-@dataclass(frozen=True)
-class ProfileSpace:
-    """The groups that have a place in a profile. One last place is shared by any others."""
-
-    groups: tuple[str, ...]
-
-    @classmethod
-    def of(cls, weighted: DataFrame) -> Self:
-        commonest = weighted.groupBy("group").count().orderBy(F.desc("count"), "group").take(MAX_GROUPS)
-        return cls(tuple(sorted(row.group for row in commonest if row.group is not None)))
-
-    def profiles(self, weighted: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
-        """Per key, its `profile`, which is null if none of its rows has a weight, and any other aggregates."""
-        known = F.nullifzero(F.array_position(F.lit(list(self.groups)).cast("array<string>"), F.col("group")))
-        placed = weighted.withColumn("place", F.coalesce(known - 1, F.lit(len(self.groups))))
-        weight = F.col("weight").cast("double")
-        summed = placed.groupBy(*keys).agg(
-            F.sum(weight).alias("weight"),
-            self._per_place("coalesce(sum(if(place = {place}, double(weight), NULL)), 0)").alias("parts"),
-            *(measure.alias(name) for name, measure in measures.items()),
-        )
-        shares = F.transform("parts", lambda part: part / weight)
-        return summed.select(*keys, *measures, F.when(weight > 0, shares).alias("profile"))
-
-    def mean(self, profile: str) -> Column:
-        """Aggregate the profiles that aren't null into their mean."""
-        return F.when(F.count(profile) > 0, self._per_place(f"avg(`{profile}`[{{place}}])"))
-
-    def _per_place(self, template: str) -> Column:
-        """An array of one SQL expression for each '{place}'."""
-        items = (template.format(place=place) for place in range(len(self.groups) + 1))
-        return F.expr(f"array({', '.join(items)})")
-
-
-def square_roots(profile: Column | str) -> Column:
-    """The roots of the shares. On this scale small and large groups vary about equally."""
-    return F.transform(profile, lambda share: F.sqrt(share))
-
-
-def squared_distance(one: Column | str, other: Column | str) -> Column:
-    """The squared Euclidean distance between two profiles."""
-    return F.aggregate(F.zip_with(one, other, lambda a, b: a - b), F.lit(0.0), lambda total, gap: total + gap * gap)
+def squared_distance(one_squared: Column, product: Column, other_squared: Column) -> Column:
+    """The squared Euclidean distance of two profiles, from their squared lengths and their dot product."""
+    squared = one_squared - 2 * product + other_squared
+    return F.when(squared < 0, 0.0).otherwise(squared)

@@ -10,7 +10,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from quarterbook.models.profiles import MAX_GROUPS
 from quarterbook.operators.sketches import amount_quantiles, combine_sketches, estimate_operators
 from quarterbook.plans import estimates, predictions
 from tests.support import brute_force
@@ -129,6 +128,42 @@ def test_two_operators_can_learn_only_from_each_other(spark, tmp_path, modalitie
     assert_same_rows(result, zip("01", modalities, expected))
 
 
+def account(group):
+    return f"4{chr(0x4E00 + group)}11"
+
+
+def test_twenty_equal_modalities_are_all_told_apart(spark, tmp_path):
+    lines = ledger(*(("1T2025/a.csv", str(n), account(n % 20), "5") for n in range(400)))
+    operators = registry(*((str(n), tax_id(n), "NAME", f"kind {n % 20}") for n in range(400)))
+    result = predictions.predict_modality(spark, write_inputs(tmp_path, ledger_lines=lines, registry_rows=operators))
+    assert_same_rows(result, [(str(n), f"kind {n % 20}", f"kind {n % 20}") for n in range(400)])
+
+
+@pytest.mark.parametrize("places", [2, 64])
+def test_peer_groups_follow_money_that_lies_in_rare_groups(spark, tmp_path, monkeypatch, places):
+    monkeypatch.setattr("quarterbook.models.peer_groups.GUESS_PLACES", places)
+    amounts = np.hstack([np.ones((60, 300)), np.random.default_rng(2).dirichlet([0.3] * 5, 60) * 1e6 + 1]).round()
+    cells = np.ndenumerate(amounts)
+    lines = [("1T2025/a.csv", f"{n:02}", account(group), f"{value:.0f}") for (n, group), value in cells]
+    result = predictions.spending_profile_clusters(spark, write_inputs(tmp_path, ledger_lines=ledger(*lines)))
+    clusters = result.toPandas().sort_values("operator_id").cluster.to_numpy()
+    profiles = pd.DataFrame(amounts / amounts.sum(axis=1, keepdims=True))
+    means = profiles.groupby(clusters).mean()
+    assert len(means) >= 5
+    nearest = np.linalg.norm(profiles.values[:, None] - means.values, axis=2).argmin(axis=1)
+    assert (means.index[nearest] == clusters).all()
+
+
+def test_a_shift_between_two_rare_groups_is_an_anomaly(spark, tmp_path):
+    paths = [f"{index % 4 + 1}T{2024 + index // 4}/a.csv" for index in range(8)]
+    lines = [(path, str(n), account(group), "1") for path in paths for n in range(4) for group in range(300)]
+    lines += [(path, "0", account(301 if path == paths[5] else 300), "9000") for path in paths]
+    operators = registry(*((str(n), tax_id(n), "NAME", f"kind {n}") for n in range(4)))
+    data = write_inputs(tmp_path, ledger_lines=ledger(*lines), registry_rows=operators)
+    worst = predictions.filing_anomaly_scores(spark, data).orderBy(F.desc("score")).first()
+    assert (worst.source_file, worst.operator_id, worst.main_signal) == (paths[5], "0", "mix")
+
+
 def test_peer_groups(spark, data_dir):
     lines = pd.DataFrame(expense_lines(data_dir))
     lines = lines[(lines.amount > 0) & (lines.operator_id != "") & (lines.account.str.len() > 3)]
@@ -146,8 +181,8 @@ def test_peer_groups(spark, data_dir):
     assert np.sum(own**2) <= 0.45 * np.sum((profiles - profiles.mean()).values ** 2)
 
 
-def test_distances_are_exact_with_more_groups_than_a_profile_has_places(spark, tmp_path):
-    lines = [("1T2025/a.csv", str(n % 20), f"4{chr(0x4E00 + n)}11", str(n + 1)) for n in range(3 * MAX_GROUPS)]
+def test_distances_are_exact_with_hundreds_of_groups(spark, tmp_path):
+    lines = [("1T2025/a.csv", str(n % 20), f"4{chr(0x4E00 + n)}11", str(n + 1)) for n in range(768)]
     data = write_inputs(tmp_path, ledger_lines=ledger(*lines))
     result = predictions.spending_profile_clusters(spark, data).toPandas()
     profiles = np.array([[int(line[3]) * (line[1] == filer) for line in lines] for filer in result.operator_id])
