@@ -14,22 +14,25 @@ from quarterbook.functions.periods import in_period_folder, is_csv, is_regular,
 from quarterbook.functions.text import digits_only, first_that_applies, substitute
 from quarterbook.operators.ledger import expense_lines, is_expense, per_filing
 
-# One point followed by one or two digits is a decimal point; a thousands mark would have three.
-_DECIMAL_POINT = r"\A\s*+[+-]?[0-9]++\.[0-9]{1,2}\s*+\z"
+# A number's only mark is a decimal point unless it stands where a thousands mark would.
+_LONE_POINT = r"\A\s*+[+-]?+(?![1-9][0-9]{0,2}\.[0-9]{3}\s*+\z)[0-9]*+\.[0-9]++(?:[eE][+-]?[0-9]++)?\s*+\z"
+# An id whose points, if it has any, can all be thousands marks; and the tail that a decimal format adds to an id.
+_WHOLE_NUMBER = r"\A(?:[^.]*+|[^0-9.]*+[0-9]{1,3}(?:\.[0-9]{3})++(?:[^0-9.][^.]*+)?)\z"
+_DECIMAL_TAIL = r"\.0++\s*+\z"
 # The last mention of a quarter in a path's folders, such as '3T2025', '2025_3T' or '2025/3T'.
 _QUARTER, _YEAR = "[1-4][Tt]", "[1-9][0-9]{3}"
 _LAST_MENTION = rf"(?s)\A.*(?<![0-9])({_QUARTER}[-_ /]?{_YEAR}|{_YEAR}[-_ /]?{_QUARTER})(?![0-9])[^/]*+/"
 
 
 def decimal_point_errors(lines: DataFrame) -> DataFrame:
-    """The filings with expense lines such as '1234.56', which are read 10 or 100 times too large.
+    """The filings with expense lines such as '1234.56', '0.125' or '1.5e3', which are read many times too large.
 
-    `likely_amount` is the filing's amount with those lines read as they were meant.
+    `likely_amount` is the filing's amount with those lines read as they were meant. '1.234' is left alone.
     """
     raw, misread = F.col("amount_raw"), F.col("misread")
     meant = F.when(misread, amount_in_cents(substitute(raw, ".", ","))).otherwise(F.col("cents"))
     filings = per_filing(
-        lines.withColumn("misread", raw.rlike(_DECIMAL_POINT)).withColumn("meant", meant),
+        lines.withColumn("misread", raw.rlike(_LONE_POINT)).withColumn("meant", meant),
         misread_lines=F.count_if(misread),
         amount=sum_cents("cents"),
         likely_amount=zero_if_null(sum_cents("meant")),
@@ -71,7 +74,8 @@ def recoverable_ids(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     """The spellings of operator ids that clean to no registered operator, yet can mean only one.
 
     Spreadsheets drop leading zeros ('5711.0' for '005711') and add thousands marks ('123.456', which cleaning cuts
-    to '123'). Both leave the id's numeric value intact.
+    to '123'). Both leave the id's numeric value intact. '123.000' has either reading, so it is reported only if
+    just one operator has the number 123 or 123000.
     """
     raw = F.col("raw_operator_id")
     spellings = (
@@ -79,13 +83,18 @@ def recoverable_ids(ledger: DataFrame, registry: DataFrame) -> DataFrame:
         .groupBy(raw)
         .agg(F.count("*").alias("expense_lines"), sum_cents("cents").alias("amount"))
         .withColumn("operator_id", clean_operator_id(raw))
-        .withColumn("value", F.ltrim(digits_only(F.regexp_replace(raw, r"\.0\s*\z", "")), F.lit("0")))
     )
-    sole_holders = (
+    readings = (
+        lookup(spellings, registry, ["operator_id"], "left_anti")
+        .withColumn("reading", F.explode(F.array_distinct(F.array(raw, F.regexp_replace(raw, _DECIMAL_TAIL, "")))))
+        .where(F.col("reading").rlike(_WHOLE_NUMBER))
+        .withColumn("value", F.ltrim(digits_only("reading"), F.lit("0")))
+    )
+    holders = (
         registry.groupBy(F.ltrim("operator_id", F.lit("0")).alias("value"))
-        .agg(F.min("operator_id").alias("likely_operator_id"), F.count("*").alias("holders"))
-        .where((F.col("holders") == 1) & (F.col("value") != ""))
+        .agg(F.min("operator_id").alias("holder"), F.count("*").alias("holders"))
+        .where(F.col("value") != "")
     )
-    unregistered = lookup(spellings, registry, ["operator_id"], "left_anti")
-    matched = lookup(unregistered, sole_holders, ["value"], "inner")
-    return matched.select(raw, "operator_id", "likely_operator_id", "expense_lines", "amount")
+    fits = lookup(readings, holders, ["value"], "inner").groupBy(spellings.columns)
+    sole = fits.agg(F.min("holder").alias("likely_operator_id"), F.sum("holders").alias("holders")).where("holders = 1")
+    return sole.select(raw, "operator_id", "likely_operator_id", "expense_lines", "amount")

@@ -31,7 +31,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """The sample tables of middle size."""
+    """The sample tables of middle size. Tests that need them are skipped if their folder is not named."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

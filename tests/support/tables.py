@@ -56,6 +56,10 @@ def registry(*rows: tuple) -> list[dict]:
     return [dict(zip(columns, row), row_no=n) for n, row in enumerate(rows, 1)]
 
 
+def change(change_id: int, kind: str, operator_id: str, at: datetime = SOME_TIME, **values: str) -> dict:
+    return {"change_id": change_id, "changed_at": at, "change_kind": kind, "operator_id": operator_id, **values}
+
+
 def files(contents: dict[str, bytes | str | None], landed_at: datetime = SOME_TIME) -> list[dict]:
     return [
         {"source_file": path, "landed_at": landed_at, "payload": body.encode() if isinstance(body, str) else body}
