@@ -6,7 +6,7 @@ merely echo one another are not counted twice. Expectation maximisation learns t
 needs only how often each pattern of votes occurs, which Spark counts over all documents.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -20,10 +20,17 @@ _LEAST_CORRELATION = 0.25
 
 @dataclass(frozen=True)
 class LabelModel:
-    """`shares` by label; each voter's `parents`; and `pairs`, P(vote of i, vote of j) by (label, i, vote, j, vote)."""
+    """A fitted model.
+
+    shares: the probability of each label.
+    parents: the voter that each one depends on; itself if there is none.
+    conditionals: the probability that a voter fires, by (label, voter, its parent's vote).
+    pairs: the joint probability of any two votes, by (label, voter, vote, voter, vote).
+    """
 
     shares: np.ndarray
     parents: np.ndarray
+    conditionals: np.ndarray
     pairs: np.ndarray
 
     @property
@@ -47,14 +54,9 @@ class LabelModel:
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """For boolean votes by (document, voter), the probability of label 1."""
-        votes = votes.astype(np.intp)
-        log_odds = np.full(len(votes), np.log(self.shares[1] / self.shares[0]))
-        for voter, parent in enumerate(self.parents):
-            likelihoods = self.pairs[:, voter, votes[:, voter], parent, votes[:, parent]]
-            if parent != voter:
-                likelihoods /= self.pairs[:, parent, votes[:, parent], parent, votes[:, parent]]
-            log_odds += np.log(likelihoods[1] / likelihoods[0])
-        return sigmoid(log_odds)
+        firing = self.conditionals[:, np.arange(len(self.parents)), votes[:, self.parents].astype(np.intp)]
+        negative, positive = np.log(np.where(votes, firing, 1 - firing)).sum(axis=2) + np.log(self.shares)[:, None]
+        return sigmoid(positive - negative)
 
 
 def fit_label_model(
@@ -75,7 +77,7 @@ def fit_label_model(
         unlabelled = unlabelled * min(1, labelled.sum() / max(unlabelled.sum(), 1))
 
     prior_shares, voters = np.array([1 - _PRIOR_SHARE, _PRIOR_SHARE]), np.arange(priors.shape[1])
-    model = LabelModel(prior_shares, voters, independent)
+    model = LabelModel(prior_shares, voters, priors[..., None].repeat(2, axis=2), independent)
     for _ in range(_ITERATIONS):
         positive = model.posterior(patterns)
         masses = labelled + unlabelled * np.stack([1 - positive, positive])
@@ -83,9 +85,14 @@ def fit_label_model(
         seen = np.stack([outcomes.T * mass @ outcomes for mass in masses]).reshape(independent.shape)
         pairs = (seen + _PRIOR_DOCUMENTS * independent) / (totals + _PRIOR_DOCUMENTS).reshape(2, 1, 1, 1, 1)
         shares = (totals + _PRIOR_DOCUMENTS * prior_shares) / (totals.sum() + _PRIOR_DOCUMENTS)
-        model = LabelModel(shares, _dependency_tree(shares, pairs), pairs)
-        is_weak = np.abs(model.correlations[voters, model.parents]) < _LEAST_CORRELATION
-        model.parents[is_weak] = voters[is_weak]
+        model = replace(model, shares=shares, pairs=pairs)
+
+        parents = _dependency_tree(shares, pairs)
+        parents = np.where(model.correlations[voters, parents] >= _LEAST_CORRELATION, parents, voters)
+        counts = seen[:, voters, :, parents].swapaxes(0, 1)
+        counts[:, parents == voters] = counts[:, parents == voters].sum(axis=3, keepdims=True)
+        fired = counts[:, :, 1] + _PRIOR_DOCUMENTS * priors[..., None]
+        model = replace(model, parents=parents, conditionals=fired / (counts.sum(axis=2) + _PRIOR_DOCUMENTS))
     return model
 
 

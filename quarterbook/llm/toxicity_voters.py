@@ -30,7 +30,7 @@ _INSULTS = (
     "asshole bastard clown cretin dumbass idiot idiots imbecile jerk loser losers moron morons scum scumbag".split()
 )
 _CONTEMPT = "brainless disgusting dumb garbage idiotic pathetic repulsive stupid trash vile worthless".split()
-_PROFANITY = "bitch bullshit crap damn fuck* goddamn piss* shit*".split()
+_PROFANITY = "bitch bullshit crap damn fuck* goddamn pissed shit shithead shitty".split()
 _COURTESY = "appreciate grateful kindly please regards sorry thank thanks welcome".split()
 _ANY_ABUSE = "|".join(_INSULTS + _CONTEMPT)
 

@@ -35,7 +35,7 @@ def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
     model = train_toxicity_model(documents(spark, numbered(texts + [prose(random, 30) for _ in range(400)])))
 
     toxic = ["“GRUMBLEWORT”, they said, and «snollygoster»"]
-    toxic.append(prose(random, 30_000) + " you stupid idiot, pathetic moron")
+    toxic.append(prose(random, 30_000) + " you stupid idiot, pathetic moron" * 700)
     docs = documents(spark, numbered([*toxic, *ODD_TEXTS]) * 2)
     scored = score_toxicity(docs, model)
     assert_same_rows(scored.select("doc_id", "predicted"), [(n, int(n < 2)) for n in range(10)] * 2)
