@@ -30,11 +30,6 @@ def gather(rows: DataFrame, *folder_keys: str) -> DataFrame:
     return rows.hint("rebalance", *folder_keys)
 
 
-def splits_per_core(table: DataFrame) -> float:
-    """How many tasks a plain scan of the table has for each core of the cluster."""
-    return table.rdd.getNumPartitions() / core_count(table.sparkSession)
-
-
 def spread_scan(table: DataFrame, *keys: str) -> DataFrame:
     """`spread` a table that is stored in too few splits to keep half of the cores busy. A large one is not moved."""
-    return spread(table, *keys) if splits_per_core(table) < 0.5 else table
+    return spread(table, *keys) if 2 * table.rdd.getNumPartitions() < core_count(table.sparkSession) else table

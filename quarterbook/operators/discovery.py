@@ -30,8 +30,8 @@ def page_links(pages: DataFrame) -> DataFrame:
     return links.select(F.col("url").alias("page_url"), (F.col("index") + 1).alias("pos"), "link.*")
 
 
-def newest_periods(links: DataFrame, count: int = 3, root_suffix: str = ROOT_SUFFIX) -> DataFrame:
-    """Each portal's `count` newest targets: `root_url`, `period`, `pick_no`, `url` and `is_zip`.
+def newest_periods(links: DataFrame, count: int | None = 3, root_suffix: str = ROOT_SUFFIX) -> DataFrame:
+    """Each portal's `count` newest targets, or all: `root_url`, `period`, `pick_no`, `url` and `is_zip`.
 
     Any entry of a year's page that names the year and has a 'T' is a quarter. Newest means last in text order,
     so where a quarter is offered both ways, its folder wins over its ZIP file.
@@ -54,7 +54,7 @@ def newest_periods(links: DataFrame, count: int = 3, root_suffix: str = ROOT_SUF
     return (
         keep_last(candidates, TARGET, year, href)
         .withColumn("pick_no", F.row_number().over(newest_first))
-        .where(F.col("pick_no") <= count)
+        .where(F.lit(True) if count is None else F.col("pick_no") <= count)
         .select(*TARGET, "pick_no", F.concat("page_url", href).alias("url"), href.rlike(r"(?i)\.zip\z").alias("is_zip"))
     )
 
@@ -76,12 +76,17 @@ def with_landing_folder(targets: DataFrame) -> DataFrame:
     return targets.withColumn("landing_folder", F.concat(portal, "period", F.lit("/")))
 
 
+def with_each_folder(entries: DataFrame, name: str) -> DataFrame:
+    """One row per entry and folder above its `source_file`, at any depth, with that folder under the name."""
+    segments = F.split(F.regexp_replace("source_file", r"/\z", ""), "/")
+    parents = F.slice("segments", 1, F.size("segments") - 1)
+    folders = F.transform(parents, lambda _, depth: F.concat_ws("/", F.slice("segments", 1, depth + 1), F.lit("")))
+    return entries.withColumn("segments", segments).withColumn(name, F.explode(folders)).drop("segments")
+
+
 def occupied_folders(landed: DataFrame) -> DataFrame:
     """Every folder, as `landing_folder`, that has an entry of the listing below it at any depth."""
-    segments = F.split(F.regexp_replace("source_file", r"/\z", ""), "/")
-    folders = F.transform("segments", lambda _, depth: F.array_join(F.slice("segments", 1, depth), "/"))
-    above = landed.select(segments.alias("segments")).select(F.explode(folders).alias("folder"))
-    return above.select(F.concat("folder", F.lit("/")).alias("landing_folder")).distinct()
+    return with_each_folder(landed, "landing_folder").select("landing_folder").distinct()
 
 
 def pending_targets(targets: DataFrame, occupied: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from quarterbook.core.storage import materialize
 from quarterbook.core.tuning import spread_scan
 from quarterbook.operators import discovery
 from quarterbook.sinks.catalog import Catalog
-from quarterbook.sinks.landing import collect_periods, land_registry, land_statements
+from quarterbook.sinks.landing import collect_periods, land_files, recollect_periods
 from quarterbook.sources.archives import unpack_archives
 from quarterbook.sources.inputs import read_input
 
@@ -20,6 +20,7 @@ __all__ = [
     "expand_archives",
     "collect_recent_filings",
     "collection_report",
+    "recollect_restated_quarters",
 ]
 
 
@@ -80,14 +81,32 @@ def collection_report(spark: SparkSession, data_dir: str, output_dir: str | None
     return catalog["reports/collection"].read()
 
 
+def recollect_restated_quarters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Collect again the landed quarters whose archives were restated, and tell whose expenses that changed.
+
+    The next refresh reads the new files in place of the old. A second run replaces nothing and tells the same.
+    """
+    catalog = Catalog(spark, output_dir)
+    land_files(read_input(spark, data_dir, "landed_files"), catalog.landing_area)
+    recollect_periods(*_portal_inputs(spark, data_dir), catalog)
+    return catalog["reports/restated_expenses"].read()
+
+
 def update_landing_area(data_dir: str, catalog: Catalog, count: int = 3) -> None:
     """Land the deliveries, then unpack those of each portal's newest quarters that are still missing."""
-    land_deliveries(data_dir, catalog)
-    pages, downloads = (read_input(catalog.spark, data_dir, name) for name in ("listing_pages", "zip_downloads"))
-    collect_periods(pages, downloads, catalog, count)
+    collect_periods(*_portal_inputs(catalog.spark, data_dir), land_deliveries(data_dir, catalog), catalog, count)
 
 
-def land_deliveries(data_dir: str, catalog: Catalog) -> None:
-    """Write the delivered statement and registry files into their trees, unless they are there already."""
+def land_deliveries(data_dir: str, catalog: Catalog) -> DataFrame:
+    """Write the delivered statement and registry files that their trees lack. Returns the landing area's paths."""
     statements, registry = (read_input(catalog.spark, data_dir, name) for name in ("landed_files", "registry_files"))
-    run_together(catalog.spark, lambda: land_statements(statements, catalog), lambda: land_registry(registry, catalog))
+    landed, _ = run_together(
+        catalog.spark,
+        lambda: land_files(statements, catalog.landing_area),
+        lambda: land_files(registry, catalog.registry_area, replace_empty=True),
+    )
+    return landed
+
+
+def _portal_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_input(spark, data_dir, name) for name in ("listing_pages", "zip_downloads")]

@@ -10,7 +10,7 @@ from quarterbook.operators.arrivals import landed_while
 from quarterbook.operators.intake import file_outcomes, filing_sums, period_files, tally_statements
 from quarterbook.sinks.catalog import Catalog
 from quarterbook.sources.csv_pieces import table_pieces, tree_pieces
-from quarterbook.sources.file_tree import Entry, FileTree
+from quarterbook.sources.file_tree import FileTree
 
 
 def tally_tree(tree: FileTree, listing: DataFrame, catalog: Catalog) -> DataFrame:
@@ -21,10 +21,10 @@ def tally_tree(tree: FileTree, listing: DataFrame, catalog: Catalog) -> DataFram
     """
     table, label = catalog["ingest/statement_tally"], f"release-{__version__}"
     stored = table.read() if table.current_label() == label else table.read_folders()
-    statements, same_file = period_files(listing), list(Entry._fields)
+    statements, same_file = period_files(listing), ["source_file", "size_bytes", "modified_ns"]
     # Every file has a row without an operator.
     unread = statements.join(stored.where(F.col("operator_id").isNull()), same_file, "left_anti")
-    fresh = lookup(tally_statements(tree_pieces(tree, unread)), statements, ["source_file"])
+    fresh = lookup(tally_statements(tree_pieces(tree, unread)), statements.select(same_file), ["source_file"])
     table.replace(stored.join(statements, same_file, "left_semi").unionByName(fresh), label)
     return table.read()
 

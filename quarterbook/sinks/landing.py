@@ -1,52 +1,102 @@
-"""Filling the landing area with the files and quarters that are still missing from it."""
+"""Filling the landing area with the files and quarters that are still missing from it, or that were restated."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.core.storage import materialize
+from quarterbook.core.keyed import keep_first
+from quarterbook.core.storage import materialize, materialize_together
 from quarterbook.core.tuning import spread_scan
 from quarterbook.functions.text import first_that_applies
+from quarterbook.operators import discovery, restatements
 from quarterbook.operators.arrivals import landed_while
-from quarterbook.operators.discovery import newest_periods, page_links, with_archive_url, with_landing_folder
+from quarterbook.operators.intake import filing_sums, period_files, tally_statements
 from quarterbook.sinks.catalog import Catalog
-from quarterbook.sources.archives import unpack_archives
+from quarterbook.sources.archives import inspect_archives, unpack_archives
+from quarterbook.sources.csv_pieces import tree_pieces
+from quarterbook.sources.file_tree import FileTree, present_files
 
 
-def land_statements(files: DataFrame, catalog: Catalog) -> None:
-    """Write the delivered statement files that the landing area lacks.
+def land_files(files: DataFrame, tree: FileTree, replace_empty: bool = False) -> DataFrame:
+    """Write each delivered file that has not landed, or has landed empty, and return the paths that the tree has.
 
-    They are found by their paths alone, so the bytes of long-landed files are not even fetched.
+    What is missing follows from one listing and the delivered paths, so only those payloads are handed on.
     """
-    area = catalog.landing_area
-    if area.access().exists(""):
-        files = files.where(landed_while(files.drop("payload").where(~area.holds(F.col("source_file")))))
-    area.land(spread_scan(files, "source_file"))
+    paths = files.select("source_file")
+    if not tree.exists():
+        tree.write(spread_scan(files, "source_file"))
+        return paths
+    entries = materialize(tree.entries())
+    is_missing, is_folder = F.col("location").isNull(), F.col("source_file").endswith("/")
+    compared = files.select("source_file", "landed_at").join(entries, "source_file", "left")
+    wanted = materialize(compared.where(is_missing | (F.expr("size_bytes = 0 AND NOT replaced") & replace_empty)))
+    payloads = files.where(landed_while(wanted.where(~is_folder))).select("source_file", "payload")
+    offered = payloads.join(wanted.where(~is_folder), "source_file").where(is_missing | (F.length("payload") > 0))
+    tree.write(offered.unionByName(wanted.where(is_folder), allowMissingColumns=True))
+    return paths.union(entries.select("source_file"))
 
 
-def land_registry(files: DataFrame, catalog: Catalog) -> None:
-    """Write each delivered registry file unless a non-empty copy is there."""
-    catalog.registry_area.land(spread_scan(files, "source_file"))
-
-
-def collect_periods(pages: DataFrame, downloads: DataFrame, catalog: Catalog, count: int = 3) -> None:
-    """Unpack each portal's `count` newest quarters into the landing area, except those that have landed.
+def collect_periods(
+    pages: DataFrame, downloads: DataFrame, landed: DataFrame, catalog: Catalog, count: int = 3
+) -> None:
+    """Unpack each portal's `count` newest quarters into the landing area, except those with a `landed` path.
 
     `reports/collection` gets the outcome of every quarter that was due: 'collected', 'no_archive',
     'not_downloaded', 'failed', 'corrupt' or 'empty'. A quarter that was left half unpacked is due again.
     """
-    links = page_links(pages)
-    targets = with_landing_folder(with_archive_url(newest_periods(links, count), links))
-    # Stored first, because unpacking changes the answer.
-    due = materialize(targets.where(~catalog.landing_area.is_occupied(F.col("landing_folder"))).drop("url"))
-    due = due.withColumns({"url": F.col("archive_url"), "folder": F.col("landing_folder")})
-
+    due = materialize(discovery.pending_targets(_targets(pages, count), discovery.occupied_folders(landed)))
     members = materialize(unpack_archives(downloads.join(due, "url"), catalog.landing_area))
-    unpacked = members.where(F.col("outcome") != "unsafe").select("folder", "outcome").distinct()
+    catalog["reports/collection"].replace(_with_outcome(due, downloads, members).replace("ok", "collected", "outcome"))
+
+
+def recollect_periods(pages: DataFrame, downloads: DataFrame, catalog: Catalog) -> None:
+    """Replace the folder of every landed quarter whose archive now holds other files.
+
+    `reports/restated_expenses` keeps what each quarter's latest restatement changed. `reports/recollection` gets
+    the outcome of every landed quarter: 'replaced', 'unchanged', or why it has no usable archive. The new files
+    are prepared out of sight and the changes stored before any folder is switched, so a stop loses nothing.
+    """
+    area, changes = catalog.landing_area, catalog["reports/restated_expenses"]
+    entries = materialize(area.entries())
+    landed = materialize(_targets(pages, None).join(discovery.occupied_folders(entries), "landing_folder", "left_semi"))
+    members = materialize(inspect_archives(downloads.join(landed, "url")))
+    offered = _as_files(members)
+    held = restatements.files_under(present_files(entries), offered)
+    restated = materialize(restatements.differing_folders(area.checksums(held), offered))
+
+    chosen = keep_first(landed.join(restated, "folder"), ["folder"], *discovery.TARGET)
+    archives = downloads.join(chosen, "url").withColumn("edition", F.left(F.sha2("payload", 256), F.lit(32)))
+    new_files, old_files = materialize_together(
+        _as_files(unpack_archives(archives, area)), restatements.files_under(held, restated)
+    )
+    old, new = (filing_sums(tally_statements(tree_pieces(area, period_files(some)))) for some in (old_files, new_files))
+    earlier = changes.read().join(chosen, list(discovery.TARGET), "left_anti")
+    changes.replace(earlier.unionByName(restatements.changed_expenses(old, new, chosen)))
+    area.switch_editions(new_files.select("folder", "edition").distinct())
+
+    differing = restated.withColumn("differs", F.lit(True))
+    report = _with_outcome(landed, downloads, members).join(differing, "folder", "left")
+    verdict = first_that_applies({"replaced": F.col("differs"), "unchanged": F.col("outcome") == "ok"})
+    catalog["reports/recollection"].replace(report.withColumn("outcome", F.coalesce(verdict, "outcome")))
+
+
+def _targets(pages: DataFrame, count: int | None) -> DataFrame:
+    """The targets, with their archive as `url` and their landing folder as `folder`."""
+    links = discovery.page_links(pages)
+    targets = discovery.with_landing_folder(discovery.with_archive_url(discovery.newest_periods(links, count), links))
+    return targets.withColumns({"url": F.col("archive_url"), "folder": F.col("landing_folder")})
+
+
+def _as_files(members: DataFrame) -> DataFrame:
+    return members.where(F.col("outcome") == "ok").withColumn("source_file", F.concat("folder", "member"))
+
+
+def _with_outcome(targets: DataFrame, downloads: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the `outcome`: 'ok' if the target's archive has a good member, or else what was wrong."""
+    opened = members.where(F.col("outcome") != "unsafe").select("url", "outcome").distinct()
     answered = downloads.select("url", F.lit(True).alias("answered"))
     missing = {"no_archive": F.col("url").isNull(), "not_downloaded": F.col("answered").isNull()}
-    report = (
-        due.join(answered, "url", "left")
-        .join(unpacked.replace("ok", "collected", "outcome"), "folder", "left")
+    return (
+        targets.join(answered, "url", "left")
+        .join(opened, "url", "left")
         .withColumn("outcome", F.coalesce("outcome", first_that_applies(missing, otherwise="empty")))
     )
-    catalog["reports/collection"].replace(report)

@@ -6,15 +6,17 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from functools import partial
-from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.core.tasks import flat_map_rows
-from quarterbook.sources.file_tree import FileTree, TreeAccess
+from quarterbook.sources.file_tree import FileTree
+from quarterbook.sources.tree_access import TreeAccess
 
 HTTP_OK = 200
 
@@ -32,54 +34,103 @@ _DAMAGE = (
 )
 
 
+class _Damaged(Exception):
+    """The archive is at fault, and not the storage that it is being unpacked to."""
+
+
+class _Content(NamedTuple):
+    size_bytes: int
+    sha256: str
+    location: str | None
+
+
 def unpack_archives(downloads: DataFrame, tree: FileTree) -> DataFrame:
     """Unpack each download (`url`, `http_status`, `payload`) into its `folder` of the tree.
 
     The files are written when the result is computed. It has one row per member, with the outcome 'ok' or
-    'unsafe', or one row with member '' for an archive that is 'failed' or 'corrupt'. Only 'ok' members are
-    written, and only after the whole archive has passed its checksums. A task that is run again writes the
-    same bytes again.
+    'unsafe', or one row with member '' for an archive that is 'failed' or 'corrupt'. Only 'ok' members come into
+    the tree, whatever their names, and only after the whole archive has passed its checksums. A task that is run
+    again writes the same bytes again. A download with an `edition` only prepares that edition of its folder.
     """
+    return _open_archives(downloads, tree.access())
+
+
+def inspect_archives(downloads: DataFrame) -> DataFrame:
+    """The result of `unpack_archives`, without anything being written."""
+    return _open_archives(downloads, None)
+
+
+def _open_archives(downloads: DataFrame, access: TreeAccess | None) -> DataFrame:
     payload = F.when(F.col("http_status") == HTTP_OK, F.col("payload")).alias("payload")
-    schema = "url string, folder string, member string, outcome string, size_bytes bigint, sha256 string"
-    return flat_map_rows(downloads.select("url", "folder", payload), partial(_unpack, tree.access()), schema)
+    edition = F.col("edition") if "edition" in downloads.columns else F.lit(None).cast("string").alias("edition")
+    schema = (
+        "url string, folder string, edition string, member string, outcome string, "
+        "size_bytes bigint, sha256 string, location string"
+    )
+    return flat_map_rows(downloads.select("url", "folder", edition, payload), partial(_unpack, access), schema)
 
 
-def _unpack(access: TreeAccess, url: str, folder: str, payload: bytes | None) -> Iterator[tuple]:
+def _unpack(
+    access: TreeAccess | None, url: str, folder: str, edition: str | None, payload: bytes | None
+) -> list[tuple]:
+    def row(member: str, outcome: str, content: _Content | None = None) -> tuple:
+        return url, folder, edition, member, outcome, *(content or (None, None, None))
+
     if payload is None:
-        yield url, folder, "", "failed", None, None
-        return
+        return [row("", "failed")]
     try:
+        safe, unsafe = _extract(payload, access)
+    except _Damaged:
+        return [row("", "corrupt")]
+    if access and safe:
+        with nullcontext(access.new_edition(folder, edition)) if edition else access.filling(folder) as within:
+            for name, content in safe.items():
+                safe[name] = content._replace(location=access.place(content.location, name, within))
+    return [row(name, "ok", content) for name, content in safe.items()] + [row(name, "unsafe") for name in unsafe]
+
+
+def _extract(payload: bytes, access: TreeAccess | None) -> tuple[dict[str, _Content], set[str]]:
+    """Decompress every entry once. Returns the safe files, which are written to drafts, and the unsafe names."""
+    with _blaming_the_archive():
         archive = zipfile.ZipFile(io.BytesIO(payload))
-        checked = {entry.filename: _size_and_digest(archive, entry) for entry in archive.infolist()}
-        files = {name: facts for name, facts in checked.items() if not name.endswith("/")}
-        safe = {name for name in files if not name.startswith("/") and ".." not in name.split("/")}
-        _require_storable(access, folder, safe)
-    except _DAMAGE:
-        yield url, folder, "", "corrupt", None, None
-        return
-    if safe:
-        with access.filling(folder):
-            for name in safe:
-                with archive.open(name) as content:
-                    access.write(folder + name, content)
-    for name, facts in files.items():
-        yield (url, folder, name, "ok", *facts) if name in safe else (url, folder, name, "unsafe", None, None)
-
-
-def _size_and_digest(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> tuple[int, str]:
-    """Stream through a member, which also verifies its checksum."""
-    with archive.open(entry) as content:
-        digest, size = hashlib.sha256(), 0
-        while chunk := content.read(1 << 20):
-            digest.update(chunk)
-            size += len(chunk)
-    return size, digest.hexdigest()
-
-
-def _require_storable(access: TreeAccess, folder: str, names: Collection[str]) -> None:
-    """Refuse names that no file system can hold, so that an error while writing is always the storage's."""
-    for name in names:
-        parents = accumulate(name.split("/")[:-1], lambda path, segment: f"{path}/{segment}")
-        if not name or not access.can_hold(folder + name) or any(parent in names for parent in parents):
-            raise ValueError(f"The member {name!r} cannot be stored as a file.")
+    files = {entry.filename: entry for entry in archive.infolist() if not entry.filename.endswith("/")}
+    unsafe = {name for name in files if name.startswith("/") or ".." in name.split("/")}
+    safe = {}
+    try:
+        for entry in archive.infolist():
+            if files.get(entry.filename) is entry and entry.filename not in unsafe:
+                safe[entry.filename] = _read(archive, entry, access)
+            else:
+                _read(archive, entry, None)
+    except _Damaged:
+        for content in safe.values() if access else ():
+            access.discard(content.location)
+        raise
+    return safe, unsafe
+
+
+def _read(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, access: TreeAccess | None) -> _Content:
+    """Stream through a member, which verifies its checksum, and into a draft if there is a tree."""
+    digest, size = hashlib.sha256(), 0
+
+    def chunks() -> Iterator[bytes]:
+        nonlocal size
+        with _blaming_the_archive(), archive.open(entry) as content:
+            while chunk := content.read(1 << 20):
+                digest.update(chunk)
+                size += len(chunk)
+                yield chunk
+
+    stream = chunks()
+    draft = access.draft(stream) if access else None
+    for _ in stream:
+        pass
+    return _Content(size, digest.hexdigest(), draft)
+
+
+@contextmanager
+def _blaming_the_archive() -> Iterator[None]:
+    try:
+        yield
+    except _DAMAGE as error:
+        raise _Damaged from error

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.core.tasks import flat_map_rows
-from quarterbook.core.tuning import core_count, splits_per_core, spread
+from quarterbook.core.tuning import core_count, spread
 from quarterbook.functions.csv_text import (
     EMPTY_LINES,
     QUOTED,
@@ -26,14 +26,13 @@ from quarterbook.functions.csv_text import (
     split_runs,
 )
 from quarterbook.sources.csv_files import with_dialect
-from quarterbook.sources.file_tree import FileTree, TreeAccess
+from quarterbook.sources.file_tree import FileTree
+from quarterbook.sources.tree_access import TreeAccess
 
 PIECE_BYTES = 4 << 20
 PIECE_RECORDS = 10_000
 
 _BYTES_PER_TASK = 256 << 20
-# A cell holds at most 2 GB, and a split of a table about 128 MB.
-_SPLITS_PER_LARGEST_CELL = 16
 
 # In these patterns '{0}' stands for the separator.
 _HEADER = f"{EMPTY_LINES}(?:{RECORD})?"
@@ -43,30 +42,23 @@ _CLOSED_RECORD = rf'(?:[^"\n]++|(?<=[^{{0}}\n])"|{QUOTED})*+\n'
 
 
 def table_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES, piece_records: int = PIECE_RECORDS) -> DataFrame:
-    """Cut the payloads above `piece_bytes` in a plain scan of a table of files, and deal out all pieces evenly.
-
-    A table so large that no single cell can hold up the others is returned as it is, without a shuffle.
-    """
-    if splits_per_core(files) > _SPLITS_PER_LARGEST_CELL:
-        return files
-    payload, text, separator, index = (F.col(name) for name in ("payload", "text", "separator", "index"))
-    is_large = F.length(payload) > piece_bytes
-    sized = files.withColumns({"whole": F.when(~is_large, payload), "payload": F.when(is_large, payload)})
-    runs = with_dialect(sized).select(
+    """Cut the payloads above `piece_bytes` and deal their pieces out evenly. All others stay where they are read."""
+    text, separator, index = (F.col(name) for name in ("text", "separator", "index"))
+    is_large = F.coalesce(F.length("payload"), F.lit(0)) > piece_bytes
+    runs = with_dialect(files.where(is_large)).select(
         "source_file",
-        "whole",
         F.concat(first_record(text, separator), F.lit("\r\n")).alias("header"),
         split_runs(text, separator, piece_records).alias("runs"),
     )
     # The runs are decoded text, and the first one has the header among its records already.
-    piece = F.when(index > 0, F.concat("header", "run")).otherwise(F.col("run")).cast("binary")
     pieces = runs.select("*", F.posexplode_outer("runs").alias("index", "run")).select(
         "source_file",
         F.when(index > 0, index * piece_records - 1).otherwise(0).alias("piece_start"),
         F.when(index.isNotNull(), True).alias("is_utf8"),
-        F.coalesce(piece, "whole").alias("payload"),
+        F.when(index > 0, F.concat("header", "run")).otherwise(F.col("run")).cast("binary").alias("payload"),
     )
-    return spread(pieces, "source_file", "piece_start")
+    whole = files.where(~is_large).select("source_file", F.lit(0).alias("piece_start"), "payload")
+    return spread(pieces, "source_file", "piece_start").unionByName(whole, allowMissingColumns=True)
 
 
 def tree_pieces(tree: FileTree, listing: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
@@ -84,6 +76,7 @@ def tree_pieces(tree: FileTree, listing: DataFrame, piece_bytes: int = PIECE_BYT
     tasks = max(core_count(tree.spark), total // _BYTES_PER_TASK)
     pieces = listing.where(size <= piece_bytes).select(
         "source_file",
+        "location",
         F.lit(0).cast("long").alias("start"),
         size.alias("end"),
         F.lit(b"").alias("header"),
@@ -97,14 +90,14 @@ def tree_pieces(tree: FileTree, listing: DataFrame, piece_bytes: int = PIECE_BYT
 
 def _scan_blocks(access: TreeAccess, large_files: DataFrame, block_bytes: int, tasks: int) -> DataFrame:
     blocks = flat_map_rows(
-        spread(large_files.select("source_file", "size_bytes"), "source_file"),
+        spread(large_files.select("source_file", "location", "size_bytes"), "source_file"),
         partial(_list_blocks, access, block_bytes),
-        "source_file string, header binary, separator string, position bigint",
+        "source_file string, location string, header binary, separator string, position bigint",
     )
     return flat_map_rows(
         blocks.repartition(tasks, "source_file", "position"),
         partial(_scan_block, access, block_bytes),
-        "source_file string, header binary, start bigint, end bigint, is_utf8 boolean, "
+        "source_file string, location string, header binary, start bigint, end bigint, is_utf8 boolean, "
         "open_after_closed int, open_after_open int, can_close boolean, next_record bigint",
     )
 
@@ -125,6 +118,7 @@ def _cut(blocks: DataFrame) -> DataFrame:
 
     cuts = blocks.select(
         "source_file",
+        "location",
         F.when(begins_open & closes_later, F.col("next_record")).otherwise(F.col("start")).alias("start"),
         F.max("end").over(whole_file).alias("end"),
         "header",
@@ -133,21 +127,23 @@ def _cut(blocks: DataFrame) -> DataFrame:
     return cuts.dropna(subset="start").withColumn("end", F.coalesce(F.lead("start").over(in_order), "end"))
 
 
-def _list_blocks(access: TreeAccess, block_bytes: int, source_file: str, size_bytes: int) -> Iterator[tuple]:
-    with access.open(source_file) as file:
+def _list_blocks(
+    access: TreeAccess, block_bytes: int, source_file: str, location: str, size_bytes: int
+) -> Iterator[tuple]:
+    with access.open(location) as file:
         first_block = file.read_at(_line_end(file, block_bytes, size_bytes), 0)
     text = first_block.removeprefix(codecs.BOM_UTF8)
     separator = next((known for known in SEPARATORS if _match(SEVERAL_COLUMNS, known, text)), SEPARATORS[0])
     header = first_block[: len(first_block) - len(text) + _match(_HEADER, separator, text).end()] + b"\n"
     for position in range(0, size_bytes, block_bytes):
-        yield source_file, header, separator, position
+        yield source_file, location, header, separator, position
 
 
 def _scan_block(
-    access: TreeAccess, block_bytes: int, source_file: str, header: bytes, separator: str, position: int
+    access: TreeAccess, block_bytes: int, source_file: str, location: str, header: bytes, separator: str, position: int
 ) -> Iterator[tuple]:
     """Describe the lines that follow the line breaks between `position` and the next block."""
-    with access.open(source_file) as file:
+    with access.open(location) as file:
         limit = position + block_bytes
         start = _line_end(file, position, min(limit + 1, file.size())) if position else 0
         if start > limit:
@@ -160,13 +156,13 @@ def _scan_block(
     can_close = _match(QUOTED, separator, from_open) is not None
     open_record = _match(_CLOSED_RECORD, separator, from_open)
     next_record = start + open_record.end() - 1 if open_record else None
-    yield source_file, header, start, end, _is_utf8(text), *ends_open, can_close, next_record
+    yield source_file, location, header, start, end, _is_utf8(text), *ends_open, can_close, next_record
 
 
 def _read_piece(
-    access: TreeAccess, source_file: str, start: int, end: int, header: bytes, is_utf8: bool | None
+    access: TreeAccess, source_file: str, location: str, start: int, end: int, header: bytes, is_utf8: bool | None
 ) -> Iterator[tuple]:
-    with access.open(source_file) as file:
+    with access.open(location) as file:
         records = file.read_at(end - start, start)
     yield source_file, start, is_utf8, header + records if start else records
 

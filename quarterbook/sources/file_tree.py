@@ -5,113 +5,22 @@ listing in one process, and it leaves out empty files and names that begin with
 """
 
 import hashlib
-import io
-import posixpath
-import re
-import shutil
-import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator
 from functools import partial
-from typing import BinaryIO, NamedTuple
 
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.core.storage import SharedPath
+from quarterbook.core.storage import SharedPath, empty_frame
 from quarterbook.core.tasks import flat_map_rows
 from quarterbook.core.tuning import spread
+from quarterbook.sources.tree_access import Entry, TreeAccess
 
-# Names with this prefix are bookkeeping and never show in a listing.
-_HIDDEN = ".quarterbook-"
-_STARTED = f"{_HIDDEN}started"
-_FINISHED = f"{_HIDDEN}finished"
-
-# The usual limits of a file system. A path leaves room for the name of a draft.
-_LONGEST_NAME_BYTES = 255
-_LONGEST_PATH_BYTES = 4_000
+_LISTING = "source_file string, location string, size_bytes bigint, modified_ns bigint, replaced boolean"
 
 # Folders down to this depth are dealt out afresh to all cores; below it a task walks its folders alone.
 _SHARED_LEVELS = 3
 
-# The segments '', '.' and '..' are stored behind a '%', so no path can leave the tree or alias another.
-_SPECIAL_SEGMENT = re.compile(r"(?<![^/])(?=%*\.{0,2}(?![^/]))")
-_ESCAPED_SEGMENT = re.compile(r"(?<![^/])%(?=%*\.{0,2}(?![^/]))")
-
-
-class Entry(NamedTuple):
-    """A row of a listing. A folder has no size, and some file systems tell no time."""
-
-    source_file: str
-    size_bytes: int | None
-    modified_ns: int | None
-
-
-class TreeAccess:
-    """What a task can do to single files of a tree. Paths are relative, and a folder's ends in '/'."""
-
-    def __init__(self, uri: str):
-        self._files, root = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
-        self._root = root.rstrip("/") + "/"
-
-    def open(self, path: str) -> BinaryIO:
-        return self._files.open_input_file(self._locate(path))
-
-    def can_hold(self, path: str) -> bool:
-        """Whether file systems accept such a path at all."""
-        located = self._locate(path).encode()
-        longest_name = max(map(len, located.split(b"/")))
-        return longest_name <= _LONGEST_NAME_BYTES and len(located) <= _LONGEST_PATH_BYTES and b"\0" not in located
-
-    def exists(self, path: str) -> bool:
-        return self._kind(path) != fs.FileType.NotFound
-
-    def is_occupied(self, folder: str) -> bool:
-        return self._kind(folder) == fs.FileType.Directory and bool(self.children(folder))
-
-    def size(self, path: str) -> int | None:
-        """The file's length; None if it is missing."""
-        return self._files.get_file_info(self._locate(path)).size
-
-    def create_folder(self, folder: str) -> None:
-        self._files.create_dir(self._locate(folder))
-
-    def write(self, path: str, content: BinaryIO) -> None:
-        """Write a file that appears whole or not at all."""
-        target = self._locate(path)
-        folder = posixpath.dirname(target)
-        draft = f"{folder}/{_HIDDEN}{uuid.uuid4().hex}"
-        self._files.create_dir(folder)
-        with self._files.open_output_stream(draft, compression=None) as sink:
-            shutil.copyfileobj(content, sink)
-        self._files.move(draft, target)
-
-    @contextmanager
-    def filling(self, folder: str) -> Iterator[None]:
-        """Make the folder look empty until the block ends well, and for good if it never does.
-
-        Markers are only ever added, so retried and duplicate tasks can't undo one another's work,
-        and object stores need no folder rename.
-        """
-        self.write(folder + _STARTED, io.BytesIO())
-        yield
-        self.write(folder + _FINISHED, io.BytesIO())
-
-    def children(self, folder: str) -> list[Entry]:
-        """Everything directly in the folder."""
-        found = self._files.get_file_info(fs.FileSelector(self._locate(folder), allow_not_found=True))
-        names = {entry.base_name for entry in found}
-        if _STARTED in names and _FINISHED not in names:
-            return []
-        return [_describe(folder, entry) for entry in found if not entry.base_name.startswith(_HIDDEN)]
-
-    def _kind(self, path: str) -> fs.FileType:
-        return self._files.get_file_info(self._locate(path)).type if self.can_hold(path) else fs.FileType.NotFound
-
-    def _locate(self, path: str) -> str:
-        return self._root + (_SPECIAL_SEGMENT.sub("%", path.removesuffix("/")) if path else "")
-
 
 class FileTree:
     """The tree as DataFrames, with each file's relative path in `source_file`."""
@@ -123,72 +32,81 @@ class FileTree:
     def access(self) -> TreeAccess:
         return TreeAccess(SharedPath(self.spark, self.path).uri)
 
-    def files(self) -> DataFrame:
-        """Every file's `Entry`."""
+    def exists(self) -> bool:
+        return SharedPath(self.spark, self.path).exists()
+
+    def entries(self) -> DataFrame:
+        """The `Entry` of every file and empty folder that has ever been put into the tree."""
+        if not self.exists():
+            return empty_frame(self.spark, _LISTING)
         access = self.access()
-        schema = "source_file string, size_bytes bigint, modified_ns bigint"
-        entries = self.spark.range(0, 1, 1, 1).selectExpr("''", "bigint(NULL)", "bigint(NULL)").toDF(*Entry._fields)
+        root = self.spark.range(0, 1, 1, 1).selectExpr("''", "''", "bigint(NULL)", "bigint(NULL)", "false")
+        entries = root.toDF(*Entry._fields)
         for _ in range(_SHARED_LEVELS):
-            entries = spread(flat_map_rows(entries, partial(_open_folder, access), schema), "source_file")
-        return flat_map_rows(entries, partial(_walk, access), schema)
+            entries = spread(flat_map_rows(entries, partial(_open_folder, access), _LISTING), "source_file")
+        return flat_map_rows(entries, partial(_walk, access), _LISTING)
 
-    def checksums(self) -> DataFrame:
-        """Every file's `source_file`, `size_bytes` and `sha256`."""
-        files = spread(self.files().drop("modified_ns"), "source_file")
-        schema = "source_file string, size_bytes bigint, sha256 string"
-        return flat_map_rows(files, partial(_checksum, self.access()), schema)
-
-    def is_occupied(self, folder: Column) -> Column:
-        """Whether a folder of the tree holds anything. The rest of the tree is not listed."""
-        return _probe(self.access().is_occupied, folder)
+    def files(self) -> DataFrame:
+        """The `Entry` of every file that the tree holds now."""
+        return present_files(self.entries())
 
-    def holds(self, path: Column) -> Column:
-        """Whether the tree has a file or folder at the path."""
-        return _probe(self.access().exists, path)
+    def checksums(self, files: DataFrame | None = None) -> DataFrame:
+        """The `source_file`, `size_bytes` and `sha256` of the listed files, or of all."""
+        listed = (self.files() if files is None else files).select("source_file", "location", "size_bytes")
+        schema = "source_file string, size_bytes bigint, sha256 string"
+        return flat_map_rows(spread(listed, "source_file"), partial(_checksum, self.access()), schema)
 
-    def land(self, files: DataFrame) -> int:
-        """Write each `payload` to its `source_file` unless a non-empty copy is there; return how many were written.
+    def write(self, files: DataFrame) -> int:
+        """Write each `payload` to its `source_file`, or over its `location` if it has one. Returns how many.
 
         A path ending in '/' makes a folder, and a null payload an empty file.
         """
-        files = files.select("source_file", F.coalesce("payload", F.lit(b"")).alias("payload"))
-        return flat_map_rows(files, partial(_land, self.access()), "source_file string").count()
+        location = F.col("location") if "location" in files.columns else F.lit(None).cast("string")
+        payload = F.coalesce("payload", F.lit(b""))
+        files = files.select("source_file", location.alias("location"), payload.alias("payload"))
+        return flat_map_rows(files, partial(_write, self.access()), "source_file string").count()
 
+    def switch_editions(self, editions: DataFrame) -> None:
+        """Replace the contents of each `folder` by its prepared `edition`."""
+        flat_map_rows(editions.select("folder", "edition"), partial(_switch, self.access()), "folder string").count()
 
-def _describe(folder: str, found: fs.FileInfo) -> Entry:
-    name = _ESCAPED_SEGMENT.sub("", found.base_name)
-    return Entry(folder + name + ("" if found.is_file else "/"), found.size, found.mtime_ns)
 
-
-def _probe(look: Callable[[str], bool], path: Column) -> Column:
-    return F.udf(look, "boolean", useArrow=True).asNondeterministic()(path)
+def present_files(entries: DataFrame) -> DataFrame:
+    """Of a tree's `entries`, the files that it holds now."""
+    return entries.where("size_bytes IS NOT NULL AND NOT replaced")
 
 
 def _open_folder(access: TreeAccess, **row: str | int | None) -> list[Entry]:
     entry = Entry(**row)
-    return access.children(entry.source_file) if entry.size_bytes is None else [entry]
+    return (entry.size_bytes is None and access.children(entry)) or [entry]
 
 
 def _walk(access: TreeAccess, **row: str | int | None) -> Iterator[Entry]:
     waiting = [Entry(**row)]
     while waiting:
         entry = waiting.pop()
-        if entry.size_bytes is None:
-            waiting += access.children(entry.source_file)
+        if entry.size_bytes is None and (children := access.children(entry)):
+            waiting += children
         else:
             yield entry
 
 
-def _checksum(access: TreeAccess, source_file: str, size_bytes: int) -> Iterator[tuple[str, int, str]]:
-    with access.open(source_file) as content:
+def _checksum(access: TreeAccess, source_file: str, location: str, size_bytes: int) -> Iterator[tuple[str, int, str]]:
+    with access.open(location) as content:
         yield source_file, size_bytes, hashlib.file_digest(content, "sha256").hexdigest()
 
 
-def _land(access: TreeAccess, source_file: str, payload: bytes) -> Iterator[tuple[str]]:
-    if source_file.endswith("/") or not source_file:
+def _write(access: TreeAccess, source_file: str, location: str | None, payload: bytes) -> Iterator[tuple[str]]:
+    if source_file.endswith("/"):
         access.create_folder(source_file)
         return
-    size = access.size(source_file)
-    if size is None or (size == 0 and payload):
-        access.write(source_file, io.BytesIO(payload))
-        yield (source_file,)
+    if location:
+        access.move(access.draft([payload]), location)
+    else:
+        access.place(access.draft([payload]), source_file)
+    yield (source_file,)
+
+
+def _switch(access: TreeAccess, folder: str, edition: str) -> Iterator[tuple[str]]:
+    access.switch_edition(folder, edition)
+    yield (folder,)

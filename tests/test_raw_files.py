@@ -1,29 +1,35 @@
 """Folder trees, archives and the reading of large files in pieces. The damaged files are made up for the tests."""
 
-import io
 from pathlib import Path
 from random import Random
 
 import pytest
 
 from quarterbook.core.storage import materialize
-from quarterbook.plans import collection
+from quarterbook.plans import collection, refresh
+from quarterbook.sinks.landing import land_files
 from quarterbook.sources.csv_files import LEDGER_LAYOUT, read_records, skipped_files
 from quarterbook.sources.csv_pieces import table_pieces, tree_pieces
 from quarterbook.sources.file_tree import FileTree
+from quarterbook.sources.tree_access import RESERVED
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, files_on_disk, rows_of
 from tests.support.odd_tables import statement_file
-from tests.support.tables import download, files, page, write_inputs, zipped
+from tests.support.plans import executed_steps
+from tests.support.tables import add_rows, download, files, page, tax_id, write_inputs, zipped
 
 HEADER = "REG_ANS;CONTA;VALOR\n"
 ROOT = "https://portal.example.org/balancos/"
 FOLDER = "portal.example.org/balancos/"
 
+# Names that no file system takes as they are, that clash with one another, or that look like bookkeeping.
+ODD_NAMES = ["é" * 130 + ".txt", "deep/" * 1000 + "x", "nul\x00", "d", "d/b"]
+ODD_NAMES += [".quarterbook-started", f"{RESERVED}started"]
+MEMBER_NAMES = [name for name in ODD_NAMES if "\x00" not in name]
+
 
 def file_frame(spark, contents):
-    rows = [(row["source_file"], row["payload"]) for row in files(contents)]
-    return spark.createDataFrame(rows, "source_file string, payload binary")
+    return spark.createDataFrame(files(contents), "source_file string, landed_at timestamp, payload binary")
 
 
 def records_of(spark, content):
@@ -32,7 +38,7 @@ def records_of(spark, content):
 
 
 def visible_files(tree):
-    return {path for path in files_on_disk(tree.path) if ".quarterbook-" not in path}
+    return {path for path in files_on_disk(tree.path) if RESERVED not in path}
 
 
 @pytest.mark.parametrize(
@@ -84,7 +90,7 @@ def largest_piece(pieces):
 @pytest.mark.parametrize("piece_bytes", [64, 257])
 def test_pieces_of_a_tree_give_the_records_of_the_whole_files(spark, tmp_path, awkward_files, piece_bytes):
     tree = FileTree(spark, str(tmp_path))
-    tree.land(awkward_files)
+    tree.write(awkward_files)
     pieces = materialize(tree_pieces(tree, materialize(tree.files()), piece_bytes))
     assert records_in_file_order(pieces) == records_in_file_order(awkward_files)
     assert_same_rows(skipped_files(pieces, LEDGER_LAYOUT), rows_of(skipped_files(awkward_files, LEDGER_LAYOUT)))
@@ -101,16 +107,19 @@ def test_pieces_of_a_table_keep_the_line_numbers_too(awkward_files, piece_record
 
 def test_any_path_stays_inside_the_tree_and_keeps_its_name(spark, tmp_path):
     paths = ["../up.csv", "/abs.csv", "a//b", "a/./b", "a/%/b", "a/%../b", "_x", ".y", "a:b [1]*?.gz", "1/2/3/4/5/é"]
+    paths += ["", "a", "a/.", *ODD_NAMES]
     tree = FileTree(spark, str(tmp_path / "tree"))
-    assert tree.land(file_frame(spark, {path: path for path in paths} | {"empty/": None})) == len(paths)
+    assert tree.write(file_frame(spark, {path: path for path in paths} | {"empty/": None})) == len(paths)
     assert_same_rows(tree.checksums(), [(path, *brute_force.size_and_digest(path.encode())) for path in paths])
     assert [path.name for path in tmp_path.iterdir()] == ["tree"]
 
 
 def test_landing_replaces_only_an_empty_copy(spark, tmp_path):
     tree = FileTree(spark, str(tmp_path))
-    tree.land(file_frame(spark, {"full": "old", "empty": "", "null": None}))
-    assert tree.land(file_frame(spark, {"full": "new", "empty": "new", "null": None})) == 1
+    land_files(file_frame(spark, {"full": "old", "empty": "", "null": None}), tree)
+    before = files_on_disk(tmp_path)
+    land_files(file_frame(spark, {"full": "new", "empty": "new", "null": None}), tree, replace_empty=True)
+    assert dict(files_on_disk(tmp_path).items() - before.items()).keys() == {"empty"}
     assert [(tmp_path / name).read_text() for name in ("full", "empty", "null")] == ["old", "new", ""]
 
 
@@ -120,7 +129,7 @@ def test_only_safe_members_of_sound_archives_are_written(spark, tmp_path, catalo
         download("good", zipped(members)),
         download("wrong checksum", zipped(members).replace(b"first", b"f1rst")),
         download("cut off", zipped(members)[:-30]),
-        download("file and folder", zipped([("a", "1"), ("a/b", "2")])),
+        download("late damage", zipped(members).replace(b"last", b"l4st")),
         download("refused", zipped(members), http_status=403),
         download("no answer", None, http_status=None),
         download("empty", zipped([])),
@@ -131,13 +140,23 @@ def test_only_safe_members_of_sound_archives_are_written(spark, tmp_path, catalo
         [
             *[("good", "a.csv", "ok", 4), ("good", "d/e/b.txt", "ok", 5)],
             *[("good", name, "unsafe", None) for name in ("../x", "/y")],
-            *[(url, "", "corrupt", None) for url in ("wrong checksum", "cut off", "file and folder")],
+            *[(url, "", "corrupt", None) for url in ("wrong checksum", "cut off", "late damage")],
             *[(url, "", "failed", None) for url in ("refused", "no answer")],
         ],
     )
     folder = brute_force.size_and_digest(b"good")[1]
     assert visible_files(catalog.unpacked_archives) == {f"{folder}/a.csv", f"{folder}/d/e/b.txt"}
     assert Path(catalog.unpacked_archives.path, folder, "a.csv").read_text() == "last"
+    assert all(path.startswith(folder) for path in files_on_disk(catalog.unpacked_archives.path))
+
+
+def test_a_sound_archive_gives_every_member_whatever_its_name(spark, tmp_path, catalog):
+    data = write_inputs(tmp_path, zip_downloads=[download("odd", zipped((name, name) for name in MEMBER_NAMES))])
+    expected = [(name, *brute_force.size_and_digest(name.encode())) for name in MEMBER_NAMES]
+    members = collection.expand_archives(spark, data, catalog.root)
+    assert_same_rows(members.where("outcome = 'ok'").drop("url", "outcome"), expected)
+    folder = brute_force.size_and_digest(b"odd")[1]
+    assert_same_rows(catalog.unpacked_archives.checksums(), [(f"{folder}/{name}", *rest) for name, *rest in expected])
 
 
 @pytest.fixture
@@ -200,14 +219,66 @@ def test_names_that_no_file_system_takes_do_not_stop_the_collection(spark, tmp_p
         landed_files=files({"other.example.org/balancos/nota_2025.txt": "a file where a period's folder would be"}),
     )
     outcomes = collection.collection_report(spark, data, catalog.root).orderBy("root_url", "period").select("outcome")
-    assert rows_of(outcomes) == [("not_downloaded",), ("no_archive",), ("collected",), ("corrupt",), ("corrupt",)]
+    assert rows_of(outcomes) == [("not_downloaded",), ("no_archive",), *[("collected",)] * 3]
 
 
 def test_a_half_unpacked_period_is_invisible_and_collected_again(spark, portal, catalog):
     access = catalog.landing_area.access()
-    with pytest.raises(KeyboardInterrupt), access.filling(f"{FOLDER}2T2025/"):
-        access.write(f"{FOLDER}2T2025/dados/y.csv", io.BytesIO(b"half"))
+    with pytest.raises(KeyboardInterrupt), access.filling(f"{FOLDER}2T2025/") as location:
+        access.place(access.draft([b"half"]), "dados/y.csv", location)
         raise KeyboardInterrupt
     assert catalog.landing_area.files().isEmpty()
     undisturbed = rows_of(collection.collect_recent_filings(spark, portal))
     assert_same_rows(collection.collect_recent_filings(spark, portal, catalog.root), undisturbed)
+
+
+def test_odd_names_neither_end_a_refresh_nor_hide_a_quarter(spark, tmp_path, catalog):
+    def archive(amount):
+        return zipped([*((name, "") for name in MEMBER_NAMES), ("a.csv", f"{HEADER}1;41;{amount}")])
+
+    delivered = {f"{FOLDER}1T2025/{name}": "" for name in ODD_NAMES} | {f"{FOLDER}{n}T2025": "" for n in (1, 2)}
+    data = write_inputs(
+        tmp_path,
+        listing_pages=[page(ROOT, "2025/"), page(f"{ROOT}2025/", "2T2025.zip", "3T2025.zip")],
+        zip_downloads=[download(f"{ROOT}2025/{quarter}T2025.zip", archive(quarter)) for quarter in (2, 3)],
+        landed_files=files(delivered | {f"{FOLDER}1T2025/{'é' * 200}.csv": f"{HEADER}1;41;1"}),
+        registry_files=files({"all.csv": f"REGISTRO_ANS;CNPJ;RAZAO\n1;{tax_id(1)};ALFA\n"}),
+    )
+    served = refresh.quarterly_refresh(spark, data, catalog.root)
+    assert_same_rows(served.select("quarter", "amount"), [("1T", 1), ("2T", 2), ("3T", 3)])
+    skipped = catalog["reports/file_intake"].read().where("outcome = 'not_csv'")
+    assert skipped.count() == len(delivered) + 2 * len(MEMBER_NAMES)
+
+
+def test_an_error_of_the_storage_still_ends_the_run(spark, portal, catalog):
+    blocked = Path(catalog.unpacked_archives.path)
+    blocked.parent.mkdir(parents=True)
+    blocked.write_text("a file where the tree should be")
+    with pytest.raises(Exception, match="landing/archives"):
+        collection.expand_archives(spark, portal, catalog.root)
+
+
+def test_a_second_collection_hands_on_only_missing_payloads(spark, portal, catalog, monkeypatch):
+    collection.update_landing_area(portal, catalog)
+    add_rows(portal, "landed_files", files({f"{FOLDER}1T2025/new.csv": "new"}))
+    handed_on, write = [], FileTree.write
+
+    def recording_write(tree, offered):
+        handed_on.extend(rows_of(offered.where("payload IS NOT NULL").select("source_file")))
+        return write(tree, offered)
+
+    monkeypatch.setattr(FileTree, "write", recording_write)
+    with executed_steps(spark) as steps:
+        collection.update_landing_area(portal, catalog)
+    assert handed_on == [(f"{FOLDER}1T2025/new.csv",)]
+    assert not any("EvalPython" in step.split()[0] for step in steps)
+
+
+def test_large_files_are_cut_and_small_ones_stay_in_a_table_of_many_splits(spark):
+    table = spark.range(0, 300, 1, 300).selectExpr(
+        "string(id) AS source_file", f"binary('{HEADER}' || repeat('1;4;2\\n', if(id = 0, 50, 1))) AS payload"
+    )
+    pieces = table_pieces(table, piece_bytes=100, piece_records=10).selectExpr("source_file", "spark_partition_id()")
+    places = rows_of(pieces)
+    assert sum(path == "0" for path, _ in places) == 6
+    assert len({task for path, task in places if path != "0"}) == 299
