@@ -40,9 +40,17 @@ class SharedPath:
         """Create the file, failing if it exists."""
         self._file_system.create(self._path, False).close()
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
+    def remove(self) -> None:
+        """Remove a folder that this run has made itself. The library removes no other."""
+        self._file_system.delete(self._path, True)
+
 
 class _ScratchFolder(SharedPath):
-    """A folder under a fresh random name. These are the only paths that the library ever removes."""
+    """A folder under a fresh random name."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
@@ -57,7 +65,7 @@ class _ScratchFolder(SharedPath):
         return self._spark.read.schema(rows.schema).parquet(self._name)
 
     def remove(self) -> None:
-        self._file_system.delete(self._path, True)
+        super().remove()
         self._file_system.cancelDeleteOnExit(self._path)
 
 

@@ -49,6 +49,15 @@ def serving_rows(filings: DataFrame, registry: DataFrame) -> DataFrame:
     return served.withColumn("period_label", period_label("year", "quarter"))
 
 
+def merge_serving_rows(partial_rows: DataFrame) -> DataFrame:
+    """The serving rows of all lines, from the serving rows of any portions of them under the same registry.
+
+    A file that loses its operator and period in one portion loses it overall, so its sum is never missed.
+    """
+    rows = partial_rows.groupBy([name for name in partial_rows.columns if name != "amount"])
+    return first_filings(rows.agg(F.sum("amount").alias("amount")))
+
+
 def per_operator(served: DataFrame) -> DataFrame:
     """Each operator's number of `periods` and its `amount` over all of them, with any attributes that its rows have."""
     attributes = [name for name in ATTRIBUTES if name in served.columns]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.core.keyed import keep_first
+from quarterbook.core.keyed import keep_first, keep_last
 from quarterbook.core.tuning import filter_here
 from quarterbook.functions.identifiers import VALID, clean_operator_id, tax_id_verdict
 from quarterbook.functions.text import digits_only
@@ -45,3 +45,26 @@ def with_verdict(rows: DataFrame) -> DataFrame:
 def with_valid_tax_id(rows: DataFrame) -> DataFrame:
     """Keep the rows whose `tax_id` is valid, adding `tax_id_digits`."""
     return filter_here(with_verdict(rows), F.col("verdict") == VALID).drop("verdict")
+
+
+def latest_corrections(changes: DataFrame) -> DataFrame:
+    """Per corrected operator, its number of `changes` and what the last of them left. Works on a stream too."""
+    deleted = F.col("change_kind") == "delete"
+    effect = F.struct(
+        F.col("change_id").alias("last_change_id"),
+        deleted.alias("deleted"),
+        *(F.when(~deleted, F.col(name)).alias(name) for name in ATTRIBUTES),
+    )
+    return (
+        clean_ids(changes)
+        .where(F.col("change_kind").isin("upsert", "delete") & (F.col("operator_id") != ""))
+        .dropDuplicates(["change_id"])
+        .groupBy("operator_id")
+        .agg(F.count("*").alias("changes"), F.max_by(effect, F.struct("changed_at", "change_id")).alias("effect"))
+        .select("operator_id", "changes", "effect.*")
+    )
+
+
+def merge_corrections(states: DataFrame) -> DataFrame:
+    """Of the `latest_corrections` rows that a stream gave for an operator over time, the one that knows the most."""
+    return keep_last(states, ["operator_id"], "changes")

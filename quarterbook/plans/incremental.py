@@ -20,6 +20,7 @@ from quarterbook.plans.datasets import Datasets
 from quarterbook.sinks.catalog import Catalog
 from quarterbook.sinks.ingest import ingest_files
 from quarterbook.sinks.journal import FileJournal
+from quarterbook.sources.inputs import input_parts, read_parts
 
 __all__ = ["resume_file_ingest", "merge_restated_filings", "incremental_summary_refresh"]
 
@@ -51,7 +52,7 @@ def merge_restated_filings(
     """
     catalog = Catalog(spark, output_dir)
     table = catalog.latest_filings
-    for detail, label, is_backfill in _due_updates(Datasets(spark, data_dir), catalog.merged_files, cutoff):
+    for detail, label, is_backfill in _due_updates(spark, data_dir, catalog.merged_files, cutoff):
         if is_backfill:
             table.merge(newest_filings(detail).withColumn("outcome", F.lit("kept")), DataFrame.unionByName, label)
         else:
@@ -68,7 +69,7 @@ def incremental_summary_refresh(
     """
     catalog = Catalog(spark, output_dir)
     table = catalog["serving/company_moments"]
-    for detail, label, is_backfill in _due_updates(Datasets(spark, data_dir), catalog.summarized_files, cutoff):
+    for detail, label, is_backfill in _due_updates(spark, data_dir, catalog.summarized_files, cutoff):
         if is_backfill:
             table.replace(company_moments(detail).withColumn("new_rows", F.lit(0)), label)
         else:
@@ -76,19 +77,26 @@ def incremental_summary_refresh(
     return with_statistics(table.read())
 
 
-def _due_updates(data: Datasets, journal: FileJournal, cutoff: datetime) -> Iterator[tuple[DataFrame, str, bool]]:
+def _due_updates(
+    spark: SparkSession, data_dir: str, journal: FileJournal, cutoff: datetime
+) -> Iterator[tuple[DataFrame, str, bool]]:
     """The backfill, if the table never had one, and then the files that it lacks, if there are any.
 
     Each comes as detail rows, the label under which to commit them before going on, and whether it is the backfill.
+    The ledger's Parquet files that an earlier run has finished are not opened.
     """
-    ledger = data["ledger_lines"]
+    parts = materialize(journal.unfinished(input_parts(spark, data_dir, "ledger_lines")))
+    if journal.updates() and parts.isEmpty():
+        return
+    ledger, registry = read_parts(parts, "ledger_lines"), Datasets(spark, data_dir).registry
     arrivals = materialize(file_arrivals(ledger))
 
     def update(files: DataFrame, is_backfill: bool) -> tuple[DataFrame, str, bool]:
-        return detail_rows(filings_landed(ledger, files), data.registry), journal.note(files), is_backfill
+        return detail_rows(filings_landed(ledger, files), registry), journal.note(files), is_backfill
 
     if not journal.updates():
         yield update(arrivals.where(F.col("landed_at") < cutoff), is_backfill=True)
     lacking = materialize(arrivals.join(journal.taken(), "source_file", "left_anti"))
     if not lacking.isEmpty():
         yield update(lacking, is_backfill=False)
+    journal.finish(parts)

@@ -7,19 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.core.concurrency import run_together
 from quarterbook.core.storage import new_shared_folder
+from quarterbook.operators.consolidation import merge_serving_rows
+from quarterbook.operators.registry import merge_corrections
 from quarterbook.sinks.exports import CSV_OPTIONS, DETAIL_EXPORT, SUMMARY_EXPORT
 from quarterbook.sinks.journal import FileJournal
-from quarterbook.sinks.tables import AppendTable, PeriodTable, SnapshotTable, Table
+from quarterbook.sinks.tables import AppendTable, PeriodTable, SnapshotTable, Table, UpsertTable
 from quarterbook.sources.file_tree import FileTree
+from quarterbook.sources.inputs import INPUT_PARTS
 
 _PERIOD = "year string, quarter string"
 _ATTRIBUTES = "tax_id string, legal_name string, modality string, state string"
+_TARGET_OUTCOMES = "root_url string, period string, landing_folder string, archive_url string, outcome string"
 
 SERVING = (
     f"operator_id string, {_PERIOD}, period_label string, amount decimal(38,2), tax_id string, "
     "tax_id_digits string, legal_name string, modality string, state string, source_file string"
 )
 FILE_SUMS = f"source_file string, operator_id string, {_PERIOD}, expense_lines bigint, amount decimal(38,2)"
+CHANGED_OPERATORS = f"operator_id string, changes bigint, last_change_id bigint, deleted boolean, {_ATTRIBUTES}"
 FINISHED_FILES = "source_file string, run_no int, outcome string"
 LATEST_FILINGS = (
     f"operator_id string, {_PERIOD}, source_file string, amount decimal(38,2), outcome string, landed_at timestamp"
@@ -35,6 +40,11 @@ SNAPSHOTS = {
     "clean/registry": f"operator_id string, row_no bigint, {_ATTRIBUTES}",
     "serving/expenses": SERVING,
     "serving/expense_history": SERVING,
+    "serving/operators": f"operator_id string, {_ATTRIBUTES}, periods bigint, amount decimal(38,2)",
+    "serving/companies": (
+        "ordering string, position bigint, tax_id string, operator_id string, legal_name string, modality string, "
+        "state string, total decimal(38,2), match_count bigint"
+    ),
     "serving/dashboard": (
         "total decimal(38,2), mean double, "
         "top_operators array<struct<name: string, tax_id: string, total: decimal(38,2)>>, "
@@ -71,7 +81,18 @@ SNAPSHOTS = {
         "change_id bigint, changed_at timestamp, change_kind string, operator_id string, reason string"
     ),
     "reports/targets_without_archive": "root_url string, period string, url string",
-    "reports/collection": "root_url string, period string, landing_folder string, archive_url string, outcome string",
+    "reports/collection": _TARGET_OUTCOMES,
+    "reports/recollection": _TARGET_OUTCOMES,
+    "reports/restated_expenses": (
+        f"root_url string, period string, operator_id string, {_PERIOD}, change string, "
+        "old_amount decimal(38,2), new_amount decimal(38,2)"
+    ),
+    "reports/replayed_expenses": (
+        f"source_file string, operator_id string, {_PERIOD}, amount decimal(38,2), outcome string, {_ATTRIBUTES}"
+    ),
+    "reports/unbalanced_operators": (
+        "operator_id string, served_total decimal(38,2), warehouse_total decimal(38,2), difference decimal(38,2)"
+    ),
     "reports/archive_members": (
         "url string, member string, outcome string, size_bytes bigint, sha256 string, folder string"
     ),
@@ -83,9 +104,6 @@ SNAPSHOTS = {
     "live/landing_counts": (
         f"landing_day date, {_PERIOD}, line_count bigint, unreadable_amounts bigint, days_after_quarter int"
     ),
-    "live/changed_operators": (
-        f"operator_id string, changes bigint, last_change_id bigint, deleted boolean, {_ATTRIBUTES}"
-    ),
 }
 
 # Snapshots that are split into folders, so that a part can be read alone.
@@ -115,7 +133,10 @@ class Catalog:
         self.live_file_sums = AppendTable(spark, f"{root}/live/file_sums", FILE_SUMS)
 
         self.latest_filings = PeriodTable(spark, f"{root}/serving/latest_filings", LATEST_FILINGS)
-        self.live_expenses = PeriodTable(spark, f"{root}/live/expenses", SERVING)
+        self.live_expenses = UpsertTable(spark, f"{root}/live/expenses", SERVING, fold=merge_serving_rows)
+        self.changed_operators = UpsertTable(
+            spark, f"{root}/live/changed_operators", CHANGED_OPERATORS, fold=merge_corrections
+        )
 
         self.merged_files = self._journal("merged_files", self.latest_filings)
         self.summarized_files = self._journal("summarized_files", self["serving/company_moments"])
@@ -124,9 +145,9 @@ class Catalog:
         """The table of that name in `SNAPSHOTS`."""
         return SnapshotTable(self.spark, f"{self.root}/{name}", SNAPSHOTS[name], PARTITIONS.get(name, ()))
 
-    def replace(self, contents: Mapping[str, DataFrame]) -> None:
+    def replace(self, contents: Mapping[str, DataFrame], label: str | None = None) -> None:
         """Replace several of the `SNAPSHOTS` side by side, each in a commit of its own."""
-        run_together(self.spark, *(partial(self[name].replace, rows) for name, rows in contents.items()))
+        run_together(self.spark, *(partial(self[name].replace, rows, label) for name, rows in contents.items()))
 
     def superseded(self) -> list[str]:
         """The version folders of all tables that no read or job needs any more."""
@@ -134,4 +155,5 @@ class Catalog:
         return sorted(folder for table in tables for folder in table.superseded())
 
     def _journal(self, name: str, table: Table) -> FileJournal:
-        return FileJournal(table, AppendTable(self.spark, f"{self.root}/ingest/{name}", "source_file string"))
+        notes = AppendTable(self.spark, f"{self.root}/ingest/{name}", "source_file string")
+        return FileJournal(table, notes, AppendTable(self.spark, f"{self.root}/ingest/{name}_parts", INPUT_PARTS))

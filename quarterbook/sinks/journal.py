@@ -15,10 +15,13 @@ class FileJournal:
 
     An update notes its files first, and then commits the table under the label that it got for them. A note counts
     only once the table has reached its number, so a stop between the two neither loses nor doubles a file.
+
+    `finished_parts` are the ledger's Parquet files of which the table has everything. They only save reading.
     """
 
     table: Table
     notes: AppendTable
+    finished_parts: AppendTable
 
     def updates(self) -> int:
         """How many updates the table has had."""
@@ -36,5 +39,13 @@ class FileJournal:
         self.notes.append(files, label)
         return label
 
+    def unfinished(self, parts: DataFrame) -> DataFrame:
+        """Those of the ledger's parts that are new or have changed."""
+        return parts.join(self.finished_parts.read(), parts.columns, "left_anti")
+
+    def finish(self, parts: DataFrame) -> None:
+        """Note that the table has taken in every file that the parts have lines of."""
+        self.finished_parts.append(parts, f"parts-{self.finished_parts.current_number() + 1}")
+
     def _next_label(self) -> str:
         return f"{_PREFIX}{self.updates() + 1}"

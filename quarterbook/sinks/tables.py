@@ -7,8 +7,8 @@ numbered subfolder, a *version*, which counts only once an empty marker file is
     serving/expenses/00000002-batch-7/_COMMITTED
     serving/expenses/00000003-batch-8/              (stopped midway, ignored)
 
-A version may carry a label, by which a job can tell that it has applied an update already. Nothing is ever
-deleted, so a reader is never cut off. A table must have one writer at a time.
+A version may carry a label, by which a job can tell that it has applied an update already. No version of an
+earlier run is ever deleted. A table must have one writer at a time.
 """
 
 import logging
@@ -26,6 +26,7 @@ from quarterbook.core.tuning import gather
 from quarterbook.functions.periods import period_partition
 
 COMMIT_MARKER = "_COMMITTED"
+_SINCE_MARKER = "_SINCE_"
 
 _VERSION_NAME = re.compile(r"(?P<number>[0-9]{8})(?:-(?P<label>[\w.-]+))?", re.ASCII)
 
@@ -61,6 +62,10 @@ class Table(ABC):
         """The label of the newest committed version."""
         return next((version.label for version in self.versions()), None)
 
+    def current_number(self) -> int:
+        """The number of the newest committed version; 0 if there is none."""
+        return next((version.number for version in self.versions()), 0)
+
     @abstractmethod
     def live_folders(self) -> list[str]:
         """The folders that hold the table's present rows."""
@@ -70,7 +75,7 @@ class Table(ABC):
 
     def superseded(self) -> list[str]:
         """The folders of the versions, before the newest committed one, that hold none of the present rows."""
-        newest = next((version.number for version in self.versions()), 0)
+        newest = self.current_number()
         needed = {folder.removeprefix(f"{self.path}/").partition("/")[0] for folder in self.live_folders()}
         older = (version.folder for version in self._written_versions() if version.number < newest)
         return [folder for folder in older if folder.removeprefix(f"{self.path}/") not in needed]
@@ -143,6 +148,65 @@ class AppendTable(Table):
         self.commit(self.stage(rows, label))
 
 
+@dataclass(frozen=True, kw_only=True)
+class UpsertTable(Table):
+    """A table that is written as changes. Its rows are the `fold` of its live versions, in whatever order.
+
+    A write therefore costs what it changes. Once there are `most_parts` live versions, a write also takes in the
+    newest of them, up to the first that is much larger, so a row is rewritten only a logarithmic number of times.
+    """
+
+    fold: Callable[[DataFrame], DataFrame]
+    most_parts: int = 8
+    _own_folders: set[str] = field(default_factory=set, init=False)
+
+    def live_folders(self) -> list[str]:
+        return [folder for folder, _ in self._parts()]
+
+    def read(self) -> DataFrame:
+        folders = self.live_folders()
+        rows = self.read_folders(*folders)
+        return self.fold(rows).select(self.columns) if len(folders) > 1 else rows
+
+    def upsert(self, changes: DataFrame, label: str) -> None:
+        """Add changes that are folded among themselves."""
+        parts = self._parts()
+        taken = self._small_parts(parts) if len(parts) >= self.most_parts else []
+        if taken:
+            self.prune()
+            changes = self.fold(self.read_folders(*dict(taken)).union(self._as_stored(changes)))
+        folder = self.stage(changes, label)
+        self._own_folders.add(folder)
+        if taken:
+            SharedPath(self.spark, f"{folder}/{_SINCE_MARKER}{taken[-1][1]}").create_empty_file()
+        self.commit(folder)
+
+    def prune(self) -> None:
+        """Remove the superseded versions that this very object wrote.
+
+        A compaction does so before it writes, which leaves readers the time from one compaction to the next.
+        """
+        for folder in self._own_folders.intersection(self.superseded()):
+            SharedPath(self.spark, folder).remove()
+            self._own_folders.remove(folder)
+
+    def _parts(self) -> list[tuple[str, int]]:
+        """The live folders, newest first, each with the number of the oldest version whose changes it holds."""
+        parts = []
+        for version in self._written_versions():
+            if not parts or version.number < parts[-1][1]:
+                names = SharedPath(self.spark, version.folder).entries()
+                since = (int(name.removeprefix(_SINCE_MARKER)) for name in names if name.startswith(_SINCE_MARKER))
+                if COMMIT_MARKER in names:
+                    parts.append((version.folder, next(since, version.number)))
+        return parts
+
+    def _small_parts(self, parts: list[tuple[str, int]]) -> list[tuple[str, int]]:
+        """The newest two parts, and each older one as long as it is at most twice as large as those before it."""
+        sizes = [SharedPath(self.spark, folder).size() for folder, _ in parts]
+        return parts[: next((n for n in range(2, len(parts)) if sizes[n] > 2 * sum(sizes[:n])), len(parts))]
+
+
 @dataclass(frozen=True)
 class PeriodTable(Table):
     """A table with `year` and `quarter` labels, each period being read from the newest version that has it."""

@@ -1,8 +1,10 @@
 """The input tables. Each is `<data_dir>/<name>.parquet`, either one file or a folder of files."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.core.storage import SharedPath
+from quarterbook.core.storage import SharedPath, empty_frame
 
 _FILES = "source_file string, landed_at timestamp, payload binary"
 _ATTRIBUTES = "tax_id string, legal_name string, modality string, state string"
@@ -27,12 +29,27 @@ SCHEMAS = {
     ),
 }
 
+INPUT_PARTS = "path string, size_bytes bigint, modified_at timestamp"
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def input_parts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The `INPUT_PARTS` of an input table: its Parquet files, none of which is opened."""
+    listing = spark.read.format("binaryFile").load(f"{data_dir}/{name}.parquet")
+    return listing.selectExpr("path", "length AS size_bytes", "modificationTime AS modified_at")
+
+
+def read_parts(parts: DataFrame, name: str) -> DataFrame:
+    """The rows in some `input_parts`. Their paths are gathered, as they are by Spark itself for any scan."""
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for (path,) in parts.select("path").collect()]
+    spark = parts.sparkSession
+    return spark.read.schema(SCHEMAS[name]).parquet(*paths) if paths else empty_frame(spark, SCHEMAS[name])
+
+
 def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
     return SharedPath(spark, f"{data_dir}/{name}.parquet").exists()
 

@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quarterbook.core.storage import materialized
 from quarterbook.functions.money import amount_in_cents, sum_cents
 from quarterbook.functions.periods import quarter_index, quarter_start, utc_date
 from quarterbook.operators.consolidation import detail_rows, serving_rows
 from quarterbook.operators.intake import filing_sums, period_files, tally_statements
 from quarterbook.operators.ledger import FILING, PERIOD, expense_lines, file_totals, per_filing, with_period
-from quarterbook.operators.registry import ATTRIBUTES, clean_ids
+from quarterbook.operators.registry import latest_corrections
 from quarterbook.sinks.catalog import Catalog
 from quarterbook.sinks.tables import Table
 from quarterbook.sources.csv_pieces import table_pieces
@@ -35,19 +34,14 @@ def file_sums(files: DataFrame, catalog: Catalog) -> DataStreamWriter:
 
 
 def serving_table(lines: DataFrame, registry: DataFrame, catalog: Catalog) -> DataStreamWriter:
-    """Upsert new ledger lines into the serving rows in `live/expenses`, rewriting only the periods they touch.
+    """Upsert new ledger lines into the serving rows in `live/expenses`.
 
-    The table is the only state. A file that has lost its operator and period can never win it back,
-    so its sum need not be remembered.
+    The table is the only state, and a batch writes one row for each operator and period that it has lines of.
     """
     table = catalog.live_expenses
 
-    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        both = stored.select(incoming.columns).union(incoming)
-        return serving_rows(per_filing(both, amount=F.sum("amount")), registry)
-
     def upsert(batch: DataFrame, label: str) -> None:
-        table.merge(file_totals(batch), combine, label)
+        table.upsert(serving_rows(file_totals(batch), registry), label)
 
     return _once_per_batch(_expenses(lines), table, upsert)
 
@@ -92,28 +86,8 @@ def changed_operators(changes: DataFrame, catalog: Catalog) -> DataStreamWriter:
     Spark's state store remembers each change id, since a copy may come at any time, and each operator's last
     change. A deleted operator keeps its row, so an older upsert that comes late can't bring it back.
     """
-    table = catalog["live/changed_operators"]
-    deleted = F.col("change_kind") == "delete"
-    effect = F.struct(
-        F.col("change_id").alias("last_change_id"),
-        deleted.alias("deleted"),
-        *(F.when(~deleted, F.col(name)).alias(name) for name in ATTRIBUTES),
-    )
-    latest = (
-        clean_ids(changes)
-        .where(F.col("change_kind").isin("upsert", "delete") & (F.col("operator_id") != ""))
-        .dropDuplicates(["change_id"])
-        .groupBy("operator_id")
-        .agg(F.count("*").alias("changes"), F.max_by(effect, F.struct("changed_at", "change_id")).alias("effect"))
-        .select("operator_id", "changes", "effect.*")
-    )
-
-    def upsert(batch: DataFrame, label: str) -> None:
-        # Stored because it is used twice, and computing it updates the state.
-        with materialized(batch) as updated:
-            table.replace(table.read().join(updated, "operator_id", "left_anti").unionByName(updated), label)
-
-    return _once_per_batch(latest, table, upsert).outputMode("update")
+    table = catalog.changed_operators
+    return _once_per_batch(latest_corrections(changes), table, table.upsert).outputMode("update")
 
 
 def _expenses(lines: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def stream_registry_changes(
     """Maintain the present state of every corrected operator, in whatever order the corrections come."""
     catalog = Catalog(spark, output_dir)
     _catch_up(feeds.changed_operators(stream_input(spark, data_dir, "registry_changes", files_per_batch), catalog))
-    return catalog["live/changed_operators"].read()
+    return catalog.changed_operators.read()
 
 
 def _registry(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:

@@ -222,3 +222,21 @@ def test_the_summary_takes_each_new_file_once(spark, tmp_path, catalog, stop_at_
     add_rows(data, "ledger_lines", new + ledger(("3T2025/a.csv", "2", "41", "5"), landed_at=LATER))
     updated = incremental.incremental_summary_refresh(spark, data, catalog.root)
     assert_same_rows(updated, [("ALFA", "SP", 3, 0, 90, 30.0, 20.0), ("BETA", "RJ", 2, 1, 10, 5.0, 0.0)])
+
+
+@pytest.mark.parametrize("job", [incremental.merge_restated_filings, incremental.incremental_summary_refresh])
+def test_an_update_opens_no_finished_part_of_the_ledger(spark, tmp_path, catalog, job):
+    old = ledger(("1T2024/a.csv", "1", "41", "10"), landed_at=EARLY)
+    new = ledger(("1T2024/b.csv", "1", "41", "5"), landed_at=EARLY)
+    new += ledger(("1T2024/b.csv", "2", "41", "7"), landed_at=LATE, first_line=2)
+    data = write_inputs(tmp_path / "input", ledger_lines=old, registry_rows=OPERATORS)
+    job(spark, data, catalog.root)
+
+    # The finished part is made unreadable, but keeps its size and time.
+    (part,) = Path(data, "ledger_lines.parquet").iterdir()
+    status = part.stat()
+    part.write_bytes(bytes(status.st_size))
+    os.utime(part, ns=(status.st_atime_ns, status.st_mtime_ns))
+    add_rows(data, "ledger_lines", new)
+    whole = write_inputs(tmp_path / "whole", ledger_lines=old + new, registry_rows=OPERATORS)
+    assert_matches_sql(job(spark, data, catalog.root), job.__name__, whole)

@@ -3,11 +3,13 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from quarterbook.sinks.tables import UpsertTable
 from quarterbook.streaming import jobs
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of, run_sql
-from tests.support.tables import add_rows, ledger, read_rows, registry, tax_id, write_inputs
+from tests.support.tables import add_rows, change, ledger, read_rows, registry, tax_id, write_inputs
 
 # Each stream's input table and the table that it maintains.
 STREAMS = {
@@ -54,3 +56,32 @@ def test_a_late_file_that_ranks_first_takes_over_the_serving_row(spark, tmp_path
         (row,) = jobs.stream_serving_table(spark, data, catalog.root).collect()
         served.append((row.source_file[-5:], row.amount))
     assert served == [("m.csv", 10), ("m.csv", 10), ("m.csv", 15), ("b.csv", 1), ("b.csv", 1)]
+
+
+@pytest.mark.parametrize("name", ["stream_serving_table", "stream_registry_changes"])
+def test_a_batch_writes_only_the_keys_that_it_changes(spark, tmp_path, catalog, name):
+    data = write_inputs(tmp_path, registry_rows=registry(*((str(n), tax_id(n)) for n in range(50))))
+    table = catalog.live_expenses if name == "stream_serving_table" else catalog.changed_operators
+    for numbers in (range(50), [57]):
+        lines = (("1T2025/a.csv", str(n % 50), "41", "1") for n in numbers)
+        add_rows(data, "ledger_lines", ledger(*lines, first_line=numbers[0]))
+        add_rows(data, "registry_changes", [change(n, "upsert", str(n % 50)) for n in numbers])
+        assert getattr(jobs, name)(spark, data, catalog.root).count() == 50
+        assert table.read_folders(table.live_folders()[0]).count() == len(numbers)
+
+
+def test_compaction_spares_a_large_version_and_prunes_only_its_own_writes(spark, tmp_path):
+    def open_table():
+        def fold(rows):
+            return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+        return UpsertTable(spark, str(tmp_path), "id bigint, n bigint", fold=fold, most_parts=3)
+
+    earlier_run, table = open_table(), open_table()
+    for batch, keys in enumerate([50_000, 1, 1, 1, 1, 1, 1]):
+        rows = spark.range(0, keys, 1, 1).withColumn("n", F.lit(1))
+        (earlier_run if batch < 2 else table).upsert(rows, f"batch-{batch}")
+    assert rows_of(table.read().agg(F.count("*"), F.max("n"))) == [(50_000, 7)]
+    assert [folder[-1] for folder in table.live_folders()] == ["6", "5", "0"]
+    table.prune()
+    assert sorted(path.name[-1] for path in tmp_path.iterdir()) == ["0", "1", "5", "6"]
