@@ -51,10 +51,19 @@ def literal_parts(pattern: Column) -> Column:
 
 
 @column_function
-def matches(text: Column, pattern: Column) -> Column:
-    """Whether a `search_pattern` occurs in a `comparable` text."""
+def matcher(pattern: Column) -> Column:
+    """A `search_pattern` prepared for many texts: its first and last literal part, and a regex if it has wildcards."""
     quoted = substitute(F.regexp_replace(pattern, r"[\p{Punct}&&[^%_]]", r"\\$0"), "_", ".")
     # LIKE backtracks over every '%', which a hostile term can turn into hours. Atomic groups don't.
     regex = F.concat(F.lit(r"(?s)\A(?>.*?"), substitute(quoted, "%", ")(?>.*?"), F.lit(")"))
-    has_wildcard = pattern.contains("%") | pattern.contains("_")
-    return F.when(has_wildcard, F.regexp_like(text, regex)).otherwise(text.contains(pattern))
+    parts = literal_parts(pattern)
+    ends = F.element_at(parts, 1).alias("first"), F.element_at(parts, -1).alias("last")
+    return F.struct(*ends, F.when(F.size(parts) > 1, regex).alias("regex"))
+
+
+@column_function
+def matches(text: Column, prepared: Column) -> Column:
+    """Whether a `matcher`'s pattern occurs in a `comparable` text. Most texts fail before the regex is needed."""
+    regex = prepared["regex"]
+    by_wildcards = text.contains(prepared["last"]) & F.regexp_like(text, regex)
+    return text.contains(prepared["first"]) & (regex.isNull() | by_wildcards)

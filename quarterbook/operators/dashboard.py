@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterbook.core.ordering import top, with_position
+from quarterbook.core.ordering import SortedGroups, top, with_position
 from quarterbook.core.storage import materialize
 from quarterbook.functions.money import ratio, zero_if_null
-from quarterbook.functions.patterns import SEARCH_FIELDS, comparable, matches, search_pattern
+from quarterbook.functions.patterns import SEARCH_FIELDS, comparable, matcher, matches, search_pattern
 from quarterbook.operators.ledger import PERIOD
 
 DEFAULT_PAGE_SIZE = 10
@@ -25,6 +25,7 @@ BY_NAME = "name"
 SORT_ORDERS = ("asc", "desc")
 
 LIST_COLUMNS = ("tax_id", "operator_id", "legal_name", "state", "total")
+PAGE_COLUMNS = ("position", *LIST_COLUMNS, "match_count")
 # Ascending sort keys. Wide decimals are slow to compare, so a double decides wherever it can.
 SORT_KEYS = ("name_key", "rough_total_key", "total_key")
 LIST_ORDER = (*SORT_KEYS, "tax_id")
@@ -50,12 +51,10 @@ def with_list_order(totals: DataFrame, ordering: Column) -> DataFrame:
 
 def is_hit(term: str | None, search_field: str = DEFAULT_SEARCH_FIELD) -> Column:
     """Whether a serving row matches a search. No term, or an empty one, matches every row."""
-    if search_field not in SEARCH_FIELDS:
-        raise ValueError(f"search_field must be one of {', '.join(SEARCH_FIELDS)}, not {search_field!r}.")
+    name = _searched_name(search_field)
     if not term:
         return F.lit(True)
-    name = SEARCH_FIELDS[search_field]
-    return matches(comparable(F.col(name), F.lit(name)), search_pattern(F.lit(term), F.lit(name)))
+    return matches(comparable(F.col(name), F.lit(name)), matcher(search_pattern(F.lit(term), F.lit(name))))
 
 
 def run_searches(operators: DataFrame, searches: Sequence[tuple[str, str]]) -> DataFrame:
@@ -68,9 +67,14 @@ def run_searches(operators: DataFrame, searches: Sequence[tuple[str, str]]) -> D
     return tax_id_totals(hits, "search_field", "term").select("search_field", "term", *LIST_COLUMNS)
 
 
-def count_operators(serving: DataFrame, term: str | None = None, search_field: str = DEFAULT_SEARCH_FIELD) -> DataFrame:
-    """One row with the `match_count` of a search: the number of tax ids on all of its pages."""
-    return serving.where(is_hit(term, search_field)).agg(F.count_distinct("tax_id").alias("match_count"))
+def page_place(page_no: int, page_size: int, search_field: str, sort_order: str | None) -> tuple[str, int]:
+    """Check a list request's parameters, and return its ordering and the number of rows before its page."""
+    _searched_name(search_field)
+    if page_no < 1 or not 1 <= page_size <= MAX_PAGE_SIZE:
+        raise ValueError(f"page_no must be at least 1 and page_size from 1 to {MAX_PAGE_SIZE}.")
+    if sort_order not in (None, *SORT_ORDERS):
+        raise ValueError(f"sort_order must be 'asc', 'desc' or None, not {sort_order!r}.")
+    return sort_order or BY_NAME, (page_no - 1) * page_size
 
 
 def list_operators(
@@ -81,26 +85,32 @@ def list_operators(
     search_field: str = DEFAULT_SEARCH_FIELD,
     sort_order: str | None = None,
 ) -> DataFrame:
-    """One page of the operator list, in order. A page past the end is empty."""
-    if page_no < 1 or not 1 <= page_size <= MAX_PAGE_SIZE:
-        raise ValueError(f"page_no must be at least 1 and page_size from 1 to {MAX_PAGE_SIZE}.")
-    if sort_order not in (None, *SORT_ORDERS):
-        raise ValueError(f"sort_order must be 'asc', 'desc' or None, not {sort_order!r}.")
-    hits = with_list_order(tax_id_totals(serving.where(is_hit(term, search_field))), F.lit(sort_order or BY_NAME))
-    skipped = (page_no - 1) * page_size
-    if skipped < _SHALLOW_POSITIONS:
-        return hits.orderBy(*LIST_ORDER).offset(skipped).limit(page_size).select(*LIST_COLUMNS)
-    page = with_position(hits, [], LIST_ORDER).where(F.col("position").between(skipped + 1, skipped + page_size))
-    return page.orderBy("position").select(*LIST_COLUMNS)
+    """One page of the operator list, in order, with the `match_count` of tax ids on all of its pages.
+
+    An empty page is one row with position 0 and nothing but that count.
+    """
+    ordering, skipped = page_place(page_no, page_size, search_field, sort_order)
+    hits = with_list_order(materialize(tax_id_totals(serving.where(is_hit(term, search_field)))), F.lit(ordering))
+    last = skipped + page_size
+    ranked = top(hits, LIST_ORDER, last) if skipped < _SHALLOW_POSITIONS else with_position(hits, [], LIST_ORDER)
+    page = ranked.where(F.col("position").between(skipped + 1, last)).select("position", *LIST_COLUMNS)
+    counted = hits.agg(F.count("*").alias("match_count")).withColumn("page", _as_list(page))
+    rows = counted.select(F.posexplode_outer("page").alias("index", "company"), "match_count")
+    position = F.zeroifnull(F.col("index").cast("long") + skipped + 1)
+    return rows.select(position.alias("position"), "company.*", "match_count")
+
+
+def all_listings(totals: DataFrame) -> DataFrame:
+    """Rows of `tax_id_totals` under each of the three `ordering`s, with their `position` and the `match_count`."""
+    offered = totals.withColumn("ordering", F.explode(F.lit([BY_NAME, *SORT_ORDERS])))
+    ranked = SortedGroups.sort(with_list_order(offered, F.col("ordering")), ["ordering"], LIST_ORDER, drop=SORT_KEYS)
+    return ranked.with_position("position").with_group_sum("match_count", F.lit(1)).rows
 
 
 def all_list_pages(totals: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """Every page of the unfiltered list of `tax_id_totals`, under each of the three orderings."""
-    offered = totals.select(*LIST_COLUMNS, F.explode(F.lit([BY_NAME, *SORT_ORDERS])).alias("ordering"))
-    offered = with_list_order(offered, F.col("ordering"))
-    numbered = with_position(offered, ["ordering"], LIST_ORDER, group_size="match_count")
     page_no = F.ceil(F.col("position") / page_size).alias("page_no")
-    return numbered.select("ordering", "position", page_no, *LIST_COLUMNS, "match_count")
+    return all_listings(totals.select(*LIST_COLUMNS)).select("ordering", "position", page_no, *PAGE_COLUMNS[1:])
 
 
 def operator_detail(serving: DataFrame, tax_id: str) -> DataFrame:
@@ -142,8 +152,7 @@ def top_states(operators: DataFrame, count: int = 5) -> DataFrame:
 
 
 def dashboard_record(operators: DataFrame, count: int = 5) -> DataFrame:
-    """One nested row: `total`, `mean`, and the ordered lists `top_operators` and `top_states`."""
-    operators = materialize(operators)
+    """For stored operators, one nested row: `total`, `mean`, and the ordered `top_operators` and `top_states`."""
     lists = {"top_operators": top_operators(operators, count), "top_states": top_states(operators, count)}
     return global_kpis(operators).withColumns({name: _as_list(ranking) for name, ranking in lists.items()})
 
@@ -171,6 +180,12 @@ def cube(serving: DataFrame) -> DataFrame:
     return cells.fillna("*").select("grouped_by", *CUBE_DIMENSIONS, "row_count", "companies", "total", mean)
 
 
+def _searched_name(search_field: str) -> str:
+    if search_field not in SEARCH_FIELDS:
+        raise ValueError(f"search_field must be one of {', '.join(SEARCH_FIELDS)}, not {search_field!r}.")
+    return SEARCH_FIELDS[search_field]
+
+
 def _as_list(ranking: DataFrame) -> Column:
     """The few rows of a `top` result as one array, in order."""
     in_order = F.sort_array(F.collect_list(F.struct(*ranking.columns)))

@@ -1,19 +1,24 @@
 """Answering a whole log of dashboard requests at once, with joins in place of one query per request."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.core.keyed import lookup
 from quarterbook.core.ordering import SortedGroups
-from quarterbook.core.storage import materialize_together
+from quarterbook.core.storage import materialize, materialize_together
 from quarterbook.functions.patterns import search_pattern, searched_column
 from quarterbook.functions.text import first_that_applies
 from quarterbook.operators import dashboard
 from quarterbook.operators.search import SEARCH, anchored_searches, matching_operators, searchable_operators
 
-_LISTING = (*SEARCH, "ordering")
+_LISTING = ("search_id", "ordering")
 _HIT = ("operator_id", "tax_id", "legal_name", "state", "total")
 
+# Spark keeps up to 1,000 first rows per key within each task, before it shuffles. Deeper listings are range-sorted.
+_TIERS = (10, 100, 1000)
+
 
 def list_requests(log: DataFrame) -> DataFrame:
     """The distinct list requests with defaults filled in. `reason` names a request's first bad parameter."""
@@ -46,28 +51,24 @@ def invalid(requests: DataFrame) -> DataFrame:
 def answer_lists(requests: DataFrame, operators: DataFrame) -> DataFrame:
     """The page of every valid one of the `list_requests`, one row per hit, with the search's `match_count`.
 
-    An empty page is one row with position 0. Each distinct search is run once, and each *listing*, which is a
-    search in one order, is sorted once.
+    An empty page is one row with position 0. Each distinct search is run and counted once, and each *listing*,
+    which is a search in one order, is ranked only as deep as its pages reach. Pages past the end reach nothing.
     """
-    last = F.col("page_no").cast("long") * F.col("page_size")
-    first = last - F.col("page_size") + 1
     requests = requests.where(F.col("reason").isNull())
-    listings = requests.groupBy(*_LISTING).agg(F.min("request_id").alias("listing_id"), F.max(last).alias("depth"))
-    searchable, searches, listings = materialize_together(
-        searchable_operators(operators), anchored_searches(requests), listings
-    )
+    searchable, searches = materialize_together(searchable_operators(operators), anchored_searches(requests))
+    hits = materialize(dashboard.tax_id_totals(matching_operators(searchable, searches), "search_id"))
+    counts = hits.groupBy("search_id").agg(F.count("*").alias("match_count"))
+    counted = lookup(requests, searches.select(*SEARCH, "search_id").join(counts, "search_id"), SEARCH)
 
-    hits = dashboard.tax_id_totals(matching_operators(searchable, searches), "search_id")
-    offered = lookup(hits, listings.join(searches, list(SEARCH)), ["search_id"])
-    offered = dashboard.with_list_order(offered.select("listing_id", "ordering", "depth", *_HIT), F.col("ordering"))
-    ranked = SortedGroups.sort(offered, ["listing_id"], dashboard.LIST_ORDER, drop=["ordering", *dashboard.SORT_KEYS])
-    reachable = ranked.with_position("position").rows.where(F.col("position") <= F.col("depth"))
+    last = F.col("page_no").cast("long") * F.col("page_size")
+    first, match_count = last - F.col("page_size") + 1, F.zeroifnull("match_count")
+    depth = F.when(first <= match_count, F.least(last, match_count))
+    spans = counted.withColumns({"first": first, "depth": depth, "match_count": match_count})
+    spans = materialize(spans.select("request_id", *_LISTING, "first", "depth", "match_count"))
 
-    sizes = listings.join(ranked.rows.groupBy("listing_id").agg(F.count("*").alias("match_count")), "listing_id")
-    positions = F.when(first <= F.col("match_count"), F.sequence(first, F.least(last, F.col("match_count"))))
-    slots = lookup(requests, sizes, _LISTING).withColumn("position", F.explode_outer(positions))
-    pages = lookup(slots.fillna({"position": 0, "match_count": 0}), reachable, ["listing_id", "position"])
-    return pages.select("request_id", "position", *_HIT, "match_count")
+    slots = spans.withColumn("position", F.explode_outer(F.sequence("first", "depth"))).fillna({"position": 0})
+    ranked = _ranked(hits, spans.dropna().groupBy(*_LISTING).agg(F.max("depth").alias("depth")))
+    return lookup(slots, ranked, [*_LISTING, "position"]).select("request_id", "position", *_HIT, "match_count")
 
 
 def count_matches(requests: DataFrame, operators: DataFrame) -> DataFrame:
@@ -93,6 +94,25 @@ def answer_histories(log: DataFrame, serving: DataFrame) -> DataFrame:
     return lookup(requests, dashboard.tax_id_histories(serving), ["tax_id"], "inner").drop("tax_id")
 
 
+def _ranked(hits: DataFrame, listings: DataFrame) -> DataFrame:
+    """The hits of each listing with their `position`, down to its `depth`."""
+    depth = F.col("depth")
+    tier = F.coalesce(*(F.when(depth <= limit, limit) for limit in _TIERS))
+    listings = materialize(listings.withColumn("tier", tier))
+
+    def rank(limit: int | None) -> DataFrame:
+        offered = lookup(hits, listings.where(F.col("tier").eqNullSafe(limit)), ["search_id"], "inner")
+        offered = dashboard.with_list_order(offered, F.col("ordering"))
+        if limit is None:
+            return SortedGroups.sort(offered, _LISTING, dashboard.LIST_ORDER).with_position("position").rows
+        in_order = Window.partitionBy(*_LISTING).orderBy(*dashboard.LIST_ORDER)
+        return offered.withColumn("position", F.row_number().over(in_order)).where(F.col("position") <= limit)
+
+    tiers = [limit for (limit,) in listings.select("tier").distinct().collect()] or _TIERS[:1]
+    ranked = reduce(DataFrame.unionByName, map(rank, tiers))
+    return ranked.where(F.col("position") <= depth).select(*_LISTING, "position", *_HIT)
+
+
 def _distinct_requests(log: DataFrame, route: str, *parameters: str) -> DataFrame:
     """The log may hold copies of a request; they are equal in every column."""
     return log.where(F.col("route") == route).select("request_id", *parameters).distinct()

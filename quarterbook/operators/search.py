@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from quarterbook.core.keyed import keep_first, lookup
 from quarterbook.core.tuning import filter_here, spread
-from quarterbook.functions.patterns import SEARCH_FIELDS, comparable, literal_parts, matches
+from quarterbook.functions.patterns import SEARCH_FIELDS, comparable, literal_parts, matcher, matches
 
 SEARCH = ("column_name", "pattern")
 
-# Texts are indexed under these gram lengths. Eight digits single out a tax id among tens of millions.
+# The lengths that an anchor may have. Eight digits single out a tax id among tens of millions.
 _GRAM_LENGTHS = [0, 1, 2, 3, 4, 6, 8]
 _GRAM = ("column_name", "gram")
 _SEARCHED = list(dict.fromkeys(SEARCH_FIELDS.values()))
@@ -28,7 +28,7 @@ def searchable_operators(operators: DataFrame) -> DataFrame:
 
 
 def anchored_searches(requests: DataFrame) -> DataFrame:
-    """The distinct searches of the requests, each with its anchor as `gram`.
+    """The distinct searches of the requests, each with its anchor as `gram` and its `matcher`.
 
     `search_id` is the id of the search's first request. It lets the many hits carry a number instead of the term.
     """
@@ -38,18 +38,23 @@ def anchored_searches(requests: DataFrame) -> DataFrame:
     grams = _with_grams(parts.withColumn("length", longest_fit)).select("search_id", *_GRAM, "length")
     counted = lookup(grams, grams.groupBy(*_GRAM).agg(F.count("*").alias("uses")), _GRAM)
     anchors = keep_first(counted, ["search_id"], F.col("length") == 0, "uses", F.desc("length"), "gram")
-    return searches.join(anchors.select("search_id", "gram"), "search_id")
+    return searches.join(anchors.select("search_id", "gram"), "search_id").withColumn("matcher", matcher("pattern"))
 
 
 def matching_operators(searchable: DataFrame, anchored: DataFrame) -> DataFrame:
-    """One row per `search_id` and operator that it finds. Both inputs should be stored."""
-    texts = spread(searchable, "operator_id").select("operator_id", F.explode("texts").alias("column_name", "text"))
-    grams = _with_grams(texts.withColumn("length", F.explode(F.lit(_GRAM_LENGTHS)))).drop("text")
+    """One row per `search_id` and operator that it finds. Both inputs should be stored.
+
+    Texts are cut only into the grams that some search is anchored on: at most seven lengths of four columns.
+    """
+    needed = anchored.select("column_name", F.length("gram")).distinct().collect() or [(_SEARCHED[0], 0)]
+    cuts = ", ".join(f"named_struct('column_name', '{name}', 'length', {length})" for name, length in sorted(needed))
+    texts = spread(searchable, "operator_id").select("operator_id", "texts", F.expr(f"inline(array({cuts}))"))
+    grams = _with_grams(texts.withColumn("text", F.expr("texts[column_name]")).drop("texts")).drop("text")
     # As an outer join this always runs along the grams, in many tasks, and never along the few searches.
     candidates = filter_here(lookup(grams, anchored, _GRAM), F.col("search_id").isNotNull())
     compared = lookup(candidates, searchable, ["operator_id"]).withColumn("text", F.expr("texts[column_name]"))
     is_first_place = F.instr("text", F.col("gram")) == F.col("start")
-    return filter_here(compared, is_first_place & matches("text", "pattern")).select("search_id", *_SEARCHED, "amount")
+    return filter_here(compared, is_first_place & matches("text", "matcher")).select("search_id", *_SEARCHED, "amount")
 
 
 def _with_grams(texts: DataFrame) -> DataFrame:

@@ -162,7 +162,8 @@ def test_anchors(spark):
 
 def finds(spark, cases, column="legal_name"):
     def search(text, term):
-        return patterns.matches(patterns.comparable(text, F.lit(column)), patterns.search_pattern(term, F.lit(column)))
+        prepared = patterns.matcher(patterns.search_pattern(term, F.lit(column)))
+        return patterns.matches(patterns.comparable(text, F.lit(column)), prepared)
 
     return evaluate(spark, search, cases, "text string, term string")
 

@@ -9,12 +9,13 @@ from statistics import mean, variance
 
 import pytest
 
+from quarterbook.core.ordering import SortedGroups
 from quarterbook.operators.clipping import clipped_means
 from quarterbook.operators.identity import names_one_edit_apart
 from quarterbook.operators.search import anchored_searches, matching_operators, searchable_operators
 from quarterbook.operators.summary import company_summary, outlying_filings
 from quarterbook.operators.warehouse_reports import above_market_operators, fastest_growth
-from quarterbook.plans import warehouse
+from quarterbook.plans import dashboard, warehouse
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.tables import ledger, registry, tax_id, write_inputs
 
@@ -146,3 +147,26 @@ def test_clipping(spark, end_rows):
     rows = [("2025", label, str(n), Decimal(c) / 100) for label, cents in periods.items() for n, c in enumerate(cents)]
     serving = spark.createDataFrame(rows, "year string, quarter string, operator_id string, amount decimal(38,2)")
     assert_same_rows(clipped_means(serving, end_rows=end_rows), expected)
+
+
+@pytest.mark.parametrize(("deepest_page", "range_sorted"), [(10, []), (11, [1100])])
+def test_only_listings_with_deep_pages_are_range_sorted(spark, tmp_path, monkeypatch, deepest_page, range_sorted):
+    asked = [(1, 10, None), (3, 10, "asc"), (deepest_page, 100, "desc"), (10**6, 100, None)]
+    data = write_inputs(
+        tmp_path,
+        ledger_lines=ledger(*(("1T2025/a.csv", str(n), "41", str(n % 97)) for n in range(1100))),
+        registry_rows=registry(*((str(n), tax_id(n), f"NAME {n % 500}") for n in range(1100))),
+        api_requests=[
+            {"request_id": n, "route": "list", "page_no": page_no, "page_size": size, "sort_order": order}
+            for n, (page_no, size, order) in enumerate(asked)
+        ],
+    )
+    sorted_rows, sort = [], SortedGroups.sort
+
+    def counting_sort(rows, *arguments):
+        sorted_rows.append(rows.count())
+        return sort(rows, *arguments)
+
+    monkeypatch.setattr(SortedGroups, "sort", counting_sort)
+    assert_matches_sql(dashboard.answer_list_requests(spark, data), "answer_list_requests", data)
+    assert sorted_rows == range_sorted
