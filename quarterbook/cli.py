@@ -10,13 +10,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from quarterbook.core.storage import materialize
 from quarterbook.functions.patterns import SEARCH_FIELDS
 from quarterbook.jobs import JOBS, job_options
 from quarterbook.operators import dashboard
+from quarterbook.operators.answers import Answers
 from quarterbook.operators.consolidation import per_operator
 from quarterbook.plans.refresh import process_trees
 from quarterbook.session import build_session
 from quarterbook.sinks.catalog import Catalog
+from quarterbook.sinks.serving import stored_answers
 from quarterbook.sources.file_tree import FileTree
 
 
@@ -119,18 +122,18 @@ def _show_list(
     output_dir: str, page_no: int, page_size: int, term: str | None, search_field: str, sort_order: str | None
 ) -> None:
     """Print one page of the published operator list."""
-    serving = _published(output_dir)
     try:
-        page = dashboard.list_operators(serving, page_no, page_size, term, search_field, sort_order)
+        rows = _records(_answers(output_dir).list_operators(page_no, page_size, term, search_field, sort_order))
     except ValueError as error:
         raise SystemExit(str(error)) from error
-    total = dashboard.count_operators(serving, term, search_field).first().match_count
-    _print({"data": _records(page), "meta": {"page": page_no, "limit": page_size, "total": total, "sort": sort_order}})
+    page = [{name: row[name] for name in dashboard.LIST_COLUMNS} for row in rows if row["position"]]
+    meta = {"page": page_no, "limit": page_size, "total": rows[0]["match_count"], "sort": sort_order}
+    _print({"data": page, "meta": meta})
 
 
 def _show_detail(output_dir: str, tax_id: str) -> None:
     """Print a published company's attributes and total."""
-    found = _records(dashboard.operator_detail(_published(output_dir), tax_id))
+    found = _records(_answers(output_dir).operator_detail(tax_id))
     if not found:
         raise SystemExit(f"No operator has the tax id {tax_id!r}.")
     _print(found[0])
@@ -143,7 +146,13 @@ def _show_history(output_dir: str, tax_id: str) -> None:
 
 def _show_stats(output_dir: str) -> None:
     """Print the headline figures of the published tables."""
-    _print(_records(dashboard.dashboard_record(per_operator(_published(output_dir))))[0])
+    _print(_records(_answers(output_dir).record)[0])
+
+
+def _answers(output_dir: str) -> Answers:
+    """The stored answers or, if the serving rows are newer than those, answers worked out now."""
+    serving = _published(output_dir)
+    return stored_answers(Catalog(serving.sparkSession, output_dir)) or Answers.of(materialize(per_operator(serving)))
 
 
 def _published(output_dir: str) -> DataFrame:

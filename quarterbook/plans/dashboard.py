@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.core.concurrency import run_together
+from quarterbook.core.storage import materialize
 from quarterbook.operators import dashboard, requests
 from quarterbook.plans.datasets import Datasets
 from quarterbook.sinks.catalog import Catalog
@@ -33,7 +34,7 @@ TAX_ID_TERMS = ("/8001-", "4.9", "1_3")
 def dashboard_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The headline figures and both top-five lists, stored as one nested record in `serving/dashboard`."""
     stored = Catalog(spark, output_dir)["serving/dashboard"]
-    stored.replace(dashboard.dashboard_record(Datasets(spark, data_dir).operators))
+    stored.replace(dashboard.dashboard_record(materialize(Datasets(spark, data_dir).operators)))
     return dashboard.dashboard_sections(stored.read())
 
 
@@ -63,9 +64,12 @@ def list_operators(
     search_field: str = dashboard.DEFAULT_SEARCH_FIELD,
     sort_order: str | None = None,
 ) -> DataFrame:
-    """One page of the operator list, searched and sorted. The default is the page that the dashboard opens with."""
-    operators = Datasets(spark, data_dir).operators
-    return dashboard.list_operators(operators, page_no, page_size, term, search_field, sort_order)
+    """One page of the operator list, searched and sorted, with the count of all matches.
+
+    The default is the page that the dashboard opens with. On the output of a refresh it comes from stored answers.
+    """
+    data, request = Datasets(spark, data_dir), (page_no, page_size, term, search_field, sort_order)
+    return data.answers.list_operators(*request) if data.answers else dashboard.list_operators(data.operators, *request)
 
 
 def operator_list_pages(spark: SparkSession, data_dir: str, page_size: int = dashboard.DEFAULT_PAGE_SIZE) -> DataFrame:

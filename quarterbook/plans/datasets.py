@@ -6,8 +6,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.operators import consolidation, ledger, warehouse
+from quarterbook.operators.answers import Answers
 from quarterbook.operators.registry import first_per_operator
 from quarterbook.sinks.catalog import Catalog
+from quarterbook.sinks.serving import stored_answers
 from quarterbook.sources.inputs import has_input, read_input
 
 
@@ -60,6 +62,11 @@ class Datasets:
             return consolidation.per_operator(self.serving)
         return consolidation.served_operators(self.filings, self.registry)
 
+    @cached_property
+    def answers(self) -> Answers | None:
+        """The dashboard's answers, if this is an output folder that has them for its present serving rows."""
+        return None if self._has_ledger else stored_answers(self._catalog)
+
     @cached_property
     def quarters(self) -> DataFrame:
         """The serving rows of regular periods."""

@@ -2,13 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.core.storage import materialize
 from quarterbook.operators import accounts, audit, repairs, trends
+from quarterbook.operators.consolidation import serving_rows
+from quarterbook.operators.registry import latest_corrections
 from quarterbook.operators.summary import outlying_filings
 from quarterbook.plans.datasets import Datasets
 from quarterbook.sinks.catalog import Catalog
+from quarterbook.sinks.serving import publish_tables, replay_quarantine
 
 __all__ = [
     "rejected_expenses",
+    "replay_rejected_expenses",
     "discarded_filings",
     "period_reconciliation",
     "ledger_file_profile",
@@ -30,6 +35,20 @@ def rejected_expenses(spark: SparkSession, data_dir: str, output_dir: str | None
     return quarantine.read()
 
 
+def replay_rejected_expenses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the quarantined filings whose tax id has been corrected, and tell what became of each one.
+
+    The ledger is read only if the output folder has no quarantine yet; it then gets serving tables as well.
+    """
+    data, catalog = Datasets(spark, data_dir), Catalog(spark, output_dir)
+    if not catalog["quarantine/expenses"].current_folder():
+        filings = materialize(data.filings)
+        publish_tables(serving_rows(filings, data.registry), catalog)
+        catalog["quarantine/expenses"].replace(audit.rejected_filings(filings, data["registry_rows"]))
+    replay_quarantine(latest_corrections(data["registry_changes"]), catalog)
+    return catalog["reports/replayed_expenses"].read()
+
+
 def discarded_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid filings that the dashboard leaves out in favour of another file, and the difference it makes."""
     data = Datasets(spark, data_dir)

@@ -1,23 +1,24 @@
 """The quarterly run, from raw files to the exports and the serving tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterbook.core.concurrency import run_together
 from quarterbook.core.storage import materialize
 from quarterbook.operators import intake
 from quarterbook.operators.consolidation import detail_rows, serving_rows
 from quarterbook.operators.registry import registry_from_files, with_row_no
-from quarterbook.operators.summary import company_summary
+from quarterbook.operators.summary import company_summary, ranking_order
 from quarterbook.plans.collection import land_deliveries, update_landing_area
 from quarterbook.sinks.catalog import Catalog
 from quarterbook.sinks.exports import export_detail, export_summary
 from quarterbook.sinks.ingest import tally_tree
-from quarterbook.sinks.serving import publish_tables
+from quarterbook.sinks.serving import publish_answers, publish_tables, stored_answers
 from quarterbook.sources.csv_files import REGISTRY_LAYOUT, skipped_files
 from quarterbook.sources.csv_pieces import tree_pieces
 from quarterbook.sources.file_tree import FileTree
 
-__all__ = ["quarterly_refresh", "expense_etl_from_files"]
+__all__ = ["quarterly_refresh", "expense_etl_from_files", "refresh_dashboard_answers"]
 
 
 def quarterly_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,8 +39,17 @@ def expense_etl_from_files(spark: SparkSession, data_dir: str, output_dir: str |
     return process_trees(catalog.landing_area, catalog.registry_area, catalog)
 
 
+def refresh_dashboard_answers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The dashboard's stored answers after the deliveries are processed (run 1) and after a full refresh (run 2)."""
+    catalog, runs = Catalog(spark, output_dir), []
+    for run_no, run in enumerate((expense_etl_from_files, quarterly_refresh), start=1):
+        run(spark, data_dir, catalog.root)
+        runs.append(stored_answers(catalog).sections().select(F.lit(run_no).alias("run_no"), "*"))
+    return DataFrame.union(*runs)
+
+
 def process_trees(statements: FileTree, registry_files: FileTree, catalog: Catalog) -> DataFrame:
-    """Turn a tree of statement files and one of registry files into both exports and the serving tables.
+    """Turn a tree of statement files and one of registry files into exports, serving tables and answers.
 
     Returns the published serving rows. These are the earlier ones if this run found nothing to publish.
     """
@@ -50,12 +60,17 @@ def process_trees(statements: FileTree, registry_files: FileTree, catalog: Catal
     run_together(
         catalog.spark,
         lambda: export_detail(detail, catalog.detail_export),
-        lambda: export_summary(company_summary(detail), catalog.summary_export),
-        lambda: publish_tables(serving_rows(filings, registry), catalog),
+        lambda: export_summary(company_summary(detail).orderBy(*ranking_order()), catalog.summary_export),
+        lambda: _publish(serving_rows(filings, registry), catalog),
     )
     return catalog["serving/expenses"].read()
 
 
+def _publish(serving: DataFrame, catalog: Catalog) -> None:
+    publish_tables(serving, catalog)
+    publish_answers(catalog)
+
+
 def _read_filings(tree: FileTree, catalog: Catalog) -> DataFrame:
     listing = materialize(tree.files())
     tally = tally_tree(tree, listing, catalog)

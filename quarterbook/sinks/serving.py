@@ -4,8 +4,14 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from quarterbook.operators.answers import Answers
+from quarterbook.operators.consolidation import per_operator
+from quarterbook.operators.ledger import FILING
+from quarterbook.operators.replay import judge_quarantine, with_published
 from quarterbook.sinks.catalog import Catalog
 
+_ANSWER_TABLES = ("serving/operators", "serving/companies", "serving/dashboard")
+
 _log = logging.getLogger(__name__)
 
 
@@ -24,3 +30,44 @@ def publish_tables(serving: DataFrame, catalog: Catalog) -> None:
     new_history = history.stage(written)
     expenses.commit(new_expenses)
     history.commit(new_history)
+
+
+def publish_answers(catalog: Catalog) -> None:
+    """Store the dashboard's answers for the published serving rows, unless they are stored already."""
+    if stored_answers(catalog):
+        return
+    label = _answers_label(catalog)
+    catalog["serving/operators"].replace(per_operator(catalog["serving/expenses"].read()), label)
+    answers = Answers.of(catalog["serving/operators"].read())
+    catalog.replace({"serving/companies": answers.companies, "serving/dashboard": answers.record}, label)
+
+
+def stored_answers(catalog: Catalog) -> Answers | None:
+    """The stored answers, if all of them are labelled with the present version of the serving rows."""
+    tables, label = [catalog[name] for name in _ANSWER_TABLES], _answers_label(catalog)
+    are_current = all(table.current_label() == label for table in tables)
+    return Answers(*(table.read() for table in tables)) if are_current else None
+
+
+def replay_quarantine(corrections: DataFrame, catalog: Catalog) -> None:
+    """Move the stored quarantine's filings that the corrections release into the serving tables.
+
+    The verdicts go to `reports/replayed_expenses` first, and both later steps follow from them, so a stop anywhere
+    is mended by a rerun. A release stands until a new validation replaces the quarantine, which the label tells.
+    """
+    quarantine, report = catalog["quarantine/expenses"], catalog["reports/replayed_expenses"]
+    label = quarantine.current_label() or f"replay-{quarantine.current_number()}"
+    earlier = report.read() if report.current_label() == label else report.read_folders()
+    released = earlier.where("outcome != 'held'")
+    waiting = quarantine.read().join(released, list(FILING), "left_anti")
+    report.replace(released.unionByName(judge_quarantine(waiting, corrections)), label)
+
+    publish_tables(with_published(catalog["serving/expenses"].read(), report.read()), catalog)
+    held = report.read().where("outcome = 'held'")
+    quarantine.replace(quarantine.read().join(held, list(FILING), "left_semi"), label)
+    if catalog["serving/companies"].current_folder():
+        publish_answers(catalog)
+
+
+def _answers_label(catalog: Catalog) -> str:
+    return f"serving-{catalog['serving/expenses'].current_number()}"

@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 from decimal import Decimal
 
+from quarterbook.operators.discovery import newest_periods, with_archive_url, with_landing_folder
 from quarterbook.plans import collection, incremental, intake, refresh
 from quarterbook.plans.registry import registry_snapshot_diff
 from quarterbook.streaming.jobs import stream_landed_files
@@ -143,3 +144,37 @@ def test_registry_differences(spark, data_dir):
         if differing := [name for name, before, after in zip(names, old[operator], new[operator]) if before != after]:
             expected.append((operator, "changed", ",".join(differing), old[operator][1], new[operator][1]))
     assert_same_rows(registry_snapshot_diff(spark, data_dir), expected)
+
+
+def test_stored_answers_after_each_run(spark, data_dir, tmp_path):
+    expected = []
+    for run_no, landed in enumerate([contents(data_dir), contents(data_dir) | collected(data_dir)], 1):
+        tables = as_tables(tmp_path / str(run_no), landed, contents(data_dir, "registry_files"))
+        companies = sorted(rows_of(run_sql("operator_totals", tables)), key=lambda row: (row[2], row[0]))
+        for *head, total, mean in rows_of(run_sql("dashboard_stats", tables)):
+            expected.append((run_no, *head, None, None, None, total, mean, len(companies)))
+        for position, (tax_id, operator, name, *rest) in enumerate(companies, 1):
+            expected.append((run_no, "list", position, name, tax_id, operator, *rest, None, len(companies)))
+    assert_same_rows(refresh.refresh_dashboard_answers(spark, data_dir), expected)
+
+
+def test_restated_quarters(spark, data_dir):
+    def first_sums(statements):
+        sums = sorted(brute_force.filing_sums(statements), key=lambda row: (row[0].endswith(".CSV"), row[0]))
+        return {row[1:4]: row[-1] for row in reversed(sums)}
+
+    links = collection.extract_links(spark, data_dir)
+    targets = with_landing_folder(with_archive_url(newest_periods(links, 10**6), links)).collect()
+    unpacked = {row["url"]: brute_force.unpack(row) for row in read_rows(data_dir, "zip_downloads")}
+    landed, paths = contents(data_dir), [row["source_file"] for row in read_rows(data_dir, "landed_files")]
+    expected = []
+    for target in targets:
+        folder, members = target.landing_folder, unpacked.get(target.archive_url, {})
+        offered = {folder + name: body for name, body in members.items() if isinstance(body, bytes)}
+        if offered and any(path.startswith(folder) and path != folder for path in paths):
+            old = first_sums({path: body for path, body in landed.items() if path.startswith(folder)})
+            new = first_sums(offered)
+            for key in dict(old.items() ^ new.items()):
+                kind = "added" if key not in old else "changed" if key in new else "removed"
+                expected.append((target.root_url, target.period, *key, kind, old.get(key), new.get(key)))
+    assert_same_rows(collection.recollect_restated_quarters(spark, data_dir), expected)

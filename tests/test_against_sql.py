@@ -6,7 +6,7 @@ import pytest
 
 from quarterbook.jobs import JOBS
 from quarterbook.sql_files import sql_files
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, rows_of
 
 DEFINED_IN_SQL = [name for name in JOBS if name in sql_files()]
 SURROGATE_KEYS = {"load_expense_fact": "expense_id", "store_state_ranking": "agg_id"}
@@ -53,5 +53,8 @@ def test_on_empty_tables(empty_runs, empty_dir, name):
     result = empty_runs[name].result()
     if name in DEFINED_IN_SQL:
         check(result, name, empty_dir)
+    elif name == "refresh_dashboard_answers":
+        figures = sorted(rows_of(result.select(["run_no", "section", "total", "mean", "match_count"])))
+        assert figures == [(1, "overall", 0, 0, 0), (2, "overall", 0, 0, 0)]
     else:
         assert result.num_rows == 0
