@@ -4,14 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.core.concurrency import run_together
-from quarterbook.core.storage import materialize
+from quarterbook.core.storage import materialize, materialize_together
 from quarterbook.functions.money import TOTAL, zero_if_null
 from quarterbook.operators import warehouse_reports
+from quarterbook.operators.consolidation import detail_rows, serving_rows
+from quarterbook.operators.reconciliation import reconcile_operators, unbalanced
 from quarterbook.operators.summary import company_summary
 from quarterbook.operators.warehouse import violations
 from quarterbook.plans.datasets import Datasets
 from quarterbook.sinks.catalog import Catalog
 from quarterbook.sinks.exports import export_detail
+from quarterbook.sinks.serving import publish_tables
 from quarterbook.sinks.warehouse import check_integrity, load_dimension, load_facts, load_summary, merge_changes
 
 __all__ = [
@@ -21,6 +24,7 @@ __all__ = [
     "store_state_ranking",
     "upsert_operator_dim",
     "constraint_violations",
+    "reconcile_warehouse",
     "top_growth",
     "state_distribution",
     "above_market",
@@ -93,6 +97,26 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return violations(data.registry, data.detail)
 
 
+def reconcile_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Lead from each operator's total on the dashboard to its total in the warehouse, loading either if missing.
+
+    Operators whose stored totals do not balance, as after a missed load, go to `reports/unbalanced_operators`.
+    """
+    data, catalog = Datasets(spark, data_dir), Catalog(spark, output_dir)
+    filings, registry = materialize_together(data.filings, data.registry)
+    detail = materialize(detail_rows(filings, registry))
+    serving, facts = catalog["serving/expenses"], catalog["warehouse/fact_expense"]
+    if not serving.current_folder():
+        publish_tables(serving_rows(filings, registry), catalog)
+    if not facts.current_folder():
+        _load_star(detail, registry, catalog)
+
+    stored = serving.read(), catalog["warehouse/dim_operator"].read(), facts.read()
+    reconciled = materialize(reconcile_operators(detail, registry, *stored))
+    catalog["reports/unbalanced_operators"].replace(unbalanced(reconciled))
+    return reconciled
+
+
 def top_growth(
     spark: SparkSession,
     data_dir: str,
