@@ -53,6 +53,11 @@ class SortedGroups:
         """The rows with the columns that were asked for. If there are any, this computes the summary."""
         return self._computed().drop(_SLICE, _SEQUENCE)
 
+    def in_order(self) -> DataFrame:
+        """`rows` with one slice after the other in its partitions, for an ordered write without a second range sort."""
+        slices = (self.sliced.agg(F.max(_SLICE)).first()[0] or 0) + 1
+        return self._computed().repartitionById(slices, _SLICE).sortWithinPartitions(_SEQUENCE).drop(_SLICE, _SEQUENCE)
+
     def where(self, condition: Column) -> Self:
         """Keep some rows; columns asked for afterwards see only those."""
         return type(self)(self._computed().where(condition), self.groups, has_gaps=True)

@@ -72,7 +72,7 @@ def detail_export(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def operator_state_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Who spends the most, and how steadily: companies ranked by total. The ranking replaces `exports/summary`."""
     ranking = SortedGroups.sort(company_summary(Datasets(spark, data_dir).detail), [], ranking_order())
-    export_summary(ranking.rows, Catalog(spark, output_dir).summary_export)
+    export_summary(ranking.in_order(), Catalog(spark, output_dir).summary_export)
     return ranking.with_position("position").rows.drop("row_count")
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.money import TOTAL, divide_to_cents
 from quarterbook.functions.text import substitute
-from quarterbook.operators.summary import ranking_order
 from quarterbook.sinks.tables import SnapshotTable
 
 # The headers that consumers of the exports expect, in file order.
@@ -39,10 +38,10 @@ def read_detail_export(export: SnapshotTable) -> DataFrame:
     return export.read().toDF(*_DETAIL_COLUMNS).fillna("")
 
 
-def export_summary(summary: DataFrame, export: SnapshotTable) -> None:
-    """Replace the summary export, its part files being in ranking order. Without rows the old one stays."""
+def export_summary(ranking: DataFrame, export: SnapshotTable) -> None:
+    """Replace the summary export by a sorted summary, part file after part file. Without rows the old one stays."""
     measures = (F.col("total"), divide_to_cents("total", "row_count"), F.col("stddev"))
-    rows = summary.orderBy(*ranking_order()).select("legal_name", "state", *map(_with_decimal_comma, measures))
+    rows = ranking.select("legal_name", "state", *map(_with_decimal_comma, measures))
     staged = export.stage(rows.toDF(*export.columns))
     if not export.read_folders(staged).isEmpty():
         export.commit(staged)

@@ -23,7 +23,8 @@ def load_dimension(registry: DataFrame, catalog: Catalog) -> None:
 
 def load_facts(catalog: Catalog) -> None:
     """Load the detail export against the stored dimension, one folder per quarter, and quarantine the rest."""
-    vetted = warehouse.vet_expenses(read_detail_export(catalog.detail_export), catalog["warehouse/dim_operator"].read())
+    exported, dimension = read_detail_export(catalog.detail_export), catalog["warehouse/dim_operator"].read()
+    vetted = materialize(warehouse.vet_expenses(exported, dimension))
     # Ids are given after the last shuffle. Before it, a task that is run again could hand them out differently.
     facts = warehouse.fact_rows(gather(vetted, *catalog["warehouse/fact_expense"].partition_by))
     _store("fact_expense", facts, warehouse.rejected(vetted), catalog)

@@ -12,7 +12,7 @@ from quarterbook.core.concurrency import run_together
 from quarterbook.core.graphs import chain_ends, connected_components
 from quarterbook.core.keyed import keep_first, keep_last, lookup
 from quarterbook.core.ordering import SortedGroups
-from quarterbook.core.storage import SharedPath, materialize, materialized, shared_root
+from quarterbook.core.storage import SharedPath, materialize, materialized, shared_root, workspace
 from tests.support.compare import assert_same_rows
 
 
@@ -44,6 +44,16 @@ def test_sorted_groups_agree_with_a_plain_loop(spark, like_a_cluster, grouped_ro
     assert_same_rows(ordered.with_previous("before", value).with_next("after", value).rows, in_order(grouped_rows))
 
 
+def test_the_latest_value_is_carried_across_slices_that_have_none(spark, like_a_cluster, grouped_rows):
+    ordered = SortedGroups.sort(spark.createDataFrame(grouped_rows, "g string, key int, value int"), ["g"], ["key"])
+    latest, expected = {}, []
+    for group, key, value in grouped_rows:
+        latest |= {group: key} if key % 450 in range(20, 30) else {}
+        expected.append((group, key, value, latest.get(group)))
+    rare = F.when((F.col("key") % 450).between(20, 29), F.col("key"))
+    assert_same_rows(ordered.with_latest("latest", rare).rows, expected)
+
+
 def test_a_hot_group_is_cut_into_even_slices(spark, like_a_cluster, grouped_rows):
     ordered = SortedGroups.sort(spark.createDataFrame(grouped_rows, "g string, key int, value int"), ["g"], ["key"])
     assert max(row["count"] for row in ordered.sliced.groupBy("_slice").count().collect()) < len(grouped_rows) / 5
@@ -119,6 +129,14 @@ def test_a_copy_made_for_a_block_is_gone_after_it(spark):
     assert not file.exists()
 
 
+def test_a_workspace_removes_its_copies_even_after_an_error(spark):
+    with pytest.raises(ZeroDivisionError), workspace(spark) as hold:
+        files = [SharedPath(spark, hold(spark.range(size)).inputFiles()[0]) for size in (1, 2)]
+        assert all(file.exists() for file in files)
+        raise ZeroDivisionError
+    assert not any(file.exists() for file in files)
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -10,7 +10,7 @@ from tests.support.plans import executed_steps
 # Jobs that run Python on the executors, for files or for one step of an iteration.
 USE_PYTHON = {
     *("quarterly_refresh", "expense_etl_from_files", "expand_archives", "collect_recent_filings", "collection_report"),
-    *("operator_groups", "clipped_market_mean"),
+    *("refresh_dashboard_answers", "recollect_restated_quarters", "operator_groups", "clipped_market_mean"),
 }
 # Jobs that read amounts in two scans: a backfill and an update of different files, or at two grains.
 READ_AMOUNTS_TWICE = {"merge_restated_filings", "incremental_summary_refresh", "account_rollup"}
@@ -23,7 +23,7 @@ def test_plans_hold_at_scale(run_on_odd_rows, name):
     ledger_scans = [step for step in steps if step.startswith("Scan parquet") and "ledger_lines" in step]
 
     assert "Scan" in kinds
-    assert not kinds & {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
+    assert not kinds & {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"}
     assert any("Arrow" in kind or "Pandas" in kind for kind in kinds) == (name in USE_PYTHON)
     assert not any("description" in scan for scan in ledger_scans)
     assert sum("amount_raw" in scan for scan in ledger_scans) <= (2 if name in READ_AMOUNTS_TWICE else 1)
@@ -62,3 +62,13 @@ def test_one_quarter_of_the_facts_can_be_read_alone(spark, odd_dir):
     with executed_steps(spark) as steps:
         facts.where("year = 2025 AND quarter = '1T'").collect()
     assert any(re.search(r"PartitionFilters:.*2025.*1T", step) for step in steps)
+
+
+def test_the_warehouse_load_parses_the_export_once(run_on_odd_rows):
+    _, steps = run_on_odd_rows("load_expense_fact")
+    assert sum(step.startswith("Scan csv") for step in steps) == 1
+
+
+def test_the_summary_is_range_sorted_once(run_on_odd_rows):
+    _, steps = run_on_odd_rows("operator_state_report")
+    assert sum(step.startswith("Exchange") and "rangepartitioning" in step for step in steps) == 1
