@@ -82,8 +82,10 @@ def search_index(
     share a `doc_id`, null included, are taken to be copies and have one result; repeated items count once.
     """
     hits = [materialize(_search_block(index, items, window)) for items in _blocks(benchmark, block_bytes)]
-    gathered = (F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in ("starts", "ends", "items"))
-    per_document = reduce(DataFrame.union, hits).groupBy("doc_id").agg(F.max("n_words").alias("n_words"), *gathered)
+    parts = "starts", "ends", "items"
+    by_document = reduce(DataFrame.union, hits).groupBy("doc_id")
+    gathered = by_document.agg(F.max("n_words").alias("n_words"), F.collect_set(F.struct(*parts)).alias("hits"))
+    per_document = gathered.withColumns({name: F.sort_array(F.flatten(f"hits.{name}")) for name in parts})
     items = F.array_distinct("items").alias("items")
     merged = per_document.select("doc_id", "n_words", _merged_spans().alias("spans"), items)
     return merged.withColumn("n_hit", F.expr("aggregate(spans, 0L, (sum, span) -> sum + span.end - span.start)"))

@@ -85,9 +85,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity. The labels of a fifth of them are held out, to measure accuracy on."""
-    docs, held_out = read_table(spark, data_dir, "documents"), fold(5) == 0
-    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, train_toxicity_model(docs, training_labels(spark, data_dir)))
+    return scored.select("doc_id", _label_is_held_out().alias("held_out"), "score", "predicted")
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand labels that are not held out."""
+    return read_table(spark, data_dir, "labels").where(~_label_is_held_out())
 
 
 def stored_size() -> Column:
@@ -95,6 +100,10 @@ def stored_size() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
 
 
+def _label_is_held_out() -> Column:
+    return fold(5) == 0
+
+
 def _as_text(findings: Column) -> Column:
     spans = F.transform(findings, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
     return F.array_join(spans, ",")
