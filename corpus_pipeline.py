@@ -2,23 +2,28 @@
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corpus tables. All stages accept nulls
 in any column, repeated rows and empty tables, and pass on whatever further columns `docs` has.
+
+    spark-submit corpus_pipeline.py DATA OUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.core.storage import materialize, workspace
 from quarterbook.llm.decontamination import drop_contaminated, find_contamination
 from quarterbook.llm.jaccard_join import keep_one_per_group, similar_groups
-from quarterbook.llm.jobs import SHARDS, SOURCE_WEIGHTS, stored_size
+from quarterbook.llm.jobs import SHARDS, SOURCE_WEIGHTS, stored_size, training_labels
 from quarterbook.llm.mixing import cycling_weights, plan_mix
-from quarterbook.llm.sharding import assign_shards
+from quarterbook.llm.sharding import assign_shards, write_shards
 from quarterbook.llm.tables import read_table
 from quarterbook.llm.toxicity import drop_toxic, train_toxicity_model
+from quarterbook.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, weakly supervised on these documents and `labels`, rejects. Empty texts stay."""
-    return drop_toxic(docs, train_toxicity_model(docs, read_table(spark, sf_dir, "labels")))
+    return drop_toxic(docs, train_toxicity_model(docs, training_labels(spark, sf_dir)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = hold(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="a new folder, which gets one subfolder per shard")
+    arguments = parser.parse_args()
+    write_shards(run(build_session(), arguments.data_dir), arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()
