@@ -130,7 +130,7 @@ class Catalog:
 
         self.file_sums = AppendTable(spark, f"{root}/ingest/file_sums", FILE_SUMS)
         self.finished_files = AppendTable(spark, f"{root}/ingest/finished_files", FINISHED_FILES)
-        self.live_file_sums = AppendTable(spark, f"{root}/live/file_sums", FILE_SUMS)
+        self.live_file_sums = UpsertTable(spark, f"{root}/live/file_sums", FILE_SUMS, fold=lambda new_keys: new_keys)
 
         self.latest_filings = PeriodTable(spark, f"{root}/serving/latest_filings", LATEST_FILINGS)
         self.live_expenses = UpsertTable(spark, f"{root}/live/expenses", SERVING, fold=merge_serving_rows)

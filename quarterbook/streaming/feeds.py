@@ -28,7 +28,7 @@ def file_sums(files: DataFrame, catalog: Catalog) -> DataStreamWriter:
     table = catalog.live_file_sums
 
     def append(batch: DataFrame, label: str) -> None:
-        table.append(filing_sums(tally_statements(table_pieces(batch))), label)
+        table.upsert(filing_sums(tally_statements(table_pieces(batch))), label)
 
     return _once_per_batch(files, table, append)
 
