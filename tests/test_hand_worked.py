@@ -62,3 +62,38 @@ def test_cube(run):
     expected += [("*", "Seguradora", 1, 25), ("SP", "Seguradora", 1, 25)]
     expected += [("SP", "Cooperativa", 1, 75), ("RJ", "Cooperativa", 1, 40)]
     assert_same_rows(cells.select("state", "modality", "companies", "total"), expected)
+
+
+def test_subtotals_are_checked_against_their_leaves_and_left_out_of_the_rollup(run):
+    accounts = [("4", "60"), ("41", "31"), ("4.1.1.1", "10"), ("4121", "20"), ("42", "30")]
+    lines = ledger(*((FILE, "1", *account) for account in accounts), (FILE, "2", "41", "5"))
+    assert_same_rows(run("subtotal_mismatches", ledger_lines=lines), [(FILE, "1", "41", 31, 30, 1)])
+    rollup = run("account_rollup", ledger_lines=lines).drop("year", "quarter")
+    assert_same_rows(rollup, [("4", 65, 2), ("41", 35, 2), ("411", 10, 1), ("412", 20, 1), ("42", 30, 1)])
+
+
+def test_concentration(run):
+    found = run("market_concentration", ledger_lines=ONE_QUARTER).drop("year", "quarter")
+    assert_same_rows(found, [("SP", 2, 100, 0.625, 1.0, 2), ("RJ", 1, 40, 1.0, 1.0, 1)])
+
+
+def test_expenses_follow_a_chain_of_renumberings(run):
+    changes = [change(1, "renumber", "1", new_operator_id="9"), change(2, "renumber", "9", new_operator_id="3")]
+    carried = run("carry_over_expenses", ledger_lines=ONE_QUARTER, registry_changes=changes)
+    assert_same_rows(carried.drop("year", "quarter"), [("2", 25, 0, 0), ("3", 115, 1, 75)])
+
+
+def test_a_move_counts_from_the_first_quarter_that_begins_after_it(run):
+    april, may = datetime(2025, 4, 1), datetime(2025, 5, 1)
+    moves = [("1", "ALFA", "RJ", april), ("1", "ALFA", "RJ", may), ("3", "GAMA", "MG", may)]
+    changes = [
+        change(n, "upsert", operator, at.replace(tzinfo=UTC), legal_name=name, modality="Cooperativa", state=state)
+        for n, (operator, name, state, at) in enumerate(moves)
+    ]
+    history = run("operator_attribute_history", registry_changes=changes).drop("legal_name", "modality")
+    versions = [("1", 1, "SP", None, april), ("1", 2, "RJ", april, None), ("2", 1, "SP", None, None)]
+    assert_same_rows(history, [*versions, ("3", 1, "RJ", None, may), ("3", 2, "MG", may, None)])
+
+    lines = [line | {"source_file": "2T2025/a.csv"} for line in ONE_QUARTER]
+    by_state = run("expenses_by_state_as_of", ledger_lines=lines, registry_changes=changes)
+    assert_same_rows(by_state, [(april.date(), "SP", 1, 25, 0), (april.date(), "RJ", 2, 115, 1)])
