@@ -125,5 +125,6 @@ def _element(tag: str, attributes: str) -> Element:
     naming = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     names = frozenset(word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", naming))
     hidden = "hidden" in values or values.get("aria-hidden") == "true"
-    step = ".".join([tag, *values.get("class", "").split()[:1]])
+    # Numbered ids, such as those of comments, name one kind of element.
+    step = ".".join([tag, *(values.get("class") or re.sub("[0-9]+$", "#", values.get("id", ""))).split()[:1]])
     return Element(tag, step, names, hidden or bool(_INVISIBLE_STYLE.search(values.get("style", ""))))

@@ -22,6 +22,7 @@ THRESHOLD = 0.5
 
 # Tags, and words in a class, id or role, that announce what an element is for.
 _CONTENT_TAGS = frozenset({"article", "main"})
+_CONTAINER_TAGS = _CONTENT_TAGS | {"div", "section", "td"}
 _CONTENT_NAMES = frozenset({"article", "content", "entry", "main", "post", "story"})
 _FURNITURE_TAGS = frozenset({"aside", "dialog", "footer", "form", "menu", "nav"})
 _FURNITURE_NAMES = frozenset(
@@ -67,54 +68,60 @@ def main_text(page: str, threshold: float = THRESHOLD) -> str:
     by_path = defaultdict(list)
     for path, block in placed:
         by_path[path].append(block)
-    scores = {path: _fused_score(path, blocks) for path, blocks in by_path.items() if not _are_links(blocks)}
+    scores = _smoothed_scores({path: blocks for path, blocks in by_path.items() if not _are_links(blocks)})
     least = threshold * max(scores.values(), default=0)
-    strong = {path: score for path, score in scores.items() if score >= least}
-    content = {
-        path
-        for path in scores
-        if path in strong or any(score * _kinship(other, path) >= least for other, score in strong.items())
-    }
 
     kept, follower = [], None
     for path, block in reversed(placed):
         leads_content = follower and path in scores and _is_heading_of(path, follower)
-        follower = path if path in content or leads_content else None
+        follower = path if scores.get(path, -1) >= least or leads_content else None
         if follower is not None:
             kept.append(block.text)
     return "\n\n".join(reversed(kept))
 
 
 def _with_paths(blocks: list[Block]) -> list[tuple[Path, Block]]:
-    """The blocks outside announced furniture, with their paths.
-
-    An element that holds the headline and is an article, or has most of the text, is none, whatever it calls itself.
-    """
-    lengths, with_headline, headlined = Counter(), set(), set()
-    for block in blocks:
-        lengths.update(dict.fromkeys(block.elements, len(block.text)))
-        if any(element.tag in ("h1", "main") for element in block.elements):
-            with_headline.update(takewhile(lambda element: element.tag != "main", block.elements))
-        if block.elements and block.elements[-1].tag == "h1":
-            with_headline.update(block.elements)
-            headlined.update(block.elements[-2:-1])
-    half = sum(len(block.text) for block in blocks) / 2
-    frames = {element for element in with_headline if lengths[element] > half or element.tag == "article"}
-
+    """The blocks outside announced furniture, with their paths."""
+    frames, regions = _frames(blocks), _nameless_regions(blocks)
+    headlined = {block.elements[-2] for block in blocks if len(block.elements) > 1 and block.elements[-1].tag == "h1"}
     placed = []
     for block in blocks:
         path, in_content, by_headline = [], False, False
         for element in block.elements:
-            if (element not in frames or element.tag == "header") and _is_furniture(element, in_content):
+            if element not in frames and _is_furniture(element, in_content):
                 break
             in_content |= element.tag in _CONTENT_TAGS or bool(element.names & _CONTENT_NAMES)
             by_headline |= element in headlined
-            path.append(_Step(element.step, element.tag, _ANNOUNCED**in_content * _HEADLINED**by_headline))
+            weight = _ANNOUNCED**in_content * _HEADLINED**by_headline
+            path.append(_Step(regions.get(element, element.step), element.tag, weight))
         else:
             placed.append((tuple(path), block))
     return placed
 
 
+def _frames(blocks: list[Block]) -> set[Element]:
+    """What is no furniture, whatever it calls itself: an article with a headline, or most of the page around one."""
+    lengths, around_content = Counter(), set()
+    for block in blocks:
+        lengths.update(dict.fromkeys(block.elements, len(block.text)))
+        tags = [element.tag for element in block.elements]
+        for tag in {"h1", "main"}.intersection(tags):
+            around_content.update(element for element in block.elements[: tags.index(tag)] if element.tag != "header")
+    half = sum(len(block.text) for block in blocks) / 2
+    return {element for element in around_content if lengths[element] > half or element.tag == "article"}
+
+
+def _nameless_regions(blocks: list[Block]) -> dict[Element, str]:
+    """Names for the layout cells and outermost `div`s that have none, which would otherwise all share one path."""
+    blocks_held = Counter(
+        element
+        for block in blocks
+        for depth, element in enumerate(block.elements)
+        if element.step == "td" or element.step == "div" and depth < 2
+    )
+    return {element: f"{element.tag}#{n}" for n, (element, count) in enumerate(blocks_held.items()) if count > 1}
+
+
 def _is_furniture(element: Element, in_content: bool) -> bool:
     """A header is the page's own unless it lies inside the content."""
     is_page_header = not in_content and (element.tag == "header" or "header" in element.names)
@@ -138,16 +145,32 @@ def _fused_score(path: Path, blocks: list[Block]) -> float:
     return fused**0.25 * (path[-1].weight if path else 1)
 
 
-def _kinship(source: Path, target: Path) -> float:
-    """The share of its score that a path lends to another, by the way from its container to the other's leaf."""
-    container = source[:-1]
-    shared = _shared_steps(container, target)
-    across = _ACROSS_ARTICLE if any(step.tag == "article" for step in container[:shared]) else _ACROSS_PAGE
-    left = sum(step.tag in ("div", "article", "main", "td") for step in container[shared:])
-    entered = sum(step.tag == "div" for step in target[shared:])
-    is_bare = len(target) > shared and target[-1].tag == "div"
-    # The page itself is no container: a `div` beside the source's leaves is another part of it.
-    return across ** (left or bool(entered and not shared)) * _INTO_WRAPPER**entered * _BARE_TEXT**is_bare
+def _smoothed_scores(by_path: dict[Path, list[Block]]) -> dict[Path, float]:
+    """Each path's own score, or the most that reaches it from another by way of their common ancestors."""
+    scores = {path: _fused_score(path, blocks) for path, blocks in by_path.items()}
+    reaching = defaultdict(float)
+    for path, score in scores.items():
+        container = path if _is_own_container(path, by_path[path]) else path[:-1]
+        article = next((depth for depth, step in enumerate(container) if step.tag == "article"), len(container))
+        for depth in range(len(container), -1, -1):
+            reaching[container[:depth]] = max(reaching[container[:depth]], score)
+            if depth and container[depth - 1].tag in _CONTAINER_TAGS:
+                score *= _ACROSS_ARTICLE if depth - 1 > article else _ACROSS_PAGE
+
+    for path, score in scores.items():
+        share = _BARE_TEXT if path and path[-1].tag == "div" else 1
+        for depth in reversed(range(len(path))):
+            if path[depth].tag == "div":
+                # The page itself is no container: a `div` directly in it is another part of it.
+                share *= _INTO_WRAPPER if depth else _ACROSS_PAGE
+            score = max(score, share * reaching[path[:depth]])
+        scores[path] = max(score, reaching[path])
+    return scores
+
+
+def _is_own_container(path: Path, blocks: list[Block]) -> bool:
+    """Whether the text stands directly in one element, and not in paragraphs of its own."""
+    return bool(path) and path[-1].tag in _CONTAINER_TAGS and len({block.elements[-1] for block in blocks}) == 1
 
 
 def _is_heading_of(path: Path, follower: Path) -> bool:

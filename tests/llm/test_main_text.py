@@ -38,6 +38,17 @@ LAYOUTS = {
         + '</div><div class="g7"><p>All rights reserved.</div>'
     ),
     "table": f"<form><table><tr><td>{MENU}<td class=x><h1>Flood</h1>{BODY}<tr><td>Imprint. Contact.</table></form>",
+    "nameless": (
+        f"<div><div><p>Also today.<p>{REMARK[:70]}</div><div><h1>Flood</h1>{BODY}</div>"
+        f"<div><p>{REMARK[:140]}<p>{REMARK[:70]}</div></div>"
+    ),
+    "sections": (
+        f"<article><h1>Flood</h1><div class=one><p>{FIRST}</div><div class=two><h2>What now</h2>"
+        f"<div class=box><p>Sandbags<p>Pumps</div><div class=x9>Buy now.</div><p>{SECOND}</div></article>"
+    ),
+    "line breaks": (
+        f"<div class=all><div class=a>{EXPECTED.replace(chr(10), '<br>')}</div><div class=b><p>Also today.</div></div>"
+    ),
     "bare": f"<title>Site</title><h1>Flood</h1>{BODY}<div hidden>{REMARK}</div><div><p>Imprint.</div>",
 }
 
