@@ -51,6 +51,11 @@ def count_terms(texts: pa.Array, vocabulary: Sequence[str] | None = None) -> tup
     return TermCounts(cells >> 32, cells & 0xFFFFFFFF, counts, words.counts), known
 
 
+def terms_overlap(one: str, other: str) -> bool:
+    """Whether two different terms can match the same word."""
+    return any(stem.endswith("*") and term.startswith(stem[:-1]) for stem, term in ((one, other), (other, one)))
+
+
 def telling_terms(examples: DataFrame, limit: int) -> list[str]:
     """The terms that mark a high `label` (0 to 1) among the examples' `text`s, the best-proven first.
 

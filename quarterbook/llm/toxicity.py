@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarterbook.core.storage import materialized
 from quarterbook.llm.label_model import LabelModel, fit_label_model
 from quarterbook.llm.term_classifier import TermClassifier
-from quarterbook.llm.terms import telling_terms, term_matrix
+from quarterbook.llm.terms import telling_terms, term_matrix, terms_overlap
 from quarterbook.llm.texts import portions, to_offsets
 from quarterbook.llm.toxicity_voters import VOTERS, Voter, cast_votes, mined_voters
 
@@ -117,19 +117,20 @@ def _terms_of(voters: Sequence[Voter]) -> set[str]:
 
 
 def _mine_lexicon(examples: DataFrame, suspected: set[str], limit: int) -> list[str]:
-    """The telling terms that were suspected already, or that explain two toxic examples which no better term does.
+    """The telling terms that were suspected already, or that are needed for at least two toxic examples.
 
-    That leaves out the innocent words of a toxic text with many copies.
+    An example needs no more terms once better ones cover two of its words. That leaves out the innocent words of a
+    toxic text with many near copies.
     """
     candidates = telling_terms(examples, limit)
     found, labels = term_matrix(examples, candidates)
     cuts = to_offsets(np.bincount(found.terms, minlength=len(candidates)))[1:]
-    lexicon, explained = [], np.zeros(len(labels), bool)
+    lexicon, covered = [], np.zeros(len(labels), int)
     for term, cells in zip(candidates, np.split(found.terms.argsort(), cuts)):
-        cells = cells[~explained[found.texts[cells]]]
-        texts = found.texts[cells]
-        explains = labels[texts].sum() >= 2 and np.average(labels[texts], weights=found.counts[cells]) >= 0.5
-        if explains or term in suspected:
+        cells = cells[covered[found.texts[cells]] < 2]
+        texts, counts = found.texts[cells], found.counts[cells]
+        is_needed = labels[texts].sum() >= 2 and np.average(labels[texts], weights=counts) >= 0.5
+        if (is_needed or term in suspected) and not any(terms_overlap(term, other) for other in lexicon):
             lexicon.append(term)
-            explained[texts] = True
+            covered[texts] += counts
     return lexicon
