@@ -50,12 +50,14 @@ def serving_rows(filings: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def merge_serving_rows(partial_rows: DataFrame) -> DataFrame:
-    """The serving rows of all lines, from the serving rows of any portions of them under the same registry.
+    """The serving rows of all lines, from the serving rows of any portions of them.
 
     A file that loses its operator and period in one portion loses it overall, so its sum is never missed.
     """
-    rows = partial_rows.groupBy([name for name in partial_rows.columns if name != "amount"])
-    return first_filings(rows.agg(F.sum("amount").alias("amount")))
+    keys = [*OPERATOR_PERIOD, "source_file"]
+    shown = F.max(F.struct([name for name in partial_rows.columns if name not in (*keys, "amount")])).alias("shown")
+    filings = partial_rows.groupBy(keys).agg(F.sum("amount").alias("amount"), shown)
+    return first_filings(filings.select(*keys, "amount", "shown.*"))
 
 
 def per_operator(served: DataFrame) -> DataFrame:

@@ -43,6 +43,7 @@ class TreeAccess:
     def __init__(self, uri: str):
         self._files, root = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
         self._root = root.rstrip("/") + "/"
+        self._entered = {}
 
     def open(self, location: str) -> BinaryIO:
         return self._files.open_input_file(self._root + location)
@@ -113,10 +114,13 @@ class TreeAccess:
         self._write_note(self.create_folder(path) + _EDITION, edition)
 
     def _enter(self, location: str, folders: list[str]) -> str:
+        """Where the contents of the last folder lie. A task asks the storage only once for each folder."""
         for name in folders:
-            location = self._claim(location, name, self._make_folder)
-            if self._kind(location + _EDITION) == fs.FileType.File:
-                location = self._present_edition(location)
+            if (location, name) not in self._entered:
+                inner = self._claim(location, name, self._make_folder)
+                is_replaced = self._kind(inner + _EDITION) == fs.FileType.File
+                self._entered[location, name] = self._present_edition(inner) if is_replaced else inner
+            location = self._entered[location, name]
         return location
 
     def _claim(self, parent: str, name: str, create: Callable[[str], None]) -> str:
