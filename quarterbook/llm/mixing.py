@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quarterbook.core.keyed import lookup
 from quarterbook.core.ordering import SortedGroups, with_position
 from quarterbook.core.storage import materialize
+from quarterbook.core.tuning import spread
 from quarterbook.llm.texts import NON_SPACE
 
 LARGEST_BLOCK = 2048
@@ -103,7 +104,7 @@ def apportion(sources: DataFrame, seats: int, seats_per_shard: int) -> DataFrame
     last = F.col("blocks") - 1
     runs = sources.where("blocks > 0").withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_BIDS_PER_ROW))))
     block = F.explode(F.sequence("first", F.least(F.col("first") + _BIDS_PER_ROW - 1, last)))
-    bids = runs.repartition("source", "first").select("source", "weight", block.alias("block"))
+    bids = spread(runs, "source", "first").select("source", "weight", block.alias("block"))
     quotient = F.col("weight") / (2 * F.col("block") + 1)
     won = with_position(bids, [], [quotient.desc(), F.asc_nulls_last("source"), "block"]).where(f"position <= {seats}")
     return won.groupBy(F.expr(f"(position - 1) DIV {seats_per_shard:d}").alias("shard"), "source").agg(
@@ -163,5 +164,7 @@ def _select_blocks(documents: DataFrame, sources: DataFrame, quotas: DataFrame,
         f"greatest(block * {words} - offset, 0) AS word_start",
         f"least((block + 1) * {words} - offset, length - offset, size) AS word_end",
     )
-    seats = quotas.selectExpr("shard", "source", "explode(sequence(first_block, first_block + quota - 1)) AS block")
-    return lookup(pieces, seats, ["source", "block"], "inner")
+    blocks = "explode(sequence(first_block, first_block + quota - 1)) AS block"
+    seats = spread(quotas, "shard", "source").selectExpr("shard", "source", blocks)
+    # Spark would judge the seats by the size of the quotas that they come from, and broadcast them.
+    return lookup(pieces, seats.hint("merge"), ["source", "block"], "inner")
