@@ -28,10 +28,10 @@ from quarterbook.llm.shingles import shingle_sets
 from quarterbook.llm.subset_sieve import sieve
 from quarterbook.llm.texts import in_portions
 
-CELL_SHINGLES = 400_000
+CELL_SHINGLES = 200_000
 
 # Small sets count as this share of a cell, which bounds the entries in one as well.
-_MOST_ENTRIES_PER_CELL = 1500
+_MOST_ENTRIES_PER_CELL = 500
 _VISITOR_BYTES = 2 << 20
 _ENTRY = ["doc_id", "band"]
 
@@ -59,8 +59,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, cell_shin
         groups = hold(connected_components(in_full_tasks(hold(links))))
 
         grouped = hold(_ranked_by_group(entries, groups))
-        visits = hold(_visits(grouped, hold))
-        hosts = grouped.join(visits.select("cell").distinct(), "cell", "left_semi")
+        hosts, visits = _copy_busy_cells(grouped, hold(_visits(grouped, hold)), cell_shingles)
         links = _join_cells(hosts, visits, texts, width, bands, within_cells=False)
         groups = connected_components(in_full_tasks(groups.union(hold(links))))
 
@@ -135,7 +134,7 @@ def _in_cells(entries: DataFrame, cell_shingles: int) -> DataFrame:
     own_cell = F.xxhash64("band", "anchor", part)
     shared_cell = F.xxhash64("band", F.pmod(F.xxhash64("anchor"), shared_cells))
     cell = F.when(F.col("volume").isNull(), shared_cell).otherwise(own_cell)
-    return placed.select(*_ENTRY, "probes", cell.alias("cell"), F.expr("doc_id <=> `pivot` AS is_pivot"))
+    return placed.select(*_ENTRY, "size", "probes", cell.alias("cell"), F.expr("doc_id <=> `pivot` AS is_pivot"))
 
 
 def _ranked_by_group(entries: DataFrame, groups: DataFrame) -> DataFrame:
@@ -150,12 +149,20 @@ def _visits(entries: DataFrame, hold: Hold) -> DataFrame:
 
     Probes that nothing outranks are dropped before they meet the cells, so the largest group causes no work here.
     """
-    probes = entries.select(*_ENTRY, "root", "rank", "cell", F.explode("probes").alias("signature"))
+    probes = entries.select(*_ENTRY, "size", "root", "rank", "cell", F.explode("probes").alias("signature"))
     hosts = hold(probes.groupBy("signature", F.col("cell").alias("host")).agg(F.max("rank").alias("host_rank")))
     spanning = hosts.groupBy("signature").agg(F.max("host_rank").alias("top_rank"), F.count("*").alias("hosts"))
     outranked = lookup(probes, spanning.where("hosts > 1"), ["signature"], "inner").where("rank < top_rank")
     met = outranked.join(hosts, "signature").where("rank < host_rank AND cell != host")
-    return met.select(*_ENTRY, "root", F.col("host").alias("cell")).distinct()
+    return met.select(*_ENTRY, "size", "root", F.col("host").alias("cell")).distinct()
+
+
+def _copy_busy_cells(residents: DataFrame, visits: DataFrame, cell_shingles: int) -> tuple[DataFrame, DataFrame]:
+    """The visited cells' residents and visitors, with a copy of a cell for each cellful of visitors that it gets."""
+    copies = visits.groupBy("cell").agg(F.ceil(F.sum("size") / cell_shingles).alias("copies"))
+    hosts = lookup(residents, copies, ["cell"], "inner").withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
+    guests = lookup(visits, copies, ["cell"]).withColumn("copy", F.pmod(F.xxhash64("doc_id", "cell"), "copies"))
+    return tuple(rows.withColumn("cell", F.xxhash64("cell", "copy")) for rows in (hosts, guests))
 
 
 def _join_cells(
