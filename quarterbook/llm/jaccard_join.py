@@ -73,8 +73,10 @@ def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     is_first, is_repeated = F.col("doc_id") == F.col("component_id"), F.col("n_rows") > 1
     same_id = docs["doc_id"] == groups["doc_id"]
     single = docs.join(groups.where(~is_first | is_repeated), same_id, "left_anti")
-    repeated = docs.join(groups.where(is_first & is_repeated), same_id, "left_semi")
-    return single.union(repeated.dropDuplicates(["doc_id"]))
+    repeated = groups.where(is_first & is_repeated)
+    if repeated.isEmpty():
+        return single
+    return single.union(docs.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id"]))
 
 
 def _with_first_copy(documents: DataFrame) -> DataFrame:
