@@ -4,8 +4,8 @@ A shard is a few megabytes of whole documents as a task reads them, so no text i
 of a table, which can be stored and searched again for the next test set without the texts.
 """
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -17,7 +17,17 @@ from pyspark.sql import functions as F
 from quarterbook.core.storage import materialize, materialized
 from quarterbook.functions.arrays import let
 from quarterbook.llm.fm_index import FmIndex, RankedBits
-from quarterbook.llm.texts import ALPHANUMERIC, Words, as_one_list, in_portions, owners, ranges, split_words, to_offsets
+from quarterbook.llm.texts import (
+    ALPHANUMERIC,
+    Words,
+    as_one_list,
+    in_portions,
+    owners,
+    ranges,
+    split_words,
+    to_offsets,
+    use_small_batches,
+)
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 4 << 20
@@ -32,6 +42,8 @@ _HITS = "doc_id bigint, n_words bigint, starts array<bigint>, ends array<bigint>
 # In a shard's text, this symbol follows each document and the words are numbered after it.
 _SEPARATOR = 1
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def find_contamination(
     docs: DataFrame,
@@ -41,32 +53,15 @@ def find_contamination(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """`search_index` over a new index of the documents, which is stored only if several blocks must read it."""
-    index = build_index(docs, shard_bytes)
     if (benchmark.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) <= block_bytes:
-        return search_index(index, benchmark, window, block_bytes)
-    with materialized(index) as stored:
+        return _search(_texts(docs), partial(_index_shards, shard_bytes), benchmark, window, block_bytes)
+    with materialized(build_index(docs, shard_bytes)) as stored:
         return search_index(stored, benchmark, window, block_bytes)
 
 
 def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """One row per shard. Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased."""
-
-    def index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in in_portions(batches, shard_bytes):
-            words = split_words(shard["text"], ALPHANUMERIC)
-            index = FmIndex.build(np.insert(words.ids + _SEPARATOR + 1, words.offsets[1:], _SEPARATOR))
-            yield pa.record_batch(
-                {
-                    "doc_ids": as_one_list(shard["doc_id"]),
-                    "word_counts": as_one_list(pa.array(words.counts)),
-                    "vocabulary": as_one_list(words.vocabulary.cast(pa.binary())),
-                    "levels": [[level.words.tobytes() for level in index.levels]],
-                    "sampled": [index.sampled.words.tobytes()],
-                    "samples": [index.samples.tobytes()],
-                }
-            )
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(index_shards, _INDEX)
+    return _texts(docs).mapInArrow(partial(_index_shards, shard_bytes), _INDEX)
 
 
 def search_index(
@@ -81,14 +76,7 @@ def search_index(
     A null text has no words, so such an item matches nothing. An item without an id still marks words. Rows that
     share a `doc_id`, null included, are taken to be copies and have one result; repeated items count once.
     """
-    hits = [materialize(_search_block(index, items, window)) for items in _blocks(benchmark, block_bytes)]
-    parts = "starts", "ends", "items"
-    by_document = reduce(DataFrame.union, hits).groupBy("doc_id")
-    gathered = by_document.agg(F.max("n_words").alias("n_words"), F.collect_set(F.struct(*parts)).alias("hits"))
-    per_document = gathered.withColumns({name: F.sort_array(F.flatten(f"hits.{name}")) for name in parts})
-    items = F.array_distinct("items").alias("items")
-    merged = per_document.select("doc_id", "n_words", _merged_spans().alias("spans"), items)
-    return merged.withColumn("n_hit", F.expr("aggregate(spans, 0L, (sum, span) -> sum + span.end - span.start)"))
+    return _search(index, iter, benchmark, window, block_bytes)
 
 
 def drop_contaminated(docs: DataFrame, contamination: DataFrame) -> DataFrame:
@@ -114,6 +102,42 @@ def remove_spans(docs: DataFrame, contamination: DataFrame) -> DataFrame:
     return joined.withColumn("text", cleaned).drop(found["doc_id"], spans)
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    use_small_batches(docs.sparkSession)
+    return docs.select(F.col("doc_id").cast("long"), "text")
+
+
+def _index_shards(shard_bytes: int, batches: Batches) -> Batches:
+    for shard in in_portions(batches, shard_bytes):
+        words = split_words(shard["text"], ALPHANUMERIC)
+        index = FmIndex.build(np.insert(words.ids + _SEPARATOR + 1, words.offsets[1:], _SEPARATOR))
+        yield pa.record_batch(
+            {
+                "doc_ids": as_one_list(shard["doc_id"]),
+                "word_counts": as_one_list(pa.array(words.counts)),
+                "vocabulary": as_one_list(words.vocabulary.cast(pa.binary())),
+                "levels": [[level.words.tobytes() for level in index.levels]],
+                "sampled": [index.sampled.words.tobytes()],
+                "samples": [index.samples.tobytes()],
+            }
+        )
+
+
+def _search(
+    rows: DataFrame, to_shards: Callable[[Batches], Batches], benchmark: DataFrame, window: int, block_bytes: int
+) -> DataFrame:
+    """Search the shards that each task makes of its rows, block by block, and merge what a document has of all."""
+    blocks = _blocks(benchmark, block_bytes)
+    hits = [materialize(rows.mapInArrow(partial(_search_block, to_shards, items, window), _HITS)) for items in blocks]
+    parts = "starts", "ends", "items"
+    by_document = reduce(DataFrame.union, hits).groupBy("doc_id")
+    gathered = by_document.agg(F.max("n_words").alias("n_words"), F.collect_set(F.struct(*parts)).alias("hits"))
+    per_document = gathered.withColumns({name: F.sort_array(F.flatten(f"hits.{name}")) for name in parts})
+    items = F.array_distinct(F.array_compact("items")).alias("items")
+    merged = per_document.select("doc_id", "n_words", _merged_spans().alias("spans"), items)
+    return merged.withColumn("n_hit", F.expr("aggregate(spans, 0L, (sum, span) -> sum + span.end - span.start)"))
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
     """At least one block of (id, text)."""
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
@@ -127,14 +151,13 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str |
     yield block
 
 
-def _search_block(index: DataFrame, items: list[tuple[str | None, bytes]], window: int) -> DataFrame:
-    def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids = pa.array([item_id for item_id, _ in items], pa.string())
-        words = split_words(pa.array([text for _, text in items], pa.large_binary()), ALPHANUMERIC)
-        for batch in batches:
-            yield from (_search_shard(shard, item_ids, words, window) for shard in batch.to_struct_array())
-
-    return index.mapInArrow(search_shards, _HITS).withColumn("items", F.array_compact("items"))
+def _search_block(
+    to_shards: Callable[[Batches], Batches], items: list[tuple[str | None, bytes]], window: int, batches: Batches
+) -> Batches:
+    item_ids = pa.array([item_id for item_id, _ in items], pa.string())
+    words = split_words(pa.array([text for _, text in items], pa.large_binary()), ALPHANUMERIC)
+    for shards in to_shards(batches):
+        yield from (_search_shard(shard, item_ids, words, window) for shard in shards.to_struct_array())
 
 
 def _search_shard(shard: pa.StructScalar, item_ids: pa.Array, items: Words, window: int) -> pa.RecordBatch:

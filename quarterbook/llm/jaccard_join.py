@@ -26,7 +26,7 @@ from quarterbook.core.storage import materialize, workspace
 from quarterbook.llm.pigeonhole import Bands, spanning_links
 from quarterbook.llm.shingles import shingle_sets
 from quarterbook.llm.subset_sieve import sieve
-from quarterbook.llm.texts import in_portions
+from quarterbook.llm.texts import in_portions, use_small_batches
 
 CELL_SHINGLES = 200_000
 
@@ -47,6 +47,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, cell_shin
     without an id are left out. `cell_shingles` sets the memory of a task and has no effect on the result.
     """
     bands = Bands(percent)
+    use_small_batches(docs.sparkSession)
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     with workspace(docs.sparkSession) as hold:
         documents = hold(_with_first_copy(sieve(docs, width, bands)))

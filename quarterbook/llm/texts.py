@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # What a word is made of. Both classes hold everything beyond ASCII, so they mean the same for bytes and characters.
 NON_SPACE = r"[^\x20\x09-\x0D]"
@@ -14,6 +15,8 @@ ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
 PORTION_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 @dataclass(frozen=True)
 class Words:
@@ -28,6 +31,15 @@ class Words:
         return np.diff(self.offsets)
 
 
+def use_small_batches(spark: SparkSession, size: int = 2 * PORTION_BYTES) -> None:
+    """Have Spark send texts to Python a few megabytes at a time, unless the session has chosen a size itself.
+
+    Both the JVM and the worker keep buffers of several times their largest batch. No result depends on this.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(size))
+
+
 def split_words(texts: pa.Array, word_class: str) -> Words:
     """Lower-case A-Z and cut the texts into the longest runs of the character class. Null has no words."""
     data, text_offsets = utf8_bytes(texts)
@@ -61,7 +73,13 @@ def portions(texts: pa.Array, size: int = PORTION_BYTES) -> list[slice]:
 
 def in_portions(batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about `size` bytes of `text`, which bounds the memory for working on one."""
-    return (batch[part] for batch in batches if batch.num_rows for part in portions(batch["text"], size))
+    rest = []
+    for batch in batches:
+        rows = pa.concat_batches([*rest, batch])
+        *full, last = portions(rows["text"], size)
+        yield from (rows[part] for part in full)
+        rest = [rows[last]]
+    yield from filter(len, rest)
 
 
 def to_offsets(counts: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ from quarterbook.core.storage import materialized
 from quarterbook.llm.label_model import LabelModel, fit_label_model
 from quarterbook.llm.term_classifier import TermClassifier
 from quarterbook.llm.terms import telling_terms, term_matrix, terms_overlap
-from quarterbook.llm.texts import portions, to_offsets
+from quarterbook.llm.texts import portions, to_offsets, use_small_batches
 from quarterbook.llm.toxicity_voters import VOTERS, Voter, cast_votes, mined_voters
 
 THRESHOLD = 0.5
@@ -48,6 +48,7 @@ def train_toxicity_model(
     documents, and the classifier is fitted on as many posterior-labelled ones, both chosen by a hash of the id; it
     knows the voters' terms and `vocabulary_size` more. Null labels are ignored, and of conflicting ones 1 counts.
     """
+    use_small_batches(docs.sparkSession)
     docs = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
     known = docs.select("doc_id", F.lit(0).alias("toxic")).limit(0) if labels is None else labels
     known = known.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("label"))
