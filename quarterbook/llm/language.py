@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.core.keyed import keep_first
 from quarterbook.llm.byte_gru import PADDING, ByteGru
-from quarterbook.llm.texts import owners, portions, ranges, utf8_bytes
+from quarterbook.llm.sampling import sample_per_group
+from quarterbook.llm.texts import owners, portions, ranges, use_small_batches, utf8_bytes
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
@@ -66,7 +66,7 @@ def train_language_model(
     excerpts = labelled.where(F.col("lang").isNotNull() & _has_letter()).select(
         "lang", draw.alias("draw"), F.substring(F.col("text").cast("binary"), start, _EXCERPT_BYTES).alias("excerpt")
     )
-    sample = keep_first(excerpts, ["lang"], "draw", count=texts_per_language).toArrow()
+    sample = sample_per_group(excerpts, "lang", texts_per_language).toArrow()
     sample = sample.sort_by([("lang", "ascending"), ("draw", "ascending")])
 
     languages, firsts, counts = np.unique(sample["lang"].to_numpy(), return_index=True, return_counts=True)
@@ -90,6 +90,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         fields = [pa.array(model.languages).take(pooled.argmax(axis=1)), pooled.max(axis=1).round(5)]
         return pa.StructArray.from_arrays(fields, ["lang", "score"])
 
+    use_small_batches(docs.sparkSession)
     best = likeliest(F.when(_has_letter(), F.col("text")))
     known = (best["score"] > 0) & (best["lang"] != UNDETERMINED)
     return docs.withColumns(
