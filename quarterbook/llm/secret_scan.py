@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.core.keyed import keep_first
 from quarterbook.core.storage import materialize, materialized
 from quarterbook.llm.automata import END, SYMBOLS, Automaton, infer_automaton, markov_chain
+from quarterbook.llm.sampling import sample_per_group
 from quarterbook.llm.texts import in_portions, ranges, utf8_bytes
 
 # Each rule's pattern and the least length of its `value`, in the order in which findings at one place are listed.
@@ -79,8 +79,8 @@ def scan_secrets(
 def infer_formats(credentials: DataFrame, examples_per_format: int, longest_example: int) -> dict[str, Automaton]:
     """An automaton for each `format`, from a sample by hash of its different `value`s."""
     usable = F.col("format").isNotNull() & F.col("value").rlike(rf"\A[ -~]{{1,{longest_example:d}}}\z")
-    examples = credentials.where(usable).select("format", "value").distinct()
-    sample = sorted(keep_first(examples, ["format"], F.xxhash64("value"), count=examples_per_format).collect())
+    examples = credentials.where(usable).select("format", "value", F.xxhash64("value").alias("draw"))
+    sample = sorted(sample_per_group(examples, "format", examples_per_format).collect())
     by_format = groupby(sample, key=lambda row: row["format"])
     return {name: infer_automaton(row["value"].encode() for row in rows) for name, rows in by_format}
 
