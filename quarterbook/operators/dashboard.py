@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.core.ordering import SortedGroups, top, with_position
-from quarterbook.core.storage import materialize
 from quarterbook.functions.money import ratio, zero_if_null
 from quarterbook.functions.patterns import SEARCH_FIELDS, comparable, matcher, matches, search_pattern
 from quarterbook.operators.ledger import PERIOD
@@ -87,10 +86,10 @@ def list_operators(
 ) -> DataFrame:
     """One page of the operator list, in order, with the `match_count` of tax ids on all of its pages.
 
-    An empty page is one row with position 0 and nothing but that count.
+    An empty page is one row with position 0 and nothing but that count. The rows are read twice and should be stored.
     """
     ordering, skipped = page_place(page_no, page_size, search_field, sort_order)
-    hits = with_list_order(materialize(tax_id_totals(serving.where(is_hit(term, search_field)))), F.lit(ordering))
+    hits = with_list_order(tax_id_totals(serving.where(is_hit(term, search_field))), F.lit(ordering))
     last = skipped + page_size
     ranked = top(hits, LIST_ORDER, last) if skipped < _SHALLOW_POSITIONS else with_position(hits, [], LIST_ORDER)
     page = ranked.where(F.col("position").between(skipped + 1, last)).select("position", *LIST_COLUMNS)

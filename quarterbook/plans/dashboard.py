@@ -69,7 +69,9 @@ def list_operators(
     The default is the page that the dashboard opens with. On the output of a refresh it comes from stored answers.
     """
     data, request = Datasets(spark, data_dir), (page_no, page_size, term, search_field, sort_order)
-    return data.answers.list_operators(*request) if data.answers else dashboard.list_operators(data.operators, *request)
+    if data.answers:
+        return data.answers.list_operators(*request)
+    return dashboard.list_operators(materialize(data.operators), *request)
 
 
 def operator_list_pages(spark: SparkSession, data_dir: str, page_size: int = dashboard.DEFAULT_PAGE_SIZE) -> DataFrame:

@@ -44,6 +44,7 @@ class TreeAccess:
         self._files, root = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
         self._root = root.rstrip("/") + "/"
         self._entered = {}
+        self._has_drafts_folder = False
 
     def open(self, location: str) -> BinaryIO:
         return self._files.open_input_file(self._root + location)
@@ -64,7 +65,9 @@ class TreeAccess:
     def draft(self, chunks: Iterable[bytes]) -> str:
         """Write the bytes to a new hidden file, for `place`, `move` or `discard`, and return its location."""
         location = _DRAFTS + uuid.uuid4().hex
-        self._files.create_dir(self._root + _DRAFTS)
+        if not self._has_drafts_folder:
+            self._make_folder(_DRAFTS)
+            self._has_drafts_folder = True
         sink = self._files.open_output_stream(self._root + location, compression=None)
         try:
             with sink:
@@ -99,9 +102,9 @@ class TreeAccess:
         and object stores need no folder rename.
         """
         location = self.create_folder(path)
-        self._write_note(location + _STARTED)
+        self._files.open_output_stream(self._root + location + _STARTED).close()
         yield location
-        self._write_note(location + _FINISHED)
+        self._files.open_output_stream(self._root + location + _FINISHED).close()
 
     def new_edition(self, path: str, edition: str) -> str:
         """The location at which to prepare the named edition of a folder. It stays unseen until `switch_edition`."""
@@ -153,7 +156,7 @@ class TreeAccess:
     def _make_folder(self, location: str) -> None:
         self._files.create_dir(self._root + location)
 
-    def _write_note(self, location: str, text: str = "") -> None:
+    def _write_note(self, location: str, text: str) -> None:
         self.move(self.draft([text.encode()]), location)
 
     def _read_note(self, location: str) -> str:
