@@ -17,7 +17,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.core.graphs import connected_components, in_full_tasks
@@ -30,7 +30,6 @@ from quarterbook.llm.texts import in_portions, use_small_batches
 
 CELL_SHINGLES = 200_000
 
-# Small sets count as this share of a cell, which bounds the entries in one as well.
 _MOST_ENTRIES_PER_CELL = 500
 _VISITOR_BYTES = 2 << 20
 _ENTRY = ["doc_id", "band"]
@@ -127,7 +126,7 @@ def _entries(postings: DataFrame) -> DataFrame:
 
 def _in_cells(entries: DataFrame, cell_shingles: int) -> DataFrame:
     """Spread each large family over as many cells as it fills, and pack the small ones together, each one whole."""
-    volume = F.sum(F.greatest("size", F.lit(cell_shingles // _MOST_ENTRIES_PER_CELL)))
+    volume = _volume(cell_shingles)
     shared_cells = (entries.agg(volume).first()[0] or 0) // cell_shingles + 1
     families = entries.groupBy("band", "anchor").agg(
         volume.alias("volume"), F.max(F.struct("typical", "doc_id"))["doc_id"].alias("pivot")
@@ -140,6 +139,11 @@ def _in_cells(entries: DataFrame, cell_shingles: int) -> DataFrame:
     return placed.select(*_ENTRY, "size", "probes", cell.alias("cell"), F.expr("doc_id <=> `pivot` AS is_pivot"))
 
 
+def _volume(cell_shingles: int) -> Column:
+    """The room that entries take in a cell. Small sets count as a fixed share of it, which bounds their number."""
+    return F.sum(F.greatest("size", F.lit(cell_shingles // _MOST_ENTRIES_PER_CELL)))
+
+
 def _ranked_by_group(entries: DataFrame, groups: DataFrame) -> DataFrame:
     """Add the `root` of each entry's group, and a `rank` that orders all groups by size and then by root."""
     rooted = lookup(entries, groups.withColumnRenamed("node", "doc_id"), ["doc_id"])
@@ -162,7 +166,7 @@ def _visits(entries: DataFrame, hold: Hold) -> DataFrame:
 
 def _copy_busy_cells(residents: DataFrame, visits: DataFrame, cell_shingles: int) -> tuple[DataFrame, DataFrame]:
     """The visited cells' residents and visitors, with a copy of a cell for each cellful of visitors that it gets."""
-    copies = visits.groupBy("cell").agg(F.ceil(F.sum("size") / cell_shingles).alias("copies"))
+    copies = visits.groupBy("cell").agg(F.ceil(_volume(cell_shingles) / cell_shingles).alias("copies"))
     hosts = lookup(residents, copies, ["cell"], "inner").withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
     guests = lookup(visits, copies, ["cell"]).withColumn("copy", F.pmod(F.xxhash64("doc_id", "cell"), "copies"))
     return tuple(rows.withColumn("cell", F.xxhash64("cell", "copy")) for rows in (hosts, guests))
