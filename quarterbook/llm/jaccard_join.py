@@ -25,7 +25,7 @@ from quarterbook.core.keyed import lookup
 from quarterbook.core.storage import materialize, workspace
 from quarterbook.llm.pigeonhole import Bands, spanning_links
 from quarterbook.llm.shingles import shingle_sets
-from quarterbook.llm.subset_sieve import sieve
+from quarterbook.llm.subset_sieve import sieve, text_digest
 from quarterbook.llm.texts import in_portions, use_small_batches
 
 CELL_SHINGLES = 200_000
@@ -42,16 +42,18 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, cell_shin
 
     Returns per `doc_id` its `n_shingles` and its `component_id`, the smallest id that it reaches by links, itself
     included. No link is missed or assumed, and a similarity equal to the threshold links. A text that is null or
-    has no words links with nothing. Rows that share an id are taken to be copies, and `n_rows` counts them. Rows
-    without an id are left out. `cell_shingles` sets the memory of a task and has no effect on the result.
+    has no words links with nothing. The `n_rows` rows that share an id are one document; if their texts differ,
+    that with the most shingles counts, and `digest` tells which. Rows without an id are left out. `cell_shingles`
+    sets the memory of a task and has no effect on the result.
     """
     bands = Bands(percent)
     use_small_batches(docs.sparkSession)
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     with workspace(docs.sparkSession) as hold:
         documents = hold(_with_first_copy(sieve(docs, width, bands)))
-        open_ids = hold(documents.where("may_link AND doc_id = first_copy").select("doc_id"))
-        texts = hold(docs.join(open_ids, "doc_id", "left_semi"))
+        open_documents = documents.where("may_link AND doc_id = first_copy")
+        single = docs.join(hold(open_documents.where("n_rows = 1").select("doc_id")), "doc_id", "left_semi")
+        texts = hold(_with_one_row_of_repeated(single, docs, open_documents))
         entries = hold(_in_cells(hold(_entries(hold(_postings(texts, width, bands)))), cell_shingles))
 
         alone = entries.withColumns({"root": F.col("doc_id"), "rank": (~F.col("is_pivot")).cast("int")})
@@ -65,18 +67,23 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, cell_shin
 
         rooted = lookup(documents, groups.withColumnRenamed("node", "first_copy"), ["first_copy"])
         component = F.coalesce("root", "first_copy").alias("component_id")
-        return materialize(rooted.select("doc_id", "n_shingles", component, "n_rows"))
+        return materialize(rooted.select("doc_id", "n_shingles", component, "n_rows", "digest"))
 
 
 def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """Of each of the `similar_groups`, one row of the document with the smallest id. Rows without an id all stay."""
-    is_first, is_repeated = F.col("doc_id") == F.col("component_id"), F.col("n_rows") > 1
-    same_id = docs["doc_id"] == groups["doc_id"]
-    single = docs.join(groups.where(~is_first | is_repeated), same_id, "left_anti")
-    repeated = groups.where(is_first & is_repeated)
+    others = groups.where("doc_id != component_id OR n_rows > 1")
+    single = docs.join(others, docs["doc_id"] == others["doc_id"], "left_anti")
+    return _with_one_row_of_repeated(single, docs, groups.where("doc_id = component_id"))
+
+
+def _with_one_row_of_repeated(single: DataFrame, docs: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add to `single`, for each of the documents that has several rows in `docs`, one with the text that counts."""
+    repeated = documents.where("n_rows > 1")
     if repeated.isEmpty():
         return single
-    return single.union(docs.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id"]))
+    counts = (docs["doc_id"] == repeated["doc_id"]) & (text_digest(docs["text"]) == repeated["digest"])
+    return single.union(docs.join(repeated, counts, "left_semi").dropDuplicates(["doc_id"]))
 
 
 def _with_first_copy(documents: DataFrame) -> DataFrame:
@@ -84,7 +91,7 @@ def _with_first_copy(documents: DataFrame) -> DataFrame:
     by_text = documents.where("may_link").groupBy("digest")
     copies = by_text.agg(F.min("doc_id").alias("first_copy"), F.count("*").alias("n"))
     found = lookup(documents, copies.where("n > 1"), ["digest"])
-    return found.withColumn("first_copy", F.coalesce("first_copy", "doc_id")).drop("digest", "n")
+    return found.withColumn("first_copy", F.coalesce("first_copy", "doc_id")).drop("n")
 
 
 def _postings(texts: DataFrame, width: int, bands: Bands) -> DataFrame:

@@ -50,7 +50,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of 4-word shingles are linked by Jaccard similarities of 85% or more."""
-    return similar_groups(read_table(spark, data_dir, "documents"), width=4, percent=85).drop("n_rows")
+    groups = similar_groups(read_table(spark, data_dir, "documents"), width=4, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

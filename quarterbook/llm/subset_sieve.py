@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.core.storage import materialize, materialized
@@ -20,6 +20,7 @@ from quarterbook.llm.shingles import shingle_sets
 from quarterbook.llm.texts import as_one_list, in_portions, owners
 
 _TEXT_BYTES_PER_BUCKET = 32 << 20
+_DIGEST_BYTES = 16
 _POSTING = np.dtype([("doc_id", "<i8"), ("key", "<u4")])
 
 # A posting's key is 30 bits of the signature and these two flags. Keys that collide only let more documents pass.
@@ -27,13 +28,16 @@ _LOWER_BAND, _COUNTED = 1, 2
 
 # `own` and `lower` count the shared subsets of a document's two entries beyond their spare ones.
 _PORTION = (
-    "documents array<struct<doc_id: bigint, n_shingles: bigint, digest_high: bigint, digest_low: bigint, "
-    "own: bigint, lower: bigint>>, buckets array<struct<bucket: bigint, postings: binary>>"
+    "documents array<struct<doc_id: bigint, n_shingles: bigint, digest: binary, own: bigint, lower: bigint>>, "
+    "buckets array<struct<bucket: bigint, postings: binary>>"
 )
 
 
 def sieve(docs: DataFrame, width: int, bands: Bands) -> DataFrame:
-    """Per `doc_id`: its `n_rows`, `n_shingles`, a `digest` of its text, and whether it `may_link` to any other."""
+    """Per `doc_id`: its `n_rows`, `n_shingles`, the `digest` of its text, and whether it `may_link` to any other.
+
+    Of different texts under one id, that with the most shingles counts, and then that with the greatest digest.
+    """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(partitions, (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _TEXT_BYTES_PER_BUCKET)
 
@@ -43,15 +47,21 @@ def sieve(docs: DataFrame, width: int, bands: Bands) -> DataFrame:
     with materialized(docs.mapInArrow(pack_portions, _PORTION)) as portions:
         by_bucket = portions.select(F.inline("buckets")).groupBy("bucket")
         shared = by_bucket.applyInArrow(_shared_postings, "doc_id bigint, in_lower boolean")
-        evidence = portions.select(F.inline("documents")).unionByName(shared, allowMissingColumns=True)
-        return materialize(
-            evidence.groupBy("doc_id").agg(
-                F.count("n_shingles").alias("n_rows"),
-                F.max("n_shingles").alias("n_shingles"),
-                F.struct(F.max("digest_high").alias("high"), F.max("digest_low").alias("low")).alias("digest"),
-                F.expr("max(own) + count_if(NOT in_lower) > 0 OR max(lower) + count_if(in_lower) > 0 AS may_link"),
-            )
+        elsewhere = shared.groupBy("doc_id").agg(
+            F.expr("count_if(NOT in_lower) AS more_own"), F.expr("count_if(in_lower) AS more_lower")
+        )
+        documents = portions.select(F.inline("documents")).groupBy("doc_id").agg(
+            F.count("*").alias("n_rows"), F.max(F.struct("n_shingles", "digest", "own", "lower")).alias("fullest")
         )
+        shares_enough = "fullest.own + coalesce(more_own, 0) > 0 OR fullest.lower + coalesce(more_lower, 0) > 0"
+        may_link = f"fullest.n_shingles > 0 AND ({shares_enough}) AS may_link"
+        judged = documents.join(elsewhere, "doc_id", "left")
+        return materialize(judged.selectExpr("doc_id", "n_rows", "fullest.n_shingles", "fullest.digest", may_link))
+
+
+def text_digest(text: Column) -> Column:
+    """The `digest` that `sieve` gives a text. Null has that of the empty text."""
+    return F.substring(F.unhex(F.sha2(F.coalesce(text.cast("binary"), F.lit(b"")), 256)), 1, _DIGEST_BYTES)
 
 
 def _pack(portion: pa.RecordBatch, width: int, bands: Bands, buckets: int) -> pa.RecordBatch:
@@ -66,10 +76,10 @@ def _pack(portion: pa.RecordBatch, width: int, bands: Bands, buckets: int) -> pa
     surplus = np.zeros((2, len(portion)), np.int64)
     shared_here = np.bincount(entries[repeated[codes]], minlength=len(numbers))
     surplus[is_lower, numbers] = shared_here - bands.spare_segments(sets.sizes[numbers], entry_bands)
-    digests = b"".join(hashlib.sha256(text.as_buffer() or b"").digest()[:16] for text in portion["text"])
+    digests = [hashlib.sha256(text.as_buffer() or b"").digest()[:_DIGEST_BYTES] for text in portion["text"]]
     documents = pa.StructArray.from_arrays(
-        [portion["doc_id"], sets.sizes, *np.frombuffer(digests, "<i8").reshape(-1, 2).T, *surplus],
-        ["doc_id", "n_shingles", "digest_high", "digest_low", "own", "lower"],
+        [portion["doc_id"], sets.sizes, pa.array(digests, pa.binary()), *surplus],
+        ["doc_id", "n_shingles", "digest", "own", "lower"],
     )
 
     holders = np.empty(len(signatures), np.int64)

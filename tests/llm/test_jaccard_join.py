@@ -78,7 +78,7 @@ def test_groups_are_those_of_comparing_all_pairs(spark, like_a_cluster, width, p
     texts = [*families(random), *ODD_TEXTS, *ODD_TEXTS]
     rows = [{"doc_id": n, "text": text} for n, text in zip(random.sample(range(-(2**61), 2**61), len(texts)), texts)]
     found = similar_groups(documents(spark, rows), width, percent, cell_shingles)
-    assert_same_rows(found.drop("n_rows"), brute_force_groups(rows, width, percent))
+    assert_same_rows(found.drop("n_rows", "digest"), brute_force_groups(rows, width, percent))
 
 
 def test_groups_of_the_sample_tables(spark, sample_dir):
@@ -112,3 +112,26 @@ def test_a_tie_with_the_threshold_links_and_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert similar_groups(documents(spark, [])).isEmpty()
+
+
+def test_a_row_that_repeats_is_indexed_once(spark, monkeypatch):
+    indexed, post = [], jaccard_join._postings
+
+    def counting(texts, *arguments):
+        indexed.append(texts.count())
+        return post(texts, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_postings", counting)
+    text = prose(Random(3), 60)
+    first, second = numbered([text, f"{text} appended"])
+    groups = similar_groups(documents(spark, [first] * 600 + [second]))
+    assert_same_rows(groups.select("doc_id", "component_id", "n_rows"), [(0, 0, 600), (1, 0, 1)])
+    assert indexed == [2]
+
+
+def test_of_different_texts_under_one_id_the_fullest_counts_and_stays(spark):
+    fullest = ["a b c", "a b c", "x y z", "x y z", "m n"]
+    docs = documents(spark, numbered([None, "m n", "", None]) + numbered(fullest))
+    groups = similar_groups(docs, width=1)
+    assert_same_rows(groups.select("doc_id", "component_id"), [(0, 0), (1, 0), (2, 2), (3, 2), (4, 4)])
+    assert_same_rows(keep_one_per_group(docs, groups).select("doc_id", "text"), [*enumerate(fullest)][::2])
