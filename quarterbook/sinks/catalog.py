@@ -24,6 +24,10 @@ SERVING = (
     "tax_id_digits string, legal_name string, modality string, state string, source_file string"
 )
 FILE_SUMS = f"source_file string, operator_id string, {_PERIOD}, expense_lines bigint, amount decimal(38,2)"
+STATEMENT_TALLY = (
+    "source_file string, size_bytes bigint, modified_ns bigint, release string, operator_id string, problem string, "
+    "records bigint, amount decimal(38,2)"
+)
 CHANGED_OPERATORS = f"operator_id string, changes bigint, last_change_id bigint, deleted boolean, {_ATTRIBUTES}"
 FINISHED_FILES = "source_file string, run_no int, outcome string"
 LATEST_FILINGS = (
@@ -32,10 +36,6 @@ LATEST_FILINGS = (
 
 # Tables that are replaced as a whole.
 SNAPSHOTS = {
-    "ingest/statement_tally": (
-        "source_file string, size_bytes bigint, modified_ns bigint, operator_id string, problem string, "
-        "records bigint, amount decimal(38,2)"
-    ),
     "clean/filings": f"source_file string, operator_id string, {_PERIOD}, amount decimal(38,2)",
     "clean/registry": f"operator_id string, row_no bigint, {_ATTRIBUTES}",
     "serving/expenses": SERVING,
@@ -130,7 +130,8 @@ class Catalog:
 
         self.file_sums = AppendTable(spark, f"{root}/ingest/file_sums", FILE_SUMS)
         self.finished_files = AppendTable(spark, f"{root}/ingest/finished_files", FINISHED_FILES)
-        self.live_file_sums = UpsertTable(spark, f"{root}/live/file_sums", FILE_SUMS, fold=lambda new_keys: new_keys)
+        self.statement_tally = UpsertTable(spark, f"{root}/ingest/statement_tally", STATEMENT_TALLY, fold=_as_written)
+        self.live_file_sums = UpsertTable(spark, f"{root}/live/file_sums", FILE_SUMS, fold=_as_written)
 
         self.latest_filings = PeriodTable(spark, f"{root}/serving/latest_filings", LATEST_FILINGS)
         self.live_expenses = UpsertTable(spark, f"{root}/live/expenses", SERVING, fold=merge_serving_rows)
@@ -157,3 +158,8 @@ class Catalog:
     def _journal(self, name: str, table: Table) -> FileJournal:
         notes = AppendTable(self.spark, f"{self.root}/ingest/{name}", "source_file string")
         return FileJournal(table, notes, AppendTable(self.spark, f"{self.root}/ingest/{name}_parts", INPUT_PARTS))
+
+
+def _as_written(rows: DataFrame) -> DataFrame:
+    """The fold of a table to which every write brings only new keys."""
+    return rows

@@ -14,19 +14,21 @@ from quarterbook.sources.file_tree import FileTree
 
 
 def tally_tree(tree: FileTree, listing: DataFrame, catalog: Catalog) -> DataFrame:
-    """Make `ingest/statement_tally` the `tally_statements` of the listed files, and return it.
+    """The `tally_statements` of the listed files, by way of the stored `statement_tally`.
 
-    Only files that are new, or whose size or time has changed, are read, so a run costs what a quarter brings
-    and not what all years have brought. Another release of this library may have other rules, and reads them all.
+    Only files that are new, or whose size or time has changed, are read and only their sums are written, so a run
+    costs what a quarter brings and not what all years have brought. The sums of files that have since changed or
+    gone stay stored and are passed over. Another release of this library may have other rules, and reads all files.
     """
-    table, label = catalog["ingest/statement_tally"], f"release-{__version__}"
-    stored = table.read() if table.current_label() == label else table.read_folders()
-    statements, same_file = period_files(listing), ["source_file", "size_bytes", "modified_ns"]
+    table, same_file = catalog.statement_tally, ["source_file", "size_bytes", "modified_ns", "release"]
+    statements = period_files(listing).withColumn("release", F.lit(__version__))
+    is_first_run = not table.live_folders()
     # Every file has a row without an operator.
-    unread = statements.join(stored.where(F.col("operator_id").isNull()), same_file, "left_anti")
-    fresh = lookup(tally_statements(tree_pieces(tree, unread)), statements.select(same_file), ["source_file"])
-    table.replace(stored.join(statements, same_file, "left_semi").unionByName(fresh), label)
-    return table.read()
+    unread = statements.join(table.read().where(F.col("operator_id").isNull()), same_file, "left_anti")
+    if is_first_run or not unread.isEmpty():
+        fresh = lookup(tally_statements(tree_pieces(tree, unread)), statements.select(same_file), ["source_file"])
+        table.upsert(fresh, f"release-{__version__}")
+    return table.read() if is_first_run else table.read().join(statements, same_file, "left_semi")
 
 
 def ingest_files(files: DataFrame, catalog: Catalog) -> int | None:

@@ -1,6 +1,7 @@
 """Jobs that store something can be repeated, stopped at any commit, and fed nothing, without harm."""
 
 import os
+from dataclasses import replace
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -9,10 +10,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from quarterbook.core.storage import materialize
 from quarterbook.operators.arrivals import upsert_filings
 from quarterbook.plans import consolidation, incremental, refresh, warehouse
 from quarterbook.sinks.exports import export_detail, read_detail_export
-from quarterbook.sinks.ingest import ingest_tree
+from quarterbook.sinks.ingest import ingest_tree, tally_tree
 from quarterbook.sinks.warehouse import IntegrityError, check_integrity
 from tests.support.compare import assert_matches_sql, assert_same_rows, export_lines, files_on_disk, rows_of, run_sql
 from tests.support.tables import add_rows, files, ledger, registry, tax_id, write_inputs
@@ -120,6 +122,37 @@ def test_a_refresh_reads_only_new_and_changed_files(spark, tmp_path, catalog, mo
     assert_same_rows(process(), [("1T", 9), ("2T", 7), ("4T", 4)])
 
 
+def test_the_tally_is_written_only_for_unread_files_and_survives_compaction(spark, catalog, stop_at_commit):
+    tree, table = catalog.landing_area, replace(catalog.statement_tally, most_parts=2)
+    catalog.statement_tally = table
+
+    def land(name, content):
+        path = Path(tree.path) / "1T2024" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(content)
+
+    def amounts():
+        tally = tally_tree(tree, materialize(tree.files()), catalog)
+        return sorted(row.amount for row in tally.where("operator_id IS NOT NULL").collect())
+
+    for name, content in {"a.csv": statement(1), "b.csv": statement(2), "empty.csv": "", "junk.csv": "x"}.items():
+        land(name, content)
+    assert amounts() == [1, 2]
+    before = files_on_disk(table.path)
+    assert amounts() == [1, 2]
+    assert files_on_disk(table.path) == before
+
+    land("c.csv", statement(3))
+    with stop_at_commit("statement_tally"):
+        amounts()
+    assert amounts() == [1, 2, 3]
+    assert {row.source_file for row in table.read_folders(table.live_folders()[0]).collect()} == {"1T2024/c.csv"}
+
+    land("a.csv", statement(10))
+    assert amounts() == [2, 3, 10]
+    assert len(table.live_folders()) == 1
+
+
 def test_building_the_warehouse_again_doubles_nothing(spark, odd_dir, catalog, stop_at_commit):
     with stop_at_commit("warehouse/fact_expense", after=True):
         warehouse.build_warehouse(spark, odd_dir, catalog.root)
