@@ -12,6 +12,7 @@ document that nearly belongs to a family, but not quite, has to be held against
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 from quarterbook.core.graphs import connected_components, in_full_tasks
 from quarterbook.core.keyed import lookup
 from quarterbook.core.storage import materialize, workspace
-from quarterbook.llm.pigeonhole import Bands, spanning_links
-from quarterbook.llm.shingles import shingle_sets
+from quarterbook.llm.pigeonhole import Bands, partner_weights, spanning_links
+from quarterbook.llm.shingles import ShingleSets, shingle_sets
 from quarterbook.llm.subset_sieve import sieve, text_digest
 from quarterbook.llm.texts import in_portions, use_small_batches
 
@@ -36,8 +37,13 @@ _ENTRY = ["doc_id", "band"]
 
 Hold = Callable[[DataFrame], DataFrame]
 
+# From a band, rows with an entry in it, how many of them are indexed and which is the first to probe, to result rows.
+CellJoin = Callable[[int, list[dict], int, int], Iterable[tuple[int, int]]]
 
-def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, cell_shingles: int = CELL_SHINGLES) -> DataFrame:
+
+def similar_groups(
+    docs: DataFrame, width: int = 5, percent: int = 80, cell_shingles: int = CELL_SHINGLES, count_links: bool = False
+) -> DataFrame:
     """Link the documents whose sets of `width`-word shingles have a Jaccard similarity of `percent` or more.
 
     Returns per `doc_id` its `n_shingles` and its `component_id`, the smallest id that it reaches by links, itself
@@ -45,6 +51,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, cell_shin
     has no words links with nothing. The `n_rows` rows that share an id are one document; if their texts differ,
     that with the most shingles counts, and `digest` tells which. Rows without an id are left out. `cell_shingles`
     sets the memory of a task and has no effect on the result.
+
+    `count_links` adds `n_links`, the exact number of other documents that each links with. No pair is shuffled or
+    stored for it and equal texts cost nothing, but every linked pair of different texts has to be verified.
     """
     bands = Bands(percent)
     use_small_batches(docs.sparkSession)
@@ -57,17 +66,23 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, cell_shin
         entries = hold(_in_cells(hold(_entries(hold(_postings(texts, width, bands)))), cell_shingles))
 
         alone = entries.withColumns({"root": F.col("doc_id"), "rank": (~F.col("is_pivot")).cast("int")})
-        links = _join_cells(alone, _visits(alone, hold), texts, width, bands, within_cells=True)
+        connect = partial(_connect, width, bands)
+        links = _join_cells(alone, _visits(alone, hold), texts, connect, within_cells=True).toDF("node", "root")
         groups = hold(connected_components(in_full_tasks(hold(links))))
 
         grouped = hold(_ranked_by_group(entries, groups))
         hosts, visits = _copy_busy_cells(grouped, hold(_visits(grouped, hold)), cell_shingles)
-        links = _join_cells(hosts, visits, texts, width, bands, within_cells=False)
+        links = _join_cells(hosts, visits, texts, connect, within_cells=False).toDF("node", "root")
         groups = connected_components(in_full_tasks(groups.union(hold(links))))
 
-        rooted = lookup(documents, groups.withColumnRenamed("node", "first_copy"), ["first_copy"])
-        component = F.coalesce("root", "first_copy").alias("component_id")
-        return materialize(rooted.select("doc_id", "n_shingles", component, "n_rows", "digest"))
+        per_text = groups.withColumnRenamed("node", "doc_id")
+        columns = ["doc_id", "n_shingles", "coalesce(root, first_copy) AS component_id", "n_rows", "digest"]
+        if count_links:
+            counts = _link_counts(documents, entries, texts, partial(_count, width, bands), cell_shingles, hold)
+            per_text = counts.join(per_text, "doc_id", "left")
+            columns.append("coalesce(n_links, 0) AS n_links")
+        rooted = lookup(documents, per_text.withColumnRenamed("doc_id", "first_copy"), ["first_copy"])
+        return materialize(rooted.selectExpr(*columns))
 
 
 def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -179,14 +194,45 @@ def _copy_busy_cells(residents: DataFrame, visits: DataFrame, cell_shingles: int
     return tuple(rows.withColumn("cell", F.xxhash64("cell", "copy")) for rows in (hosts, guests))
 
 
-def _join_cells(
-    residents: DataFrame, visitors: DataFrame, texts: DataFrame, width: int, bands: Bands, within_cells: bool
+def _link_counts(
+    documents: DataFrame, entries: DataFrame, texts: DataFrame, count: CellJoin, cell_shingles: int, hold: Hold
 ) -> DataFrame:
-    """Verified links between groups, as (`node`, `root`). A task holds one cell and streams its visitors past it."""
+    """The `n_links` of each first copy. Entries visit only cells with a greater number, so a pair meets once."""
+    by_text = documents.where("may_link").groupBy(F.col("first_copy").alias("doc_id"))
+    copies = hold(by_text.agg(F.count("*").alias("n_copies")))
+    texts = texts.join(copies, "doc_id")
+    ranked = entries.withColumns({"root": F.col("doc_id"), "rank": F.col("cell")})
+    hosts, visits = _copy_busy_cells(ranked, hold(_visits(ranked, hold)), cell_shingles)
+    within = _join_cells(ranked, visits.limit(0), texts, count, within_cells=True)
+    across = _join_cells(hosts, visits, texts, count, within_cells=False)
+    counted = copies.selectExpr("doc_id", "n_copies - 1 AS n_links").union(within).union(across)
+    return counted.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
+
+
+def _connect(
+    width: int, bands: Bands, band: int, rows: list[dict], indexed: int, first_probing: int
+) -> Iterable[tuple[int, int]]:
+    """Verified links between the roots of the rows' groups."""
+    return spanning_links(_sets(rows, width), [row["root"] for row in rows], bands, band, indexed, first_probing)
+
 
-    def join(band: int, rows: list[dict], indexed: int, first_probing: int) -> Iterator[tuple[int, int]]:
-        sets = shingle_sets(pa.array([row["text"] for row in rows], pa.large_binary()), width)
-        return spanning_links(sets, [row["root"] for row in rows], bands, band, indexed, first_probing)
+def _count(
+    width: int, bands: Bands, band: int, rows: list[dict], indexed: int, first_probing: int
+) -> Iterable[tuple[int, int]]:
+    """The ids that have partners among the rows, each with the number of documents that those stand for."""
+    copies = np.array([row["n_copies"] for row in rows])
+    sums = partner_weights(_sets(rows, width), copies, bands, band, indexed, first_probing)
+    return ((row["doc_id"], links) for row, links in zip(rows, sums.tolist()) if links)
+
+
+def _sets(rows: list[dict], width: int) -> ShingleSets:
+    return shingle_sets(pa.array([row["text"] for row in rows], pa.large_binary()), width)
+
+
+def _join_cells(
+    residents: DataFrame, visitors: DataFrame, texts: DataFrame, join: CellJoin, within_cells: bool
+) -> DataFrame:
+    """What `join` finds in all cells, as (`id`, `found`). A task holds one cell and streams its visitors past it."""
 
     def join_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for portion in in_portions(batches) for row in portion.to_pylist())
@@ -198,14 +244,14 @@ def _join_cells(
                         links += join(band, cell + party, len(cell), len(cell))
                 elif len(cell := list(some)) > 1 and within_cells:
                     links += join(band, cell, len(cell), 0)
-            yield pa.record_batch([*np.array(links, np.int64).reshape(-1, 2).T], ["node", "root"])
+            yield pa.record_batch([*np.array(links, np.int64).reshape(-1, 2).T], ["id", "found"])
 
     columns = [*_ENTRY, "root", "cell"]
     present = residents.select(*columns, F.lit(False).alias("visits")).union(visitors.select(*columns, F.lit(True)))
     # Near copies compress so well that adaptive execution, going by bytes, would put all cells into a few tasks.
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     by_cell = present.join(texts, "doc_id").repartition(tasks, "cell").sortWithinPartitions("cell", "band", "visits")
-    return by_cell.mapInArrow(join_cells, "node bigint, root bigint")
+    return by_cell.mapInArrow(join_cells, "id bigint, found bigint")
 
 
 def _parties(visitors: Iterable[dict]) -> Iterator[list[dict]]:

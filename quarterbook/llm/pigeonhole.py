@@ -6,7 +6,7 @@ segment has fewer differences than its allotment. So similar sets have equal sub
 or subsets one deletion apart in a segment that got 2. Any allotment is exact, and the cheapest one is taken.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -42,6 +42,10 @@ class Bands:
         is_lower, sets = np.nonzero([sizes > 0, lowest < own])
         return sets, own[sets] - is_lower, is_lower
 
+    def is_own(self, sizes: np.ndarray, band: int) -> np.ndarray:
+        """For sets with an entry in the band, whether it is their own band and not the one below."""
+        return sizes <= self._largest[band]
+
     def allowed_differences(self, size_sums: np.ndarray) -> np.ndarray:
         """Two sets whose sizes have this sum are similar exactly if they differ in at most so many tokens."""
         return size_sums * (100 - self.percent) // (100 + self.percent)
@@ -77,20 +81,31 @@ def spanning_links(
     Yields pairs of the `groups` that the sets are in, just enough to connect all similar sets. A candidate that
     is connected already is not verified, so a thousand near copies take a thousand verifications.
     """
-    sizes, labels = sets.sizes, np.array(groups)
-    parities = _parities(sets, words=bands.segments[band] // 6 + 1)
+    screen, labels = _screen(sets, bands, band), np.array(groups)
     for probing, others in candidates(sets, bands, band, indexed, first_probing):
-        others = others[labels[others] != labels[probing]]
-        allowed = bands.allowed_differences(sizes[others] + sizes[probing])
-        at_least = np.bitwise_count(parities[others] ^ parities[probing]).sum(axis=1, dtype=np.int64)
-        for other, most in zip(others[at_least <= allowed].tolist(), allowed[at_least <= allowed].tolist()):
-            if labels[other] == labels[probing]:
-                continue
-            if sizes[probing] + sizes[other] - 2 * sets.overlap(probing, other) <= most:
+        others, needed = screen(probing, others[labels[others] != labels[probing]])
+        for other, least in zip(others.tolist(), needed.tolist()):
+            if labels[other] != labels[probing] and sets.overlap(probing, other) >= least:
                 labels[labels == labels[other]] = labels[probing]
                 yield groups[probing], groups[other]
 
 
+def partner_weights(
+    sets: ShingleSets, weights: np.ndarray, bands: Bands, band: int, indexed: int, first_probing: int
+) -> np.ndarray:
+    """The same join, but for each set the sum of its partners' `weights`.
+
+    Every pair is verified and none is kept. One that has entries in two bands counts in that of its smaller set.
+    """
+    screen, is_own, sums = _screen(sets, bands, band), bands.is_own(sets.sizes, band), np.zeros_like(weights)
+    for probing, others in candidates(sets, bands, band, indexed, first_probing):
+        others, needed = screen(probing, others[(others < probing) & (is_own[others] | is_own[probing])])
+        partners = others[sets.overlaps(probing, others) >= needed]
+        sums[probing] += weights[partners].sum()
+        sums[partners] += weights[probing]
+    return sums
+
+
 def candidates(
     sets: ShingleSets, bands: Bands, band: int, indexed: int, first_probing: int
 ) -> Iterator[tuple[int, np.ndarray]]:
@@ -149,6 +164,19 @@ def _list_unions(
         yield number, np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(members[own_rows])))
 
 
+def _screen(sets: ShingleSets, bands: Bands, band: int) -> Callable[[int, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """A cheap test that leaves those of a set's candidates that may be similar, with the overlap that each needs."""
+    sizes, parities = sets.sizes, _parities(sets, words=bands.segments[band] // 6 + 1)
+
+    def screen(probing: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        size_sums = sizes[others] + sizes[probing]
+        allowed = bands.allowed_differences(size_sums)
+        may_be = np.bitwise_count(parities[others] ^ parities[probing]).sum(axis=1, dtype=np.int64) <= allowed
+        return others[may_be], (size_sums - allowed + 1)[may_be] // 2
+
+    return screen
+
+
 def _parities(sets: ShingleSets, words: int) -> np.ndarray:
     """Per set, whether each of some hash buckets holds an odd number of tokens. Sets differ at least as these do."""
     bits = 64 * words

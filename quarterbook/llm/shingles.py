@@ -30,6 +30,12 @@ class ShingleSets:
         few, others = (self.ids[self.offsets[number] : self.offsets[number + 1]] for number in (left, right))
         return np.count_nonzero(others.take(others.searchsorted(few), mode="clip") == few)
 
+    def overlaps(self, one: int, others: np.ndarray) -> np.ndarray:
+        """The exact sizes of the intersections of one set with many."""
+        sizes = self.offsets[others + 1] - self.offsets[others]
+        own, theirs = self.ids[self.offsets[one] : self.offsets[one + 1]], self.ids[ranges(self.offsets[others], sizes)]
+        return np.bincount(owners(sizes)[np.isin(theirs, own)], minlength=len(others))
+
 
 def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
     """The different runs of `width` white-space separated words, with A-Z lower-cased.

@@ -1,4 +1,5 @@
-from itertools import combinations, product
+from collections import Counter
+from itertools import chain, combinations, product
 from random import Random
 
 import numpy as np
@@ -81,6 +82,16 @@ def test_groups_are_those_of_comparing_all_pairs(spark, like_a_cluster, width, p
     assert_same_rows(found.drop("n_rows", "digest"), brute_force_groups(rows, width, percent))
 
 
+@pytest.mark.parametrize(("width", "percent", "cell_shingles"), [(4, 85, 1000), (2, 60, 200_000)])
+def test_link_counts_are_those_of_comparing_all_pairs(spark, width, percent, cell_shingles):
+    texts = families(Random(percent))
+    rows = numbered([*texts, *texts[::7], *map(str.upper, texts[::11]), *ODD_TEXTS, *ODD_TEXTS])
+    links = Counter(chain.from_iterable(similar_pairs([shingles(row["text"], width) for row in rows], percent)))
+    found = similar_groups(documents(spark, rows + rows[::5]), width, percent, cell_shingles, count_links=True)
+    expected = [(*group, links[group[0]]) for group in brute_force_groups(rows, width, percent)]
+    assert_same_rows(found.drop("n_rows", "digest"), expected)
+
+
 def test_groups_of_the_sample_tables(spark, sample_dir):
     expected = brute_force_groups(read_rows(sample_dir, "documents"), 4, 85)
     assert_same_rows(near_duplicate_groups(spark, sample_dir), expected)
@@ -110,8 +121,9 @@ def test_a_tie_with_the_threshold_links_and_one_row_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id"), [(0,), (2,), (3,), (4,), (None,), (None,)])
 
 
-def test_an_empty_table_has_no_groups(spark):
-    assert similar_groups(documents(spark, [])).isEmpty()
+@pytest.mark.parametrize("count_links", [False, True])
+def test_an_empty_table_has_no_groups(spark, count_links):
+    assert similar_groups(documents(spark, []), count_links=count_links).isEmpty()
 
 
 def test_a_row_that_repeats_is_indexed_once(spark, monkeypatch):
