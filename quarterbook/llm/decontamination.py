@@ -24,6 +24,7 @@ from quarterbook.llm.texts import (
     in_portions,
     owners,
     ranges,
+    release_buffers,
     split_words,
     to_offsets,
     use_small_batches,
@@ -110,6 +111,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 def _index_shards(shard_bytes: int, batches: Batches) -> Batches:
     for shard in in_portions(batches, shard_bytes):
         words = split_words(shard["text"], ALPHANUMERIC)
+        release_buffers()
         index = FmIndex.build(np.insert(words.ids + _SEPARATOR + 1, words.offsets[1:], _SEPARATOR))
         yield pa.record_batch(
             {

@@ -20,6 +20,7 @@ from quarterbook.llm.shingles import shingle_sets
 from quarterbook.llm.texts import as_one_list, in_portions, owners
 
 _TEXT_BYTES_PER_BUCKET = 32 << 20
+_TEXT_BYTES_PER_PORTION = 2 << 20
 _DIGEST_BYTES = 16
 _POSTING = np.dtype([("doc_id", "<i8"), ("key", "<u4")])
 
@@ -42,7 +43,7 @@ def sieve(docs: DataFrame, width: int, bands: Bands) -> DataFrame:
     buckets = max(partitions, (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _TEXT_BYTES_PER_BUCKET)
 
     def pack_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_pack(portion, width, bands, buckets) for portion in in_portions(batches))
+        return (_pack(portion, width, bands, buckets) for portion in in_portions(batches, _TEXT_BYTES_PER_PORTION))
 
     with materialized(docs.mapInArrow(pack_portions, _PORTION)) as portions:
         by_bucket = portions.select(F.inline("buckets")).groupBy("bucket")

@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 NON_SPACE = r"[^\x20\x09-\x0D]"
 ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
-PORTION_BYTES = 2 << 20
+# Working on a portion takes up to seventy times its size.
+PORTION_BYTES = 512 << 10
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -32,7 +33,7 @@ class Words:
 
 
 def use_small_batches(spark: SparkSession, size: int = 2 * PORTION_BYTES) -> None:
-    """Have Spark send texts to Python a few megabytes at a time, unless the session has chosen a size itself.
+    """Have Spark send texts to Python a megabyte at a time, unless the session has chosen a size itself.
 
     Both the JVM and the worker keep buffers of several times their largest batch. No result depends on this.
     """
@@ -80,6 +81,12 @@ def in_portions(batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES) ->
         yield from (rows[part] for part in full)
         rest = [rows[last]]
     yield from filter(len, rest)
+    release_buffers()
+
+
+def release_buffers() -> None:
+    """Hand back the memory that Arrow keeps for reuse, which is of no use to numpy or to a worker without a task."""
+    pa.default_memory_pool().release_unused()
 
 
 def to_offsets(counts: np.ndarray) -> np.ndarray:
