@@ -33,8 +33,8 @@ def in_id_order(docs: DataFrame, *also: str) -> DataFrame:
 
 
 def following(value: Column) -> Column:
-    """The value in the document with the next id, or in the first after the last. Equal ids follow one another."""
-    return F.lead(value).over(Window.partitionBy("run").orderBy("overlap", "doc_id"))
+    """The value in the document with the next id, or in the first after the last. Equal ids go by their texts."""
+    return F.lead(value).over(Window.partitionBy("run").orderBy("overlap", "doc_id", "text"))
 
 
 def without_overlap(in_order: DataFrame) -> DataFrame:
