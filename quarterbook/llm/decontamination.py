@@ -35,10 +35,10 @@ SHARD_BYTES = 4 << 20
 BLOCK_BYTES = 16 << 20
 
 _INDEX = (
-    "doc_ids array<bigint>, word_counts array<bigint>, vocabulary array<binary>, "
+    "doc_ids array<bigint>, text_hashes array<bigint>, word_counts array<bigint>, vocabulary array<binary>, "
     "levels array<binary>, sampled binary, samples binary"
 )
-_HITS = "doc_id bigint, n_words bigint, starts array<bigint>, ends array<bigint>, items array<string>"
+_HITS = "doc_id bigint, text_hash bigint, n_words bigint, starts array<bigint>, ends array<bigint>, items array<string>"
 
 # In a shard's text, this symbol follows each document and the words are numbered after it.
 _SEPARATOR = 1
@@ -70,25 +70,26 @@ def search_index(
 ) -> DataFrame:
     """Search the index for every `window` consecutive words of each (`item_id`, `text`), or all of a shorter item.
 
-    Returns per `doc_id` its `n_words`, the merged `spans` (`start`, `end` exclusive, in words) that occurrences
+    Returns per document its `n_words`, the merged `spans` (`start`, `end` exclusive, in words) that occurrences
     cover, the `n_hit` words in them, and the ids of the `items` found, sorted as strings. The items are sent to
     the shards in blocks of at most `block_bytes`, or of one item, so a test set may have any size.
 
-    A null text has no words, so such an item matches nothing. An item without an id still marks words. Rows that
-    share a `doc_id`, null included, are taken to be copies and have one result; repeated items count once.
+    A document is a `doc_id` and a `text_hash`: repeated rows have one result, while different texts under one id,
+    null included, are judged each on its own. A null text has no words, so such an item matches nothing. An item
+    without an id still marks words, and repeated items count once.
     """
     return _search(index, iter, benchmark, window, block_bytes)
 
 
 def drop_contaminated(docs: DataFrame, contamination: DataFrame) -> DataFrame:
     """The rows of `docs` in which `find_contamination` found nothing."""
-    found = materialize(contamination.where("n_hit > 0").select("doc_id"))
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")
+    found = materialize(contamination.where("n_hit > 0").select("doc_id", "text_hash"))
+    return docs.join(found, _same_document(docs, found), "left_anti")
 
 
 def remove_spans(docs: DataFrame, contamination: DataFrame) -> DataFrame:
     """All rows of `docs`, without the words of their spans and the punctuation and blanks that follow each."""
-    found = materialize(contamination.where("n_hit > 0").select("doc_id", "spans"))
+    found = materialize(contamination.where("n_hit > 0").select("doc_id", "text_hash", "spans"))
     text, spans = docs["text"], found["spans"]
 
     def between_spans(pieces: Column) -> Column:
@@ -99,13 +100,17 @@ def remove_spans(docs: DataFrame, contamination: DataFrame) -> DataFrame:
     gap = ALPHANUMERIC.replace("^", "") + "*+"
     rest = let(F.regexp_extract_all(text, F.lit(f"{ALPHANUMERIC}++{gap}"), 0), between_spans)
     cleaned = F.when(spans.isNull(), text).otherwise(F.concat(F.regexp_extract(text, f"^{gap}", 0), rest))
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left")
-    return joined.withColumn("text", cleaned).drop(found["doc_id"], spans)
+    joined = docs.join(found, _same_document(docs, found), "left")
+    return joined.withColumn("text", cleaned).drop(found["doc_id"], found["text_hash"], spans)
+
+
+def _same_document(docs: DataFrame, found: DataFrame) -> Column:
+    return docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs["text"]) == found["text_hash"])
 
 
 def _texts(docs: DataFrame) -> DataFrame:
     use_small_batches(docs.sparkSession)
-    return docs.select(F.col("doc_id").cast("long"), "text")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
 
 
 def _index_shards(shard_bytes: int, batches: Batches) -> Batches:
@@ -116,6 +121,7 @@ def _index_shards(shard_bytes: int, batches: Batches) -> Batches:
         yield pa.record_batch(
             {
                 "doc_ids": as_one_list(shard["doc_id"]),
+                "text_hashes": as_one_list(shard["text_hash"]),
                 "word_counts": as_one_list(pa.array(words.counts)),
                 "vocabulary": as_one_list(words.vocabulary.cast(pa.binary())),
                 "levels": [[level.words.tobytes() for level in index.levels]],
@@ -132,11 +138,11 @@ def _search(
     blocks = _blocks(benchmark, block_bytes)
     hits = [materialize(rows.mapInArrow(partial(_search_block, to_shards, items, window), _HITS)) for items in blocks]
     parts = "starts", "ends", "items"
-    by_document = reduce(DataFrame.union, hits).groupBy("doc_id")
+    by_document = reduce(DataFrame.union, hits).groupBy("doc_id", "text_hash")
     gathered = by_document.agg(F.max("n_words").alias("n_words"), F.collect_set(F.struct(*parts)).alias("hits"))
     per_document = gathered.withColumns({name: F.sort_array(F.flatten(f"hits.{name}")) for name in parts})
     items = F.array_distinct(F.array_compact("items")).alias("items")
-    merged = per_document.select("doc_id", "n_words", _merged_spans().alias("spans"), items)
+    merged = per_document.select("doc_id", "text_hash", "n_words", _merged_spans().alias("spans"), items)
     return merged.withColumn("n_hit", F.expr("aggregate(spans, 0L, (sum, span) -> sum + span.end - span.start)"))
 
 
@@ -191,6 +197,7 @@ def _search_shard(shard: pa.StructScalar, item_ids: pa.Array, items: Words, wind
     return pa.record_batch(
         {
             "doc_id": shard["doc_ids"].values,
+            "text_hash": shard["text_hashes"].values,
             "n_words": word_counts,
             "starts": pa.ListArray.from_arrays(first_spans, starts - origins),
             "ends": pa.ListArray.from_arrays(first_spans, ends - origins),

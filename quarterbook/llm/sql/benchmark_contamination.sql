@@ -18,20 +18,19 @@ WITH split AS (
 ), phrases AS (
     SELECT DISTINCT item_id, run AS phrase FROM runs WHERE is_item AND place <= greatest(n_words - 9, 1)
 ), beginnings AS (
-    SELECT doc_id, place, run, unnest((SELECT list(DISTINCT len(phrase)) FROM phrases)) AS width
+    SELECT text_no, place, run, unnest((SELECT list(DISTINCT len(phrase)) FROM phrases)) AS width
     FROM runs
     WHERE NOT is_item
 ), covered AS (
-    SELECT doc_id, item_id, unnest(range(place, place + len(phrase))) AS hit
+    SELECT text_no, item_id, unnest(range(place, place + len(phrase))) AS hit
     FROM beginnings JOIN phrases ON run[1:width] = phrase
 ), summed AS (
-    SELECT doc_id, count(DISTINCT hit) AS hits, count(DISTINCT item_id) AS items,
+    SELECT text_no, count(DISTINCT hit) AS hits, count(DISTINCT item_id) AS items,
         string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS item_ids
     FROM covered
-    GROUP BY doc_id
-), sized AS (
-    SELECT doc_id, max(len(words)) AS n_words FROM split WHERE NOT is_item GROUP BY doc_id
+    GROUP BY text_no
 )
-SELECT sized.doc_id, n_words, coalesce(hits, 0) AS n_hit, coalesce(items, 0) AS n_items,
+SELECT doc_id, len(words) AS n_words, coalesce(hits, 0) AS n_hit, coalesce(items, 0) AS n_items,
     sha256(coalesce(item_ids, '')) AS items_sha256, hits IS NOT NULL AS contaminated
-FROM sized LEFT JOIN summed ON sized.doc_id IS NOT DISTINCT FROM summed.doc_id
+FROM split LEFT JOIN summed USING (text_no)
+WHERE NOT is_item

@@ -85,6 +85,18 @@ def test_a_stored_index_finds_what_is_then_cut_or_dropped(spark, tmp_path):
     assert_same_rows(drop_contaminated(docs, found).select("doc_id", "text"), clean)
 
 
+def test_a_clean_text_is_left_alone_when_it_shares_its_id_with_a_contaminated_one(spark):
+    leaked, clean = "the secret answer is out", "five words of plain prose"
+    rows = [{"doc_id": doc_id, "text": text} for doc_id in (7, None) for text in (leaked, clean)]
+    docs = documents(spark, rows).withColumnRenamed("lang", "text_hash")
+    found = find_contamination(docs, benchmark(spark, [(1, "the secret answer")]))
+    assert_same_rows(found.select("doc_id", "n_hit"), [(7, 3), (7, 0), (None, 3), (None, 0)])
+    assert_same_rows(drop_contaminated(docs, found).select("doc_id", "text"), [(7, clean), (None, clean)])
+    cut = remove_spans(docs, found)
+    assert cut.columns == docs.columns
+    assert_same_rows(cut.select("text"), [("is out",), (clean,)] * 2)
+
+
 @pytest.mark.parametrize(("texts", "items"), [([], [(1, "a")]), (["a"], []), ([None], [(1, "a")])])
 def test_with_an_empty_side_nothing_is_hit(spark, texts, items):
     found = find_contamination(documents(spark, numbered(texts)), benchmark(spark, items))
