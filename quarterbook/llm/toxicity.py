@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.core.keyed import keep_first
 from quarterbook.core.storage import materialized
 from quarterbook.llm.label_model import LabelModel, fit_label_model
 from quarterbook.llm.term_classifier import TermClassifier
@@ -45,19 +46,22 @@ def train_toxicity_model(
     """Learn from the texts of `docs` and, if given, from `labels` (`doc_id`, `toxic` 0 or 1) for some of them.
 
     The label model sees the votes on all documents. Lexicons are mined from at most `sample_size` hand-labelled
-    documents, and the classifier is fitted on as many posterior-labelled ones, both chosen by a hash of the id; it
-    knows the voters' terms and `vocabulary_size` more. Null labels are ignored, and of conflicting ones 1 counts.
+    documents, and the classifier is fitted on as many different posterior-labelled texts, both chosen by hash; it
+    knows the voters' terms and `vocabulary_size` more.
+
+    Ids only serve to find hand labels; of different texts under one id, the first in order gets the label. Null
+    labels are ignored, and of conflicting ones 1 counts.
     """
     use_small_batches(docs.sparkSession)
-    docs = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    docs = docs.select("doc_id", F.make_valid_utf8("text").alias("text"), F.xxhash64("text").alias("text_hash"))
     known = docs.select("doc_id", F.lit(0).alias("toxic")).limit(0) if labels is None else labels
     known = known.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    with materialized(_sample(docs, known.join(docs, "doc_id", "left_semi"), sample_size)) as examples:
+    with materialized(_sample(docs, known.join(docs, "doc_id", "left_semi"), "doc_id", sample_size)) as examples:
         voters = (*voters, *mined_voters(_mine_lexicon(examples, _terms_of(voters), vocabulary_size)))
     if len(voters) > MOST_VOTERS:
         raise ValueError(f"There may be {MOST_VOTERS} voters, the mined ones included, not {len(voters)}.")
 
-    with materialized(docs.select("doc_id", _votes(voters).alias("votes"))) as voted:
+    with materialized(docs.select("doc_id", "text_hash", _votes(voters).alias("votes"))) as voted:
         patterns = voted.join(known, "doc_id", "left").groupBy("votes").agg(
             *(F.count_if(F.col("label").eqNullSafe(label)) for label in (None, 0, 1))
         )
@@ -67,9 +71,10 @@ def train_toxicity_model(
         label_model = fit_label_model(votes, unlabelled, np.array(labelled), priors)
         by_pattern = pa.table({"votes": codes, "label": label_model.posterior(votes)})
         posteriors = docs.sparkSession.createDataFrame(by_pattern)
-        soft_labels = voted.join(F.broadcast(posteriors), "votes").select("doc_id", "label")
+        by_text = voted.join(F.broadcast(posteriors), "votes").groupBy("text_hash")
+        soft_labels = by_text.agg(F.max("label").alias("label"))
 
-        with materialized(_sample(docs, soft_labels, sample_size)) as examples:
+        with materialized(_sample(docs, soft_labels, "text_hash", sample_size)) as examples:
             terms = sorted(_terms_of(voters).union(telling_terms(examples, vocabulary_size)))
             return ToxicityModel(TermClassifier.fit(terms, *term_matrix(examples, terms)), voters, label_model)
 
@@ -107,10 +112,10 @@ def _votes(voters: Sequence[Voter]) -> Column:
     return vote("text")
 
 
-def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """`text` and `label` of `size` labelled ids. Only those ids are broadcast, and the texts stay on the executors."""
-    chosen = labels.orderBy(F.xxhash64("doc_id"), "label").limit(size)
-    return docs.join(F.broadcast(chosen), "doc_id").distinct().select("text", "label")
+def _sample(docs: DataFrame, labels: DataFrame, key: str, size: int) -> DataFrame:
+    """One `text` for each of `size` rows of `labels`, whose `key` is unique. Only keys and labels are broadcast."""
+    chosen = labels.orderBy(F.xxhash64(key), key).limit(size)
+    return keep_first(docs.join(F.broadcast(chosen), key), [key], "text").select("text", "label")
 
 
 def _terms_of(voters: Sequence[Voter]) -> set[str]:

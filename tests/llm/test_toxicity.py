@@ -43,6 +43,14 @@ def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
     assert_same_rows(drop_toxic(docs, model), rows_of(docs.where("doc_id >= 2")))
 
 
+def test_texts_that_share_an_id_or_have_none_keep_their_own_posterior_labels(spark):
+    random = Random(4)
+    texts = [prose(random, 30) + " you stupid idiot, worthless moron" * (n % 9 == 0) for n in range(450)]
+    docs = documents(spark, [{"doc_id": [7, None][n % 2], "text": text} for n, text in enumerate(texts)])
+    scored = score_toxicity(docs, train_toxicity_model(docs, sample_size=300))
+    assert_same_rows(scored.select("text", "predicted"), [(text, int(n % 9 == 0)) for n, text in enumerate(texts)])
+
+
 def test_labels_teach_another_language_and_held_out_ones_teach_nothing(spark, tmp_path):
     random = Random(3)
     texts = [prose(random, 40, "cc") + f" дурак{random.choice('аиу')} дурак" * (n % 7 == 0) for n in range(500)]
