@@ -13,6 +13,9 @@ from quarterbook.llm.texts import ALPHANUMERIC, in_portions, owners, split_words
 
 STEM_LENGTHS = (3, 4, 5, 7)
 
+# Bounds the memory for one page of terms. No result depends on it.
+PAGE_CELLS = 500_000
+
 # Labels are summed in thousandths. Integer sums do not depend on the order in which tasks finish.
 _LABEL_SCALE = 1000
 _LEAST_PRECISION = 0.6
@@ -56,8 +59,10 @@ def terms_overlap(one: str, other: str) -> bool:
     return any(stem.endswith("*") and term.startswith(stem[:-1]) for stem, term in ((one, other), (other, one)))
 
 
-def telling_terms(examples: DataFrame, limit: int) -> list[str]:
-    """The terms that mark a high `label` (0 to 1) among the examples' `text`s, the best-proven first.
+def telling_terms(examples: DataFrame) -> Iterator[list[str]]:
+    """All terms that mark a high `label` (0 to 1) among the examples' `text`s, the best-proven first.
+
+    They come in pages, each with a `term_matrix` of about `PAGE_CELLS` cells.
 
     A term's evidence is the log likelihood ratio of its own rate of labels against the overall rate. It must
     exceed what the best of so many examples' terms would show by chance. In that rate, a text that repeats the term
@@ -75,15 +80,23 @@ def telling_terms(examples: DataFrame, limit: int) -> list[str]:
     scaled = examples.select("text", F.round(F.col("label") * _LABEL_SCALE).cast("long").alias("label"))
     count, total = scaled.agg(F.count("*"), F.sum("label")).first()
     if not total or total == count * _LABEL_SCALE:
-        return []
+        return
     overall = total / count / _LABEL_SCALE
     tallies = scaled.mapInArrow(tally, "term string, texts bigint, mentions bigint, labels bigint").groupBy("term")
     rate = (F.sum("labels") / _LABEL_SCALE + overall / 2) / (F.sum("mentions") + 1 / 2)
     evidence = F.sum("texts") * (rate * F.log(rate / overall) + (1 - rate) * F.log((1 - rate) / (1 - overall)))
-    terms = tallies.agg(rate.alias("rate"), evidence.alias("evidence"))
+    terms = tallies.agg(rate.alias("rate"), evidence.alias("evidence"), F.sum("texts").alias("texts"))
     telling = terms.where((F.col("rate") > max(overall, _LEAST_PRECISION)) & (F.col("evidence") > np.log(count + 100)))
     narrowest_first = F.col("term").endswith("*"), F.desc(F.length("term")), "term"
-    return [row["term"] for row in telling.orderBy(F.desc("evidence"), *narrowest_first).limit(limit).collect()]
+    page, cells = [], 0
+    for row in telling.orderBy(F.desc("evidence"), *narrowest_first).toLocalIterator():
+        page.append(row["term"])
+        cells += row["texts"]
+        if cells >= PAGE_CELLS:
+            yield page
+            page, cells = [], 0
+    if page:
+        yield page
 
 
 def term_matrix(examples: DataFrame, vocabulary: Sequence[str]) -> tuple[TermCounts, np.ndarray]:

@@ -5,19 +5,22 @@ accurate and how correlated the voters are, and its posteriors are the labels on
 trained. Hand labels are optional: they suggest further lexicons, in any language, and anchor the label model.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.core.keyed import keep_first
-from quarterbook.core.storage import materialized
+from quarterbook.core.keyed import keep_first, lookup
+from quarterbook.core.storage import materialize, materialized, workspace
+from quarterbook.llm.jaccard_join import similar_groups
 from quarterbook.llm.label_model import LabelModel, fit_label_model
 from quarterbook.llm.term_classifier import TermClassifier
-from quarterbook.llm.terms import telling_terms, term_matrix, terms_overlap
+from quarterbook.llm.terms import STEM_LENGTHS, telling_terms, term_matrix, terms_overlap
 from quarterbook.llm.texts import portions, to_offsets, use_small_batches
 from quarterbook.llm.toxicity_voters import VOTERS, Voter, cast_votes, mined_voters
 
@@ -47,7 +50,10 @@ def train_toxicity_model(
 
     The label model sees the votes on all documents. Lexicons are mined from at most `sample_size` hand-labelled
     documents, and the classifier is fitted on as many different posterior-labelled texts, both chosen by hash; it
-    knows the voters' terms and `vocabulary_size` more.
+    knows the voters' terms, every mined one included, and `vocabulary_size` more.
+
+    Copies are no further evidence. Among the hand labels and in the classifier's sample, a group of exact or near
+    copies counts once, or once on each side if some of its texts are toxic and others are not.
 
     Ids only serve to find hand labels; of different texts under one id, the first in order gets the label. Null
     labels are ignored, and of conflicting ones 1 counts.
@@ -56,14 +62,17 @@ def train_toxicity_model(
     docs = docs.select("doc_id", F.make_valid_utf8("text").alias("text"), F.xxhash64("text").alias("text_hash"))
     known = docs.select("doc_id", F.lit(0).alias("toxic")).limit(0) if labels is None else labels
     known = known.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    with materialized(_sample(docs, known.join(docs, "doc_id", "left_semi"), "doc_id", sample_size)) as examples:
-        voters = (*voters, *mined_voters(_mine_lexicon(examples, _terms_of(voters), vocabulary_size)))
+    pool = _training_pool(docs, known, sample_size)
+    known = _without_copies(pool.where("label IS NOT NULL"), "doc_id")
+    with materialized(_sample(docs, known, "doc_id", sample_size)) as examples:
+        voters = (*voters, *mined_voters(_mine_lexicon(examples, _terms_of(voters))))
     if len(voters) > MOST_VOTERS:
         raise ValueError(f"There may be {MOST_VOTERS} voters, the mined ones included, not {len(voters)}.")
 
     with materialized(docs.select("doc_id", "text_hash", _votes(voters).alias("votes"))) as voted:
-        patterns = voted.join(known, "doc_id", "left").groupBy("votes").agg(
-            *(F.count_if(F.col("label").eqNullSafe(label)) for label in (None, 0, 1))
+        patterns = voted.join(known, ["doc_id", "text_hash"], "left").groupBy("votes").agg(
+            F.count_if(F.col("label").isNull()),
+            *(F.count_distinct(F.when(F.col("label") == label, F.col("doc_id"))) for label in (0, 1)),
         )
         codes, unlabelled, *labelled = np.array(sorted(patterns.collect()), np.int64).reshape(-1, 4).T
         votes = codes[:, None] >> np.arange(len(voters)) & 1 == 1
@@ -72,10 +81,12 @@ def train_toxicity_model(
         by_pattern = pa.table({"votes": codes, "label": label_model.posterior(votes)})
         posteriors = docs.sparkSession.createDataFrame(by_pattern)
         by_text = voted.join(F.broadcast(posteriors), "votes").groupBy("text_hash")
-        soft_labels = by_text.agg(F.max("label").alias("label"))
+        drawn = pool.where("label IS NULL").select("text_hash", "component_id")
+        soft_labels = _without_copies(by_text.agg(F.max("label").alias("label")).join(drawn, "text_hash"), "text_hash")
 
         with materialized(_sample(docs, soft_labels, "text_hash", sample_size)) as examples:
-            terms = sorted(_terms_of(voters).union(telling_terms(examples, vocabulary_size)))
+            further_terms = islice(chain.from_iterable(telling_terms(examples)), vocabulary_size)
+            terms = sorted(_terms_of(voters).union(further_terms))
             return ToxicityModel(TermClassifier.fit(terms, *term_matrix(examples, terms)), voters, label_model)
 
 
@@ -112,9 +123,39 @@ def _votes(voters: Sequence[Voter]) -> Column:
     return vote("text")
 
 
+def _training_pool(docs: DataFrame, known: DataFrame, size: int) -> DataFrame:
+    """The keys of all documents with a hand `label`, and of `size` different texts, whose `label` is left null.
+
+    Exact and near copies share a `component_id`. They are grouped by `text_hash`, as ids may repeat or be missing.
+    """
+    with workspace(docs.sparkSession) as hold:
+        keys = hold(docs.select("doc_id", "text_hash"))
+        drawn = hold(_draw(keys.select("text_hash").distinct(), "text_hash", size))
+        wanted = hold(keys.join(known, "doc_id", "left_semi").select("text_hash")).union(drawn)
+        # The join may shuffle every text. Taking one half after the other halves the disk space for that.
+        halves = (docs.where(F.pmod("text_hash", 2) == half) for half in range(2))
+        even, odd = (hold(half.join(wanted, "text_hash", "left_semi")) for half in halves)
+        texts = even.union(odd)
+        labelled = hold(keep_first(texts.join(known, "doc_id"), ["doc_id"], "text").drop("text"))
+        pool = labelled.unionByName(drawn, allowMissingColumns=True)
+        groups = similar_groups(texts.selectExpr("text_hash AS doc_id", "text"))
+        groups = groups.selectExpr("doc_id AS text_hash", "component_id")
+        return materialize(lookup(pool, groups, ["text_hash"]))
+
+
+def _without_copies(labels: DataFrame, key: str) -> DataFrame:
+    """Of each `component_id`, the first toxic and the first clean row by `key`."""
+    sided = labels.withColumn("is_toxic", F.col("label") >= THRESHOLD)
+    return keep_first(sided, ["component_id", "is_toxic"], key).drop("component_id", "is_toxic")
+
+
+def _draw(rows: DataFrame, key: str, size: int) -> DataFrame:
+    return rows.orderBy(F.xxhash64(key), key).limit(size)
+
+
 def _sample(docs: DataFrame, labels: DataFrame, key: str, size: int) -> DataFrame:
     """One `text` for each of `size` rows of `labels`, whose `key` is unique. Only keys and labels are broadcast."""
-    chosen = labels.orderBy(F.xxhash64(key), key).limit(size)
+    chosen = _draw(labels.select(key, "label"), key, size)
     return keep_first(docs.join(F.broadcast(chosen), key), [key], "text").select("text", "label")
 
 
@@ -122,21 +163,25 @@ def _terms_of(voters: Sequence[Voter]) -> set[str]:
     return {term for voter in voters for term in voter.terms}
 
 
-def _mine_lexicon(examples: DataFrame, suspected: set[str], limit: int) -> list[str]:
+def _mine_lexicon(examples: DataFrame, suspected: set[str]) -> list[str]:
     """The telling terms that were suspected already, or that are needed for at least two toxic examples.
 
     An example needs no more terms once better ones cover two of its words. That leaves out the innocent words of a
-    toxic text with many near copies.
+    passage that many toxic texts share, and no more terms can be needed than there are toxic examples.
     """
-    candidates = telling_terms(examples, limit)
-    found, labels = term_matrix(examples, candidates)
-    cuts = to_offsets(np.bincount(found.terms, minlength=len(candidates)))[1:]
-    lexicon, covered = [], np.zeros(len(labels), int)
-    for term, cells in zip(candidates, np.split(found.terms.argsort(), cuts)):
-        cells = cells[covered[found.texts[cells]] < 2]
-        texts, counts = found.texts[cells], found.counts[cells]
-        is_needed = labels[texts].sum() >= 2 and np.average(labels[texts], weights=counts) >= 0.5
-        if (is_needed or term in suspected) and not any(terms_overlap(term, other) for other in lexicon):
-            lexicon.append(term)
-            covered[texts] += counts
+    lexicon, by_beginning, covered = [], defaultdict(list), np.zeros(examples.count(), int)
+    for candidates in telling_terms(examples):
+        found, labels = term_matrix(examples, candidates)
+        cuts = to_offsets(np.bincount(found.terms, minlength=len(candidates)))[1:]
+        for term, cells in zip(candidates, np.split(found.terms.argsort(), cuts)):
+            cells = cells[covered[found.texts[cells]] < 2]
+            texts, counts = found.texts[cells], found.counts[cells]
+            is_needed = labels[texts].sum() >= 2 and np.average(labels[texts], weights=counts) >= 0.5
+            if not (is_needed or term in suspected):
+                continue
+            alike = by_beginning[term[: min(STEM_LENGTHS)]]
+            if not any(terms_overlap(term, other) for other in alike):
+                lexicon.append(term)
+                alike.append(term)
+                covered[texts] += counts
     return lexicon

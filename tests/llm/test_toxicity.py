@@ -1,5 +1,6 @@
 """The insulting texts here are made up for the test."""
 
+import string
 import zlib
 from random import Random
 
@@ -64,6 +65,40 @@ def test_labels_teach_another_language_and_held_out_ones_teach_nothing(spark, tm
     assert_same_rows(blind, rows_of(found))
 
 
+def train_on_labelled(spark, toxic, clean, **settings):
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic) + len(clean))]
+    docs = documents(spark, numbered(toxic + clean))
+    model = train_toxicity_model(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int"), **settings)
+    assert_same_rows(score_toxicity(docs, model).select("doc_id", "predicted"), labels)
+    return model
+
+
+def long_rant(random):
+    words = ("".join(random.choices(string.ascii_lowercase, k=9)) for _ in range(800))
+    return " ".join(words) + " you stupid idiot" * 8
+
+
+def test_hundreds_of_copies_of_a_long_toxic_text_count_once(spark):
+    random = Random(5)
+    rant = long_rant(random)
+    copies = [rant] * 200 + [f"{rant} {n}" for n in range(200)]
+    french = [f"{prose(random, 30)} crétin abruti" for _ in range(30)]
+    model = train_on_labelled(spark, copies + french, [prose(random, 30) for _ in range(300)])
+    assert {"crétin", "abruti"} <= set(model.classifier.terms)
+    assert set(rant.split()[:800]).isdisjoint(model.classifier.terms)
+
+
+def test_terms_that_rank_behind_thousands_of_innocent_ones_are_mined(spark, monkeypatch):
+    monkeypatch.setattr("quarterbook.llm.terms.PAGE_CELLS", 50_000, raising=False)
+    random = Random(6)
+    words = long_rant(random).split()
+    shuffled = [" ".join(random.sample(words, len(words))) for _ in range(60)]
+    french = [f"{prose(random, 30)} crétin abruti" for _ in range(20)]
+    model = train_on_labelled(spark, shuffled + french, [prose(random, 30) for _ in range(300)])
+    mined = {term for voter in model.voters if voter.name.startswith("mined") for term in voter.terms}
+    assert mined == {"stupid", "idiot", "crétin", "abruti"}
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS])
 def test_with_nothing_toxic_to_learn_from_everything_is_clean(spark, tmp_path, texts):
     found = document_toxicity(spark, write_corpus(tmp_path, documents=numbered(texts)))
