@@ -6,9 +6,10 @@ hundred examples teach "twenty capitals or digits" while a literal prefix still
 
 import math
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -37,10 +38,20 @@ class Automaton:
         return total + self.log_probabilities[state][END]
 
 
-@dataclass(eq=False)
 class _State:
-    counts: Counter = field(default_factory=Counter)
-    children: dict[int, "_State"] = field(default_factory=dict)
+    """The prefix tree of some strings. It unfolds only where it is visited, so a long string takes little memory."""
+
+    def __init__(self, rests: list[memoryview]):
+        self.counts = Counter(rest[0] if rest else END for rest in rests)
+        self._rests = rests
+
+    @cached_property
+    def children(self) -> dict[int, "_State"]:
+        by_class = defaultdict(list)
+        for rest in filter(None, self._rests):
+            by_class[_CLASS_OF[rest[0]]].append(rest[1:])
+        del self._rests
+        return {by: _State(rests) for by, rests in by_class.items()}
 
 
 def infer_automaton(examples: Iterable[bytes], significance: float = 0.01) -> Automaton:
@@ -48,7 +59,7 @@ def infer_automaton(examples: Iterable[bytes], significance: float = 0.01) -> Au
 
     The busiest state on the fringe joins the closest compatible settled state, or else is settled itself.
     """
-    settled = [_prefix_tree(examples)]
+    settled = [_State([memoryview(example) for example in examples])]
     margin = math.sqrt(math.log(2 / significance) / 2)
     while fringe := [(state, by) for state in settled for by, child in state.children.items() if child not in settled]:
         parent, by = max(fringe, key=lambda edge: edge[0].children[edge[1]].counts.total())
@@ -68,19 +79,6 @@ def markov_chain(pair_counts: np.ndarray) -> Automaton:
     return Automaton(np.log(probabilities).tolist(), [list(range(SYMBOLS))] * SYMBOLS)
 
 
-def _prefix_tree(examples: Iterable[bytes]) -> _State:
-    root = _State()
-    for example in examples:
-        state = root
-        for symbol in example:
-            state.counts[symbol] += 1
-            if _CLASS_OF[symbol] not in state.children:
-                state.children[_CLASS_OF[symbol]] = _State()
-            state = state.children[_CLASS_OF[symbol]]
-        state.counts[END] += 1
-    return root
-
-
 def _are_compatible(state: _State, candidate: _State, margin: float) -> bool:
     """Whether the frequencies of characters and of classes agree in both states and all that they lead to alike."""
     pairs = [(state, candidate)]
@@ -104,6 +102,7 @@ def _fold(state: _State, subtree: _State) -> None:
         for by, child in source.children.items():
             if into.children.setdefault(by, child) is not child:
                 pairs.append((into.children[by], child))
+        source.children.clear()
 
 
 def _smoothed(states: list[_State]) -> Automaton:

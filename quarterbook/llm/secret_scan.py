@@ -1,12 +1,15 @@
 """Finding credentials: by fixed rules, and by how well any other token fits a format inferred from examples.
 
-The texts are read where they lie, for their candidates and for what their words ordinarily look like. Everything
-after that works on the few candidates.
+The texts are read where they lie: for the rules' matches, for what their words ordinarily look like, and for the
+tokens that are shaped like known credentials.
 """
 
 import math
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -28,9 +31,40 @@ RULES = {
 INFERRED = "inferred"
 
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
-_SHORTEST_CANDIDATE = 16
-_TOKEN = f"{_TOKEN_CHARACTER}{{{_SHORTEST_CANDIDATE},}}"
-_SPAN = "kind: string, start: bigint, end: bigint"
+# A token of this length is no ordinary word, and is a candidate even if all known credentials are longer.
+_LONG_TOKEN = 16
+
+Verdict = tuple[str | None, float | None]
+
+
+@dataclass(frozen=True)
+class _Shape:
+    """What the known credentials allow a candidate to look like.
+
+    `marks` are their characters that no token has, such as '.'; some are `opening` or `closing` one of them.
+    """
+
+    least_length: int
+    most_marks: int
+    marks: str
+    opening: str
+    closing: str
+
+    @property
+    def character(self) -> str:
+        return f"[{re.escape(self.marks)}{_TOKEN_CHARACTER[1:]}"
+
+    def candidates(self, text: str) -> Iterator[tuple[int, int]]:
+        """The spans of all runs of tokens and marks and, since a mark may be mere punctuation, of their parts."""
+        pieces_in = re.compile(f"{_TOKEN_CHARACTER}+|(?P<mark>.)").finditer
+        for run in re.finditer(f"{self.character}{{{self.least_length},}}", text):
+            pieces = list(pieces_in(text, *run.span()))
+            starts = [piece.start() for piece in pieces if (piece["mark"] or "") in self.opening]
+            ends = [piece.end() for piece in pieces if (piece["mark"] or "") in self.closing]
+            for start in starts:
+                first = bisect_right(ends, start)
+                reached = {*ends[first : first + 2 * self.most_marks + 1], *(ends[-1:] if start == starts[0] else ())}
+                yield from ((start, end) for end in reached if end - start >= self.least_length)
 
 
 def scan_secrets(
@@ -38,93 +72,128 @@ def scan_secrets(
     credentials: DataFrame | None = None,
     threshold: float = 10.0,
     examples_per_format: int = 1000,
-    longest_example: int = 256,
 ) -> DataFrame:
     """For every row, its `doc_id` and its `findings` by position: (`kind`, `start`, `end`, `format`, `score`).
 
     Every leftmost, non-overlapping match of each of the `RULES` is a finding; `start` and `end` (exclusive) count
-    code points. Any other token of 16 characters or more is one of kind 'inferred' if its `score` reaches the
-    threshold. That is its log likelihood under the best `format` less that as a word of the corpus or as noise.
+    code points. Any other candidate is one of kind 'inferred' if its `score` reaches the threshold and no rule's
+    match or better finding overlaps it. The score is its log likelihood under the best `format` less that as a word
+    of the corpus or as noise.
 
-    Formats are inferred from the rules' matches and from the labelled `credentials` (`format`, `value`), using at
-    most `examples_per_format` ASCII values of up to `longest_example` characters. Of formats that tie, the last by
+    The known credentials are the rules' matches and the labelled `credentials` (`format`, `value`) in printable
+    ASCII. Candidates may hold any of their characters, and have the length of the shortest or 16 at least. Each
+    format is inferred from at most `examples_per_format` of them, of any length. Of formats that tie, the last by
     name wins. A null text has no findings, and repeated rows have a result each. No secret stays in storage.
     """
-    with materialized(_candidates(docs)) as per_document:
-        candidates = per_document.select(F.inline("candidates"))
-        examples = candidates.where(F.col("kind") != INFERRED).select(F.col("kind").alias("format"), "value")
+    with materialized(_matched_values(docs)) as known:
         if credentials is not None:
-            examples = examples.union(credentials.select("format", "value"))
-        formats = infer_formats(examples, examples_per_format, longest_example)
-        background = _background(docs)
-
-        @F.arrow_udf("array<struct<format: string, score: double>>")
-        def judge_all(values: pa.Array) -> pa.Array:
-            verdicts = pa.list_(pa.struct({"format": pa.string(), "score": pa.float64()}))
-            judged = [[_judge(value.encode(), formats, background) for value in some] for some in values.to_pylist()]
-            return pa.array(judged, verdicts)
-
-        judged = F.zip_with(
-            "candidates",
-            "verdicts",
-            lambda span, verdict: span.dropFields("value")
-            .withField("format", verdict["format"])
-            .withField("score", verdict["score"]),
-        )
-        findings = F.filter(judged, lambda span: (span["kind"] != INFERRED) | (span["score"] >= threshold))
-        with_verdicts = per_document.withColumn("verdicts", judge_all("candidates.value"))
-        return materialize(with_verdicts.select("doc_id", findings.alias("findings")))
-
-
-def infer_formats(credentials: DataFrame, examples_per_format: int, longest_example: int) -> dict[str, Automaton]:
+            known = known.union(credentials.select("format", "value"))
+        formats, shape = infer_formats(known, examples_per_format), _shape_of(known)
+    background = _background(docs, shape, formats, threshold)
+
+    @F.arrow_udf("array<struct<kind: string, start: bigint, end: bigint, format: string, score: double>>")
+    def find(texts: pa.Array) -> pa.Array:
+        span = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}
+        finding = pa.struct(span | {"format": pa.string(), "score": pa.float64()})
+        judge = _cached_judge(formats, background)
+        return pa.array([_findings(text.as_py() or "", shape, judge, threshold) for text in texts], pa.list_(finding))
+
+    return materialize(docs.select("doc_id", find(F.make_valid_utf8("text")).alias("findings")))
+
+
+def infer_formats(credentials: DataFrame, examples_per_format: int) -> dict[str, Automaton]:
     """An automaton for each `format`, from a sample by hash of its different `value`s."""
-    usable = F.col("format").isNotNull() & F.col("value").rlike(rf"\A[ -~]{{1,{longest_example:d}}}\z")
-    examples = credentials.where(usable).select("format", "value", F.xxhash64("value").alias("draw"))
+    examples = _usable(credentials).select("format", "value", F.xxhash64("value").alias("draw"))
     sample = sorted(sample_per_group(examples, "format", examples_per_format).collect())
     by_format = groupby(sample, key=lambda row: row["format"])
     return {name: infer_automaton(row["value"].encode() for row in rows) for name, rows in by_format}
 
 
-def _candidates(docs: DataFrame) -> DataFrame:
-    @F.arrow_udf(f"array<struct<{_SPAN}, value: string>>")
+def _usable(credentials: DataFrame) -> DataFrame:
+    return credentials.where(F.col("format").isNotNull() & F.col("value").rlike(r"\A[ -~]+\z"))
+
+
+def _shape_of(credentials: DataFrame) -> _Shape:
+    """The shape of all the credentials, not only of those that the formats are inferred from."""
+    parts = F.col("value"), F.substring("value", 1, 1), F.substring("value", -1, 1)
+    marks = [F.regexp_replace(part, _TOKEN_CHARACTER, "") for part in parts]
+    sets = (F.collect_set(F.array_sort(F.array_distinct(F.split(some, "")))) for some in marks)
+    figures = _usable(credentials).agg(
+        F.least(F.min(F.length("value")), F.lit(_LONG_TOKEN)),
+        F.coalesce(F.max(F.length(marks[0])), F.lit(0)),
+        *(F.array_join(F.array_distinct(F.flatten(some)), "") for some in sets),
+    )
+    return _Shape(*figures.first())
+
+
+def _matched_values(docs: DataFrame) -> DataFrame:
+    @F.arrow_udf("array<struct<format: string, value: string>>")
     def find(texts: pa.Array) -> pa.Array:
-        span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value": pa.string()})
-        return pa.array([_candidates_in(text.as_py() or "") for text in texts], pa.list_(span))
+        found = [[(kind, match["value"]) for kind, match in _rule_matches(text.as_py() or "")] for text in texts]
+        return pa.array(found, pa.list_(pa.struct({"format": pa.string(), "value": pa.string()})))
 
-    return docs.select("doc_id", find(F.make_valid_utf8("text")).alias("candidates"))
+    return docs.select(F.inline_outer(find(F.make_valid_utf8("text"))))
 
 
-def _candidates_in(text: str) -> list[tuple[str, int, int, str]]:
-    """The rules' matches, and the tokens that overlap none of them."""
-    found, taken = [], bytearray(len(text))
+def _rule_matches(text: str) -> Iterator[tuple[str, re.Match]]:
     for kind, (pattern, least_length) in RULES.items():
-        for match in re.finditer(pattern, text):
-            if len(match["value"]) >= least_length:
-                found.append((kind, *match.span(), match["value"]))
-                taken[match.start() : match.end()] = b"\1" * len(match[0])
-    tokens = (match for match in re.finditer(_TOKEN, text) if taken.find(1, *match.span()) < 0)
-    return sorted([*found, *((INFERRED, *match.span(), match[0]) for match in tokens)], key=lambda span: span[1])
+        yield from ((kind, match) for match in re.finditer(pattern, text) if len(match["value"]) >= least_length)
+
+
+def _findings(text: str, shape: _Shape, judge: Callable[[str], Verdict], threshold: float) -> list[tuple]:
+    """The rules' matches and, the best first, the likely candidates that overlap nothing found before."""
+    found, taken = [], bytearray(len(text))
+    for kind, match in _rule_matches(text):
+        found.append((kind, *match.span(), *judge(match["value"])))
+        taken[match.start() : match.end()] = b"\1" * len(match[0])
+    for start, end, name, score in _likely(text, shape, judge, threshold):
+        if taken.find(1, start, end) < 0:
+            found.append((INFERRED, start, end, name, score))
+            taken[start:end] = b"\1" * (end - start)
+    return sorted(found, key=lambda finding: finding[1])
 
 
-def _judge(word: bytes, formats: dict[str, Automaton], background: Automaton) -> tuple[str | None, float | None]:
+def _likely(text: str, shape: _Shape, judge: Callable[[str], Verdict], threshold: float) -> list[tuple]:
+    """The (start, end, format, score) of the candidates that reach the threshold, the best first."""
+    judged = ((start, end, *judge(text[start:end])) for start, end in shape.candidates(text))
+    likely = (span for span in judged if span[3] is not None and span[3] >= threshold)
+    return sorted(likely, key=lambda span: (-span[3], span[:2]))
+
+
+def _cached_judge(formats: dict[str, Automaton], background: Automaton) -> Callable[[str], Verdict]:
+    return lru_cache(1 << 14)(lambda value: _judge(value.encode(), formats, background))
+
+
+def _judge(word: bytes, formats: dict[str, Automaton], background: Automaton) -> Verdict:
     if not formats:
         return None, None
     likelihood, name = max((automaton.log_likelihood(word), name) for name, automaton in formats.items())
     return name, likelihood - max(background.log_likelihood(word), -(len(word) + 1) * math.log(SYMBOLS))
 
 
-def _background(docs: DataFrame) -> Automaton:
-    """What words look like, from the character pairs in all tokens that are too short to be candidates."""
-    symbol_of = bytes(byte if re.match(_TOKEN_CHARACTER, chr(byte)) else END for byte in range(256))
+def _background(docs: DataFrame, shape: _Shape, formats: dict[str, Automaton], threshold: float) -> Automaton:
+    """What words and the marks around them look like, from their character pairs.
+
+    Long tokens are left out, and so are candidates that stand out from noise: no secret may pass for a word merely
+    because it occurs in the corpus.
+    """
+    symbol_of, token_symbol_of = (
+        bytes(byte if re.match(character, chr(byte)) else END for byte in range(256))
+        for character in (shape.character, _TOKEN_CHARACTER)
+    )
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SYMBOLS**2, np.int64)
+        against_noise = _cached_judge(formats, markov_chain(np.zeros((SYMBOLS, SYMBOLS))))
         for portion in in_portions(batches):
             data, offsets = utf8_bytes(portion["text"])
-            symbols = np.frombuffer(bytearray(np.insert(data, offsets, END)).translate(symbol_of), np.uint8)
-            ends = np.flatnonzero(symbols == END)
-            is_candidate = np.diff(ends) > _SHORTEST_CANDIDATE
-            symbols[ranges(ends[:-1][is_candidate], np.diff(ends)[is_candidate])] = END
+            joined = bytearray(np.insert(data, offsets, END))
+            symbols = np.frombuffer(joined.translate(symbol_of), np.uint8)
+            ends = np.flatnonzero(np.frombuffer(joined.translate(token_symbol_of), np.uint8) == END)
+            is_long = np.diff(ends) > _LONG_TOKEN
+            symbols[ranges(ends[:-1][is_long], np.diff(ends)[is_long])] = END
+            for start, end, *_ in _likely(joined.decode("latin-1"), shape, against_noise, threshold):
+                symbols[start:end] = END
             counts += np.bincount(symbols[:-1] * np.uint16(SYMBOLS) + symbols[1:], minlength=len(counts))
         yield pa.record_batch({"pair": np.flatnonzero(counts), "count": counts[counts > 0]})
 
@@ -132,7 +201,7 @@ def _background(docs: DataFrame) -> Automaton:
     counts = np.zeros((SYMBOLS, SYMBOLS))
     for pair, count in pairs.groupBy("pair").sum("count").collect():
         counts.flat[pair] = count
-    # Candidates are longer than words and need not begin like them, so neither may speak against being one.
+    # Candidates may be longer than words and need not begin like them, so neither may speak against being one.
     counts[END] = counts[:, END] = 0
-    counts[:, END] = counts.sum(axis=1) / _SHORTEST_CANDIDATE
+    counts[:, END] = counts.sum(axis=1) / _LONG_TOKEN
     return markov_chain(counts)

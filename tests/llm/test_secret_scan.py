@@ -46,6 +46,30 @@ def test_unseen_keys_of_labelled_formats_are_found_and_long_words_are_not(spark)
     assert_same_rows(found.selectExpr("doc_id", "inline(findings)").drop("score"), expected)
 
 
+def random_letters(random, count):
+    return "".join(random.choices(string.ascii_letters + string.digits, k=count))
+
+
+@pytest.mark.parametrize("template, length", [("pin_{}", 8), ("v2.{}.{}==", 10), ("ex!{}:{}", 9), ("big_{}", 400)])
+def test_short_dotted_and_long_keys_are_found_whole_and_without_punctuation(spark, template, length):
+    random = Random(4)
+    keys = [template.format(random_letters(random, length), random_letters(random, length)) for _ in range(304)]
+    settings = [("use ", " now"), ("it is ", "."), ("see.", "...then"), ("id=", "")]
+    texts = [before + key + after for (before, after), key in zip(settings, keys)]
+    texts += [prose(random, 8).replace(" ", random.choice([" ", ".", ". ", "=", ":"])) for _ in range(300)]
+    credentials = spark.createDataFrame([("key", key) for key in keys[4:]], "format string, value string")
+    found = scan_secrets(documents(spark, numbered(texts)), credentials)
+    expected = [(n, "inferred", len(before), len(before + keys[n]), "key") for n, (before, _) in enumerate(settings)]
+    assert_same_rows(found.selectExpr("doc_id", "inline(findings)").drop("score"), expected)
+
+
+def test_short_dotted_values_of_assignments_teach_a_format(spark):
+    random = Random(5)
+    texts = [f"{prose(random, 6)} token=tk.{random_letters(random, 8)}" for _ in range(200)]
+    (finding,) = scan_secrets(documents(spark, numbered(["try tk.Q7xZ2mW9.", *texts]))).where("doc_id = 0").first()[1]
+    assert finding[:4] == ("inferred", 4, 15, "assign")
+
+
 def test_the_rules_own_matches_teach_a_format(spark):
     random = Random(3)
     texts = [f"{random.randbytes(16).hex()} {prose(random, 6).replace(' ', '')}" for _ in range(200)]
