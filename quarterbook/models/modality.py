@@ -4,21 +4,38 @@ The model is a Gaussian nearest-centroid classifier over the roots of the shares
 groups vary about equally and every profile has length 1. It consists of counts and means alone, so an operator's
 own part can be taken out again exactly: each is classified by a model of all *other* operators, at the cost of
 training one. The centroids are a table, so there may be any number of modalities.
+
+Modalities are free text, so rare ones grow in number with the registry. Each operator is therefore priced against
+the few largest classes first, and against another class only if a lower bound on its cost leaves it a chance.
+Pairs of operator and class are reduced in the task that forms them; none is stored or shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.core.keyed import lookup
-from quarterbook.core.storage import materialize
-from quarterbook.models.profiles import shares, spending, squared_distance
+from quarterbook.core.storage import materialize, workspace
+from quarterbook.core.tuning import core_count
+from quarterbook.functions.arrays import let
+from quarterbook.functions.money import ratio
+from quarterbook.models.profiles import spending, squared_distance
 
 # The assumed standard deviation, within a modality, of the root of a share.
 SPREAD = 0.05
 # No two profiles are further apart than this, squared.
 _FARTHEST = 2.0
 
-_EXAMPLE = ("operator_id", "modality", "has_profile")
+# How many classes are priced first, how many places the lower bound folds a profile to, and about how many
+# operators and classes meet under one join key. No result depends on these.
+_LEADERS = 8
+_PLACES = 31
+_TILE_ROWS = 10_000
+
+# Costs are compared in steps of this size, so that the name decides between those that differ by rounding alone.
+_COST_STEP = 1e-10
+_CLASS_NUMBERS = 10**18
+
+_EXAMPLE = ("operator_id", "modality")
 
 
 def predict_modalities(lines: DataFrame, operators: DataFrame) -> DataFrame:
@@ -26,44 +43,127 @@ def predict_modalities(lines: DataFrame, operators: DataFrame) -> DataFrame:
 
     The prediction is null only if no other of them has a modality.
     """
-    spent = spending(lines, ["operator_id"])
-    profiles = shares(spent, ["operator_id"]).select("operator_id", "group", F.sqrt("share").alias("root"))
-    filers = operators.select("operator_id", "modality").join(spent, "operator_id", "left_semi")
-    roots = filers.join(profiles, "operator_id", "left").withColumn("has_profile", F.col("root").isNotNull())
-    roots = materialize(roots)
-    examples = roots.select(*_EXAMPLE).distinct()
-
-    by_class = roots.dropna().groupBy(F.col("modality").alias("choice"), "group")
-    sums = materialize(by_class.agg(F.sum("root").alias("sum")))
-    sizes = examples.dropna().groupBy(F.col("modality").alias("choice"))
-    sizes = sizes.agg(F.count("*").alias("size"), F.count_if("has_profile").alias("profiles"))
-    lengths = sums.groupBy("choice").agg(F.sum(F.col("sum") ** 2).alias("sum_squared"))
-    classes = materialize(sizes.join(lengths, "choice", "left"))
-
-    meetings = lookup(roots, sums, ["group"], "inner").select(*_EXAMPLE, "choice", F.col("root") * F.col("sum"))
-    strangers = examples.select("*", F.explode(_fallback_choices(classes)).alias("choice"), F.lit(0.0).alias("product"))
-    products = strangers.union(meetings).groupBy(*_EXAMPLE, "choice").agg(F.sum("product").alias("product"))
-
-    own = F.col("modality").eqNullSafe(F.col("choice")).cast("int")
-    distance = F.when(F.col("has_profile"), _distance(F.col("product"), own)).otherwise(_FARTHEST)
-    priced = F.when(F.col("size") > own, F.struct(_cost(distance, F.col("size") - own), "choice"))
-    best = F.min(priced)["choice"].alias("predicted")
-    return lookup(products, classes, ["choice"]).groupBy("operator_id", "modality").agg(best)
-
-
-def _fallback_choices(classes: DataFrame) -> Column:
-    """The classes that can win without sharing a group with the row: its own, and the best two by either distance."""
-    best_two = (
-        classes.orderBy(_cost(distance, F.col("size")), "choice").limit(2).agg(F.collect_list("choice")).scalar()
-        for distance in (_distance(F.lit(0.0), F.lit(0)), F.lit(_FARTHEST))
+    with workspace(lines.sparkSession) as hold:
+        spent = spending(lines, ["operator_id"])
+        usage = spent.where(F.col("weight").isNotNull()).groupBy("group").count()
+        groups = hold(_numbered(usage, "group_no", F.desc("count"), "group").drop("count"))
+        examples = hold(operators.select(*_EXAMPLE).distinct().join(_profiles(spent, groups), "operator_id"))
+        classes = hold(_numbered(_classes(examples), "class_no", "choice"))
+
+        leaders = classes.orderBy(F.desc("size"), "class_no").limit(_LEADERS)
+        others = hold(classes.join(leaders.select("class_no"), "class_no", "left_anti"))
+        offers = hold(_with_best_leader(examples, leaders))
+        best = _cheapest(offers.select(*_EXAMPLE, "cost", "class_no").union(_counteroffers(offers, others)))
+        names = classes.select("class_no", F.col("choice").alias("predicted"))
+        return materialize(lookup(best, names, ["class_no"]).select(*_EXAMPLE, "predicted"))
+
+
+def _numbered(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """Add a number that is unique and rises in that order, though with gaps. It is fixed once the rows are stored."""
+    return rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
+
+
+def _profiles(spent: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each operator's `roots` by group number; empty if none of its lines has a weight."""
+    by_operator = lookup(spent, groups, ["group"]).repartition("operator_id").groupBy("operator_id")
+    weights = by_operator.agg(_by_group("weight").alias("weights"), F.sum("weight").alias("total"))
+    roots = F.transform_values("weights", lambda _, weight: F.sqrt(ratio(weight, "total")))
+    return weights.select("operator_id", roots.alias("roots"))
+
+
+def _classes(examples: DataFrame) -> DataFrame:
+    """Per `choice` of modality, its `size`, how many members have `profiles`, and the `sums` of their roots."""
+    members = examples.dropna(subset=list(_EXAMPLE)).select(F.col("modality").alias("choice"), "roots")
+    sizes = members.groupBy("choice").agg(F.count("*").alias("size"), F.count_if(F.size("roots") > 0).alias("profiles"))
+    roots = members.select("choice", F.explode("roots").alias("group_no", "root"))
+    sums = roots.groupBy("choice", "group_no").agg(F.sum("root").alias("sum"))
+    centres = sums.groupBy("choice").agg(_by_group("sum").alias("sums"), F.sum(F.col("sum") ** 2).alias("sum_squared"))
+    return sizes.join(centres, "choice", "left")
+
+
+def _by_group(value: str) -> Column:
+    """Aggregate the values into a map. Spark searches a map from its start, so the most used groups come first."""
+    return F.map_from_entries(F.sort_array(F.collect_list(F.when(F.isnotnull(value), F.struct("group_no", value)))))
+
+
+def _with_best_leader(examples: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Add the `cost` and `class_no` of the cheapest of a few classes; null if none has another member."""
+
+    def offer(leader: Column) -> Column:
+        return F.struct(_price(leader).alias("cost"), leader["class_no"].alias("class_no"))
+
+    beside = examples.withColumn("leaders", leaders.agg(F.collect_list(F.struct(*leaders.columns))).scalar())
+    offers = F.filter(F.transform("leaders", offer), lambda made: made["cost"].isNotNull())
+    return beside.select(*examples.columns, F.inline(F.array(F.array_min(offers))))
+
+
+def _counteroffers(offers: DataFrame, classes: DataFrame) -> DataFrame:
+    """Per operator, the `cost` and `class_no` of every class that may be as cheap as the offer that it has.
+
+    Folding two profiles never lowers their product, and leaving out an operator's own part never lowers a cost.
+    The cost that follows from the folded product is thus a lower bound, and plain arithmetic within the join.
+    """
+    count, largest = classes.agg(F.count("*"), F.max("size")).first()
+    bar = F.col("cost") + 2 * _COST_STEP
+    unsettled = offers.where(_cost(F.lit(0.0), F.lit(largest or 1)) <= bar).drop("class_no")
+    lanes = max(core_count(offers.sparkSession), unsettled.count() // _TILE_ROWS)
+    blocks = count // _TILE_ROWS + 1
+    unsettled = _tiled(_with_folded(unsettled, "roots"), "operator_id", "lane", lanes, "block", blocks)
+    rivals = _tiled(_with_folded(classes, "sums"), "class_no", "block", blocks, "lane", lanes)
+
+    folded_product = F.expr(" + ".join(f"roots_{place} * sums_{place}" for place in range(_PLACES)))
+    lower_bound = F.col("base") - F.col("slope") * folded_product
+    line = {
+        "base": _cost(_distance(F.struct("profiles", "sum_squared"), F.lit(0.0), F.lit(0)), F.col("size")),
+        "slope": 1 / (SPREAD**2 * F.greatest("profiles", F.lit(1))),
+    }
+    # Spark's size check does not see that both sides are multiplied, and might broadcast one.
+    pairs = unsettled.join(rivals.withColumns(line).hint("merge"), ["lane", "block"]).where(lower_bound <= bar)
+    return pairs.select(*_EXAMPLE, _price(F.struct(*classes.columns)).alias("cost"), "class_no")
+
+
+def _with_folded(rows: DataFrame, vector: str) -> DataFrame:
+    """Add a column per place, which the map's groups take in turn, with the length of the part that falls there."""
+    places = f"sequence(0, {_PLACES - 1})"
+    squares = f"""aggregate(map_entries({vector}), 0D,
+        (total, entry) -> if(entry.key % {_PLACES} = place, total + entry.value * entry.value, total))"""
+    folded = rows.withColumn("folded", F.expr(f"transform({places}, place -> sqrt({squares}))"))
+    lengths = (f"coalesce(folded[{place}], 0D) AS {vector}_{place}" for place in range(_PLACES))
+    return folded.selectExpr(*rows.columns, *lengths)
+
+
+def _tiled(rows: DataFrame, key: str, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
+    """Deal the rows out along one side of a grid, and repeat them along the other."""
+    dealt = rows.withColumn(own, F.pmod(F.hash(key), F.lit(own_count)))
+    return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+
+
+def _cheapest(offers: DataFrame) -> DataFrame:
+    """Each operator's `class_no` of least `cost`, and of equal ones the lowest.
+
+    The two are packed into one number, because Spark would sort all offers to find the least of a struct.
+    """
+    packed = F.rint(F.col("cost") / _COST_STEP).cast("long").cast("decimal(16,0)") * _CLASS_NUMBERS + F.col("class_no")
+    return offers.groupBy(*_EXAMPLE).agg(F.pmod(F.min(packed), F.lit(_CLASS_NUMBERS)).cast("long").alias("class_no"))
+
+
+def _price(choice: Column) -> Column:
+    """A class's cost for the row, as it would be without the row; null if it has no other member."""
+    own = F.col("modality").eqNullSafe(choice["choice"]).cast("int")
+    product = F.aggregate(
+        F.map_entries("roots"),
+        F.lit(0.0),
+        lambda total, root: total + root["value"] * F.coalesce(choice["sums"][root["key"]], F.lit(0.0)),
     )
-    return F.concat(F.array("modality"), *best_two)
+    distance = F.when(F.size("roots") > 0, let(product, lambda known: _distance(choice, known, own)))
+    return F.when(choice["size"] > own, _cost(distance.otherwise(_FARTHEST), choice["size"] - own))
 
 
-def _distance(product: Column, own: Column) -> Column:
+def _distance(choice: Column, product: Column, own: Column) -> Column:
     """The squared distance to a class's centre, from the product with its sum, as it would be without the row."""
-    count = F.col("profiles")
-    to_centre = squared_distance(F.lit(1.0), F.try_divide(product, count), F.try_divide("sum_squared", count * count))
+    count = choice["profiles"]
+    centre_squared = F.try_divide(choice["sum_squared"], count * count)
+    to_centre = squared_distance(F.lit(1.0), F.try_divide(product, count), centre_squared)
     # Taking a point out of a mean of n moves the mean away from it by a factor of n / (n - 1).
     return F.coalesce(to_centre * F.try_divide(count, count - own) ** 2, F.lit(_FARTHEST))
 

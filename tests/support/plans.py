@@ -1,6 +1,7 @@
 """Looking at the physical plans that a piece of code makes Spark execute."""
 
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -29,3 +30,18 @@ def _final_steps(plan: str) -> list[str]:
     final = re.sub(r"(?s)\+- == Initial Plan ==.*?\n\n", "\n\n", plan)
     used = set(re.findall(r"(?m) \((\d+)\)(?:,.*)?$", final))
     return [step for number, step in re.findall(r"(?ms)^\((\d+)\) (.*?)\n\n", plan + "\n\n") if number in used]
+
+
+@contextmanager
+def executed_stages(spark: SparkSession) -> Iterator[list]:
+    """A list that is filled, once the block ends, with Spark's figures for each stage that the block ran."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    stages += map(context._jsc.sc().statusStore().lastStageAttempt, filter(tracker.getStageInfo, sorted(numbers)))
