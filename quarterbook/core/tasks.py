@@ -8,20 +8,28 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _BATCH_ROWS = 10_000
-_BATCH_BYTES = 32 << 20
+# A worker holds several copies of a batch at a time, on its way in and on its way out.
+_BATCH_BYTES = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def flat_map_rows(rows: DataFrame, work: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Call `work` with each row's columns as keyword arguments; the tuples that it yields are the result.
 
-    Rows travel as Arrow batches, which are bounded in bytes too because a cell may hold a file.
+    A cell may hold a file, so rows travel both ways in Arrow batches of about a megabyte; a longer row is never cut.
+    For the way in this sets Spark's batch size, unless the session has chosen one itself.
     """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = (result for batch in batches for row in batch.to_pylist() for result in work(**row))
         for portion in _in_portions(results):
             yield pa.record_batch(list(zip(*portion)), schema=arrow_schema)
+        # The worker outlives the task, and Arrow would keep its buffers for reuse.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -30,7 +38,7 @@ def _in_portions(results: Iterable[tuple]) -> Iterator[list[tuple]]:
     portion, size = [], 0
     for result in results:
         portion.append(result)
-        size += sum(len(cell) for cell in result if isinstance(cell, bytes))
+        size += sum(len(cell) for cell in result if isinstance(cell, bytes | str))
         if len(portion) >= _BATCH_ROWS or size >= _BATCH_BYTES:
             yield portion
             portion, size = [], 0
