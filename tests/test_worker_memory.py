@@ -8,6 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterbook.core.tasks import flat_map_rows
+from quarterbook.sinks.landing import land_files
+from quarterbook.sources.csv_pieces import tree_pieces
+from quarterbook.sources.inputs import read_input
+from tests.support.tables import files, write_inputs
 
 FILES = 300
 FILE_BYTES = 100_000
@@ -60,3 +64,18 @@ def test_a_file_longer_than_a_batch_stays_whole(spark):
     rows = spark.range(0, 3, 1, 1).selectExpr("binary(repeat('x', id * 3000000)) AS payload")
     echoed = flat_map_rows(rows, lambda payload: [(payload,)], "payload binary")
     assert [size for (size,) in echoed.select(F.length("payload")).collect()] == [0, 3_000_000, 6_000_000]
+
+
+def test_deliveries_are_landed_and_read_a_few_at_a_time(spark, catalog, tmp_path, monkeypatch, watched):
+    flat_map, held = watched
+    contents = {f"1T2025/{n}.csv": str(n).rjust(FILE_BYTES, "x").encode() for n in range(FILES)}
+    delivered = read_input(spark, write_inputs(tmp_path / "data", landed_files=files(contents)), "landed_files")
+    monkeypatch.setattr("quarterbook.sources.file_tree.flat_map_rows", flat_map)
+    monkeypatch.setattr("quarterbook.sources.csv_pieces.flat_map_rows", flat_map)
+
+    paths = land_files(delivered, catalog.landing_area)
+    assert held() < MOST_HELD
+
+    listing = paths.withColumns({"location": F.col("source_file"), "size_bytes": F.lit(FILE_BYTES)})
+    assert dict(tree_pieces(catalog.landing_area, listing).select("source_file", "payload").collect()) == contents
+    assert held() < MOST_HELD
