@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.core.keyed import lookup
-from quarterbook.core.tuning import filter_here
+from quarterbook.core.storage import materialize
+from quarterbook.core.tuning import core_count, filter_here
 from quarterbook.functions.identifiers import VALID, clean_operator_id
 from quarterbook.functions.money import amount_in_cents, sum_cents, zero_if_null
 from quarterbook.functions.periods import file_precedence, is_period_file, period_start
@@ -17,6 +18,10 @@ from quarterbook.operators.summary import COMPANY
 _YEAR_FIRST = r"\A([1-9][0-9]{3})([-/])([0-9]{2})\2([0-9]{2})\z"
 _DAY_FIRST = r"\A([0-9]{2})/([0-9]{2})/([1-9][0-9]{3})\z"
 
+# About how many lines a task compares for repeats, and in how many parts at least they come. No result depends on it.
+_LINES_PER_TASK = 500_000
+_PARTS_PER_TASK = 5
+
 
 def run_figures(filings: DataFrame, registry: DataFrame) -> DataFrame:
     """One row with the row counts after each step of a run, and the company that leads the summary.
@@ -103,7 +108,7 @@ def reconcile_periods(ledger: DataFrame, registry: DataFrame) -> DataFrame:
 
 def profile_files(ledger: DataFrame) -> DataFrame:
     """Per file, how many lines have a fault that cleaning repairs or drops without a word."""
-    contents = ledger.groupBy(*FILING, "account", "amount_raw").agg(F.count("*").alias("lines"))
+    contents = _distinct_lines(ledger.select(*FILING, "account", "amount_raw"))
     cents = F.col("cents")
     faults = {
         "no_operator": clean_operator_id("operator_id") == "",
@@ -146,6 +151,20 @@ def compare_dates_with_folders(ledger: DataFrame) -> DataFrame:
     return files.where(F.col("period_start").isNotNull())
 
 
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each distinct row with its number of `lines`, counted in tasks whose size does not grow with the ledger.
+
+    Nearly all lines differ, so counting before the shuffle would only hold a whole split in memory. A small file
+    stays together, which keeps later sums per file short. A large one is cut by content, so equal lines still meet.
+    """
+    tasks = max(core_count(lines.sparkSession), lines.count() // _LINES_PER_TASK)
+    cuts = lines.groupBy("source_file").agg(F.ceil(F.count("*") * _PARTS_PER_TASK / _LINES_PER_TASK).alias("parts"))
+    part = F.when(F.col("parts").isNull(), 0).otherwise(F.pmod(F.xxhash64(*lines.columns), "parts"))
+    parted = lookup(lines, materialize(cuts.where("parts > 1")), ["source_file"]).withColumn("part", part)
+    dealt = parted.repartition(tasks, "source_file", "part")
+    return dealt.groupBy(*lines.columns, "part").agg(F.count("*").alias("lines")).drop("part")
+
+
 def _lines_where(conditions: dict[str, Column]) -> list[Column]:
     return [_count(F.when(condition, F.col("lines"))).alias(name) for name, condition in conditions.items()]
 
