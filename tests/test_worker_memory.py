@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from quarterbook.core.tasks import flat_map_rows
 from quarterbook.sinks.landing import land_files
+from quarterbook.sources.archives import unpack_archives
 from quarterbook.sources.csv_pieces import tree_pieces
 from quarterbook.sources.inputs import read_input
-from tests.support.tables import files, write_inputs
+from tests.support.tables import download, files, write_inputs, zipped
 
 FILES = 300
 FILE_BYTES = 100_000
@@ -79,3 +80,15 @@ def test_deliveries_are_landed_and_read_a_few_at_a_time(spark, catalog, tmp_path
     listing = paths.withColumns({"location": F.col("source_file"), "size_bytes": F.lit(FILE_BYTES)})
     assert dict(tree_pieces(catalog.landing_area, listing).select("source_file", "payload").collect()) == contents
     assert held() < MOST_HELD
+
+
+def test_restated_archives_are_unpacked_a_few_at_a_time(spark, catalog, tmp_path, monkeypatch, watched):
+    flat_map, held = watched
+    archives = [download(f"{n}/", zipped([("a.csv", str(n).rjust(FILE_BYTES, "x"))])) for n in range(FILES)]
+    downloads = read_input(spark, write_inputs(tmp_path / "data", zip_downloads=archives), "zip_downloads")
+    monkeypatch.setattr("quarterbook.sources.archives.flat_map_rows", flat_map)
+
+    restated = downloads.withColumns({"folder": F.col("url"), "edition": F.lit("second")})
+    members = unpack_archives(restated, catalog.landing_area).select("url", "outcome", "size_bytes").collect()
+    assert sorted(members) == sorted((archive["url"], "ok", FILE_BYTES) for archive in archives)
+    assert held() < MOST_HELD
