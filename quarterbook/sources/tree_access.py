@@ -25,6 +25,8 @@ _STARTED, _FINISHED, _EDITION, _DRAFTS = (RESERVED + name for name in ("started"
 _LONGEST_NAME_BYTES = 255
 # Whatever follows so many bytes of folders counts as one name, which keeps locations short at any depth.
 _NESTED_BYTES = 400
+# A task may pass through any number of folders. It looks up again those that it has forgotten.
+_REMEMBERED_FOLDERS = 2_000
 
 
 class Entry(NamedTuple):
@@ -117,9 +119,11 @@ class TreeAccess:
         self._write_note(self.create_folder(path) + _EDITION, edition)
 
     def _enter(self, location: str, folders: list[str]) -> str:
-        """Where the contents of the last folder lie. A task asks the storage only once for each folder."""
+        """Where the contents of the last folder lie. A task does not ask the storage again for a recent folder."""
         for name in folders:
             if (location, name) not in self._entered:
+                if len(self._entered) >= _REMEMBERED_FOLDERS:
+                    self._entered.clear()
                 inner = self._claim(location, name, self._make_folder)
                 is_replaced = self._kind(inner + _EDITION) == fs.FileType.File
                 self._entered[location, name] = self._present_edition(inner) if is_replaced else inner

@@ -12,6 +12,7 @@ from quarterbook.sinks.landing import land_files
 from quarterbook.sources.archives import unpack_archives
 from quarterbook.sources.csv_pieces import tree_pieces
 from quarterbook.sources.inputs import read_input
+from quarterbook.sources.tree_access import TreeAccess
 from tests.support.tables import download, files, write_inputs, zipped
 
 FILES = 300
@@ -92,3 +93,24 @@ def test_restated_archives_are_unpacked_a_few_at_a_time(spark, catalog, tmp_path
     members = unpack_archives(restated, catalog.landing_area).select("url", "outcome", "size_bytes").collect()
     assert sorted(members) == sorted((archive["url"], "ok", FILE_BYTES) for archive in archives)
     assert held() < MOST_HELD
+
+
+def test_a_task_that_lands_many_folders_remembers_only_some(tmp_path):
+    access = TreeAccess(tmp_path.as_uri())
+    edition = access.new_edition("1T2025/", "second")
+    access.switch_edition("1T2025/", "second")
+    paths = ["1T2025/a.csv", "x" * 300 + "/a.csv"]
+    locations = [access.place(access.draft([b"early"]), path) for path in paths]
+
+    tracemalloc.start()
+    try:
+        for n in range(10_000):
+            access.place(access.draft([b""]), f"{n:0200}/a.csv")
+        held = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+    assert held < 2 << 20
+    assert locations[0] == edition + "a.csv"
+    assert [access.place(access.draft([b"late"]), path) for path in paths] == locations
+    assert [(tmp_path / location).read_bytes() for location in locations] == [b"late", b"late"]
