@@ -25,7 +25,7 @@ def flat_map_rows(rows: DataFrame, work: Callable[..., Iterable[tuple]], schema:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = (result for batch in batches for row in batch.to_pylist() for result in work(**row))
+        results = (result for batch in batches for row in _rows(batch) for result in work(**row))
         for portion in _in_portions(results):
             yield pa.record_batch(list(zip(*portion)), schema=arrow_schema)
         # The worker outlives the task, and Arrow would keep its buffers for reuse.
@@ -34,6 +34,13 @@ def flat_map_rows(rows: DataFrame, work: Callable[..., Iterable[tuple]], schema:
     return rows.mapInArrow(run, schema)
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """Copy the rows out one at a time, since a session may choose batches that hold thousands of files."""
+    names = batch.schema.names
+    for cells in zip(*batch.columns):
+        yield {name: cell.as_py() for name, cell in zip(names, cells)}
+
+
 def _in_portions(results: Iterable[tuple]) -> Iterator[list[tuple]]:
     portion, size = [], 0
     for result in results:

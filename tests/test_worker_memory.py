@@ -114,3 +114,17 @@ def test_a_task_that_lands_many_folders_remembers_only_some(tmp_path):
     assert locations[0] == edition + "a.csv"
     assert [access.place(access.draft([b"late"]), path) for path in paths] == locations
     assert [(tmp_path / location).read_bytes() for location in locations] == [b"late", b"late"]
+
+
+def test_a_large_batch_of_archives_is_not_copied_whole(spark, catalog, tmp_path, monkeypatch, configure, watched):
+    flat_map, held = watched
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20)})
+    archives = [download(f"{n}/", zipped([("a.csv", str(n).rjust(FILE_BYTES, "x"))])) for n in range(FILES)]
+    downloads = read_input(spark, write_inputs(tmp_path / "data", zip_downloads=archives), "zip_downloads")
+    monkeypatch.setattr("quarterbook.sources.archives.flat_map_rows", flat_map)
+
+    restated = downloads.withColumns({"folder": F.col("url"), "edition": F.lit("second")})
+    members = unpack_archives(restated, catalog.landing_area).select("url", "outcome", "size_bytes").collect()
+    assert sorted(members) == sorted((archive["url"], "ok", FILE_BYTES) for archive in archives)
+    assert held() < MOST_HELD
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == str(64 << 20)
