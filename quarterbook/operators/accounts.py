account_rollup: sum each line at one node of the chart, not at every level

Symptom: account_rollup shuffled 312 MB to read 69 MB of ledger and registry.
Evidence: Every line was copied to each prefix of its account before the shuffle, so 4.3 million rows moved once to be summed (135 MB) and again to meet the served filings (137 MB).
Fix: A line is summed at its longest node only. Subtotals are found by sorting a filing's nodes, in the shuffle that the join needs anyway, and the upper levels are added once each period is summed. leaf_expense_totals and subtotal_mismatches use the same tree.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 762 -> 509 s, shuffle 3.53 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 671 -> 403 MB; at 6 GB of input CPU 3153 -> 2263 s, shuffle 21.81 -> 13.31 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 4.91 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 830 -> 592 s, shuffle 3.49 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 638 -> 378 MB.

@@ -2,10 +2,10 @@
 
 Some operators file subtotals beside the accounts below them, and the published sums count both. Within a filing,
 an account is a *subtotal* if its digits are a proper prefix of another account's, and a *leaf* otherwise.
-The leaves under any prefix therefore add up to all lines under it, less the subtotals among those.
+Sorted by their digits, the accounts below a subtotal follow it directly, so the next one tells which it is.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.core.keyed import lookup
@@ -19,10 +19,10 @@ TOP_LEVELS = 3
 
 
 def chart_of_accounts(lines: DataFrame) -> DataFrame:
-    """Each `account` as it is written, with its `branches`: a `prefix` of its digits, and whether that `is_own`.
+    """Each `account` as it is written, with the longest `node` that its digits begin with, and whether that `is_own`.
 
-    Branches are the top levels, and the prefixes that the ledger has both as an account and above another one.
-    A stray account of odd length thus adds work only for the lines of its own branch.
+    Nodes are the top levels, and the prefixes that the ledger has both as an account and above another one.
+    An account that is no node is a leaf in every filing, and need not be told from the others under its node.
     """
     depth, level, is_own = F.length("digits"), F.col("level"), F.col("is_own")
     prefixes = (
@@ -35,46 +35,52 @@ def chart_of_accounts(lines: DataFrame) -> DataFrame:
     uses = prefixes.groupBy("prefix").agg((F.bool_or(is_own) & F.bool_or(~is_own)).alias("may_be_subtotal"))
     is_needed = F.col("may_be_subtotal") | (F.length("prefix") <= TOP_LEVELS)
     needed = lookup(prefixes, uses, ["prefix"]).where(is_needed)
-    return needed.groupBy("account").agg(F.collect_list(F.struct("prefix", "is_own")).alias("branches"))
+    return needed.groupBy("account").agg(F.max("prefix").alias("node"), F.bool_or(is_own).alias("is_own"))
 
 
 def account_tree(lines: DataFrame) -> DataFrame:
-    """Per filing and `account` prefix, the `branch_amount` of all lines under it, and its own `subtotal_amount`
-    if it was filed as a subtotal.
+    """Per filing and node `account`, the `leaf_amount` of the leaves that have no longer node, its own
+    `subtotal_amount` if it was filed as a subtotal, and the filing's `previous_account` in sorted order.
 
-    It is a single aggregation, so no task ever needs a whole filing.
+    Every line counts in one row. Lines are summed first, so a task gathers a filing's nodes and never its lines.
+    The rows come out partitioned by filing, and grouping or joining them by it takes no further shuffle.
     """
-    is_own = F.col("is_own")
-    return (
+    is_own, cents = F.col("is_own"), F.col("cents")
+    nodes = (
         lookup(lines, materialize(chart_of_accounts(lines)), ["account"])
-        .select(*FILING, "cents", F.inline_outer("branches"))
-        .groupBy(*FILING, F.col("prefix").alias("account"))
-        .agg(
-            sum_cents("cents").alias("branch_amount"),
-            F.when(F.bool_or(~is_own), sum_cents(F.when(is_own, F.col("cents")))).alias("subtotal_amount"),
-        )
+        .groupBy(*FILING, F.col("node").alias("account"))
+        .agg(sum_cents(F.when(is_own, cents)).alias("own"), sum_cents(F.when(~is_own, cents)).alias("below"))
+    )
+    in_order = Window.partitionBy(*FILING).orderBy("account")
+    is_above_next = F.lead("account", default="").over(in_order).startswith(F.col("account"))
+    has_children = F.col("below").isNotNull() | is_above_next
+    return nodes.select(
+        *FILING,
+        "account",
+        F.lag("account", default="").over(in_order).alias("previous_account"),
+        F.when(has_children, F.col("below")).otherwise(F.col("own")).alias("leaf_amount"),
+        F.when(has_children, F.col("own")).alias("subtotal_amount"),
     )
 
 
 def split_leaves_from_subtotals(tree: DataFrame) -> DataFrame:
     """Each filing's amount, and the parts of it that stand in leaves and in subtotals."""
-    is_top = F.length("account") == 1
-    amount, subtotals = F.sum(F.when(is_top, F.col("branch_amount"))), zero_if_null(F.sum("subtotal_amount"))
-    return (
-        tree.where(is_top | _is_subtotal())
-        .groupBy(*FILING)
-        .agg(amount.alias("amount"), (amount - subtotals).alias("leaf_amount"), subtotals.alias("subtotal_amount"))
+    leaves, subtotals = F.sum("leaf_amount"), zero_if_null(F.sum("subtotal_amount"))
+    return tree.groupBy(*FILING).agg(
+        (leaves + subtotals).alias("amount"), leaves.alias("leaf_amount"), subtotals.alias("subtotal_amount")
     )
 
 
 def mismatched_subtotals(tree: DataFrame) -> DataFrame:
     """The subtotals that differ from the sum of the leaves below them."""
+    longest_subtotal = F.max(F.when(_is_subtotal(), F.length("account"))).over(Window.partitionBy(*FILING))
+    with_subtotals = tree.withColumn("levels", longest_subtotal).where(F.col("levels").isNotNull())
     return (
-        _leaf_terms(tree.where(_is_subtotal()))
+        _leaf_terms(with_subtotals, F.col("levels"))
         .groupBy(*FILING, F.col("prefix").alias("account"))
         .agg(
             F.sum(F.when(F.col("is_own"), F.col("subtotal_amount"))).alias("filed_amount"),
-            F.sum("leaf_term").alias("leaf_amount"),
+            F.sum("leaf_amount").alias("leaf_amount"),
         )
         .withColumn("difference", F.col("filed_amount") - F.col("leaf_amount"))
         .where(F.col("difference") != 0)
@@ -84,13 +90,22 @@ def mismatched_subtotals(tree: DataFrame) -> DataFrame:
 def roll_up(tree: DataFrame, serving: DataFrame) -> DataFrame:
     """Per period and prefix of the top levels, the total of the served filings' leaves and their operators.
 
-    An operator has one served filing per period, so counting filings counts operators.
+    An operator has one served filing per period, so counting filings counts operators. A filing is counted at its
+    first node under a prefix, which is the one that does not share that level with the node before it.
     """
+    previous = F.col("previous_account")
+    shared = sum(previous.startswith(F.substring("account", 1, n)).cast("int") for n in range(1, TOP_LEVELS + 1))
+    # A `lookup` would shuffle the tree again. Cleaned keys are never null, and no filing outgrows the chart's nodes.
+    per_node = (
+        tree.join(serving.select(*FILING, *PERIOD), list(FILING))
+        .groupBy(*PERIOD, F.substring("account", 1, TOP_LEVELS).alias("account"), shared.alias("shared_levels"))
+        .agg(F.sum("leaf_amount").alias("leaf_amount"), F.count("*").alias("nodes"))
+    )
+    first_nodes = F.when(F.col("level") > F.col("shared_levels"), F.col("nodes"))
     return (
-        _leaf_terms(lookup(tree, serving.select(*FILING, *PERIOD), FILING, "inner"))
-        .where(F.length("prefix") <= TOP_LEVELS)
+        _leaf_terms(per_node, F.lit(TOP_LEVELS))
         .groupBy(*PERIOD, F.col("prefix").alias("account_prefix"))
-        .agg(F.sum("leaf_term").alias("total"), F.count_if("is_own").alias("operators"))
+        .agg(F.sum("leaf_amount").alias("total"), F.sum(first_nodes).alias("operators"))
     )
 
 
@@ -110,13 +125,11 @@ def _is_subtotal() -> Column:
     return F.col("subtotal_amount").isNotNull()
 
 
-def _leaf_terms(tree: DataFrame) -> DataFrame:
-    """Rows whose `leaf_term` adds up, per filing and `prefix`, to the leaves under the prefix.
+def _leaf_terms(tree: DataFrame, levels: Column) -> DataFrame:
+    """Each row once per `prefix` of its account of up to `levels` digits, with whether that `is_own`.
 
-    A node brings its branch amount to its own prefix, and a subtotal takes itself away there and further up.
+    Per filing and prefix, their `leaf_amount` adds up to all leaves under the prefix.
     """
-    depth, is_own = F.length("account"), F.col("level") == F.length("account")
-    levels = F.sequence(F.when(_is_subtotal(), 1).otherwise(depth), depth)
-    term = F.when(is_own, F.col("branch_amount")).otherwise(0) - zero_if_null("subtotal_amount")
-    terms = {"prefix": F.left("account", "level"), "is_own": is_own, "leaf_term": term}
-    return tree.withColumn("level", F.explode(levels)).withColumns(terms)
+    depth = F.length("account")
+    terms = {"prefix": F.left("account", "level"), "is_own": F.col("level") == depth}
+    return tree.withColumn("level", F.explode(F.sequence(F.lit(1), F.least(depth, levels)))).withColumns(terms)
