@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, one_to_one: bool = False
+) -> DataFrame:
     """Join `table` to `rows` in a way that lets adaptive execution split a hot key of `rows`.
 
     Spark splits a skewed join only if both sides come straight from a shuffle, and a table that was just
@@ -14,7 +16,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     in a row on the same keys would share one again, so join their tables to each other first.
 
     Whether the table is small enough to broadcast instead is left to Spark's size check.
+
+    `one_to_one` says that both sides were just reduced to one row per key, and that no key is null. No key can then
+    be hot, so they are joined in the partitions where they lie, unsorted. `rows` should be the narrower side.
     """
+    if one_to_one:
+        return rows.hint("shuffle_hash").join(table, list(keys), how)
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_keys = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())

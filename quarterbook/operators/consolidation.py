@@ -33,9 +33,9 @@ def accepted_operators(registry: DataFrame) -> DataFrame:
     return valid.select("operator_id", "tax_id", "tax_id_digits", *DEFAULTS)
 
 
-def detail_rows(filings: DataFrame, registry: DataFrame) -> DataFrame:
+def detail_rows(filings: DataFrame, registry: DataFrame, *, one_per_operator: bool = False) -> DataFrame:
     """The filings of accepted operators with their attributes. Tax ids are checked once per operator."""
-    return lookup(filings, accepted_operators(registry), ["operator_id"], "inner")
+    return lookup(filings, accepted_operators(registry), ["operator_id"], "inner", one_to_one=one_per_operator)
 
 
 def first_filings(filings: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def per_operator(served: DataFrame) -> DataFrame:
 
 def served_operators(filings: DataFrame, registry: DataFrame) -> DataFrame:
     """`per_operator` of the serving rows, summed first so that only one row per operator meets the registry."""
-    return detail_rows(per_operator(first_filings(filings)), registry).drop("tax_id_digits")
+    return detail_rows(per_operator(first_filings(filings)), registry, one_per_operator=True).drop("tax_id_digits")
 
 
 def on_calendar(rows: DataFrame) -> DataFrame:
