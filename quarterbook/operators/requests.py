answer_list_requests: rank shallow listings in one pass over the hits

Symptom: answer_list_requests read 13.9 million rows for 7.6 million rows of input.
Evidence: The 776,000 stored hits were scanned six times, three of them to rank listings of up to 10, 100 and 1,000 rows apart. Deeper listings were sorted whole, and those 642,000 rows were read back twice.
Fix: Count the hits by the initials of the name and the magnitude of the total. That shows where each listing's last page ends, so later hits are dropped before any sort and one window serves all shallow listings.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 876 -> 766 s, shuffle 3.70 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 2.69 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 437 -> 437 MB; at 6 GB of input CPU 3503 -> 2672 s, shuffle 23.44 -> 15.25 GB, spill 0.00 -> 0.00 GB, read 24.54 -> 16.43 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 839 -> 805 MB; with hot keys, at 1 GB of input CPU 867 -> 695 s, shuffle 3.65 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 2.74 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 437 -> 437 MB.

@@ -1,8 +1,6 @@
 """Answering a whole log of dashboard requests at once, with joins in place of one query per request."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.core.keyed import lookup
@@ -17,7 +15,7 @@ _LISTING = ("search_id", "ordering")
 _HIT = ("operator_id", "tax_id", "legal_name", "state", "total")
 
 # Spark keeps up to 1,000 first rows per key within each task, before it shuffles. Deeper listings are range-sorted.
-_TIERS = (10, 100, 1000)
+_WINDOW_DEPTH = 1000
 
 
 def list_requests(log: DataFrame) -> DataFrame:
@@ -53,11 +51,13 @@ def answer_lists(requests: DataFrame, operators: DataFrame) -> DataFrame:
 
     An empty page is one row with position 0. Each distinct search is run and counted once, and each *listing*,
     which is a search in one order, is ranked only as deep as its pages reach. Pages past the end reach nothing.
+    Hits are counted in *bands*, coarse stretches of each order, so it is known before any sort where a listing ends.
     """
     requests = requests.where(F.col("reason").isNull())
     searchable, searches = materialize_together(searchable_operators(operators), anchored_searches(requests))
     hits = materialize(dashboard.tax_id_totals(matching_operators(searchable, searches), "search_id"))
-    counts = hits.groupBy("search_id").agg(F.count("*").alias("match_count"))
+    bands = materialize(_band_sizes(hits))
+    counts = bands.where(F.col("initials").isNotNull()).groupBy("search_id").agg(F.sum("hits").alias("match_count"))
     counted = lookup(requests, searches.select(*SEARCH, "search_id").join(counts, "search_id"), SEARCH)
 
     last = F.col("page_no").cast("long") * F.col("page_size")
@@ -67,7 +67,8 @@ def answer_lists(requests: DataFrame, operators: DataFrame) -> DataFrame:
     spans = materialize(spans.select("request_id", *_LISTING, "first", "depth", "match_count"))
 
     slots = spans.withColumn("position", F.explode_outer(F.sequence("first", "depth"))).fillna({"position": 0})
-    ranked = _ranked(hits, spans.dropna().groupBy(*_LISTING).agg(F.max("depth").alias("depth")))
+    listings = spans.dropna().groupBy(*_LISTING).agg(F.max("depth").alias("depth"))
+    ranked = _ranked(hits, _with_last_band(listings, bands))
     return lookup(slots, ranked, [*_LISTING, "position"]).select("request_id", "position", *_HIT, "match_count")
 
 
@@ -94,22 +95,50 @@ def answer_histories(log: DataFrame, serving: DataFrame) -> DataFrame:
     return lookup(requests, dashboard.tax_id_histories(serving), ["tax_id"], "inner").drop("tax_id")
 
 
+def _with_bands(hits: DataFrame) -> DataFrame:
+    """Add the `initials` of the name and the `magnitude` of the total: coarse keys that sort like the exact ones."""
+    name, total = F.coalesce("legal_name", F.lit("")), F.col("total").cast("double")
+    magnitude = (F.signum(total) * F.log1p(F.abs(total))).cast("int")
+    return hits.withColumns({"initials": F.substring(name, 1, 2), "magnitude": magnitude})
+
+
+def _band() -> Column:
+    """The one of a row's bands that its `ordering` goes by, as an ascending sort key."""
+    ordering, magnitude = F.col("ordering"), F.col("magnitude")
+    by_name = F.when(ordering == dashboard.BY_NAME, F.col("initials"))
+    by_total = F.when(ordering == "asc", magnitude).when(ordering == "desc", -magnitude)
+    return F.struct(by_name.alias("by_name"), by_total.alias("by_total"))
+
+
+def _band_sizes(hits: DataFrame) -> DataFrame:
+    """Each search's number of `hits` per `initials`, and in further rows per `magnitude`."""
+    groups = [("search_id", "initials"), ("search_id", "magnitude")]
+    return _with_bands(hits).groupingSets(groups, "search_id", "initials", "magnitude").agg(F.count("*").alias("hits"))
+
+
+def _with_last_band(listings: DataFrame, bands: DataFrame) -> DataFrame:
+    """Add the `last_band` that a listing needs, which is the one that holds the hit at its `depth`."""
+    is_by_name, depth = F.col("ordering") == dashboard.BY_NAME, F.col("depth")
+    own_bands = bands.join(listings, "search_id").where(is_by_name == F.col("initials").isNotNull())
+    ends = own_bands.withColumn("end", F.sum("hits").over(Window.partitionBy(*_LISTING).orderBy(_band())))
+    holds_depth = depth.between(F.col("end") - F.col("hits") + 1, F.col("end"))
+    return ends.where(holds_depth).select(*_LISTING, "depth", _band().alias("last_band"))
+
+
 def _ranked(hits: DataFrame, listings: DataFrame) -> DataFrame:
-    """The hits of each listing with their `position`, down to its `depth`."""
-    depth = F.col("depth")
-    tier = F.coalesce(*(F.when(depth <= limit, limit) for limit in _TIERS))
-    listings = materialize(listings.withColumn("tier", tier))
-
-    def rank(limit: int | None) -> DataFrame:
-        offered = lookup(hits, listings.where(F.col("tier").eqNullSafe(limit)), ["search_id"], "inner")
-        offered = dashboard.with_list_order(offered, F.col("ordering"))
-        if limit is None:
-            return SortedGroups.sort(offered, _LISTING, dashboard.LIST_ORDER).with_position("position").rows
-        in_order = Window.partitionBy(*_LISTING).orderBy(*dashboard.LIST_ORDER)
-        return offered.withColumn("position", F.row_number().over(in_order)).where(F.col("position") <= limit)
-
-    tiers = [limit for (limit,) in listings.select("tier").distinct().collect()] or _TIERS[:1]
-    ranked = reduce(DataFrame.unionByName, map(rank, tiers))
+    """The hits of each listing with their `position`, down to its `depth`. None past its `last_band` is sorted."""
+    depth, listings = F.col("depth"), materialize(listings)
+    shallow, deep = listings.where(depth <= _WINDOW_DEPTH), listings.where(depth > _WINDOW_DEPTH)
+
+    def offered(to: DataFrame) -> DataFrame:
+        in_reach = lookup(_with_bands(hits), to, ["search_id"], "inner").where(_band() <= F.col("last_band"))
+        return dashboard.with_list_order(in_reach.select(*_LISTING, "depth", *_HIT), F.col("ordering"))
+
+    position = F.row_number().over(Window.partitionBy(*_LISTING).orderBy(*dashboard.LIST_ORDER))
+    ranked = offered(shallow).withColumn("position", position).where(F.col("position") <= _WINDOW_DEPTH)
+    if not deep.isEmpty():
+        in_order = SortedGroups.sort(offered(deep), _LISTING, dashboard.LIST_ORDER)
+        ranked = ranked.unionByName(in_order.with_position("position").rows)
     return ranked.where(F.col("position") <= depth).select(*_LISTING, "position", *_HIT)
 
 

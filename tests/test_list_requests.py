@@ -1,11 +1,16 @@
 """Answering a made-up log of list requests: what odd requests get, and how often Spark reads the same rows."""
 
+from decimal import Decimal
+from itertools import product
+
 from quarterbook.core.storage import materialize
+from quarterbook.operators.requests import answer_lists, list_requests
 from quarterbook.operators.search import anchored_searches
 from quarterbook.plans.dashboard import answer_list_requests
 from quarterbook.sinks.catalog import Catalog
+from quarterbook.sources.inputs import read_input
 from tests.support.compare import assert_matches_sql, assert_same_rows
-from tests.support.plans import executed_stages
+from tests.support.plans import executed_stages, executed_steps
 from tests.support.tables import ledger, registry, tax_id, write_inputs
 
 FILE = "1T2025/a.csv"
@@ -41,3 +46,36 @@ def test_null_repeated_and_invalid_requests(spark, tmp_path):
     assert_matches_sql(answer_list_requests(spark, data, output), "answer_list_requests", data)
     refused = Catalog(spark, output)["reports/invalid_requests"].read()
     assert_same_rows(refused, [(3, "page_no"), (4, "search_field"), (5, "sort_order")])
+
+
+def test_listings_of_any_depth_up_to_a_thousand_share_one_pass(spark, tmp_path):
+    data = write_inputs(
+        tmp_path,
+        ledger_lines=ledger(*((FILE, str(n), "41", str(n * n)) for n in range(300))),
+        registry_rows=registry(*((str(n), tax_id(n), f"{n} SA") for n in range(300))),
+        api_requests=log({}, {"page_no": 5, "sort_order": "asc"}, {"page_no": 25, "sort_order": "desc"}),
+    )
+    answers = answer_list_requests(spark, data)
+    with executed_steps(spark) as steps:
+        rows = answers.toArrow()
+    assert_matches_sql(rows, "answer_list_requests", data)
+    assert sum(step.startswith("Scan parquet") and "legal_name" in step for step in steps) == 1
+
+
+def test_pages_that_end_anywhere_in_a_band(spark, tmp_path, like_a_cluster):
+    names = [None, "", "A", "AB", "AB", "ABC", "Ab", "B", "É", "😀", "😀😀a", "😀😀"]
+    amounts = ["0", "-0.01", "0.01", None, "-900", "-1000", "7", "7", "7.01", "1e30", "-1e30", "20"]
+    companies = [(str(n), f"{n:02}", names[n], "S" * 12, a and Decimal(a)) for n, a in enumerate(amounts)]
+    schema = "operator_id string, tax_id string, legal_name string, state string, amount decimal(38,2)"
+    orders = {
+        None: lambda company: (company[2] is not None, company[2] or ""),
+        "asc": lambda company: (company[4] is not None, company[4] or 0),
+        "desc": lambda company: (company[4] is not None, -(company[4] or 0)),
+    }
+    # Each page has a search of its own, and so a listing that ends exactly there.
+    pages = list(product(orders, range(1, 13)))
+    asked = [dict(term="s" * n, search_field="uf", sort_order=order, page_no=n, page_size=1) for order, n in pages]
+    logged = list_requests(read_input(spark, write_inputs(tmp_path, api_requests=log(*asked)), "api_requests"))
+    answers = answer_lists(logged, spark.createDataFrame(companies, schema))
+    expected = [(i, n, sorted(companies, key=orders[order])[n - 1][0], 12) for i, (order, n) in enumerate(pages)]
+    assert_same_rows(answers.select("request_id", "position", "operator_id", "match_count"), expected)
